@@ -1,0 +1,32 @@
+"""Counting rows while they are being written, without a second pass over them."""
+
+from __future__ import annotations
+
+from collections.abc import Hashable, Iterable, Mapping
+from datetime import date
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+
+class Tally:
+    """Counts the rows that meet each of some SQL conditions.
+
+    Write ``rows`` with no shuffle in between, so that a retried task is counted once; then ask for
+    :meth:`counts`.
+    """
+
+    def __init__(self, rows: DataFrame, conditions: Mapping[Hashable, str]):
+        self._labels = list(conditions)
+        self._observation = Observation()
+        counters = [F.expr(f"count_if({sql}) AS count_{index}") for index, sql in enumerate(conditions.values())]
+        self.rows = rows.observe(self._observation, *counters) if counters else rows
+
+    @classmethod
+    def by_file_month(cls, rows: DataFrame, months: Iterable[date]) -> Tally:
+        return cls(rows, {month: f"file_month = DATE'{month}'" for month in months})
+
+    def counts(self) -> dict:
+        """The count for each condition's label. Waits until the rows have been written."""
+        observed = self._observation.get if self._labels else {}
+        return {label: observed[f"count_{index}"] for index, label in enumerate(self._labels)}
