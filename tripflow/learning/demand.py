@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 def _settled_k_means(profiles: DataFrame, count: int) -> KMeansModel:
     """Iterate until no centre moves. A start that leaves a cluster empty is given up for another."""
     for seed in SEEDS:
-        model = KMeans(k=count, featuresCol="profile", tol=0.0, maxIter=MAX_ITERATIONS, seed=seed).fit(profiles)
+        model = KMeans(k=count, tol=0.0, maxIter=MAX_ITERATIONS, seed=seed).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model
     raise RuntimeError(f"No start led to {count} non-empty clusters.")
@@ -56,6 +57,7 @@ def cluster_locations(trips: DataFrame, count: int) -> DataFrame:
     if profiles.select("profile").distinct().count() <= count:
         grouped = profiles.withColumns({"prediction": F.col("profile"), "distance": F.lit(0.0)})
     else:
+        profiles = profiles.withColumn("features", array_to_vector(F.col("profile")))
         model = _settled_k_means(profiles, count)
         centres = F.array(*map(F.lit, model.clusterCenters()))
         squares = F.zip_with("profile", centres[F.col("prediction")], lambda own, mean: (own - mean) ** 2)

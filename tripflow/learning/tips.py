@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.trips import size_band
@@ -15,7 +15,6 @@ from tripflow.models.zones import with_zone_names
 from tripflow.workspace import materialize_and_measure
 
 CARD = 1
-FEATURES = ["vendor", "origin", "origin_borough", "destination_borough", "hour", "fare_band", "distance_band"]
 HASH_BUCKETS = 1 << 12
 
 # The weight of the penalty on coefficients, in trips: it steadies rare zones and fades as data grows.
@@ -29,9 +28,12 @@ def card_trips(trips: DataFrame) -> DataFrame:
     return paid.withColumn("generous", F.col("tip_amount") * 5 >= F.col("fare_amount"))
 
 
-def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Categories known before the rider pays. Neither the tip nor the total is among them."""
-    values = [
+def _terms() -> list[Column]:
+    """One number for each category that a trip is in. Neither the tip nor the total plays a part.
+
+    Hashing needs no pass to collect the categories, and takes null and unseen ones in its stride.
+    """
+    categories = [
         F.col("vendorid"),
         F.col("pulocationid"),
         F.col("puborough"),
@@ -40,21 +42,15 @@ def _with_features(trips: DataFrame, zones: DataFrame) -> DataFrame:
         size_band(F.col("fare_amount"), 2),
         size_band(F.col("trip_distance"), 2),
     ]
-    return with_zone_names(trips, zones, "left").withColumns(
-        {name: value.cast("string") for name, value in zip(FEATURES, values)}
-    )
-
-
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Hashing needs no pass to collect the categories, and takes null and unseen ones in its stride."""
-    return FeatureHasher(numFeatures=HASH_BUCKETS, inputCols=FEATURES, outputCol="features").transform(rows)
+    return [F.xxhash64(F.lit(index), category) for index, category in enumerate(categories)]
 
 
 @dataclass(frozen=True)
 class TipModel:
-    """A logistic regression on categories; ``regression`` is None if there was nothing to learn from."""
+    """A logistic regression on hashed categories. ``intercept`` is None if there was nothing to learn from."""
 
-    regression: LogisticRegressionModel | None
+    intercept: float | None
+    coefficients: np.ndarray
     zones: DataFrame
 
     @classmethod
@@ -64,23 +60,30 @@ class TipModel:
         Equal trips are counted first, so the solver's many passes go over weighted combinations of
         categories and not over the trips.
         """
-        cells = _with_features(trips, zones).groupBy(*FEATURES, F.col("generous").cast("double").alias("label")).count()
+        terms = {f"term_{index}": term for index, term in enumerate(_terms())}
+        cells = with_zone_names(trips, zones, "left").withColumns(terms).groupBy(*terms, "generous").count()
         cells, measured = materialize_and_measure(cells, "tip-cells", trips="sum(count)")
         if not measured["trips"]:
-            return cls(None, zones)
-        learner = LogisticRegression(
+            return cls(None, np.zeros(HASH_BUCKETS), zones)
+
+        examples = cells.select(F.array(*terms).alias("terms"), F.col("generous").cast("double").alias("label"), "count")
+        examples = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features").transform(examples)
+        regression = LogisticRegression(
             family="binomial",
             weightCol="count",
             regParam=PRIOR_TRIPS / measured["trips"],
             standardization=False,
             maxIter=50,
             tol=1e-4,
-        )
-        return cls(learner.fit(_hashed(cells)), zones)
+        ).fit(examples)
+        return cls(regression.intercept, regression.coefficients.toArray(), zones)
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a generous tip."""
-        if self.regression is None:
-            return trips.withColumn("probability", F.lit(None).cast("double"))
-        scored = self.regression.transform(_hashed(_with_features(trips, self.zones)))
-        return scored.select(*trips.columns, vector_to_array("probability")[1].alias("probability"))
+        """Add the ``probability`` of a generous tip.
+
+        SQL's ``hash`` is the one that ``HashingTF`` uses, so scoring needs no vectors, only a lookup per term.
+        """
+        coefficients = F.from_json(F.lit(str(self.coefficients.tolist())), "array<double>")
+        margin = F.lit(self.intercept) + sum(coefficients[F.pmod(F.hash(term), HASH_BUCKETS)] for term in _terms())
+        probability = 1 / (1 + F.exp(-margin))
+        return with_zone_names(trips, self.zones, "left").select(*trips.columns, probability.alias("probability"))
