@@ -62,7 +62,8 @@ def repair_types(source: Lake, target: Lake, service: Service) -> list[TypeChang
     Months with the same types are read together. The source is left as it is, so a repair that stops
     endangers nothing.
     """
-    if source.root.rstrip("/") == target.root.rstrip("/"):
+    storage = Storage(source.spark)
+    if storage.absolute(source.root) == storage.absolute(target.root):
         raise ValueError("Repair into another folder: the source may be the only copy of its trips.")
     stored = _stored_types(source, service)
     if not stored:

@@ -12,7 +12,7 @@ from tripflow.models.staging import unite_services
 from tripflow.operators.frames import union_all
 from tripflow.quality import file_audits, trip_audits
 from tripflow.quality.checks import AcceptedValues, Relationship, check_report, raise_on_error
-from tripflow.schemas import TAXIS
+from tripflow.schemas import FHV, TAXIS
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.warehouse import Warehouse
 from tripflow.workspace import materialize
@@ -88,3 +88,19 @@ def fact_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def fare_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Billed totals that differ from the sum of their charges, per vendor and monthly file."""
     return trip_audits.total_mismatches(Dataset(spark, data_dir).all_trips(TAXIS))
+
+
+def refund_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxi refunds per month, and those among them for which no charge is on record."""
+    return trip_audits.refund_summary(Dataset(spark, data_dir).all_trips(TAXIS))
+
+
+def filing_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months after their pickup the trips of each monthly service are delivered."""
+    return trip_audits.filing_delays(Dataset(spark, data_dir).all_trips((*TAXIS, FHV)))
+
+
+def monthly_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of nulls in every raw column, month by month."""
+    data = Dataset(spark, data_dir)
+    return union_all(trip_audits.null_profile(data.trips(service), service) for service in (*TAXIS, FHV))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import month_of
@@ -62,6 +62,61 @@ def total_mismatches(trips: DataFrame) -> DataFrame:
     )
 
 
+def refund_summary(trips: DataFrame) -> DataFrame:
+    """Per service and pickup month with refunds: how many reverse a charge on record, and how many do not.
+
+    A refund repeats its trip with the total negated, and each charge can be reversed once. Counting both
+    signs per trip pairs them off without joining them.
+    """
+    total = F.col("total_amount")
+    signs = (
+        trips.where(total != 0)
+        .groupBy("service", *REQUIRED_COLUMNS, F.abs(total).alias("amount"))
+        .agg(F.count_if(total < 0).alias("refunds"), F.count_if(total > 0).alias("charges"))
+        .where(F.col("refunds") > 0)
+    )
+    unmatched = F.greatest(F.col("refunds") - F.col("charges"), F.lit(0))
+    return signs.groupBy("service", month_of(F.col("pickup_datetime")).alias("pickup_month")).agg(
+        F.sum("refunds").alias("refunds"),
+        F.sum(unmatched).alias("unmatched_refunds"),
+        F.sum(F.col("refunds") * F.col("amount")).cast(AMOUNT_SUM).alias("refunded_amount"),
+        F.sum(unmatched * F.col("amount")).cast(AMOUNT_SUM).alias("unmatched_amount"),
+    )
+
+
+def filing_delays(trips: DataFrame) -> DataFrame:
+    """Per service: the trips by months from pickup to file, and the share delivered after that many.
+
+    This tells how long a month's figures keep changing. A negative delay is a clock that runs ahead.
+    """
+    months_late = F.months_between("file_month", month_of(F.col("pickup_datetime"))).cast("int")
+    delays = trips.where(F.col("pickup_datetime").isNotNull()).groupBy("service", months_late.alias("months_late"))
+    service = Window.partitionBy("service")
+    delivered = F.sum("trips").over(service.orderBy("months_late")) / F.sum("trips").over(service)
+    return delays.agg(F.count("*").alias("trips")).withColumn("delivered_share", delivered)
+
+
+def null_profile(raw: DataFrame, service: Service) -> DataFrame:
+    """Per monthly file and column of one service: the share of nulls, and its change from the file before.
+
+    A jump shows that a supplier dropped, renamed or started a column.
+    """
+    counts = raw.groupBy("file_month").agg(
+        F.count("*").alias("row_count"), *(F.expr(f"count_if({name} IS NULL) AS {name}") for name in service.columns)
+    )
+    nulls = counts.unpivot(["file_month", "row_count"], list(service.columns), "column_name", "null_count")
+    share = F.col("null_count") / F.col("row_count")
+    change = share - F.lag(share).over(Window.partitionBy("column_name").orderBy("file_month"))
+    return nulls.select(
+        F.lit(service.name).alias("service"),
+        "file_month",
+        "column_name",
+        "null_count",
+        share.alias("null_share"),
+        change.alias("share_change"),
+    )
+
+
 def row_reconciliation(raw: Mapping[Service, DataFrame], zones: DataFrame) -> DataFrame:
     """Per service and monthly file: at which step raw rows are lost on the way to the fact table."""
     key = ["service_type", "file_month"]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.trips import ratio, trip_seconds
-from tripflow.models.zones import join_zone
+from tripflow.models.zones import join_zone, known_zones
 from tripflow.operators.frames import small_frame
 from tripflow.operators.graphs import page_rank
 from tripflow.operators.ranking import first_per_group
@@ -74,6 +74,25 @@ def hourly_profile(trips: DataFrame, services: Sequence[str]) -> DataFrame:
     return counts.withColumn("share", ratio(F.col("trips"), F.sum("trips").over(Window.partitionBy("service"))))
 
 
+def hourly_imbalance(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per known zone and hour of day: pickups, drop-offs, and the ``surplus`` of cars that this leaves."""
+    ends = F.array(
+        *(
+            F.struct(F.col(location).alias("locationid"), F.hour(moment).alias("hour"), F.lit(arrives).alias("arrives"))
+            for location, moment, arrives in zip(ROUTE, ("pickup_datetime", "dropoff_datetime"), (False, True))
+        )
+    )
+    counts = (
+        trips.select(F.inline(ends))
+        .dropna()
+        .groupBy("locationid", "hour")
+        .agg(F.count_if(~F.col("arrives")).alias("pickups"), F.count_if("arrives").alias("dropoffs"))
+    )
+    named = join_zone(counts, known_zones(zones), "locationid", zone="zone")
+    surplus = F.col("dropoffs") - F.col("pickups")
+    return named.select("locationid", "zone", "hour", "pickups", "dropoffs", surplus.alias("surplus"))
+
+
 def daily_trend(trips: DataFrame) -> DataFrame:
     """Pickups per location and day, with the seven-day mean and the count a week before.
 

@@ -137,6 +137,12 @@ def hourly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.hourly_profile(Dataset(spark, data_dir).all_trips(), list(SERVICES))
 
 
+def zone_hourly_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where and at what hours the cars of all services pile up or run short."""
+    data = Dataset(spark, data_dir)
+    return demand.hourly_imbalance(data.all_trips(), data.zones())
+
+
 def zone_daily_demand_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily yellow pickups per location against their seven-day mean and the week before."""
     return demand.daily_trend(Dataset(spark, data_dir).all_trips([YELLOW]))

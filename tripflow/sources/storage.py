@@ -43,6 +43,11 @@ class Storage:
         uri = self._path_class(path).toUri().toString()
         return Entry(path.rpartition("/")[2], path, uri, status.getLen(), status.isDirectory())
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from the root, whether or not anything is there."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)

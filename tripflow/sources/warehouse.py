@@ -34,15 +34,13 @@ class Warehouse:
     """A catalog database whose Parquet tables lie in folders of their names under one location.
 
     The folders are the truth. A session whose catalog has not heard of a table yet, as happens without a
-    metastore, adds to the files that are there and registers all of them.
+    metastore, registers the files that are there when it first reads or adds to the table.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
-        storage = Storage(spark)
-        storage.make_folder(location)
         self.spark = spark
         self.database = database
-        self.location = storage.entry(location).path
+        self.location = Storage(spark).absolute(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {_literal(self.location)}")
 
     @classmethod
@@ -58,9 +56,12 @@ class Warehouse:
         return f"{self.location}/{table}"
 
     def has(self, table: str) -> bool:
+        """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
+        if not self.has(table):
+            self.attach_parquet(table, self.folder(table))
         return self.spark.table(self.name(table))
 
     def replace(

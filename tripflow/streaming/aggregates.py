@@ -75,6 +75,7 @@ def timely_window_counts(rides: DataFrame, length: str, slide: str, delay: timed
 
     Timeliness is judged by each message's own arrival time, before the watermark sees it. So a clock
     that is years ahead cannot close every window, and batch boundaries do not decide what is late.
+    Spark's watermark starts at 1970, so arrival times must be later than that, as a broker's are.
     """
     timely = rides.where(_delay().between(_interval(timedelta(0)), _interval(delay)))
     timely = timely.select(as_instant(F.col(PICKUP)).alias("event_time"), "pulocationid")

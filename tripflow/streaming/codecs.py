@@ -20,10 +20,13 @@ from tripflow.schemas import AMOUNT, DELIMITED_RIDE, JSON_RIDE, TIME, YELLOW, Co
 SEPARATOR = ", "
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-JSON_OBJECT_FORM = r"(?s)\A[ \t\r\n]*+\{.*\}[ \t\r\n]*+\z"
 
-# The end of a name with its colon, and then a bare number that has a fraction or an exponent.
-BARE_DECIMAL = r'("(?<=[a-z]")\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)'
+# The end of a numeric field's name with its colon, and then a bare number with a fraction or an exponent.
+_NUMERIC_NAMES = "|".join(name for name, sql_type in JSON_RIDE.items() if sql_type not in ("string", TIME))
+BARE_DECIMAL = (
+    rf'("(?=\s*+:\s*+-?[0-9]++[.eE])(?<="(?:{_NUMERIC_NAMES})")\s*+:\s*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
+)
 
 
 def _message(key: Column, value: Column) -> list[Column]:
@@ -73,19 +76,25 @@ def encode_json(rides: DataFrame) -> DataFrame:
     return rides.select(*_message(F.col("pu_location_id"), value))
 
 
-def _json_object(value: Column) -> Column:
-    """The ride fields of a value that is exactly one JSON object, still unread; otherwise null.
+def _seal() -> Column:
+    """A text that a message's value cannot hold, because it is the hash of that value."""
+    return F.xxhash64("msg_value").cast("string")
 
-    Numbers come as their text. Text and time fields come as variants, which keep their JSON kind.
+
+def _parsed_with_seal() -> Column:
+    """``msg_value`` parsed as the first element of an array, whose second is an object with the seal.
+
+    Spark's parser ignores whatever follows the first JSON value. It reaches the seal, as the second
+    element, only if the message is exactly one value. Numbers come as their text; text and time fields
+    come as variants, which keep their JSON kind.
     """
     carriers = {name: "variant" if sql_type in ("string", TIME) else "string" for name, sql_type in JSON_RIDE.items()}
-    text = value.cast("string")
+    text = F.col("msg_value").cast("string")
     # The parser would take a bare decimal through a double; in quotes it keeps its digits.
     exact = F.regexp_replace(text, BARE_DECIMAL, '$1"$2"')
-    # The parser ignores whatever follows its first value, but inside an array that is an error.
-    wrapped = F.concat(F.lit("["), exact, F.lit(",null]"))
-    objects = F.from_json(wrapped, f"array<struct<{ddl(carriers)}>>", STRICT_JSON)
-    return F.when(F.is_valid_utf8(text) & text.rlike(JSON_OBJECT_FORM), objects)
+    wrapped = F.concat(F.lit("["), exact, F.lit(',{"seal":"'), _seal(), F.lit('"}]'))
+    schema = f"array<struct<{ddl(carriers)}, seal string>>"
+    return F.when(F.is_valid_utf8(text), F.from_json(wrapped, schema, STRICT_JSON))
 
 
 def _json_field(carried: Column, sql_type: str) -> Column:
@@ -97,7 +106,7 @@ def _json_field(carried: Column, sql_type: str) -> Column:
 
 def decode_json(messages: DataFrame) -> DataFrame:
     """Add ``is_ride`` and the columns of a JSON ride, which are null if ``msg_value`` is no JSON object."""
-    parsed = with_settled_column(messages, "_objects", _json_object(F.col("msg_value")))
-    parsed = parsed.withColumn("_ride", F.when(F.array_size("_objects") == 2, F.col("_objects")[0]))
+    parsed = with_settled_column(messages, "_objects", _parsed_with_seal())
+    parsed = parsed.withColumn("_ride", F.when(F.get("_objects", 1)["seal"] == _seal(), F.get("_objects", 0)))
     values = {name: _json_field(F.col("_ride")[name], sql_type) for name, sql_type in JSON_RIDE.items()}
     return parsed.withColumns({"is_ride": F.col("_ride").isNotNull(), **values}).drop("_objects", "_ride")

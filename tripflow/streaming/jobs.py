@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.functions.text import read_value
 from tripflow.schemas import DELIMITED_RIDE, JSON_RIDE, TIME
 from tripflow.session import default_settings
 from tripflow.sources.topics import ALL_RIDES_TOPIC, RIDE_TOPICS, WINDOW_COUNTS_TOPIC, MessageSource, Topics
 from tripflow.streaming import aggregates
 from tripflow.streaming.aggregates import ALLOWED_DELAY, by_popularity
 from tripflow.streaming.codecs import decode_delimited, decode_json, encode_delimited, with_float_amounts
-from tripflow.streaming.sinks import Running, Streams
+from tripflow.streaming.sinks import Running, Streams, start_together
 
 WINDOW_COUNT = {"window_start": TIME, "window_end": TIME, "pulocationid": "bigint", "rides": "bigint"}
 
+TEXT_CODES = ("vendor_id", "payment_type")
+
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -48,30 +52,42 @@ def decode_json_rides(messages: DataFrame, streams: Streams) -> Running:
     return streams.append("decoded_rides", rides, partition_by=["is_ride"])
 
 
+def json_to_delimited(source: MessageSource, target: Topics, streams: Streams) -> Running:
+    """Republish the JSON rides of both topics as delimited rides, under the same topic names in the target.
+
+    This is the bridge from what the file publisher sends to what the other jobs here consume.
+    """
+
+    def republish(topic: str) -> Running:
+        rides = decode_json(source.subscribe(topic)).where("is_ride").withColumnRenamed("pu_location_id", "pulocationid")
+        # These two are free text in a JSON ride, and could bring a separator with them.
+        rides = rides.withColumns({name: read_value(F.col(name), DELIMITED_RIDE[name]) for name in TEXT_CODES})
+        return streams.publish(encode_delimited(rides, DELIMITED_RIDE, key="pulocationid"), target, topic)
+
+    both = start_together(*(partial(republish, topic) for topic in RIDE_TOPICS))
+    return Running(both.queries, lambda: target.read(*RIDE_TOPICS))
+
+
 def merge_topics(source: MessageSource, target: Topics, streams: Streams) -> Running:
     """Republish both ride topics as one, keyed by pickup location. The result is that topic's messages."""
     messages = encode_delimited(_rides(source), DELIMITED_RIDE, key="pulocationid")
-    query = streams.start(ALL_RIDES_TOPIC, target.publisher(messages, ALL_RIDES_TOPIC))
-    return Running((query,), lambda: target.read(ALL_RIDES_TOPIC))
+    return streams.publish(messages, target, ALL_RIDES_TOPIC)
 
 
 def ride_job(
     source: MessageSource, target: Topics, streams: Streams, length: str = "1 hour", slide: str = "10 minutes"
 ) -> Running:
     """Merge the ride topics and, alongside, count pickups in sliding windows. The result is the counts."""
-    merging = merge_topics(source, target, streams)
-    try:
-        counting = streams.upsert(
+    return start_together(
+        lambda: merge_topics(source, target, streams),
+        lambda: streams.upsert(
             "window_counts",
             aggregates.window_counts(_rides(source), length, slide),
             keys=["window_start", "pulocationid"],
             day_of="window_start",
             shown=lambda counts: counts.orderBy(*by_popularity(), F.desc("window_start")),
-        )
-    except Exception:
-        merging.stop()
-        raise
-    return Running(merging.queries + counting.queries, counting.result)
+        ),
+    )
 
 
 def count_pickups(source: MessageSource, streams: Streams) -> Running:
@@ -107,8 +123,7 @@ def publish_window_counts(
     """
     counts = aggregates.timely_window_counts(_rides(source), length, slide, delay)
     messages = encode_delimited(counts, WINDOW_COUNT, key="pulocationid")
-    query = streams.start(WINDOW_COUNTS_TOPIC, target.publisher(messages, WINDOW_COUNTS_TOPIC))
-    return Running((query,), lambda: decode_delimited(target.read(WINDOW_COUNTS_TOPIC), WINDOW_COUNT))
+    return streams.publish(messages, target, WINDOW_COUNTS_TOPIC).transform(partial(decode_delimited, columns=WINDOW_COUNT))
 
 
 def hourly_top_pickups(source: MessageSource, zones: DataFrame, streams: Streams, places: int = 3) -> Running:

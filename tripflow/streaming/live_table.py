@@ -24,7 +24,7 @@ class LiveTable:
         small_frame(self._spark, [], dict(rows.dtypes)).write.parquet(f"{folder}/batch=-1", mode="ignore")
         self._spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW {self._name} AS SELECT {', '.join(map(identifier, rows.columns))} "
-            f"FROM parquet.{identifier(Storage(self._spark).entry(folder).path)}"
+            f"FROM parquet.{identifier(Storage(self._spark).absolute(folder))}"
         )
         self.running = streams.append_updates(name, rows)
 

@@ -48,6 +48,13 @@ def stream_decode_json_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.decode_json_rides(messages, _replay(spark)).wait().drop("raw_value")
 
 
+def stream_json_to_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The JSON rides of both topics, republished as delimited rides, as text."""
+    recorded = Dataset(spark, data_dir).json_messages()
+    republished = jobs.json_to_delimited(recorded, _new_topics(spark), _replay(spark)).wait()
+    return republished.select("topic", *(F.col(name).cast("string") for name in ("msg_key", "msg_value")))
+
+
 def stream_merge_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merged ride topic: each message as text, beside the ride that a consumer reads from it."""
     merged = jobs.merge_topics(_messages(spark, data_dir), _new_topics(spark), _replay(spark)).wait()

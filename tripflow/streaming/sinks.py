@@ -8,6 +8,7 @@ because they gather the whole result in one process.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripflow.operators.ranking import first_per_group
 from tripflow.sources.partitions import PartitionedTable
 from tripflow.sources.storage import Storage
+from tripflow.sources.topics import Topics
 
 Display = Callable[[DataFrame], None]
 Transform = Callable[[DataFrame], DataFrame]
@@ -58,6 +60,17 @@ class Running:
             query.stop()
 
 
+def start_together(*starters: Callable[[], Running]) -> Running:
+    """Start several outputs as one job, whose result is the last one's. If one cannot start, none runs."""
+    with ExitStack() as on_failure:
+        started = []
+        for start in starters:
+            started.append(start())
+            on_failure.callback(started[-1].stop)
+        on_failure.pop_all()
+    return Running(tuple(query for job in started for query in job.queries), started[-1].result)
+
+
 @dataclass(frozen=True)
 class Streams:
     """Where a job's streams keep their progress and outputs, and how often they run.
@@ -78,6 +91,10 @@ class Streams:
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
         return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
 
+    def publish(self, messages: DataFrame, topics: Topics, topic: str) -> Running:
+        """Append a stream of messages to a topic."""
+        return Running((self.start(topic, topics.publisher(messages, topic)),), lambda: topics.read(topic))
+
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Running:
         """Append a stream's rows to a folder."""
         writer = rows.writeStream.format("parquet").option("path", self.output_folder(name))
