@@ -36,6 +36,11 @@ def month_of(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
 
+def months_apart(earlier: Column, later: Column) -> Column:
+    """By how many calendar months the later date or time lies after the earlier, whatever their days."""
+    return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
 def hour_start(moment: Column) -> Column:
     """The beginning of the time's clock hour."""
     return moment.cast("date").cast(TIME) + F.make_dt_interval(F.lit(0), F.hour(moment))

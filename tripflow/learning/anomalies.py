@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import month_of
+from tripflow.functions.times import months_apart
 from tripflow.functions.trips import ratio, size_band, trip_seconds
 from tripflow.models.zones import with_zone_names
 from tripflow.operators.frames import broadcast_if_small
@@ -38,10 +38,10 @@ ORDINARY_BITS = 3.0
 
 
 def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    months_late = F.months_between("file_month", month_of(F.col("pickup_datetime")))
+    months_late = months_apart(F.col("pickup_datetime"), F.col("file_month"))
     return with_zone_names(trips, zones, "left").withColumns(
         {
-            "route": F.struct("puborough", "doborough", F.col("pulocationid") == F.col("dolocationid")).cast("string"),
+            "route": _fingerprint("puborough", "doborough", F.col("pulocationid") == F.col("dolocationid")),
             "hour": F.hour("pickup_datetime"),
             "filing_delay": size_band(months_late, 1),
             "distance": size_band(F.col("trip_distance"), 2),
@@ -53,7 +53,7 @@ def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(*columns: str) -> Column:
+def _fingerprint(*columns: Column | str) -> Column:
     """A 64-bit key for the columns' values. Hashing each on its own keeps nulls in their place."""
     return F.xxhash64(*map(F.xxhash64, columns))
 
@@ -91,9 +91,7 @@ class AnomalyModel:
             rows = rows.join(broadcast_if_small(learned), _fingerprint(*context, name) == F.col("_cell"), "left")
             excess = F.greatest(F.coalesce("_bits", F.lit(self.unseen_bits)) - ORDINARY_BITS, F.lit(0.0))
             rows = rows.withColumn(f"{name}_bits", excess).drop("_cell", "_bits")
-        worst = F.greatest(*(F.struct(F.col(f"{name}_bits").alias("bits"), F.lit(name).alias("name")) for name in ASPECTS))
-        return rows.select(
-            *trips.columns,
-            sum(F.col(f"{name}_bits") for name in ASPECTS).alias("anomaly_score"),
-            F.when(worst["bits"] > 0, worst["name"]).alias("main_reason"),
-        )
+        bits = [F.col(f"{name}_bits") for name in ASPECTS]
+        worst = F.element_at(F.lit(list(ASPECTS)), F.array_position(F.array(*bits), F.greatest(*bits)).cast("int"))
+        scored = rows.withColumn("anomaly_score", sum(bits))
+        return scored.select(*trips.columns, "anomaly_score", F.when(F.col("anomaly_score") > 0, worst).alias("main_reason"))

@@ -1,13 +1,14 @@
 """Predicting how long a trip will take from what is known at pickup.
 
-The logarithm of the duration is modelled as a sum of effects, from coarse to fine: the pair of
-boroughs, each zone towards the other end's borough, the route itself, and the hour. Every effect is
-the mean of what the earlier ones left unexplained, shrunk towards zero when few trips support it. A
-busy route thus gets its own time, and one that nobody rode falls back on its zones and boroughs.
+The logarithm of the duration is modelled as an effect of the hour plus effects of the route, from
+coarse to fine: the pair of boroughs, each zone towards the other end's borough, and the route itself.
+Every effect is the mean of what the earlier ones left unexplained, shrunk towards zero when few trips
+support it. A busy route thus gets its own time, and one that nobody rode falls back on its zones.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,70 +17,86 @@ from pyspark.sql import functions as F
 from tripflow.functions.trips import trip_seconds
 from tripflow.models.zones import with_zone_names
 from tripflow.operators.frames import broadcast_if_small
-from tripflow.workspace import materialize
+from tripflow.workspace import materialize, materialize_and_measure
 
 MIN_SECONDS, MAX_SECONDS = 60, 10_800
 
+ROUTE = ["pulocationid", "dolocationid"]
+BOROUGHS = ["within_zone", "puborough", "doborough"]
+
 # The columns that each effect depends on, with the number of trips at which half of it is believed.
-EFFECTS = (
-    ((), 0),
-    (("within_zone",), 1),
-    (("within_zone", "puborough", "doborough"), 3),
-    (("within_zone", "pulocationid", "doborough"), 4),
-    (("within_zone", "puborough", "dolocationid"), 4),
-    (("pulocationid", "dolocationid"), 0.5),
-    (("weekend", "hour"), 10),
+ROUTE_EFFECTS = (
+    (BOROUGHS, 1),
+    ([*BOROUGHS, "pulocationid"], 4),
+    ([*BOROUGHS, "dolocationid"], 4),
+    ([*BOROUGHS, *ROUTE], 0.5),
 )
+HOUR_PRIOR_TRIPS = 10
 
 
 def plausible_trips(trips: DataFrame) -> DataFrame:
     """The trips with both locations and a believable duration, which is added as ``actual_seconds``."""
-    timed = trips.dropna(subset=["pulocationid", "dolocationid"]).withColumn("actual_seconds", trip_seconds())
+    timed = trips.dropna(subset=ROUTE).withColumn("actual_seconds", trip_seconds())
     return timed.where(F.col("actual_seconds").between(MIN_SECONDS, MAX_SECONDS))
 
 
-def _with_time_features(trips: DataFrame) -> DataFrame:
-    return trips.withColumns({"weekend": F.weekday("pickup_datetime") >= 5, "hour": F.hour("pickup_datetime")})
-
-
-def _with_route_features(rows: DataFrame, zones: DataFrame) -> DataFrame:
-    within_zone = F.col("pulocationid") == F.col("dolocationid")
-    return with_zone_names(rows, zones, "left").withColumn("within_zone", within_zone)
+def _slot() -> Column:
+    """The hour of pickup, counted from 24 at weekends."""
+    return F.hour("pickup_datetime") + F.when(F.weekday("pickup_datetime") >= 5, 24).otherwise(0)
 
 
-def _key(columns: tuple[str, ...]) -> Column:
-    """One comparable value for the columns, in which nulls match each other."""
-    return F.struct(F.lit(0).alias("any"), *columns)
+def _total(value: Column | str, columns: Sequence[str]) -> Column:
+    return F.sum(value).over(Window.partitionBy(*columns))
 
 
 @dataclass(frozen=True)
 class DurationModel:
-    """The learned effects: one row per ``level`` and key of that level."""
+    """Per route and hour: ``trips``, their ``hour_effect``, and the ``log_seconds`` that are left without it."""
 
-    effects: DataFrame
+    cells: DataFrame
+    mean_log_seconds: float | None
     zones: DataFrame
 
     @classmethod
     def fit(cls, trips: DataFrame, zones: DataFrame) -> DurationModel:
-        """Learn from plausible trips. They are read once, into sums per route and hour."""
-        cells = (
-            _with_time_features(trips)
-            .groupBy("pulocationid", "dolocationid", "weekend", "hour")
-            .agg(F.count("*").alias("trips"), F.sum(F.log("actual_seconds")).alias("unexplained"))
+        """Learn from plausible trips, which are read once."""
+        count, log_seconds = F.col("trips"), F.col("log_seconds")
+        cells = trips.groupBy(*ROUTE, _slot().alias("slot")).agg(
+            F.count("*").alias("trips"), F.sum(F.log("actual_seconds")).alias("log_seconds")
         )
-        cells = _with_route_features(cells, zones)
-        for level, (columns, prior_trips) in enumerate(EFFECTS):
-            alike = Window.partitionBy(_key(columns))
-            effect = F.sum("unexplained").over(alike) / (F.sum("trips").over(alike) + prior_trips)
-            cells = cells.withColumn(f"effect_{level}", effect)
-            cells = cells.withColumn("unexplained", F.col("unexplained") - F.col("trips") * F.col(f"effect_{level}"))
-        return cls(materialize(cells, "duration-effects"), zones)
+        # Hours are compared within routes. A route that was ridden in one hour only says nothing about them.
+        share_of_route = count / _total(count, ROUTE)
+        cells = cells.withColumns(
+            {"excess": log_seconds - share_of_route * _total(log_seconds, ROUTE), "evidence": count * (1 - share_of_route)}
+        )
+        cells = cells.withColumn(
+            "hour_effect", _total("excess", ["slot"]) / (_total("evidence", ["slot"]) + HOUR_PRIOR_TRIPS)
+        )
+        cells = cells.withColumn("log_seconds", log_seconds - count * F.col("hour_effect")).drop("excess", "evidence")
+        cells, measured = materialize_and_measure(cells, "duration-cells", mean="sum(log_seconds) / sum(trips)")
+        return cls(cells, measured["mean"], zones)
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, from the pickup time and the two locations alone."""
-        rows = _with_route_features(_with_time_features(trips), self.zones)
-        for level, (columns, _) in enumerate(EFFECTS):
-            learned = self.effects.groupBy(_key(columns).alias("_key")).agg(F.first(f"effect_{level}").alias(f"effect_{level}"))
-            rows = rows.join(broadcast_if_small(learned), _key(columns) == F.col("_key"), "left").drop("_key")
-        finer = sum(F.coalesce(f"effect_{level}", F.lit(0.0)) for level in range(1, len(EFFECTS)))
-        return rows.select(*trips.columns, F.exp(F.col("effect_0") + finer).alias("predicted_seconds"))
+        hours = self.cells.groupBy("slot").agg(F.first("hour_effect").alias("hour_effect"))
+        rows = trips.join(broadcast_if_small(self._route_levels(trips)), ROUTE)
+        rows = rows.join(broadcast_if_small(materialize(hours, "hour-effects")), _slot() == F.col("slot"), "left")
+        predicted = F.exp(F.col("level") + F.coalesce("hour_effect", F.lit(0.0)))
+        return rows.select(*trips.columns, predicted.alias("predicted_seconds"))
+
+    def _route_levels(self, trips: DataFrame) -> DataFrame:
+        """The ``level`` of log seconds on the known routes and on those of the trips, which weigh nothing."""
+        asked = trips.select(*ROUTE, F.lit(0).alias("trips"), F.lit(0.0).alias("log_seconds"))
+        routes = asked.unionByName(self.cells.select(*asked.columns)).groupBy(*ROUTE)
+        routes = routes.agg(F.sum("trips").alias("trips"), F.sum("log_seconds").alias("log_seconds"))
+        routes = with_zone_names(routes, self.zones, "left").withColumns(
+            {
+                "within_zone": F.col("pulocationid") == F.col("dolocationid"),
+                "level": F.lit(self.mean_log_seconds).cast("double"),
+            }
+        )
+        unexplained = F.col("log_seconds") - F.col("trips") * F.col("level")
+        for columns, prior_trips in ROUTE_EFFECTS:
+            effect = _total(unexplained, columns) / (_total("trips", columns) + prior_trips)
+            routes = routes.withColumn("level", F.col("level") + effect)
+        return materialize(routes.select(*ROUTE, "level"), "route-levels")

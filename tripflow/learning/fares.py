@@ -85,12 +85,17 @@ def _rmse_cents(coefficients: Sequence[Fraction], moments: Moments) -> float:
 
 def fit_tariffs(trips: DataFrame, services: Sequence[str], test_from: date) -> DataFrame:
     """One row per service: its tariff from the files before ``test_from``, and its error on the others."""
-    products = [
-        F.expr(f"sum(CAST({left} * {right} AS DECIMAL(18, 0))) AS sum_{i}_{j}")
+    products = {
+        f"sum_{i}_{j}": F.col(left) * F.col(right)
         for (i, left), (j, right) in combinations_with_replacement(enumerate(VARIABLES), 2)
-    ]
-    groups = _metered(trips).groupBy("service", (F.col("file_month") < test_from).alias("trains"))
-    sums = {(row.service, row.trains): row for row in groups.agg(*products).collect()}
+    }
+    # One task's sums fit in 64 bits, which add quickly. Only the sums over all tasks need decimals.
+    rows = _metered(trips).withColumns({"trains": F.col("file_month") < test_from, "task": F.spark_partition_id()})
+    by_task = rows.groupBy("service", "trains", "task").agg(*(F.sum(each).alias(name) for name, each in products.items()))
+    totals = by_task.groupBy("service", "trains").agg(
+        *(F.sum(F.col(name).cast("decimal(38,0)")).alias(name) for name in products)
+    )
+    sums = {(row.service, row.trains): row for row in totals.collect()}
 
     def tariff(service: str) -> tuple:
         train, test = _moments(sums.get((service, True))), _moments(sums.get((service, False)))

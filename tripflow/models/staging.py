@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.trips import payment_label, trip_id
 from tripflow.operators.frames import union_all
 from tripflow.operators.ranking import ascending, first_per_group
-from tripflow.schemas import MODEL_AMOUNT, TIME, Service
+from tripflow.schemas import AMOUNT, MODEL_AMOUNT, TIME, Service
 
 STAGED_TAXI = {
     "tripid": "string",
@@ -44,7 +44,7 @@ TRIP_KEY = ("pickup_datetime", "vendorid")
 LOCATION_NAMES = {"pulocationid": "pickup_locationid", "dolocationid": "dropoff_locationid"}
 
 # Yellow cabs are always hailed in the street, so their files have neither column.
-STREET_HAIL_VALUES = {"trip_type": 1, "ehail_fee": 0}
+STREET_HAIL_VALUES = {"trip_type": "1", "ehail_fee": f"CAST(0 AS {AMOUNT})"}
 
 TRIAL_ROWS = 100
 
@@ -56,20 +56,28 @@ def precedence(service: Service) -> list[str]:
     return [name for name in in_table_order if name not in TRIP_KEY]
 
 
-def stage_taxi_trips(raw: DataFrame, service: Service, carry: Sequence[str] = ()) -> DataFrame:
-    """One typed row per vendor and pickup time, with a trip id and a payment label.
+def preferred_records(raw: DataFrame, service: Service, carry: Sequence[str] = ()) -> DataFrame:
+    """One raw record per vendor and pickup time, under the warehouse's names.
 
     Rows without a vendor are dropped. Of several records of a trip the one with the earliest drop-off
     wins, then the least by the other columns, so the result does not depend on the order of the input.
-    The raw columns in ``carry`` are kept as well and break the last ties.
+    The raw columns in ``carry`` break the last ties.
     """
-    records = raw.where(F.col("vendorid").isNotNull()).withColumnsRenamed(
-        {**service.plain_time_names, **LOCATION_NAMES}
-    )
-    trips = first_per_group(records, TRIP_KEY, ascending([*precedence(service), *carry]))
-    absent = {name: F.lit(value) for name, value in STREET_HAIL_VALUES.items() if name not in service.columns}
-    trips = trips.withColumns({**absent, "tripid": trip_id(), "payment_type_description": payment_label()})
-    return trips.selectExpr(*(f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in STAGED_TAXI.items()), *carry)
+    renames = {**service.plain_time_names, **LOCATION_NAMES}
+    records = raw.where(F.col("vendorid").isNotNull()).withColumnsRenamed(renames)
+    absent = {name: F.expr(value) for name, value in STREET_HAIL_VALUES.items() if name not in service.columns}
+    return first_per_group(records, TRIP_KEY, ascending([*precedence(service), *carry])).withColumns(absent)
+
+
+def with_id_and_label(records: DataFrame) -> DataFrame:
+    """Add ``tripid`` and ``payment_type_description``. Doing so after any shuffle keeps that narrow."""
+    return records.withColumns({"tripid": trip_id(), "payment_type_description": payment_label()})
+
+
+def stage_taxi_trips(raw: DataFrame, service: Service, carry: Sequence[str] = ()) -> DataFrame:
+    """The staging model: each trip's preferred record in the staged columns, followed by those in ``carry``."""
+    typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in STAGED_TAXI.items()]
+    return with_id_and_label(preferred_records(raw, service, carry)).selectExpr(*typed, *carry)
 
 
 def trial_sample(staged: DataFrame) -> DataFrame:

@@ -64,27 +64,24 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Each pass doubles the hops covered: a best path of more than ``reach`` hops starts with a best path of
     exactly ``reach`` hops, so only those are extended, and they soon become few.
     """
-    between_nodes = edges.where(F.col("src") != F.col("dst"))
-    paths = between_nodes.select("src", "dst", "length", F.lit(1).alias("hops"), F.col("length").alias("direct"))
+    edges = materialize(edges.where(F.col("src") != F.col("dst")), "edges")
+    # A path's cost is its length times this, plus its hops. One number orders paths by both, and the
+    # least of plain numbers is found by hashing where the least of pairs would need a sort.
+    scale = 2 * edges.select("src").distinct().count() + 1
+    paths = edges.selectExpr("src", "dst", f"length * {scale}L + 1 AS cost", "length AS direct")
     reach = 1
     while True:
-        paths, measured = materialize_and_measure(paths, "paths", open=f"count_if(hops = {reach})")
-        if measured["open"] == 0:
-            return paths
-        heads = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via", "length AS head_length")
-        tails = broadcast_if_small(paths.selectExpr("src AS via", "dst", "length", "hops"))
-        longer = (
-            heads.join(tails, "via")
-            .where(F.col("src") != F.col("dst"))
-            .selectExpr("src", "dst", "head_length + length AS length", f"{reach} + hops AS hops")
-        )
-        paths = (
-            union_all([paths, longer])
-            .groupBy("src", "dst")
-            .agg(F.min(F.struct("length", "hops")).alias("best"), F.min("direct").alias("direct"))
-            .select("src", "dst", "best.*", "direct")
-        )
+        heads = paths.where(f"cost % {scale} = {reach}").selectExpr("src", "dst AS via", "cost AS head_cost")
+        tails = broadcast_if_small(paths.selectExpr("src AS via", "dst", "cost"))
+        longer = heads.join(tails, "via").where("src <> dst").selectExpr("src", "dst", "head_cost + cost AS cost")
+        best = union_all([paths, longer]).groupBy("src", "dst")
+        best = best.agg(F.min("cost").alias("cost"), F.min("direct").alias("direct"))
         reach *= 2
+        paths, measured = materialize_and_measure(best, "paths", open=f"count_if(cost % {scale} = {reach})")
+        if measured["open"] == 0:
+            return paths.selectExpr(
+                "src", "dst", f"cost div {scale} AS length", f"CAST(cost % {scale} AS INT) AS hops", "direct"
+            )
 
 
 def _to_least_neighbour(links: DataFrame) -> DataFrame:

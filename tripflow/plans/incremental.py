@@ -14,10 +14,18 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import in_months, month_of
 from tripflow.models.facts import taxi_facts, zone_revenue
-from tripflow.models.staging import STAGED_TAXI, TRIP_KEY, precedence, stage_taxi_trips, unite_services
+from tripflow.models.staging import (
+    STAGED_TAXI,
+    TRIP_KEY,
+    precedence,
+    preferred_records,
+    stage_taxi_trips,
+    unite_services,
+    with_id_and_label,
+)
 from tripflow.operators.frames import union_all
 from tripflow.operators.ranking import ascending
-from tripflow.schemas import Service
+from tripflow.schemas import AMOUNT, MODEL_AMOUNT, Service
 from tripflow.sources.partitions import PartitionedTable, gather
 from tripflow.sources.warehouse import Warehouse
 
@@ -26,9 +34,10 @@ PickupMonths = Mapping[Service, Collection[date | None]]
 
 BY_PICKUP_MONTH = ("service_type", "pickup_month")
 
+# Amounts are stored at their own precision, which Parquet keeps as plain integers, and widened on reading.
 MERGED_TRIPS = {
     "service_type": "string",
-    **STAGED_TAXI,
+    **{name: AMOUNT if sql_type == MODEL_AMOUNT else sql_type for name, sql_type in STAGED_TAXI.items()},
     "file_month": "date",
     "outcome": "string",
     "pickup_month": "date",
@@ -39,6 +48,10 @@ def _with_pickup_month(rows: DataFrame, time_column: str = "pickup_datetime") ->
     return rows.withColumn("pickup_month", month_of(F.col(time_column)))
 
 
+def _partitions(months: PickupMonths) -> list[tuple[str, date | None]]:
+    return [(service.label, month) for service, own in months.items() for month in own]
+
+
 class StagedTrips:
     """A stored table of staged taxi trips that new deliveries are merged into.
 
@@ -50,7 +63,8 @@ class StagedTrips:
         self._table = PartitionedTable(spark, folder, MERGED_TRIPS, BY_PICKUP_MONTH)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("pickup_month")
+        widened = {name: F.col(name).cast(sql_type) for name, sql_type in STAGED_TAXI.items()}
+        return self._table.read().withColumns(widened).drop("pickup_month")
 
     def create(self, raw: RawTrips) -> None:
         """Fill the table with the trips delivered so far."""
@@ -61,14 +75,17 @@ class StagedTrips:
         self._merge(raw, "inserted")
 
     def _merge(self, raw: RawTrips, outcome_if_new: str) -> None:
-        staged = unite_services({each: stage_taxi_trips(rows, each, ["file_month"]) for each, rows in raw.items()})
-        arrivals = _with_pickup_month(staged).withColumn("outcome", F.lit(outcome_if_new))
+        def merged(stored: DataFrame, service: Service) -> DataFrame:
+            new = preferred_records(raw[service], service, ["file_month"]).withColumns(
+                {"service_type": F.lit(service.label), "outcome": F.lit(outcome_if_new), "_new": F.lit(True)}
+            )
+            old = stored.where(F.col("service_type") == service.label).withColumn("_new", F.lit(False))
+            return new if old.isEmpty() else _preferred(union_all([old, new]), service)
 
-        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            both = stored.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
-            return union_all(_preferred(both.where(F.col("service_type") == each.label), each) for each in raw)
+        def change(stored: DataFrame) -> DataFrame:
+            return _with_pickup_month(with_id_and_label(union_all(merged(stored, service) for service in raw)))
 
-        self._table.merge(arrivals, combine)
+        self._table.rewrite(_partitions(pickup_months(raw)), change)
 
 
 def _preferred(candidates: DataFrame, service: Service) -> DataFrame:
@@ -108,7 +125,7 @@ def refresh_revenue(warehouse: Warehouse, raw: RawTrips, new: RawTrips, zones: D
     that stops is simply run again. Returns the months that were rebuilt.
     """
     months = pickup_months(new)
-    replaced = [(service.label, month) for service, own in months.items() for month in own]
+    replaced = _partitions(months)
 
     staged = {
         service: stage_taxi_trips(raw[service].where(in_months(F.col(service.pickup), own)), service)

@@ -9,19 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from tripflow.models.build import Build, build_models
-from tripflow.operators.tally import Tally
 from tripflow.plans.lake_loads import load_months
 from tripflow.schemas import FHV, TAXIS, Service
 from tripflow.session import map_concurrently
 from tripflow.sources.lake import Lake
+from tripflow.sources.partitions import rows_per_month
 from tripflow.sources.trip_files import Landing, months_of, read_trips
 from tripflow.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _reported(service: Service, tally: Tally) -> dict[date, int]:
-    counts = tally.counts()
+def _reported(service: Service, counts: dict[date, int]) -> dict[date, int]:
     for month, rows in counts.items():
         log.info("Warehouse, %s: loaded %d rows for %s.", service.table, rows, month)
     return counts
@@ -32,9 +31,9 @@ def replace_months(lake: Lake, warehouse: Warehouse, service: Service, months: S
 
     Both sides are split by file month, so nothing is shuffled.
     """
-    tally = Tally.by_file_month(lake.read(service, months), months)
-    warehouse.replace_partitions(service.table, tally.rows, ["file_month"], [(month,) for month in months])
-    return _reported(service, tally)
+    trips = lake.read(service, months)
+    warehouse.replace_partitions(service.table, trips, ["file_month"], [(month,) for month in months])
+    return _reported(service, rows_per_month(warehouse.read(service.table), months))
 
 
 def load_warehouse(
@@ -52,9 +51,11 @@ def append_months(landing: Landing, warehouse: Warehouse, service: Service, mont
 
     Nothing already there is changed, so a month that is appended twice is there twice.
     """
-    tally = Tally.by_file_month(read_trips(landing.spark, landing.files(service, months), service), months)
-    warehouse.append(service.table, tally.rows, ["file_month"])
-    return _reported(service, tally)
+    trips = read_trips(landing.spark, landing.files(service, months), service)
+    before = rows_per_month(warehouse.read(service.table), months) if warehouse.has_files(service.table) else {}
+    warehouse.append(service.table, trips, ["file_month"])
+    after = rows_per_month(warehouse.read(service.table), months)
+    return _reported(service, {month: rows - before.get(month, 0) for month, rows in after.items()})
 
 
 def append_fhv(landing: Landing, warehouse: Warehouse, year: int, months: Iterable[int]) -> dict[date, int]:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import month_of
+from tripflow.functions.times import month_of, months_apart
 from tripflow.functions.trips import trip_id
 from tripflow.models.staging import TRIP_KEY, stage_taxi_trips, unite_services
 from tripflow.models.zones import is_known_borough, join_zone
@@ -89,7 +89,7 @@ def filing_delays(trips: DataFrame) -> DataFrame:
 
     This tells how long a month's figures keep changing. A negative delay is a clock that runs ahead.
     """
-    months_late = F.months_between("file_month", month_of(F.col("pickup_datetime"))).cast("int")
+    months_late = months_apart(F.col("pickup_datetime"), F.col("file_month"))
     delays = trips.where(F.col("pickup_datetime").isNotNull()).groupBy("service", months_late.alias("months_late"))
     service = Window.partitionBy("service")
     delivered = F.sum("trips").over(service.orderBy("months_late")) / F.sum("trips").over(service)

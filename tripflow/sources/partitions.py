@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.operators.frames import small_frame
+from tripflow.operators.ranking import first_per_group
 from tripflow.schemas import Columns, ddl
 from tripflow.sources.storage import Storage
 
@@ -55,6 +58,12 @@ def replace_partitions(
             small_frame(spark, [], stored_columns).write.save(folder, **options)
 
 
+def rows_per_month(stored: DataFrame, months: Collection[date]) -> dict[date, int]:
+    """The rows in each of the months of Parquet data split by ``file_month``. Only footers are read."""
+    counts = stored.where(F.col("file_month").isin(list(months))).groupBy("file_month").count()
+    return dict.fromkeys(months, 0) | dict(counts.collect())
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder that takes changes partition by partition, from one writer at a time."""
@@ -68,30 +77,41 @@ class PartitionedTable:
         """All rows; none if nothing has been written yet."""
         return self._scan([self.root] if Storage(self.spark).exists(self.root) else [])
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Replace the partitions that the changes fall in by ``combine(their stored rows, changes)``.
+    def rewrite(self, partitions: Iterable[Sequence], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the listed partitions by ``change(their stored rows)``, which must leave rows in each.
 
-        Replacing a folder is not atomic, and the stored rows exist nowhere else. The combined rows are
-        therefore written aside first. A merge that stops while putting them in place is completed from
-        that copy by the next one.
+        Replacing a folder is not atomic, and the stored rows exist nowhere else. The new rows are therefore
+        written aside first. A rewrite that stops while putting them in place is completed from that copy
+        by the next one.
         """
         storage = Storage(self.spark)
         self._apply_pending(storage)
-        if not storage.list(self.root):
-            replace_partitions(self._combined([], changes, combine), self.root, self.partition_by)
+        folders = [partition_folder(self.root, self.partition_by, values) for values in partitions]
+        existing = list(filter(storage.exists, folders))
+        rows = gather(change(self._scan(existing)).select(*self.columns), self.partition_by)
+        if not existing:
+            replace_partitions(rows, self.root, self.partition_by)
             return
+        writer = rows.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._pending_rows, mode="overwrite", partitionBy=list(self.partition_by))
+        storage.write_text(self._pending_state, "ready")
+        self._apply_pending(storage)
+
+    def upsert(self, changed: DataFrame, keys: Sequence[str]) -> None:
+        """Insert the rows, in place of any stored rows with the same keys. Null keys match each other."""
 
-        changes.persist()
+        def latest(stored: DataFrame) -> DataFrame:
+            both = changed.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
+            return first_per_group(both, keys, [F.asc("_age")])
+
+        if not Storage(self.spark).exists(self.root):
+            self.rewrite([], lambda _nothing_stored: changed)
+            return
+        changed.persist()
         try:
-            touched = changes.select(*self.partition_by).distinct().collect()
-            folders = [partition_folder(self.root, self.partition_by, values) for values in touched]
-            combined = self._combined(list(filter(storage.exists, folders)), changes, combine)
-            writer = combined.write.option("partitionOverwriteMode", "static")
-            writer.parquet(self._pending_rows, mode="overwrite", partitionBy=list(self.partition_by))
+            self.rewrite(changed.select(*self.partition_by).distinct().collect(), latest)
         finally:
-            changes.unpersist()
-        storage.write_text(self._pending_state, "ready")
-        self._apply_pending(storage)
+            changed.unpersist()
 
     @property
     def _pending_rows(self) -> str:
@@ -107,9 +127,6 @@ class PartitionedTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.root)
         return reader.parquet(*folders).select(*self.columns)
 
-    def _combined(self, folders: Sequence[str], changes: DataFrame, combine: Callable) -> DataFrame:
-        return gather(combine(self._scan(folders), changes).select(*self.columns), self.partition_by)
-
     def _apply_pending(self, storage: Storage) -> None:
         if storage.exists(self._pending_state) and storage.first_line(self._pending_state) == "ready":
             rows = self.spark.read.schema(ddl(self.columns)).parquet(self._pending_rows)

@@ -42,7 +42,7 @@ def with_fields(lines: DataFrame) -> DataFrame:
 
 def field_text(index: int) -> Column:
     """The field, as written, of the column with this index among those parsed; null if empty or absent."""
-    return F.expr(f"nullif(get(fields, positions[{index}] - 1), '')")
+    return F.expr(f"get(texts, {index})")
 
 
 def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
@@ -51,20 +51,22 @@ def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     Also adds ``status`` (good, bad or blank) and, for bad lines, the ``reason`` (layout or value) and
     the ``column_name`` of the leftmost unreadable field.
     """
-    texts = {name: f"_text_{index}" for index, name in enumerate(columns)}
-    lines = with_fields(lines).withColumns({text: field_text(index) for index, text in enumerate(texts.values())})
-    lines = lines.withColumns({name: read_value(F.col(texts[name]), sql_type) for name, sql_type in columns.items()})
-
-    faults = [
-        f"IF({name} IS NULL AND {texts[name]} IS NOT NULL, positions[{index}], NULL)"
-        for index, name in enumerate(columns)
-    ]
-    lines = lines.withColumn("column_name", F.expr(f"get(header, array_min(array({', '.join(faults)})) - 1)"))
+    # Ordering the fields and finding faults are loops over arrays rather than expressions per column. That
+    # keeps the generated code below the 8,000 bytes per method beyond which the JVM does not compile it.
+    in_column_order = F.expr("transform(positions, position -> nullif(get(fields, position - 1), ''))")
+    lines = with_fields(lines).withColumn("texts", in_column_order)
+    lines = lines.withColumns({name: field_text(index) for index, name in enumerate(columns)})
+    lines = lines.withColumns({name: read_value(F.col(name), sql_type) for name, sql_type in columns.items()})
+
+    nulls = ", ".join(f"{name} IS NULL" for name in columns)
+    fault = "IF(is_null AND get(fields, position - 1) <> '', position, NULL)"
+    faults = f"zip_with(positions, array({nulls}), (position, is_null) -> {fault})"
+    lines = lines.withColumn("column_name", F.expr(f"get(header, array_min({faults}) - 1)"))
     lines = lines.withColumn(
         "reason", F.when(F.col("fields").isNull(), "layout").when(F.col("column_name").isNotNull(), "value")
     )
     status = F.when(F.col("is_blank"), "blank").when(F.col("reason").isNull(), "good").otherwise("bad")
-    return with_settled_column(lines.drop(*texts.values()), "status", status)
+    return with_settled_column(lines, "status", status)
 
 
 def has_status(status: str) -> Column:

@@ -59,6 +59,10 @@ class Warehouse:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
 
+    def has_files(self, table: str) -> bool:
+        """Whether anything has been stored in the table's folder."""
+        return bool(Storage(self.spark).list(self.folder(table)))
+
     def read(self, table: str) -> DataFrame:
         if not self.has(table):
             self.attach_parquet(table, self.folder(table))

@@ -21,12 +21,11 @@ SEPARATOR = ", "
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The end of a numeric field's name with its colon, and then a bare number with a fraction or an exponent.
+# A numeric field's name with its colon, and then a bare number. The first pattern is a cheap test for
+# whether any bare number has a fraction or an exponent, which is when the second is needed.
+HAS_BARE_DECIMAL = r":\s*+-?[0-9]++[.eE]"
 _NUMERIC_NAMES = "|".join(name for name, sql_type in JSON_RIDE.items() if sql_type not in ("string", TIME))
-BARE_DECIMAL = (
-    rf'("(?=\s*+:\s*+-?[0-9]++[.eE])(?<="(?:{_NUMERIC_NAMES})")\s*+:\s*+)'
-    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)"
-)
+BARE_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)'
 
 
 def _message(key: Column, value: Column) -> list[Column]:
@@ -91,7 +90,7 @@ def _parsed_with_seal() -> Column:
     carriers = {name: "variant" if sql_type in ("string", TIME) else "string" for name, sql_type in JSON_RIDE.items()}
     text = F.col("msg_value").cast("string")
     # The parser would take a bare decimal through a double; in quotes it keeps its digits.
-    exact = F.regexp_replace(text, BARE_DECIMAL, '$1"$2"')
+    exact = F.when(text.rlike(HAS_BARE_DECIMAL), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
     wrapped = F.concat(F.lit("["), exact, F.lit(',{"seal":"'), _seal(), F.lit('"}]'))
     schema = f"array<struct<{ddl(carriers)}, seal string>>"
     return F.when(F.is_valid_utf8(text), F.from_json(wrapped, schema, STRICT_JSON))

@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripflow.operators.ranking import first_per_group
 from tripflow.sources.partitions import PartitionedTable
 from tripflow.sources.storage import Storage
 from tripflow.sources.topics import Topics
@@ -131,16 +130,11 @@ class Streams:
         columns = {**dict(rows.dtypes), "day": "date"}
         table = PartitionedTable(rows.sparkSession, self.output_folder(name), columns, ["day"])
 
-        def latest(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            both = stored.withColumn("_age", F.lit(1)).unionByName(changed.withColumn("_age", F.lit(0)))
-            return first_per_group(both, keys, [F.asc("_age")])
-
         def read() -> DataFrame:
             return table.read().drop("day")
 
         def write(batch: DataFrame, _number: int) -> None:
-            in_batch_session = replace(table, spark=batch.sparkSession)
-            in_batch_session.merge(batch.withColumn("day", F.col(day_of).cast("date")), latest)
+            table.upsert(batch.withColumn("day", F.col(day_of).cast("date")), keys)
             self._show(read, shown)
 
         return Running((self.start(name, rows.writeStream.outputMode("update").foreachBatch(write)),), read)
