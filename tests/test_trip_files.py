@@ -71,6 +71,12 @@ def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, landing):
     assert len({task for flag, task in read if flag == -1}) > 1
 
 
+def test_a_gzip_file_that_is_small_because_it_repeats_itself_is_shared_too(spark, landing):
+    assert deliver(landing.folder, FHV, "2019-01", [trip(FHV)] * 100_000).stat().st_size < 50_000
+    tasks = read_trips(spark, all_files(landing), FHV).select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(count for _, count in tasks.collect()) <= 50_000
+
+
 def test_a_month_may_be_a_folder_of_parts(spark, landing):
     folder = f"{landing.folder}/fhv_tripdata_2019-01.csv.gz"
     deliver(folder, FHV, "part [1]", [trip(FHV, sr_flag=1)])

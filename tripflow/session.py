@@ -35,6 +35,11 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     return SparkSession.builder.appName("tripflow").master(f"local[{cores}]").config(map=options).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on a single machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the settings that the session leaves unset."""

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+USUAL_GZIP_RATIO = 4
+
 
 def glob_literal(path: str) -> str:
     """The path with its pattern characters escaped, since Spark's readers take every path as a pattern."""
@@ -87,3 +89,15 @@ class Storage:
                 while b"\n" not in head and (block := stream.readNBytes(1024)):
                     head += block
         return head.partition(b"\n")[0].decode("utf-8-sig", errors="replace")
+
+    def text_size(self, file: Entry) -> int:
+        """Roughly how many bytes of text a plain or gzip file holds.
+
+        A gzip file ends with that number modulo 2 ** 32, so the usual ratio of CSV serves as a floor.
+        """
+        if not file.name.endswith(".gz") or file.size < 4:
+            return file.size
+        system, location = self._locate(file.path)
+        with closing(system.open(location)) as stream:
+            stream.seek(file.size - 4)
+            return max(int.from_bytes(stream.readNBytes(4), "little"), USUAL_GZIP_RATIO * file.size)

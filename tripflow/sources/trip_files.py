@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +26,9 @@ from tripflow.sources.trip_lines import has_status, parse_lines, with_layout
 # the text reader, it can leave out the first line of every file. It also leaves out blank lines.
 WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
 
-# Bounds on how much of a gzip file one task should parse, in compressed bytes.
-MIN_SHARE_BYTES = 512 * 1024
-MAX_SHARE_BYTES = 64 * 1024 * 1024
+# Bounds on how much of a gzip file one task should parse, in bytes of text.
+MIN_SHARE_BYTES = 1024 * 1024
+MAX_SHARE_BYTES = 256 * 1024 * 1024
 
 FILE_COLUMNS = {
     "uri": "string",
@@ -35,7 +36,6 @@ FILE_COLUMNS = {
     "service": "string",
     "file_month": "date",
     "header_line": "string",
-    "shares": "int",
 }
 
 
@@ -48,6 +48,7 @@ class TripFile:
     month: date | None
     entry: Entry
     header_line: str
+    text_bytes: int
 
     def has_columns(self, names: Iterable[str]) -> bool:
         """Whether the header consists of exactly these names in this order, ignoring case."""
@@ -67,12 +68,18 @@ def _month_in_name(name: str, service: Service) -> date | None:
 
 def _with_headers(spark: SparkSession, service: Service, deliveries: Iterable[Entry]) -> list[TripFile]:
     storage = Storage(spark)
-    parts = [(each.name, part) for each in deliveries for part in (storage.list(each.path) if each.is_folder else [each])]
-    headers = map_concurrently(spark, lambda named: storage.first_line(named[1].path), parts, threads=16)
-    return [
-        TripFile(name, service, _month_in_name(name, service), part, header)
-        for (name, part), header in zip(parts, headers)
+
+    def describe(named_part: tuple[str, Entry]) -> TripFile:
+        name, part = named_part
+        month = _month_in_name(name, service)
+        return TripFile(name, service, month, part, storage.first_line(part.path), storage.text_size(part))
+
+    parts = [
+        (delivery.name, part)
+        for delivery in deliveries
+        for part in (storage.list(delivery.path) if delivery.is_folder else [delivery])
     ]
+    return map_concurrently(spark, describe, parts, threads=16)
 
 
 def open_files(spark: SparkSession, service: Service, paths: Iterable[str]) -> list[TripFile]:
@@ -108,17 +115,24 @@ class Landing:
         return _with_headers(self.spark, service, (delivered[month] for month in wanted))
 
 
-def _shares(spark: SparkSession, files: Sequence[TripFile]) -> list[int]:
-    """For each file, among how many tasks its lines should be dealt out after it has been read.
+def _dealt_out(lines: DataFrame, files: Sequence[TripFile]) -> DataFrame:
+    """The lines, dealt out among several tasks per file if a gzip file is too large for one.
 
     Spark splits a plain file by itself, but a gzip file is one task. Inflating is cheap next to parsing,
-    so a large gzip file is worth a shuffle in between.
+    so a large one is worth a shuffle in between. Each task still gets lines of one file only.
     """
-    even_share = sum(file.entry.size for file in files) / spark.sparkContext.defaultParallelism
+    spark = lines.sparkSession
+    even_share = sum(file.text_bytes for file in files) / spark.sparkContext.defaultParallelism
     share = min(max(even_share, MIN_SHARE_BYTES), MAX_SHARE_BYTES)
-    if not any(file.entry.name.endswith(".gz") and file.entry.size > 2 * share for file in files):
-        return [1] * len(files)
-    return [max(1, math.ceil(file.entry.size / share)) for file in files]
+    if not any(file.entry.name.endswith(".gz") and file.text_bytes > 2 * share for file in files):
+        return lines
+
+    tasks = [max(1, math.ceil(file.text_bytes / share)) for file in files]
+    assigned = zip((file.entry.uri for file in files), accumulate(tasks, initial=0), tasks)
+    assigned = small_frame(spark, assigned, {"uri": "string", "first_task": "int", "tasks": "int"})
+    numbered = lines.withColumn("number", F.monotonically_increasing_id()).join(broadcast_if_small(assigned), "uri")
+    task = (F.col("first_task") + F.col("number") % F.col("tasks")).cast("int")
+    return numbered.repartitionById(sum(tasks), task).select(*lines.columns)
 
 
 def read_lines(spark: SparkSession, files: Sequence[TripFile], columns: Columns) -> DataFrame:
@@ -126,20 +140,12 @@ def read_lines(spark: SparkSession, files: Sequence[TripFile], columns: Columns)
 
     See :func:`tripflow.sources.trip_lines.parse_lines` for the columns that say how each line fared.
     """
-    shares = _shares(spark, files)
-    described = [
-        (file.entry.uri, file.name, file.service.name, file.month, file.header_line, count)
-        for file, count in zip(files, shares)
-    ]
+    described = [(file.entry.uri, file.name, file.service.name, file.month, file.header_line) for file in files]
     layouts = with_layout(small_frame(spark, described, FILE_COLUMNS), columns)
 
-    paths = [glob_literal(file.entry.path) for file in files]
-    lines = spark.read.schema("line_text string").options(**WHOLE_LINES).csv(paths)
-    lines = lines.select("line_text", F.col("_metadata.file_path").alias("uri"))
-    if any(count > 1 for count in shares):
-        lines = lines.withColumn("_number", F.monotonically_increasing_id())
-        lines = lines.join(broadcast_if_small(layouts.select("uri", "shares")), "uri")
-        lines = lines.repartition(sum(shares), "uri", F.col("_number") % F.col("shares")).select("line_text", "uri")
+    reader = spark.read.schema("line_text string").options(**WHOLE_LINES)
+    lines = reader.csv([glob_literal(file.entry.path) for file in files])
+    lines = _dealt_out(lines.select("line_text", F.col("_metadata.file_path").alias("uri")), files)
     return parse_lines(lines.join(broadcast_if_small(layouts), "uri"), columns)
 
 

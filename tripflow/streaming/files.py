@@ -61,5 +61,5 @@ def watch_landing(landing: Landing, lake: Lake, service: Service, streams: Strea
         named = {row.month for row in batch.distinct().collect()}
         load_months(landing, lake, service, [each for each in landing.months(service) if each.isoformat()[:7] in named])
 
-    query = streams.start(f"{service.name}_files", listing.select(named_month.alias("month")).writeStream.foreachBatch(load))
-    return Running((query,), lambda: lake.read(service))
+    writer = listing.select(named_month.alias("month")).writeStream.foreachBatch(load)
+    return streams.start(landing.spark, f"{service.name}_files", writer, lambda: lake.read(service))

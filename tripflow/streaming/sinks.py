@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,6 +20,7 @@ from tripflow.sources.storage import Storage
 from tripflow.sources.topics import Topics
 
 Display = Callable[[DataFrame], None]
+Reader = Callable[[], DataFrame]
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -33,7 +34,7 @@ class Running:
     """A started job: its streaming queries, and a function that reads its result as it stands."""
 
     queries: tuple[StreamingQuery, ...]
-    result: Callable[[], DataFrame]
+    result: Reader
 
     def transform(self, change: Transform) -> Running:
         """The same job, with its stored result read through a transformation."""
@@ -86,28 +87,35 @@ class Streams:
     def output_folder(self, name: str) -> str:
         return f"{self.folder}/outputs/{name}"
 
-    def start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, name: str, writer: DataStreamWriter, result: Reader) -> Running:
+        """Start a writer under the output's checkpoint.
+
+        A stream opens one state store per shuffle partition in every batch, and nothing merges small ones.
+        On a single machine their number therefore defaults to that of the cores, not to Spark's 200.
+        """
         trigger = {"availableNow": True} if self.interval is None else {"processingTime": self.interval}
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger).start()
+        writer = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}").trigger(**trigger)
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, per_core if is_local(spark) else {}):
+            return Running((writer.start(),), result)
 
     def publish(self, messages: DataFrame, topics: Topics, topic: str) -> Running:
         """Append a stream of messages to a topic."""
-        return Running((self.start(topic, topics.publisher(messages, topic)),), lambda: topics.read(topic))
+        return self.start(messages.sparkSession, topic, topics.publisher(messages, topic), lambda: topics.read(topic))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Running:
         """Append a stream's rows to a folder."""
         writer = rows.writeStream.format("parquet").option("path", self.output_folder(name))
-        query = self.start(name, writer.partitionBy(*partition_by))
-        return Running((query,), self._reader(name, rows))
+        return self.start(rows.sparkSession, name, writer.partitionBy(*partition_by), self._reader(name, rows))
 
     def append_updates(self, name: str, rows: DataFrame) -> Running:
-        """Append the rows that an aggregation updates, which Spark's file sink would refuse."""
+        """Append the rows that each batch adds or updates. Spark's file sink would refuse updates."""
 
         def write(batch: DataFrame, number: int) -> None:
             batch.write.parquet(f"{self.output_folder(name)}/batch={number}", mode="overwrite")
 
-        query = self.start(name, rows.writeStream.outputMode("update").foreachBatch(write))
-        return Running((query,), self._reader(name, rows))
+        writer = rows.writeStream.outputMode("update").foreachBatch(write)
+        return self.start(rows.sparkSession, name, writer, self._reader(name, rows))
 
     def snapshot(self, name: str, rows: DataFrame, shown: Transform | None = None) -> Running:
         """Store the whole result of an aggregation anew after each batch; for results of modest size."""
@@ -117,7 +125,7 @@ class Streams:
             batch.write.parquet(self.output_folder(name), mode="overwrite")
             self._show(read, shown)
 
-        return Running((self.start(name, rows.writeStream.outputMode("complete").foreachBatch(write)),), read)
+        return self.start(rows.sparkSession, name, rows.writeStream.outputMode("complete").foreachBatch(write), read)
 
     def upsert(
         self, name: str, rows: DataFrame, keys: Sequence[str], day_of: str, shown: Transform | None = None
@@ -137,13 +145,13 @@ class Streams:
             table.upsert(batch.withColumn("day", F.col(day_of).cast("date")), keys)
             self._show(read, shown)
 
-        return Running((self.start(name, rows.writeStream.outputMode("update").foreachBatch(write)),), read)
+        return self.start(rows.sparkSession, name, rows.writeStream.outputMode("update").foreachBatch(write), read)
 
-    def _reader(self, name: str, rows: DataFrame) -> Callable[[], DataFrame]:
+    def _reader(self, name: str, rows: DataFrame) -> Reader:
         spark, folder = rows.sparkSession, self.output_folder(name)
         Storage(spark).make_folder(folder)
         return lambda: spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
-    def _show(self, read: Callable[[], DataFrame], shown: Transform | None) -> None:
+    def _show(self, read: Reader, shown: Transform | None) -> None:
         if self.display and shown:
             self.display(shown(read()))
