@@ -139,7 +139,8 @@ AWKWARD_VALUES = {
     "string": ["B1", "b1", " B1 ", "B2", "B3", "é4", "É4", 'a,"b"\\', "NA", "#", " ", "", None],
     AMOUNT: ["0", "0.50", "2.50", "10", "10", "-10", "52.35", "9999999999.99", None],
 }
-UNREADABLE = [" 1", "1.00", "1e2", "1.", "-", "٣", "1.005", "99999999999", "9" * 20, "2019-02-30 00:00:00", "2019-01-15"]
+UNREADABLE = [" 1", "1.00", "1e2", "1.", "-", "٣", "1.005", "99999999999", "9" * 20]
+UNREADABLE += ["2019-02-30 00:00:00", "2019-01-15"]
 
 
 def _awkward_trips(service: Service, count: int, chance: random.Random) -> list[dict]:

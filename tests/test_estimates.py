@@ -48,9 +48,10 @@ def test_duration_quantiles_are_near_their_positions(spark, data_dir):
     rows = queries.approx_duration_quantiles(spark, data_dir).collect()
     assert {row[:3] for row in rows} == {(*key, len(values)) for key, values in groups.items()}
     for service, hour, count, *estimates in rows:
+        durations = groups[service, hour]
         assert estimates == sorted(estimates)
         for estimate, share in zip(estimates, (0.5, 0.9, 0.99)):
-            first, last = bisect_left(groups[service, hour], estimate) + 1, bisect_right(groups[service, hour], estimate)
+            first, last = bisect_left(durations, estimate) + 1, bisect_right(durations, estimate)
             slack = 0.002 * count + 1
             assert first <= last and first - slack <= share * count <= last + slack
 

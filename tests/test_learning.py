@@ -51,7 +51,8 @@ def test_predicted_durations_beat_the_median(spark, generated_dir):
         connect(generated_dir)
         .execute(
             f"SELECT median(seconds) FROM ({sql_definition('all_trips')}) WHERE service = 'yellow' "
-            "AND seconds BETWEEN 60 AND 10800 AND pickup_datetime < '2020-01-01' AND pulocationid + dolocationid NOTNULL"
+            "AND seconds BETWEEN 60 AND 10800 AND pickup_datetime < '2020-01-01' "
+            "AND pulocationid NOTNULL AND dolocationid NOTNULL"
         )
         .fetchall()
     )
@@ -101,7 +102,8 @@ def test_clusters_are_a_fixed_point_of_k_means(spark, request, dataset):
     assert len(names) == 4 and all(result.index[result.cluster == name].min() == name for name in names)
     assert result.trips.tolist() == counts.sum(axis=1).tolist()
     assert result.peak_hour.tolist() == counts.argmax(axis=1).tolist()
-    distances = np.array([np.linalg.norm(profiles - profiles[result.cluster == name].mean(0), axis=1) for name in names])
+    centres = [profiles[result.cluster == name].mean(axis=0) for name in names]
+    distances = np.array([np.linalg.norm(profiles - centre, axis=1) for centre in centres])
     own = distances[[names.index(name) for name in result.cluster], range(len(result))]
     assert np.allclose(result.distance, own, atol=1e-9) and np.allclose(own, distances.min(axis=0), atol=1e-7)
 

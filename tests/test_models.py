@@ -124,4 +124,5 @@ def test_the_report_counts_exactly_the_violations_that_each_check_lists(spark):
     }
     assert {check: check.violations(models).count() for check in expected} == expected
     report = check_report(models, list(expected))
-    assert_same_rows(report.select("check_name", "failures"), [(check.name, count) for check, count in expected.items()])
+    counts = [(check.name, count) for check, count in expected.items()]
+    assert_same_rows(report.select("check_name", "failures"), counts)

@@ -101,7 +101,8 @@ def test_connected_components_of_a_chain_a_hub_and_loners(spark, chance):
     edges += [("loop", "loop"), ("left", None), (None, "right"), (None, None), (chain[9], None)]
     expected = [(node, "chain 000") for node in chain] + [(node, "spoke 0") for node in [*spokes, "ü hub"]]
     expected += [(node, node) for node in ("loop", "left", "right")]
-    assert_same_rows(graphs.connected_components(small_frame(spark, edges, {"src": "string", "dst": "string"})), expected)
+    found = graphs.connected_components(small_frame(spark, edges, {"src": "string", "dst": "string"}))
+    assert_same_rows(found, expected)
 
 
 def test_connected_components_of_a_random_graph(spark, chance):

@@ -87,7 +87,8 @@ def test_a_day_that_holds_most_trips_is_written_by_several_tasks(spark, warehous
 
 def test_working_folders_lie_in_the_folder_that_the_cluster_names():
     def session(master, settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        return SimpleNamespace(conf=settings, sparkContext=context)
 
     named = session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"})
     assert workspace.new_folder(named, "step").startswith("hdfs:///shared/tripflow/step-")

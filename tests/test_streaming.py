@@ -2,6 +2,7 @@
 
 from datetime import date
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,13 +14,15 @@ from tripflow.definitions import sql_definition
 from tripflow.schemas import FHV, GREEN, YELLOW
 from tripflow.sources.topics import RIDE_TOPICS, FolderTopics, KafkaTopics, MessageLog
 from tripflow.streaming import files, jobs
-from tripflow.streaming.codecs import decode_delimited
+from tripflow.streaming.codecs import decode_delimited, with_float_amounts
 from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.sinks import Streams, start_together
 
 JOBS = {
     "stream_parse_rides": lambda log, topics, zones, streams: jobs.parse_rides(log.subscribe(), streams),
-    "stream_merge_topics": lambda log, topics, zones, streams: jobs.merge_topics(log, topics, streams),
+    "stream_merge_topics": lambda log, topics, zones, streams: jobs.merge_topics(log, topics, streams).transform(
+        lambda merged: with_float_amounts(decode_delimited(merged))
+    ),
     "stream_ride_job": lambda log, topics, zones, streams: jobs.ride_job(log, topics, streams),
     "stream_pickup_counts": lambda log, topics, zones, streams: jobs.count_pickups(log, streams),
     "stream_top_pickup": lambda log, topics, zones, streams: jobs.top_pickup(log, streams),
@@ -28,7 +31,9 @@ JOBS = {
     "stream_distinct_rides": lambda log, topics, zones, streams: jobs.distinct_rides(log, streams),
     "stream_demand_spells": lambda log, topics, zones, streams: jobs.demand_spells(log, streams),
     "stream_topic_health": lambda log, topics, zones, streams: jobs.monitor_topics(log.subscribe(), streams),
-    "stream_zone_revenue_upsert": lambda log, _, zones, streams: jobs.upsert_zone_revenue(log.subscribe(), zones, streams),
+    "stream_zone_revenue_upsert": lambda log, topics, zones, streams: jobs.upsert_zone_revenue(
+        log.subscribe(), zones, streams
+    ),
 }
 
 
@@ -84,9 +89,8 @@ def test_restarts_and_a_repeated_batch_change_no_result(name, awkward_dir, log,
 
     expected = connect(awkward_dir).execute(sql_definition(name))
     names = [column[0] for column in expected.description]
-    shared = [column for column in names if column in result.columns]
-    as_text = [F.col(each).cast("string") if each in ("msg_key", "msg_value") else each for each in shared]
-    assert_same_rows(result.select(*as_text), [[row[names.index(each)] for each in shared] for row in expected.fetchall()])
+    as_text = [F.col(each).cast("string") if each in ("msg_key", "msg_value") else each for each in names]
+    assert_same_rows(result.select(*as_text), expected.fetchall())
 
 
 def test_a_ride_counts_in_six_windows_and_each_output_has_its_own_progress(log, topics, streams):
@@ -222,3 +226,19 @@ def test_kafka_records_become_messages_in_the_rides_time_zone(spark):
     messages = kafka.as_messages(records)
     assert_same_rows(messages, [(RIDE_TOPICS[0], 5, b"7", b"ride", at("2019-01-15 14:00:00.25"))])
     assert kafka.as_records(messages).dtypes == [("key", "binary"), ("value", "binary")]
+
+
+def test_kafka_is_subscribed_from_the_earliest_message_and_written_by_topic(spark):
+    session, messages = MagicMock(), MagicMock()
+    connection = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
+    kafka = KafkaTopics(session, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"})
+
+    kafka.subscribe(*RIDE_TOPICS)
+    kafka.publisher(messages, "rides_all")
+
+    for side, options in [
+        (session.readStream, {"subscribe": "rides_green,rides_fhv", "startingOffsets": "earliest"}),
+        (messages.select.return_value.writeStream, {"topic": "rides_all"}),
+    ]:
+        side.format.assert_called_once_with("kafka")
+        side.format.return_value.options.assert_called_once_with(**connection, **options)

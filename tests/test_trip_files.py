@@ -29,10 +29,11 @@ def test_each_file_is_bound_by_its_own_header(spark, landing):
     row = trip(FHV, pulocationid="7.0", dolocationid=8, affiliated_base_number=' a,"b" ')
     deliver(landing.folder, FHV, "2019-01", [row], newline="\r\n")
     deliver(landing.folder, FHV, "2019-02", [row], ["DOLocationID", "note", "PULocationID"], ending=".csv")
-    deliver(landing.folder, FHV, "2019-03", ["7,ignored"], ["﻿pulocationid", "PULOCATIONID"])
+    deliver(landing.folder, FHV, "2019-03", ["7,ignored"], ["\ufeffpulocationid", "PULOCATIONID"])
     trips = read_trips(spark, all_files(landing), FHV)
+    columns = ["pulocationid", "dolocationid", "pickup_datetime", "affiliated_base_number"]
     assert_same_rows(
-        trips.select(F.month("file_month"), "pulocationid", "dolocationid", "pickup_datetime", "affiliated_base_number"),
+        trips.select(F.month("file_month"), *columns),
         [(1, 7, 8, at("2019-01-15 08:00"), ' a,"b" '), (2, 7, 8, None, None), (3, 7, None, None, None)],
     )
 
@@ -73,8 +74,8 @@ def test_a_large_gzip_file_is_parsed_by_several_tasks(spark, landing):
 
 def test_a_gzip_file_that_is_small_because_it_repeats_itself_is_shared_too(spark, landing):
     assert deliver(landing.folder, FHV, "2019-01", [trip(FHV)] * 100_000).stat().st_size < 50_000
-    tasks = read_trips(spark, all_files(landing), FHV).select(F.spark_partition_id().alias("task")).groupBy("task").count()
-    assert max(count for _, count in tasks.collect()) <= 50_000
+    tasks = read_trips(spark, all_files(landing), FHV).select(F.spark_partition_id().alias("task"))
+    assert max(count for _, count in tasks.groupBy("task").count().collect()) <= 50_000
 
 
 def test_a_month_may_be_a_folder_of_parts(spark, landing):

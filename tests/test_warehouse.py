@@ -101,7 +101,8 @@ def test_day_table_is_split_by_day_sorted_by_base_and_replaced_whole(spark, ware
 
 def test_a_range_ends_at_a_time_or_with_a_whole_day(spark, warehouse):
     pickups = ["2019-02-28 23:59:59", "2019-03-01 00:00:00", "2019-03-31 00:00:00", "2019-03-31 00:00:01", "2019-04-01"]
-    plain = frame(spark, FHV, [trip(FHV, each, affiliated_base_number=str(index)) for index, each in enumerate(pickups)])
+    rows = [trip(FHV, each, affiliated_base_number=str(index)) for index, each in enumerate(pickups)]
+    plain = frame(spark, FHV, rows)
     for table in (plain, layouts.build_day_table(warehouse, "by_day", plain)):
         assert_same_rows(bases.active_between(table, at("2019-03-01"), at("2019-03-31")), ["1", "2"])
         assert_same_rows(bases.active_between(table, date(2019, 3, 1), date(2019, 3, 31)), ["1", "2", "3"])

@@ -1,3 +1 @@
 """Loads, models, checks, reports and streams for taxi and for-hire trip records on Apache Spark."""
-
-__version__ = "0.1.0"

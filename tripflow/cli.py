@@ -13,7 +13,7 @@ from tripflow.catalog import dataset_queries
 from tripflow.models.build import MODELS, Build, build_models
 from tripflow.plans import conversions, lake_loads, lake_repair, layouts, warehouse_loads
 from tripflow.schemas import FHV, SERVICES
-from tripflow.sources.csv import read_zone_lookup
+from tripflow.sources.csv import explore_csv, read_zone_lookup
 from tripflow.sources.database import DEFAULT_BATCH_ROWS, Database
 from tripflow.sources.lake import Lake
 from tripflow.sources.topics import FolderTopics, KafkaTopics, Topics
@@ -38,7 +38,7 @@ OPTIONS = {
     "--month": {"required": True, "type": int},
     "--months": {"type": int, "nargs": "+", "default": list(range(1, 13)), "help": "default: all twelve"},
     "--parts": {"type": int, "default": 12, "help": "number of Parquet files (default: 12)"},
-    "--file": {"required": True, "help": "a plain or gzip trip CSV file"},
+    "--file": {"required": True, "help": "a plain or gzip CSV file"},
     "--zones": {"required": True, "help": "the zone lookup CSV file"},
     "--models": {"nargs": "+", "choices": list(MODELS), "default": list(MODELS), "help": "default: all"},
     "--trial": {"action": "store_true", "help": "cap the taxi staging views at 100 rows"},
@@ -131,6 +131,14 @@ def convert(spark: SparkSession, args: Arguments) -> None:
     conversions.convert_to_parquet(landing, args.target, service, args.year, args.month, args.parts)
 
 
+@command("--file")
+def preview(spark: SparkSession, args: Arguments) -> None:
+    """Show the guessed column types and the first rows of any CSV file."""
+    rows = explore_csv(spark, args.file)
+    rows.printSchema()
+    rows.show(truncate=False)
+
+
 @command("--file", "--service", "--url", "--user", "--table", "--batch-rows")
 def load_database(spark: SparkSession, args: Arguments) -> None:
     """Replace a relational table with the trips of one CSV file."""

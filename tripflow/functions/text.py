@@ -1,7 +1,7 @@
 """Strict reading of CSV lines and of the values in lines and messages.
 
 Spark's own CSV parser and casts forgive too much for a load that must account for every line: they
-repair broken quotes, trim, round ``1.999`` and accept a date as a time.
+repair broken quotes, trim, take ``1.999`` for 2.00 and accept a date as a time.
 """
 
 from __future__ import annotations

@@ -8,6 +8,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import seconds_between
+from tripflow.schemas import AMOUNT, CHARGES
 
 # The payment codes that taxi meters report, with their labels.
 PAYMENT_TYPES = {
@@ -49,6 +50,12 @@ def trip_seconds() -> Column:
     return seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime"))
 
 
+def unexplained_amount() -> Column:
+    """What ``total_amount`` has over the sum of the trip's charges. A missing charge counts as 0."""
+    charges = " + ".join(f"coalesce({name}, CAST(0 AS {AMOUNT}))" for name in CHARGES)
+    return F.expr(f"total_amount - ({charges})")
+
+
 def clean_base(column: str) -> Column:
     """A base number without padding and with a to z in upper case; null if nothing is left."""
     cleaned = F.translate(F.trim(column), string.ascii_lowercase, string.ascii_uppercase)
@@ -56,7 +63,7 @@ def clean_base(column: str) -> Column:
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient in doubles, null when dividing by zero. Dividing decimals would round it."""
+    """A quotient in doubles, null when dividing by zero. A decimal quotient would keep few digits."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))
 
 

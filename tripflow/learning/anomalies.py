@@ -1,10 +1,11 @@
 """Scoring how unusual each taxi trip is.
 
-A trip is described by a chain of aspects, each judged given what should explain it: the distance given
-the route, the duration and fare given the distance, and so on. Learning is counting how often each
-value occurs in each context. An aspect's surprise is how many times the most common value of its
+A trip is described by a chain of aspects, each seen against what should explain it: the distance
+against the route, the duration and fare against the distance, and so on. Learning is counting how often
+each value occurs in each context. An aspect's surprise is how many times the most common value of its
 context must be halved to become as rare as the trip's, and a trip's score is the sum of its surprises.
-Counts are not swayed by the absurd values they are meant to find, as means and variances would be.
+Counts are not swayed by the absurd values they are meant to find, as means and variances would be, and
+a context with few trips can cause only little surprise.
 """
 
 from __future__ import annotations
@@ -15,18 +16,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import months_apart
-from tripflow.functions.trips import ratio, size_band, trip_seconds
+from tripflow.functions.trips import ratio, size_band, trip_seconds, unexplained_amount
 from tripflow.models.zones import with_zone_names
 from tripflow.operators.frames import broadcast_if_small
-from tripflow.quality.trip_audits import unexplained_amount
-from tripflow.workspace import materialize_and_measure
+from tripflow.workspace import materialize
 
 # Each aspect with the columns that form its context.
 ASPECTS = {
-    "route": ("service",),
+    "route": ("service", "puborough"),
     "hour": ("service", "puborough"),
     "filing_delay": ("service",),
     "distance": ("route",),
+    "detour": ("pulocationid", "dolocationid"),
     "duration": ("distance",),
     "fare": ("ratecodeid", "distance"),
     "tip": ("payment_type",),
@@ -34,17 +35,22 @@ ASPECTS = {
 }
 
 # Ordinary trips differ from the most common one by about this much in every aspect; only more counts.
-ORDINARY_BITS = 3.0
+ORDINARY_BITS = 4.0
+
+
+def _fingerprint(*columns: Column | str) -> Column:
+    """A 64-bit key for the columns' values. Hashing each on its own keeps nulls in their place."""
+    return F.xxhash64(*map(F.xxhash64, columns))
 
 
 def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    months_late = months_apart(F.col("pickup_datetime"), F.col("file_month"))
     return with_zone_names(trips, zones, "left").withColumns(
         {
             "route": _fingerprint("puborough", "doborough", F.col("pulocationid") == F.col("dolocationid")),
             "hour": F.hour("pickup_datetime"),
-            "filing_delay": size_band(months_late, 1),
+            "filing_delay": size_band(months_apart(F.col("pickup_datetime"), F.col("file_month")), 1),
             "distance": size_band(F.col("trip_distance"), 2),
+            "detour": size_band(F.col("trip_distance"), 1),
             "duration": size_band(trip_seconds() / 60, 2),
             "fare": size_band(F.col("fare_amount"), 2),
             "tip": size_band(10 * ratio(F.col("tip_amount"), F.col("fare_amount")), 2),
@@ -53,17 +59,11 @@ def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def _fingerprint(*columns: Column | str) -> Column:
-    """A 64-bit key for the columns' values. Hashing each on its own keeps nulls in their place."""
-    return F.xxhash64(*map(F.xxhash64, columns))
-
-
 @dataclass(frozen=True)
 class AnomalyModel:
-    """The ``bits`` of surprise of each ``aspect`` and ``cell`` seen, and what an unseen one is given."""
+    """Per ``aspect`` and ``context``: the ``bits`` of surprise of each value seen, and ``unseen_bits``."""
 
-    surprises: DataFrame
-    unseen_bits: float
+    contexts: DataFrame
     zones: DataFrame
 
     @classmethod
@@ -71,27 +71,36 @@ class AnomalyModel:
         """Count all aspects in one pass over taxi trips in their common shape."""
         cells = [
             F.struct(
-                F.lit(name).alias("aspect"),
-                _fingerprint(*context).alias("context"),
-                _fingerprint(*context, name).alias("cell"),
+                F.lit(number).alias("aspect"), _fingerprint(*context).alias("context"), F.xxhash64(name).alias("value")
             )
-            for name, context in ASPECTS.items()
+            for number, (name, context) in enumerate(ASPECTS.items())
         ]
-        counts = _described(trips, zones).select(F.inline(F.array(*cells))).groupBy("aspect", "context", "cell").count()
+        counts = _described(trips, zones).select(F.inline(F.array(*cells)))
+        counts = counts.groupBy("aspect", "context", "value").count()
         most_common = F.max("count").over(Window.partitionBy("aspect", "context"))
-        surprises = counts.select("aspect", "cell", F.log2(most_common / F.col("count")).alias("bits"))
-        surprises, measured = materialize_and_measure(surprises, "surprises", rarest="coalesce(max(bits), 0)")
-        return cls(surprises, measured["rarest"] + 1, zones)
+        # Values are hours, bands of size or pairs of boroughs, so a context has a few dozen at most.
+        contexts = (
+            counts.withColumn("bits", F.log2(most_common / F.col("count")))
+            .groupBy("aspect", "context")
+            .agg(
+                F.map_from_entries(F.collect_list(F.struct("value", "bits"))).alias("bits"),
+                F.log2(2 * F.max("count")).alias("unseen_bits"),
+            )
+        )
+        return cls(materialize(contexts, "surprises"), zones)
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, 0 for an ordinary trip, and ``main_reason``, its most surprising aspect."""
         rows = _described(trips, self.zones)
-        for name, context in ASPECTS.items():
-            learned = self.surprises.where(F.col("aspect") == name).selectExpr("cell AS _cell", "bits AS _bits")
-            rows = rows.join(broadcast_if_small(learned), _fingerprint(*context, name) == F.col("_cell"), "left")
-            excess = F.greatest(F.coalesce("_bits", F.lit(self.unseen_bits)) - ORDINARY_BITS, F.lit(0.0))
-            rows = rows.withColumn(f"{name}_bits", excess).drop("_cell", "_bits")
+        for number, (name, context) in enumerate(ASPECTS.items()):
+            learned = broadcast_if_small(self.contexts.where(F.col("aspect") == number))
+            rows = rows.join(learned, _fingerprint(*context) == F.col("context"), "left")
+            surprise = F.coalesce(F.try_element_at("bits", F.xxhash64(name)), "unseen_bits")
+            excess = F.greatest(surprise - ORDINARY_BITS, F.lit(0.0))
+            rows = rows.withColumn(f"{name}_bits", excess).drop(*self.contexts.columns)
+
         bits = [F.col(f"{name}_bits") for name in ASPECTS]
         worst = F.element_at(F.lit(list(ASPECTS)), F.array_position(F.array(*bits), F.greatest(*bits)).cast("int"))
         scored = rows.withColumn("anomaly_score", sum(bits))
-        return scored.select(*trips.columns, "anomaly_score", F.when(F.col("anomaly_score") > 0, worst).alias("main_reason"))
+        main_reason = F.when(F.col("anomaly_score") > 0, worst)
+        return scored.select(*trips.columns, "anomaly_score", main_reason.alias("main_reason"))

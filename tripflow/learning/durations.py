@@ -66,9 +66,8 @@ class DurationModel:
         )
         # Hours are compared within routes. A route that was ridden in one hour only says nothing about them.
         share_of_route = count / _total(count, ROUTE)
-        cells = cells.withColumns(
-            {"excess": log_seconds - share_of_route * _total(log_seconds, ROUTE), "evidence": count * (1 - share_of_route)}
-        )
+        excess = log_seconds - share_of_route * _total(log_seconds, ROUTE)
+        cells = cells.withColumns({"excess": excess, "evidence": count * (1 - share_of_route)})
         cells = cells.withColumn(
             "hour_effect", _total("excess", ["slot"]) / (_total("evidence", ["slot"]) + HOUR_PRIOR_TRIPS)
         )

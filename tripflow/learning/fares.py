@@ -91,7 +91,9 @@ def fit_tariffs(trips: DataFrame, services: Sequence[str], test_from: date) -> D
     }
     # One task's sums fit in 64 bits, which add quickly. Only the sums over all tasks need decimals.
     rows = _metered(trips).withColumns({"trains": F.col("file_month") < test_from, "task": F.spark_partition_id()})
-    by_task = rows.groupBy("service", "trains", "task").agg(*(F.sum(each).alias(name) for name, each in products.items()))
+    by_task = rows.groupBy("service", "trains", "task").agg(
+        *(F.sum(product).alias(name) for name, product in products.items())
+    )
     totals = by_task.groupBy("service", "trains").agg(
         *(F.sum(F.col(name).cast("decimal(38,0)")).alias(name) for name in products)
     )

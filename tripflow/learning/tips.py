@@ -66,7 +66,7 @@ class TipModel:
         if not measured["trips"]:
             return cls(None, np.zeros(HASH_BUCKETS), zones)
 
-        examples = cells.select(F.array(*terms).alias("terms"), F.col("generous").cast("double").alias("label"), "count")
+        examples = cells.withColumns({"terms": F.array(*terms), "label": F.col("generous").cast("double")})
         examples = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features").transform(examples)
         regression = LogisticRegression(
             family="binomial",

@@ -68,20 +68,22 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     # A path's cost is its length times this, plus its hops. One number orders paths by both, and the
     # least of plain numbers is found by hashing where the least of pairs would need a sort.
     scale = 2 * edges.select("src").distinct().count() + 1
-    paths = edges.selectExpr("src", "dst", f"length * {scale}L + 1 AS cost", "length AS direct")
+    paths = edges.selectExpr("src", "dst", "length", "1 AS hops", "length AS direct", f"length * {scale}L + 1 AS cost")
     reach = 1
     while True:
-        heads = paths.where(f"cost % {scale} = {reach}").selectExpr("src", "dst AS via", "cost AS head_cost")
+        heads = paths.where(F.col("hops") == reach).selectExpr("src", "dst AS via", "cost AS head_cost")
         tails = broadcast_if_small(paths.selectExpr("src AS via", "dst", "cost"))
         longer = heads.join(tails, "via").where("src <> dst").selectExpr("src", "dst", "head_cost + cost AS cost")
-        best = union_all([paths, longer]).groupBy("src", "dst")
-        best = best.agg(F.min("cost").alias("cost"), F.min("direct").alias("direct"))
+        best = (
+            union_all([paths, longer])
+            .groupBy("src", "dst")
+            .agg(F.min("cost").alias("cost"), F.min("direct").alias("direct"))
+            .withColumns({"length": F.expr(f"cost div {scale}"), "hops": F.pmod("cost", scale).cast("int")})
+        )
         reach *= 2
-        paths, measured = materialize_and_measure(best, "paths", open=f"count_if(cost % {scale} = {reach})")
-        if measured["open"] == 0:
-            return paths.selectExpr(
-                "src", "dst", f"cost div {scale} AS length", f"CAST(cost % {scale} AS INT) AS hops", "direct"
-            )
+        paths, measured = materialize_and_measure(best, "paths", longest="coalesce(max(hops), 0)")
+        if measured["longest"] < reach:
+            return paths.select("src", "dst", "length", "hops", "direct")
 
 
 def _to_least_neighbour(links: DataFrame) -> DataFrame:

@@ -7,15 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import month_of, months_apart
-from tripflow.functions.trips import trip_id
+from tripflow.functions.trips import trip_id, unexplained_amount
 from tripflow.models.staging import TRIP_KEY, stage_taxi_trips, unite_services
 from tripflow.models.zones import is_known_borough, join_zone
 from tripflow.quality.checks import repeated_keys
-from tripflow.schemas import AMOUNT, AMOUNT_SUM, CHARGES, Service
+from tripflow.schemas import AMOUNT_SUM, Service
 
 REQUIRED_COLUMNS = ("vendorid", "pickup_datetime", "dropoff_datetime", "pulocationid", "dolocationid")
 
@@ -45,12 +45,6 @@ def missing_required(trips: DataFrame) -> DataFrame:
     return incomplete.select("service", "file_month", *REQUIRED_COLUMNS, missing.alias("missing_columns"))
 
 
-def unexplained_amount() -> Column:
-    """What ``total_amount`` has over the sum of the trip's charges."""
-    charges = " + ".join(f"coalesce({name}, CAST(0 AS {AMOUNT}))" for name in CHARGES)
-    return F.expr(f"total_amount - ({charges})")
-
-
 def total_mismatches(trips: DataFrame) -> DataFrame:
     """Per service, monthly file and vendor: how often and by how much totals differ from their charges."""
     billed = trips.where(F.col("total_amount").isNotNull()).withColumn("difference", unexplained_amount())

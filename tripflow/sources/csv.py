@@ -28,7 +28,9 @@ def read_csv(spark: SparkSession, path: str, columns: Columns, **options: str) -
     return reader.csv(path)
 
 
-def explore_csv(spark: SparkSession, path: str, infer_types: bool = True, overrides: Columns | None = None) -> DataFrame:
+def explore_csv(
+    spark: SparkSession, path: str, infer_types: bool = True, overrides: Columns | None = None
+) -> DataFrame:
     """Read a file of unknown columns, with guessed types or all as text, and then cast the overrides.
 
     Guessing reads the file twice and may differ from month to month, so loads declare their schemas.

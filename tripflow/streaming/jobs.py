@@ -59,7 +59,8 @@ def json_to_delimited(source: MessageSource, target: Topics, streams: Streams) -
     """
 
     def republish(topic: str) -> Running:
-        rides = decode_json(source.subscribe(topic)).where("is_ride").withColumnRenamed("pu_location_id", "pulocationid")
+        rides = decode_json(source.subscribe(topic)).where("is_ride")
+        rides = rides.withColumnRenamed("pu_location_id", "pulocationid")
         # These two are free text in a JSON ride, and could bring a separator with them.
         rides = rides.withColumns({name: read_value(F.col(name), DELIMITED_RIDE[name]) for name in TEXT_CODES})
         return streams.publish(encode_delimited(rides, DELIMITED_RIDE, key="pulocationid"), target, topic)
@@ -123,7 +124,8 @@ def publish_window_counts(
     """
     counts = aggregates.timely_window_counts(_rides(source), length, slide, delay)
     messages = encode_delimited(counts, WINDOW_COUNT, key="pulocationid")
-    return streams.publish(messages, target, WINDOW_COUNTS_TOPIC).transform(partial(decode_delimited, columns=WINDOW_COUNT))
+    publishing = streams.publish(messages, target, WINDOW_COUNTS_TOPIC)
+    return publishing.transform(partial(decode_delimited, columns=WINDOW_COUNT))
 
 
 def hourly_top_pickups(source: MessageSource, zones: DataFrame, streams: Streams, places: int = 3) -> Running:

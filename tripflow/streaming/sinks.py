@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripflow.session import default_settings, is_local
 from tripflow.sources.partitions import PartitionedTable
 from tripflow.sources.storage import Storage
 from tripflow.sources.topics import Topics
