@@ -42,12 +42,25 @@ def test_the_batch_path_step_by_step(spark, run, tmp_path):
     with pytest.raises(ChecksFailed):
         run(f"build {warehouse} --zones @zones.csv --models stg_green_trips --fail-on-error")
 
+    run(f"build-revenue {warehouse} --zones @zones.csv")
+    deliver(tmp_path / "in", GREEN, "2019-02", [trip(GREEN, vendorid=3)])
+    run("load-month --landing @in --lake @lake --service green --year 2019 --month 2")
+    run(f"load-warehouse --lake @lake {warehouse} --service green --year 2019 --months 2")
+    run(f"refresh-revenue {warehouse} --zones @zones.csv --year 2019 --months 2")
+    run(f"merge-trips {warehouse} --target @staged --year 2019 --months 2")
+    revenue = spark.table("command_line.monthly_zone_revenue").select("service_type", "total_monthly_trips")
+    assert_same_rows(revenue, [("Green", 2), ("Yellow", 1)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "staged")).select("vendorid", "outcome"), [(3, "inserted")])
+
 
 def test_the_streaming_path(run, tmp_path, capsys):
     deliver(tmp_path, GREEN, "2019-01", [trip(GREEN, pulocationid=4242)] * 3)
     run("publish --file @green_tripdata_2019-01.csv.gz --service green --topics @topics --topic rides_green")
-    run("popular-pickups --topics @topics --state @state --once")
+    run("stream popular-pickups --topics @topics --state @state --once")
     assert "|4242|3|0|3|1|" in capsys.readouterr().out.replace(" ", "")
+    run("stream json-to-delimited --topics @topics --output-topics @delimited --state @state --once")
+    run("stream ride-job --topics @delimited --state @state --once")
+    assert "|2019-01-1507:10:00|2019-01-1508:10:00|4242|3|" in capsys.readouterr().out.replace(" ", "")
 
 
 def test_a_query_writes_its_result(spark, run, tmp_path, empty_dir):

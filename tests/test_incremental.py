@@ -4,7 +4,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import JANUARY, UNLISTED, at, data_files, frame, trip
-from tripflow.plans.incremental import StagedTrips, refresh_revenue
+from tripflow.plans.incremental import StagedTrips, build_revenue, refresh_revenue
 from tripflow.schemas import GREEN, YELLOW
 from tripflow.sources import partitions
 
@@ -71,8 +71,7 @@ def test_refresh_rebuilds_affected_months_only_and_drops_emptied_ones(spark, war
         trip(GREEN, "2019-03-05", minutes=1, pulocationid=UNLISTED),
         trip(GREEN, None, pulocationid=0),
     ]
-    first = {GREEN: frame(spark, GREEN, old)}
-    refresh_revenue(warehouse, first, first, zones)
+    build_revenue(warehouse, {GREEN: frame(spark, GREEN, old)}, zones)
 
     def february():
         return {path: time for path, time in data_files(warehouse.location).items() if "2019-02" in path.parent.name}
@@ -87,3 +86,18 @@ def test_refresh_rebuilds_affected_months_only_and_drops_emptied_ones(spark, war
         )
     assert warehouse.read("fact_trips").count() == 3
     assert len(before) == 2 and february() == before
+
+
+@pytest.mark.parametrize("pickup", [None, "0001-03-05"])
+def test_a_delivery_of_only_undated_or_ancient_trips_is_refreshed(spark, warehouse, zones, pickup):
+    raw = {GREEN: frame(spark, GREEN, [trip(GREEN, pickup)])}
+    refresh_revenue(warehouse, raw, raw, zones)
+    assert_same_rows(warehouse.read("monthly_zone_revenue").select("total_monthly_trips"), [(1,)])
+
+
+def test_a_table_that_is_not_split_by_month_is_not_refreshed(spark, warehouse, zones):
+    raw = {GREEN: frame(spark, GREEN, [trip(GREEN)])}
+    warehouse.replace("fact_trips", spark.range(3))
+    with pytest.raises(ValueError, match="not split by service_type"):
+        refresh_revenue(warehouse, raw, raw, zones)
+    assert warehouse.read("fact_trips").count() == 3

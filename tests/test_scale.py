@@ -12,6 +12,7 @@ from tripflow import workspace
 from tripflow.catalog import dataset_queries
 from tripflow.models.queries import taxi_facts_of
 from tripflow.models.zones import join_zone
+from tripflow.operators.frames import join_summary
 from tripflow.plans.layouts import build_day_table
 from tripflow.quality.file_audits import rejected_lines
 from tripflow.schemas import FHV
@@ -73,6 +74,20 @@ def test_a_large_lookup_is_not_broadcast(spark, plan_of):
     assert "BroadcastHashJoin" in steps(plan_of(join_zone(trips, zones.limit(9), "pulocationid", zone="zone")))
 
 
+def test_the_join_of_rows_to_their_summary_splits_a_hot_key(spark, plan_of):
+    rows = spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with default_settings(spark, as_if_large):
+        joined = join_summary(rows, rows.groupBy("key").count(), "key").agg(F.max("payload"), F.max("count"))
+        assert joined.collect()[0][1] == 100_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_day_that_holds_most_trips_is_written_by_several_tasks(spark, warehouse):
     one = frame(spark, FHV, [trip(FHV)]).first()
     copies = spark.range(0, 200_000, 1, 8).select(

@@ -19,7 +19,7 @@ from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.sinks import Streams, start_together
 
 JOBS = {
-    "stream_parse_rides": lambda log, topics, zones, streams: jobs.parse_rides(log.subscribe(), streams),
+    "stream_parse_rides": lambda log, topics, zones, streams: jobs.parse_rides(log, streams, topics=()),
     "stream_merge_topics": lambda log, topics, zones, streams: jobs.merge_topics(log, topics, streams).transform(
         lambda merged: with_float_amounts(decode_delimited(merged))
     ),
@@ -30,9 +30,9 @@ JOBS = {
     "stream_hourly_top_pickups": lambda log, topics, zones, streams: jobs.hourly_top_pickups(log, zones, streams),
     "stream_distinct_rides": lambda log, topics, zones, streams: jobs.distinct_rides(log, streams),
     "stream_demand_spells": lambda log, topics, zones, streams: jobs.demand_spells(log, streams),
-    "stream_topic_health": lambda log, topics, zones, streams: jobs.monitor_topics(log.subscribe(), streams),
+    "stream_topic_health": lambda log, topics, zones, streams: jobs.monitor_topics(log, streams, topics=()),
     "stream_zone_revenue_upsert": lambda log, topics, zones, streams: jobs.upsert_zone_revenue(
-        log.subscribe(), zones, streams
+        log, zones, streams, topics=()
     ),
 }
 
@@ -137,17 +137,17 @@ def test_the_leader_is_shown_after_each_batch(log, tmp_path):
 
 def test_an_upsert_rewrites_only_the_days_of_its_batch(log, streams):
     record(log, [ride("2019-01-15 08:00"), ride("2019-01-16 08:00")])
-    jobs.monitor_topics(log.subscribe(), streams).wait()
+    jobs.monitor_topics(log, streams, topics=()).wait()
     first_day = f"{streams.output_folder('topic_health')}/day=2019-01-15"
     before = data_files(first_day)
     record(log, [ride("2019-01-16 08:30")])
-    assert_same_rows(jobs.monitor_topics(log.subscribe(), streams).wait().select("messages"), [(1,), (2,)])
+    assert_same_rows(jobs.monitor_topics(log, streams, topics=()).wait().select("messages"), [(1,), (2,)])
     assert before and data_files(first_day) == before
 
 
 def test_messages_that_are_no_rides_are_set_aside_with_their_value(log, streams):
     record(log, [message(1, "{}"), message(2, "not json")])
-    result = jobs.decode_json_rides(log.subscribe(), streams).wait()
+    result = jobs.decode_json_rides(log, streams, topics=()).wait()
     assert_same_rows(result.select("msg_offset", "is_ride", "raw_value"), [(1, True, None), (2, False, b"not json")])
 
 
@@ -187,6 +187,8 @@ def test_published_files_reach_the_delimited_jobs_over_the_bridge(spark, landing
     deliver(landing.folder, FHV, "2019-01", [trip(FHV)])
     files.publish_deliveries(landing, topics)
     delimited = FolderTopics(spark, str(tmp_path / "delimited"), files_per_batch=1)
+    with pytest.raises(ValueError, match="other topics"):
+        jobs.json_to_delimited(topics, topics, streams)
     jobs.json_to_delimited(topics, delimited, streams).wait()
     assert_same_rows(jobs.count_pickups(delimited, streams).wait(), [(1, 3)])
 

@@ -8,16 +8,18 @@ import os
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from tripflow.catalog import dataset_queries
+from tripflow.functions.times import among_dates
 from tripflow.models.build import MODELS, Build, build_models
-from tripflow.plans import conversions, lake_loads, lake_repair, layouts, warehouse_loads
-from tripflow.schemas import FHV, SERVICES
+from tripflow.plans import conversions, incremental, lake_loads, lake_repair, layouts, warehouse_loads
+from tripflow.schemas import FHV, SERVICES, TAXIS
 from tripflow.sources.csv import explore_csv, read_zone_lookup
 from tripflow.sources.database import DEFAULT_BATCH_ROWS, Database
 from tripflow.sources.lake import Lake
 from tripflow.sources.topics import FolderTopics, KafkaTopics, Topics
-from tripflow.sources.trip_files import Landing, open_files
+from tripflow.sources.trip_files import Landing, months_of, open_files
 from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming import files, jobs
 from tripflow.streaming.sinks import Streams
@@ -27,6 +29,24 @@ KAFKA_SCHEME = "kafka://"
 
 Arguments = argparse.Namespace
 
+PUBLISHING_JOBS = {
+    "ride-job": jobs.ride_job,
+    "merge-topics": jobs.merge_topics,
+    "window-counts": jobs.publish_window_counts,
+    "json-to-delimited": jobs.json_to_delimited,
+}
+STORING_JOBS = {
+    "parse-rides": jobs.parse_rides,
+    "decode-json-rides": jobs.decode_json_rides,
+    "popular-pickups": jobs.rank_json_pickups,
+    "pickup-counts": jobs.count_pickups,
+    "top-pickup": jobs.top_pickup,
+    "distinct-rides": jobs.distinct_rides,
+    "demand-spells": jobs.demand_spells,
+    "topic-health": jobs.monitor_topics,
+}
+ZONE_JOBS = {"hourly-top-pickups": jobs.hourly_top_pickups, "daily-revenue": jobs.upsert_zone_revenue}
+
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of delivered monthly CSV files"},
     "--lake": {"required": True, "help": "root folder of the Parquet lake"},
@@ -48,10 +68,13 @@ OPTIONS = {
     "--table": {"required": True},
     "--batch-rows": {"type": int, "default": DEFAULT_BATCH_ROWS, "help": "rows per insert (default: 1000)"},
     "--topics": {"required": True, "help": f"{KAFKA_SCHEME}host:port[,host:port], or a folder of topics"},
+    "--output-topics": {"help": "where the job publishes, if not where it reads"},
     "--topic": {"required": True},
     "--state": {"required": True, "help": "folder for checkpoints and outputs; reuse it to resume"},
     "--interval": {"default": "5 seconds", "help": "time between batches (default: 5 seconds)"},
     "--once": {"action": "store_true", "help": "work off what is there and stop"},
+    "job": {"choices": [*PUBLISHING_JOBS, *STORING_JOBS]},
+    "zone_job": {"choices": list(ZONE_JOBS)},
     "name": {"choices": list(dataset_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
@@ -74,10 +97,19 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 
 
-def _topics(spark: SparkSession, args: Arguments) -> Topics:
-    if args.topics.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, args.topics.removeprefix(KAFKA_SCHEME))
-    return FolderTopics(spark, args.topics)
+def _topics(spark: SparkSession, address: str) -> Topics:
+    if address.startswith(KAFKA_SCHEME):
+        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME))
+    return FolderTopics(spark, address)
+
+
+def _raw_taxi_trips(warehouse: Warehouse) -> incremental.RawTrips:
+    return {service: warehouse.read(service.table) for service in TAXIS}
+
+
+def _newly_delivered(raw: incremental.RawTrips, args: Arguments) -> incremental.RawTrips:
+    is_new = among_dates(F.col("file_month"), months_of(args.year, args.months))
+    return {service: rows.where(is_new) for service, rows in raw.items()}
 
 
 def _streams(args: Arguments) -> Streams:
@@ -180,6 +212,27 @@ def files_to_revenue(spark: SparkSession, args: Arguments) -> None:
     _show(warehouse_loads.files_to_revenue(landing, lake, _warehouse(spark, args), zones))
 
 
+@command("--warehouse", "--database", "--zones")
+def build_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Build the taxi facts and revenue split by pickup month, ready for refresh-revenue."""
+    warehouse = _warehouse(spark, args)
+    incremental.build_revenue(warehouse, _raw_taxi_trips(warehouse), read_zone_lookup(spark, args.zones))
+
+
+@command("--warehouse", "--database", "--zones", "--year", "--months")
+def refresh_revenue(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild only the pickup months that newly loaded file months touch."""
+    warehouse = _warehouse(spark, args)
+    raw = _raw_taxi_trips(warehouse)
+    incremental.refresh_revenue(warehouse, raw, _newly_delivered(raw, args), read_zone_lookup(spark, args.zones))
+
+
+@command("--warehouse", "--database", "--target", "--year", "--months")
+def merge_trips(spark: SparkSession, args: Arguments) -> None:
+    """Merge newly loaded file months into a stored table of staged trips."""
+    incremental.StagedTrips(spark, args.target).merge(_newly_delivered(_raw_taxi_trips(_warehouse(spark, args)), args))
+
+
 @command("--landing", "--lake", "--service", "--state", "--interval", "--once")
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load a service's files into the lake as they land."""
@@ -190,28 +243,24 @@ def watch(spark: SparkSession, args: Arguments) -> None:
 @command("--file", "--service", "--topics", "--topic")
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the trips of a CSV file as JSON rides."""
-    service = SERVICES[args.service]
-    files.publish_rides(spark, open_files(spark, service, [args.file]), service, _topics(spark, args), args.topic)
-
+    service, topics = SERVICES[args.service], _topics(spark, args.topics)
+    files.publish_rides(spark, open_files(spark, service, [args.file]), service, topics, args.topic)
 
-@command("--topics", "--state", "--interval", "--once")
-def popular_pickups(spark: SparkSession, args: Arguments) -> None:
-    """Keep a ranking of pickup locations over the JSON rides of both topics."""
-    jobs.rank_json_pickups(_topics(spark, args), _streams(args)).wait()
 
-
-@command("--topics", "--state", "--interval", "--once")
-def ride_job(spark: SparkSession, args: Arguments) -> None:
-    """Merge both topics of delimited rides, and count pickups in sliding one-hour windows."""
-    topics = _topics(spark, args)
-    jobs.ride_job(topics, topics, _streams(args)).wait()
+@command("job", "--topics", "--output-topics", "--state", "--interval", "--once")
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a job on the ride topics."""
+    source = _topics(spark, args.topics)
+    if args.job in PUBLISHING_JOBS:
+        PUBLISHING_JOBS[args.job](source, _topics(spark, args.output_topics or args.topics), _streams(args)).wait()
+    else:
+        STORING_JOBS[args.job](source, _streams(args)).wait()
 
 
-@command("--topics", "--state", "--interval", "--once")
-def window_counts(spark: SparkSession, args: Arguments) -> None:
-    """Publish the pickup counts of finished ten-minute windows of delimited rides."""
-    topics = _topics(spark, args)
-    jobs.publish_window_counts(topics, topics, _streams(args)).wait()
+@command("zone_job", "--topics", "--zones", "--state", "--interval", "--once")
+def stream_by_zone(spark: SparkSession, args: Arguments) -> None:
+    """Run a job on the ride topics that needs the zone lookup."""
+    ZONE_JOBS[args.zone_job](_topics(spark, args.topics), read_zone_lookup(spark, args.zones), _streams(args)).wait()
 
 
 @command("name", "--data", "--output")

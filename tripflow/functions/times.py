@@ -8,7 +8,7 @@ summer time. These expressions do not, so results are the same in every session.
 from __future__ import annotations
 
 import calendar
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -31,6 +31,11 @@ def on_day(moment: Column, day: date) -> Column:
     return (moment >= wall_clock(day)) & (moment < wall_clock(day + timedelta(days=1)))
 
 
+def among_dates(day: Column, dates: Iterable[date]) -> Column:
+    """Whether the date is one of those given. As text they also reach Spark from before the year 1000."""
+    return day.isin([F.expr(f"DATE'{each}'") for each in dates])
+
+
 def month_of(moment: Column) -> Column:
     """The first day of the time's month, as a date."""
     return F.trunc(moment.cast("date"), "month")

@@ -42,7 +42,7 @@ def hourly_profiles(trips: DataFrame) -> DataFrame:
 def _settled_k_means(profiles: DataFrame, count: int) -> KMeansModel:
     """Iterate until no centre moves. A start that leaves a cluster empty is given up for another."""
     for seed in SEEDS:
-        model = KMeans(k=count, tol=0.0, maxIter=MAX_ITERATIONS, seed=seed).fit(profiles)
+        model = KMeans(k=count, tol=1e-12, maxIter=MAX_ITERATIONS, seed=seed).fit(profiles)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             return model
     raise RuntimeError(f"No start led to {count} non-empty clusters.")

@@ -78,9 +78,9 @@ class DurationModel:
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, from the pickup time and the two locations alone."""
         hours = self.cells.groupBy("slot").agg(F.first("hour_effect").alias("hour_effect"))
-        rows = trips.join(broadcast_if_small(self._route_levels(trips)), ROUTE)
+        rows = trips.join(broadcast_if_small(self._route_levels(trips)), ROUTE, "left")
         rows = rows.join(broadcast_if_small(materialize(hours, "hour-effects")), _slot() == F.col("slot"), "left")
-        predicted = F.exp(F.col("level") + F.coalesce("hour_effect", F.lit(0.0)))
+        predicted = F.exp(F.coalesce("level", F.lit(self.mean_log_seconds)) + F.coalesce("hour_effect", F.lit(0.0)))
         return rows.select(*trips.columns, predicted.alias("predicted_seconds"))
 
     def _route_levels(self, trips: DataFrame) -> DataFrame:

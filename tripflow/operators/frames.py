@@ -38,6 +38,15 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES
     return F.broadcast(side) if size <= limit_bytes else side
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, in a way that lets a hot key be split among tasks.
+
+    Adaptive execution splits a join's partitions only if both sides come straight from a shuffle, which
+    an aggregate that is already partitioned by the key does not. Rebalancing it first costs little.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def with_settled_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column in such a way that a later filter on it does not compute it again.
 

@@ -1,7 +1,7 @@
 """Graph algorithms as joins and aggregations on a frame of edges (``src``, ``dst``).
 
 Each pass is written to the shared folder, so plans stay short and a lost executor costs one pass at
-most. No step gathers a node's neighbours in one place, so hubs need no special care.
+most. No step gathers a node's neighbours in one place, so a node may have any number of them.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.frames import broadcast_if_small, union_all
+from tripflow.operators.frames import broadcast_if_small, join_summary, union_all
 from tripflow.workspace import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 8
@@ -33,7 +33,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     moves = union_all(
         each.toDF("src", "dst", "chance")
         for each in (
-            edges.join(totals, "src").select("src", "dst", damping * F.col("weight") / F.col("total")),
+            join_summary(edges, totals, "src").select("src", "dst", damping * F.col("weight") / F.col("total")),
             nodes.join(totals, node == F.col("src"), "left").select(node, hub, jump),
             nodes.select(hub, node, F.lit(0.5 / count)),
             nodes.sparkSession.range(1).select(hub, hub, F.lit(0.5)),
@@ -89,7 +89,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def _to_least_neighbour(links: DataFrame) -> DataFrame:
     """Large star: tie the greater neighbours of each node to the least of that node and its neighbours."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    moved = links.join(least, "low", "left")
+    moved = join_summary(links, least, "low", "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved"))
 
 
@@ -97,7 +97,7 @@ def _among_lesser_neighbours(links: DataFrame) -> DataFrame:
     """Small star: tie each node and its lesser neighbours to the least of those neighbours."""
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     stays = F.col("low") == F.col("least")
-    return links.join(least, "high").select(
+    return join_summary(links, least, "high").select(
         F.when(stays, F.col("high")).otherwise(F.col("low")).alias("high"),
         F.col("least").alias("low"),
         (F.col("moved") | ~stays).alias("moved"),

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import in_months, month_of
+from tripflow.functions.times import among_dates, in_months, month_of
 from tripflow.models.facts import taxi_facts, zone_revenue
 from tripflow.models.staging import (
     STAGED_TAXI,
@@ -110,31 +110,42 @@ def pickup_months(raw: RawTrips) -> dict[Service, set[date | None]]:
 
 def in_pickup_months(months: PickupMonths) -> Column:
     """Whether a row of a model that is split by service and pickup month lies in one of these months."""
-    within = F.lit(False)
+    month, within = F.col("pickup_month"), F.lit(False)
     for service, own in months.items():
-        dated = F.col("pickup_month").isin([month for month in own if month is not None])
-        within |= (F.col("service_type") == service.label) & F.coalesce(dated, F.lit(None in own))
+        listed = F.when(month.isNull(), None in own).otherwise(among_dates(month, filter(None, own)))
+        within |= (F.col("service_type") == service.label) & listed
     return within
 
 
+def _monthly_facts(raw: RawTrips, zones: DataFrame) -> DataFrame:
+    staged = {service: stage_taxi_trips(rows, service) for service, rows in raw.items()}
+    return _with_pickup_month(taxi_facts(staged, zones))
+
+
+def _monthly_revenue(facts: DataFrame) -> DataFrame:
+    return _with_pickup_month(zone_revenue(facts), "revenue_month")
+
+
+def build_revenue(warehouse: Warehouse, raw: RawTrips, zones: DataFrame) -> None:
+    """Store ``fact_trips`` and ``monthly_zone_revenue`` in full, split so that they can be refreshed."""
+    facts = warehouse.replace("fact_trips", _monthly_facts(raw, zones), BY_PICKUP_MONTH)
+    warehouse.replace("monthly_zone_revenue", _monthly_revenue(facts), BY_PICKUP_MONTH)
+
+
 def refresh_revenue(warehouse: Warehouse, raw: RawTrips, new: RawTrips, zones: DataFrame) -> PickupMonths:
-    """Rebuild the months of ``fact_trips`` and ``monthly_zone_revenue`` that new rows were picked up in.
+    """In the tables of :func:`build_revenue`, rebuild the months that new rows were picked up in.
 
-    ``raw`` is all raw rows, the ``new`` ones included; pass the same rows as both for the first build. The
-    files of other months are not touched, and everything written can be derived again, so a refresh
-    that stops is simply run again. Returns the months that were rebuilt.
+    ``raw`` is all raw rows, the ``new`` ones included. The files of other months are not touched, and
+    everything written can be derived again, so a refresh that stops is simply run again. Returns the
+    months that were rebuilt.
     """
     months = pickup_months(new)
-    replaced = _partitions(months)
-
-    staged = {
-        service: stage_taxi_trips(raw[service].where(in_months(F.col(service.pickup), own)), service)
-        for service, own in months.items()
-    }
-    facts = gather(_with_pickup_month(taxi_facts(staged, zones)), BY_PICKUP_MONTH)
-    warehouse.replace_partitions("fact_trips", facts, BY_PICKUP_MONTH, replaced)
-
-    revenue = zone_revenue(warehouse.read("fact_trips").where(in_pickup_months(months)))
-    revenue = gather(_with_pickup_month(revenue, "revenue_month"), BY_PICKUP_MONTH)
-    warehouse.replace_partitions("monthly_zone_revenue", revenue, BY_PICKUP_MONTH, replaced)
+    affected = {service: raw[service].where(in_months(F.col(service.pickup), own)) for service, own in months.items()}
+
+    def replace_months(table: str, rows: DataFrame) -> None:
+        warehouse.replace_partitions(table, gather(rows, BY_PICKUP_MONTH), BY_PICKUP_MONTH, _partitions(months))
+
+    replace_months("fact_trips", _monthly_facts(affected, zones))
+    new_facts = warehouse.read("fact_trips").where(in_pickup_months(months))
+    replace_months("monthly_zone_revenue", _monthly_revenue(new_facts))
     return months

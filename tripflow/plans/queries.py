@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.plans.incremental import RawTrips, StagedTrips, in_pickup_months, refresh_revenue
+from tripflow.plans.incremental import RawTrips, StagedTrips, build_revenue, in_pickup_months, refresh_revenue
 from tripflow.plans.layouts import build_day_table, store_with_zone_names
 from tripflow.schemas import FHV, FHVHV, TAXIS
 from tripflow.sources.dataset import Dataset
@@ -50,7 +50,7 @@ def refresh_zone_revenue(spark: SparkSession, data_dir: str, new_from: date = da
     data = Dataset(spark, data_dir)
     old, new = _old_and_new(data, new_from)
     warehouse = Warehouse.scratch(spark)
-    refresh_revenue(warehouse, old, old, data.zones())
+    build_revenue(warehouse, old, data.zones())
     months = refresh_revenue(warehouse, {service: data.trips(service) for service in TAXIS}, new, data.zones())
 
     revenue = warehouse.read("monthly_zone_revenue").withColumn("refreshed", in_pickup_months(months))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import month_of, wall_clock
 from tripflow.functions.trips import clean_base
-from tripflow.operators.frames import union_all
+from tripflow.operators.frames import join_summary, union_all
 from tripflow.operators.graphs import connected_components
 from tripflow.sources.partitions import gather
 from tripflow.sources.warehouse import Warehouse
@@ -65,7 +65,7 @@ def networks(trips: DataFrame) -> DataFrame:
     links = as_written.select(clean_base("dispatching_base_num").alias("src"), clean_base(AFFILIATED).alias("dst"))
     members = connected_components(links).toDF("base", "network")
     sizes = members.groupBy("network").agg(F.count("*").alias("network_size"))
-    return members.join(sizes, "network").select("base", "network", "network_size")
+    return join_summary(members, sizes, "network").select("base", "network", "network_size")
 
 
 def store_base_sketches(warehouse: Warehouse, table: str, trips: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.times import among_dates
 from tripflow.operators.frames import small_frame
 from tripflow.operators.ranking import first_per_group
 from tripflow.schemas import Columns, ddl
@@ -60,7 +61,7 @@ def replace_partitions(
 
 def rows_per_month(stored: DataFrame, months: Collection[date]) -> dict[date, int]:
     """The rows in each of the months of Parquet data split by ``file_month``. Only footers are read."""
-    counts = stored.where(F.col("file_month").isin(list(months))).groupBy("file_month").count()
+    counts = stored.where(among_dates(F.col("file_month"), months)).groupBy("file_month").count()
     return dict.fromkeys(months, 0) | dict(counts.collect())
 
 
@@ -77,7 +78,7 @@ class PartitionedTable:
         """All rows; none if nothing has been written yet."""
         return self._scan([self.root] if Storage(self.spark).exists(self.root) else [])
 
-    def rewrite(self, partitions: Iterable[Sequence], change: Callable[[DataFrame], DataFrame]) -> None:
+    def rewrite(self, partitions: Sequence[Sequence], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the listed partitions by ``change(their stored rows)``, which must leave rows in each.
 
         Replacing a folder is not atomic, and the stored rows exist nowhere else. The new rows are therefore
@@ -86,8 +87,7 @@ class PartitionedTable:
         """
         storage = Storage(self.spark)
         self._apply_pending(storage)
-        folders = [partition_folder(self.root, self.partition_by, values) for values in partitions]
-        existing = list(filter(storage.exists, folders))
+        existing = self._folders(partitions)
         rows = gather(change(self._scan(existing)).select(*self.columns), self.partition_by)
         if not existing:
             replace_partitions(rows, self.root, self.partition_by)
@@ -97,8 +97,11 @@ class PartitionedTable:
         storage.write_text(self._pending_state, "ready")
         self._apply_pending(storage)
 
-    def upsert(self, changed: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows, in place of any stored rows with the same keys. Null keys match each other."""
+    def upsert(self, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Insert the rows in place of stored rows with the same keys, and return the partitions that changed.
+
+        Null keys match each other. The keys must determine the partition.
+        """
 
         def latest(stored: DataFrame) -> DataFrame:
             both = changed.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
@@ -106,12 +109,14 @@ class PartitionedTable:
 
         if not Storage(self.spark).exists(self.root):
             self.rewrite([], lambda _nothing_stored: changed)
-            return
+            return self.read()
         changed.persist()
         try:
-            self.rewrite(changed.select(*self.partition_by).distinct().collect(), latest)
+            touched = changed.select(*self.partition_by).distinct().collect()
+            self.rewrite(touched, latest)
         finally:
             changed.unpersist()
+        return self._scan(self._folders(touched))
 
     @property
     def _pending_rows(self) -> str:
@@ -121,6 +126,11 @@ class PartitionedTable:
     def _pending_state(self) -> str:
         return f"{self.root}/_pending/state"
 
+    def _folders(self, partitions: Sequence[Sequence]) -> list[str]:
+        """The folders of those of the partitions that exist."""
+        folders = [partition_folder(self.root, self.partition_by, values) for values in partitions]
+        return list(filter(Storage(self.spark).exists, folders))
+
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return small_frame(self.spark, [], self.columns)

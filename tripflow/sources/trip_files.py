@@ -23,7 +23,8 @@ from tripflow.sources.storage import Entry, Storage, glob_literal
 from tripflow.sources.trip_lines import has_status, parse_lines, with_layout
 
 # Makes the CSV reader hand over each line whole and untouched, since no line holds a line feed. Unlike
-# the text reader, it can leave out the first line of every file. It also leaves out blank lines.
+# the text reader, it can leave out the first line of every file. It also leaves out lines that
+# hold nothing but spaces and control characters.
 WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
 
 # Bounds on how much of a gzip file one task should parse, in bytes of text.

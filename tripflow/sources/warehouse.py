@@ -87,11 +87,13 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: Sequence[str], replaced: Iterable[Sequence]
     ) -> None:
         """Make the rows the whole content of the listed partitions, creating the table if need be."""
+        self._require_layout(table, partition_by)
         partitions.replace_partitions(rows, self.folder(table), partition_by, replaced)
         self._register(table, dict(rows.dtypes), partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add the rows as new files, creating the table if need be."""
+        self._require_layout(table, partition_by)
         rows.write.parquet(self.folder(table), mode="append", partitionBy=list(partition_by))
         self._register(table, dict(rows.dtypes), partition_by)
 
@@ -116,6 +118,11 @@ class Warehouse:
         """Take the name out of the catalog. The table's files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
+    def _require_layout(self, table: str, partition_by: Sequence[str]) -> None:
+        for entry in Storage(self.spark).list(self.folder(table)):
+            if not entry.name.startswith(f"{partition_by[0]}="):
+                raise ValueError(f"{table} is not split by {', '.join(partition_by)}: it holds {entry.name}.")
+
     def _register(self, table: str, columns: Columns, partition_by: Sequence[str]) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(columns)}) USING parquet "

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
@@ -36,19 +37,19 @@ def _rides(source: MessageSource) -> DataFrame:
     return decode_delimited(source.subscribe(*RIDE_TOPICS))
 
 
-def parse_rides(messages: DataFrame, streams: Streams) -> Running:
-    """Append every message of a stream as a typed delimited ride, with its topic and offset."""
-    rides = with_float_amounts(decode_delimited(messages))
+def parse_rides(source: MessageSource, streams: Streams, topics: Sequence[str] = RIDE_TOPICS) -> Running:
+    """Append every message of the topics as a typed delimited ride, with its topic and offset."""
+    rides = with_float_amounts(decode_delimited(source.subscribe(*topics)))
     return streams.append("parsed_rides", rides.select("topic", "msg_offset", *DELIMITED_RIDE))
 
 
-def decode_json_rides(messages: DataFrame, streams: Streams) -> Running:
-    """Append every message of a stream as a typed JSON ride.
+def decode_json_rides(source: MessageSource, streams: Streams, topics: Sequence[str] = RIDE_TOPICS) -> Running:
+    """Append every message of the topics as a typed JSON ride.
 
     Messages that are no rides are set aside in the partition ``is_ride=false``, with their ``raw_value``.
     """
     raw_value = F.when(~F.col("is_ride"), F.col("msg_value")).alias("raw_value")
-    rides = decode_json(messages).select("topic", "msg_offset", "is_ride", *JSON_RIDE, raw_value)
+    rides = decode_json(source.subscribe(*topics)).select("topic", "msg_offset", "is_ride", *JSON_RIDE, raw_value)
     return streams.append("decoded_rides", rides, partition_by=["is_ride"])
 
 
@@ -57,6 +58,8 @@ def json_to_delimited(source: MessageSource, target: Topics, streams: Streams) -
 
     This is the bridge from what the file publisher sends to what the other jobs here consume.
     """
+    if source == target:
+        raise ValueError("The delimited rides need other topics than the JSON rides that they are made from.")
 
     def republish(topic: str) -> Running:
         rides = decode_json(source.subscribe(topic)).where("is_ride")
@@ -161,13 +164,17 @@ def demand_spells(source: MessageSource, streams: Streams, gap: str = "5 minutes
         return streams.snapshot("demand_spells", spells)
 
 
-def monitor_topics(messages: DataFrame, streams: Streams, delay: timedelta = ALLOWED_DELAY) -> Running:
+def monitor_topics(
+    source: MessageSource, streams: Streams, topics: Sequence[str] = RIDE_TOPICS, delay: timedelta = ALLOWED_DELAY
+) -> Running:
     """Keep hourly figures on how many delimited rides a given allowed delay would lose."""
-    health = aggregates.topic_health(decode_delimited(messages), delay)
+    health = aggregates.topic_health(decode_delimited(source.subscribe(*topics)), delay)
     return streams.upsert("topic_health", health, keys=["arrival_hour", "topic"], day_of="arrival_hour")
 
 
-def upsert_zone_revenue(messages: DataFrame, zones: DataFrame, streams: Streams) -> Running:
+def upsert_zone_revenue(
+    source: MessageSource, zones: DataFrame, streams: Streams, topics: Sequence[str] = RIDE_TOPICS
+) -> Running:
     """Keep a stored table of daily rides and revenue per pickup zone current from a stream of JSON rides."""
-    revenue = aggregates.daily_zone_revenue(decode_json(messages), zones)
+    revenue = aggregates.daily_zone_revenue(decode_json(source.subscribe(*topics)), zones)
     return streams.upsert("daily_zone_revenue", revenue, keys=["pickup_date", "locationid"], day_of="pickup_date")

@@ -17,6 +17,9 @@ from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.sinks import Streams
 from tripflow.workspace import new_folder
 
+# Naming no topics subscribes to all topics of a message log.
+WHOLE_LOG = ()
+
 RIDES_BY_PAYMENT_TYPE = """
 SELECT topic, payment_type, count(*) AS rides, sum(passenger_count) AS passengers,
        max(tpep_pickup_datetime) AS last_pickup
@@ -39,13 +42,13 @@ def _messages(spark: SparkSession, data_dir: str) -> MessageLog:
 
 def stream_parse_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delimited message as typed ride columns."""
-    return jobs.parse_rides(_messages(spark, data_dir).subscribe(), _replay(spark)).wait()
+    return jobs.parse_rides(_messages(spark, data_dir), _replay(spark), WHOLE_LOG).wait()
 
 
 def stream_decode_json_rides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every JSON message as typed ride columns, with ``is_ride`` false for those that are no rides."""
-    messages = Dataset(spark, data_dir).json_messages().subscribe()
-    return jobs.decode_json_rides(messages, _replay(spark)).wait().drop("raw_value")
+    recorded = Dataset(spark, data_dir).json_messages()
+    return jobs.decode_json_rides(recorded, _replay(spark), WHOLE_LOG).wait().drop("raw_value")
 
 
 def stream_json_to_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +110,7 @@ def stream_distinct_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_zone_revenue_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of daily rides and revenue per pickup zone, kept from the JSON rides."""
     data = Dataset(spark, data_dir)
-    return jobs.upsert_zone_revenue(data.json_messages().subscribe(), data.zones(), _replay(spark)).wait()
+    return jobs.upsert_zone_revenue(data.json_messages(), data.zones(), _replay(spark), WHOLE_LOG).wait()
 
 
 def stream_demand_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,4 +120,4 @@ def stream_demand_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_topic_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unreadable, future-dated, late and timely messages per topic and hour of arrival."""
-    return jobs.monitor_topics(_messages(spark, data_dir).subscribe(), _replay(spark)).wait()
+    return jobs.monitor_topics(_messages(spark, data_dir), _replay(spark), WHOLE_LOG).wait()

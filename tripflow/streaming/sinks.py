@@ -124,7 +124,7 @@ class Streams:
 
         def write(batch: DataFrame, _number: int) -> None:
             batch.write.parquet(self.output_folder(name), mode="overwrite")
-            self._show(read, shown)
+            self._show(read(), shown)
 
         return self.start(rows.sparkSession, name, rows.writeStream.outputMode("complete").foreachBatch(write), read)
 
@@ -133,8 +133,8 @@ class Streams:
     ) -> Running:
         """Insert or update the totals that each batch changes, in a table split by the day of a key.
 
-        Only the days that a batch touches are rewritten. The batch holds totals, not increments, so
-        replaying it changes nothing.
+        Only the days that a batch touches are rewritten and shown, so a batch costs the same however long
+        the job has run. It holds totals, not increments, so replaying it changes nothing.
         """
         columns = {**dict(rows.dtypes), "day": "date"}
         table = PartitionedTable(rows.sparkSession, self.output_folder(name), columns, ["day"])
@@ -143,8 +143,8 @@ class Streams:
             return table.read().drop("day")
 
         def write(batch: DataFrame, _number: int) -> None:
-            table.upsert(batch.withColumn("day", F.col(day_of).cast("date")), keys)
-            self._show(read, shown)
+            days = table.upsert(batch.withColumn("day", F.col(day_of).cast("date")), keys)
+            self._show(days.drop("day"), shown)
 
         return self.start(rows.sparkSession, name, rows.writeStream.outputMode("update").foreachBatch(write), read)
 
@@ -153,6 +153,6 @@ class Streams:
         Storage(spark).make_folder(folder)
         return lambda: spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
-    def _show(self, read: Reader, shown: Transform | None) -> None:
+    def _show(self, stored: DataFrame, shown: Transform | None) -> None:
         if self.display and shown:
-            self.display(shown(read()))
+            self.display(shown(stored))
