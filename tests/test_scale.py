@@ -7,17 +7,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.samples import data_files, frame, trip
+from tests.samples import data_files, deliver, frame, trip
 from tripflow import workspace
 from tripflow.catalog import dataset_queries
 from tripflow.models.queries import taxi_facts_of
 from tripflow.models.zones import join_zone
 from tripflow.operators.frames import join_summary
 from tripflow.plans.layouts import build_day_table
-from tripflow.quality.file_audits import rejected_lines
-from tripflow.schemas import FHV
+from tripflow.quality.file_audits import load_audit, rejected_lines
+from tripflow.schemas import FHV, GREEN
 from tripflow.session import default_settings
 from tripflow.sources.dataset import Dataset
+from tripflow.sources.trip_files import read_trips
+from tripflow.streaming.codecs import decode_json
 
 QUERIES = dataset_queries()
 
@@ -67,6 +69,20 @@ def test_trips_are_annotated_without_windows_over_them_or_python(spark, generate
     assert not re.search(r"Window|SinglePartition|SortMergeJoin|Python|NestedLoop|Cartesian", plan)
 
 
+def test_the_code_generated_for_wide_rows_stays_small_enough_to_be_compiled(spark, generated_dir, landing, capsys):
+    data = Dataset(spark, generated_dir)
+    deliver(landing.folder, GREEN, "2019-01", [trip(GREEN)])
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for rows in (
+            read_trips(spark, landing.files(GREEN, landing.months(GREEN)), GREEN),
+            load_audit(data.files(), data.lines()),
+            decode_json(spark.read.parquet(data.path("ride_json_messages"))),
+            QUERIES["trip_anomaly_scores"](spark, generated_dir),
+        ):
+            rows.explain("codegen")
+            assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_a_large_lookup_is_not_broadcast(spark, plan_of):
     trips = spark.range(3_000_000).select(F.col("id").alias("pulocationid"))
     zones = spark.range(3_000_000).select(F.col("id").alias("locationid"), F.lit("somewhere").alias("zone"))

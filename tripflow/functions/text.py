@@ -6,6 +6,8 @@ repair broken quotes, trim, take ``1.999`` for 2.00 and accept a date as a time.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -44,7 +46,7 @@ def split_csv(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.split(unquoted, "\n"))
 
 
-def header_names(header_line: Column) -> Column:
-    """The lower-case names in a header. One with broken quoting is split at every comma."""
-    line = F.lower(without_carriage_return(header_line))
-    return F.coalesce(split_csv(line), F.split(line, ","))
+def lower_case(text: Column) -> Column:
+    """Like ``lower``, whose first call in a process spends over a second on tables that ASCII does not need."""
+    plain = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(F.length(text) == F.octet_length(text), plain).otherwise(F.lower(text))

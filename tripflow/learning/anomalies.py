@@ -43,8 +43,9 @@ def _fingerprint(*columns: Column | str) -> Column:
     return F.xxhash64(*map(F.xxhash64, columns))
 
 
-def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    return with_zone_names(trips, zones, "left").withColumns(
+def _with_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trips with the arrays ``contexts`` and ``values``, which hold a key for each aspect in turn."""
+    described = with_zone_names(trips, zones, "left").withColumns(
         {
             "route": _fingerprint("puborough", "doborough", F.col("pulocationid") == F.col("dolocationid")),
             "hour": F.hour("pickup_datetime"),
@@ -57,6 +58,9 @@ def _described(trips: DataFrame, zones: DataFrame) -> DataFrame:
             "total": size_band(unexplained_amount(), 1),
         }
     )
+    contexts = F.array(*(_fingerprint(*columns) for columns in ASPECTS.values()))
+    values = F.transform(F.array(*ASPECTS), lambda value: F.xxhash64(value))
+    return described.select(*trips.columns, contexts.alias("contexts"), values.alias("values"))
 
 
 @dataclass(frozen=True)
@@ -69,14 +73,8 @@ class AnomalyModel:
     @classmethod
     def fit(cls, trips: DataFrame, zones: DataFrame) -> AnomalyModel:
         """Count all aspects in one pass over taxi trips in their common shape."""
-        cells = [
-            F.struct(
-                F.lit(number).alias("aspect"), _fingerprint(*context).alias("context"), F.xxhash64(name).alias("value")
-            )
-            for number, (name, context) in enumerate(ASPECTS.items())
-        ]
-        counts = _described(trips, zones).select(F.inline(F.array(*cells)))
-        counts = counts.groupBy("aspect", "context", "value").count()
+        cells = _with_keys(trips, zones).select(F.posexplode("contexts").alias("aspect", "context"), "values")
+        counts = cells.groupBy("aspect", "context", F.get("values", "aspect").alias("value")).count()
         most_common = F.max("count").over(Window.partitionBy("aspect", "context"))
         # Values are hours, bands of size or pairs of boroughs, so a context has a few dozen at most.
         contexts = (
@@ -91,11 +89,11 @@ class AnomalyModel:
 
     def score(self, trips: DataFrame) -> DataFrame:
         """Add ``anomaly_score``, 0 for an ordinary trip, and ``main_reason``, its most surprising aspect."""
-        rows = _described(trips, self.zones)
-        for number, (name, context) in enumerate(ASPECTS.items()):
+        rows = _with_keys(trips, self.zones)
+        for number, name in enumerate(ASPECTS):
             learned = broadcast_if_small(self.contexts.where(F.col("aspect") == number))
-            rows = rows.join(learned, _fingerprint(*context) == F.col("context"), "left")
-            surprise = F.coalesce(F.try_element_at("bits", F.xxhash64(name)), "unseen_bits")
+            rows = rows.join(learned, F.get("contexts", number) == F.col("context"), "left")
+            surprise = F.coalesce(F.try_element_at("bits", F.get("values", number)), "unseen_bits")
             excess = F.greatest(surprise - ORDINARY_BITS, F.lit(0.0))
             rows = rows.withColumn(f"{name}_bits", excess).drop(*self.contexts.columns)
 

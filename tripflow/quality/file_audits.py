@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.text import header_names, read_value, without_carriage_return
+from tripflow.functions.text import read_value, without_carriage_return
 from tripflow.functions.times import month_of
 from tripflow.operators.frames import broadcast_if_small
 from tripflow.schemas import AMOUNT, SERVICES, TIME
-from tripflow.sources.trip_lines import has_status, parse_lines, with_fields, with_layout
+from tripflow.sources.trip_lines import has_status, parse_lines, with_fields, with_header, with_layout
 
 # Any text is readable as a string, so only the other columns can make a line bad.
 TYPED_COLUMNS = {
@@ -88,7 +88,7 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
 
     Lines with a broken layout, blank lines and repeated headers have no say.
     """
-    files = files.withColumn("header", header_names(F.col("header_line")))
+    files = with_header(files)
     rows = with_fields(lines.join(broadcast_if_small(files), "file_id"))
     repeats_header = without_carriage_return(F.col("line_text")) == without_carriage_return(F.col("header_line"))
     data_fields = F.when(~F.col("is_blank") & ~repeats_header, F.col("fields"))
@@ -98,7 +98,7 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("text") == "").alias("null_count"), F.bit_or(_look_of(F.col("text"))).alias("looks"))
     )
 
-    columns = files.select("file_id", "service", F.posexplode("header").alias("index", "column_name"))
+    columns = files.select("file_id", "service", F.posexplode_outer("header").alias("index", "column_name"))
     columns = columns.join(seen, ["file_id", "index"], "left").fillna(0, ["null_count", "looks"])
     columns = columns.withColumn("inferred_type", _type_of(F.col("looks")))
     across_months = Window.partitionBy("service", "column_name")

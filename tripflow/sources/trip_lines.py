@@ -11,11 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.functions.text import header_names, read_value, split_csv, without_carriage_return
+from tripflow.functions.text import lower_case, read_value, split_csv, without_carriage_return
 from tripflow.operators.frames import with_settled_column
 from tripflow.schemas import SERVICES, Columns
 
 
+def with_header(files: DataFrame) -> DataFrame:
+    """Add ``header``, the lower-case names in ``header_line``. If its quoting is broken, every comma splits."""
+    files = files.withColumn("header", lower_case(without_carriage_return(F.col("header_line"))))
+    return files.withColumn("header", F.coalesce(split_csv(F.col("header")), F.split("header", ",")))
+
+
 def with_layout(files: DataFrame, columns: Columns) -> DataFrame:
     """Add to files, which have a ``service`` and a ``header_line``, where each of the columns stands.
 
@@ -28,8 +34,7 @@ def with_layout(files: DataFrame, columns: Columns) -> DataFrame:
         return f"IF(service IN ({owners}), CAST(array_position(header, '{name}') AS INT), 0)"
 
     positions = ", ".join(position(name, sql_type) for name, sql_type in columns.items())
-    files = files.withColumn("header", header_names(F.col("header_line")))
-    return files.withColumn("positions", F.expr(f"array({positions})"))
+    return with_header(files).withColumn("positions", F.expr(f"array({positions})"))
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
