@@ -1,6 +1,7 @@
 """Catalog tables and the loads into them. The broken lines are made up for the tests."""
 
 from datetime import date
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +9,10 @@ from pyspark.errors import AnalysisException
 
 from tests.compare import assert_same_rows
 from tests.samples import JANUARY, ZONES, at, data_files, deliver, frame, trip
-from tripflow.plans import layouts, warehouse_loads
+from tripflow.plans import layouts, upkeep, warehouse_loads
 from tripflow.reports import bases
 from tripflow.schemas import FHV, FHVHV, GREEN, YELLOW
+from tripflow.sources import partitions
 from tripflow.sources.csv import WRITE_OPTIONS, explore_csv, read_zone_lookup
 from tripflow.sources.warehouse import Warehouse
 
@@ -68,6 +70,64 @@ def test_appending_never_changes_what_is_there(landing, warehouse):
     assert before.items() <= data_files(warehouse.location).items()
 
 
+def test_syncing_finds_and_reloads_exactly_the_stale_months(spark, lake, warehouse):
+    march, april = date(2019, 3, 1), date(2019, 4, 1)
+    fill(spark, lake, JANUARY, 1, 2)
+    lake.write(GREEN, frame(spark, GREEN, [trip(GREEN, extra=None, file_month=FEBRUARY)] * 2), [FEBRUARY])
+    assert_same_rows(upkeep.sync_with_lake(lake, warehouse, GREEN).select("status"), [("not_loaded",)] * 2)
+    january = data_files(f"{warehouse.folder(GREEN.table)}/file_month={JANUARY}")
+
+    fill(spark, lake, JANUARY, 2, 1)
+    lake.write(GREEN, frame(spark, GREEN, [trip(GREEN, mta_tax=None, file_month=FEBRUARY)] * 2), [FEBRUARY])
+    fill(spark, lake, march, 3)
+    warehouse.append(GREEN.table, frame(spark, GREEN, [trip(GREEN, file_month=april)]), ["file_month"])
+
+    assert_same_rows(
+        upkeep.sync_with_lake(lake, warehouse, GREEN),
+        [
+            (JANUARY, 2, 2, "equal"),
+            (FEBRUARY, 2, 2, "differs"),
+            (march, 1, 0, "not_loaded"),
+            (april, 0, 1, "not_in_lake"),
+        ],
+    )
+    assert_same_rows(warehouse.read(GREEN.table).where(f"file_month < '{april}'"), lake.read(GREEN))
+    assert january.items() <= data_files(warehouse.location).items() and held(warehouse).count() == 6
+
+
+def test_compaction_rewrites_only_fragmented_months_and_keeps_every_row(landing, warehouse):
+    for month in ("2019-01", "2019-02"):
+        deliver(landing.folder, FHV, month, [trip(FHV), trip(FHV, None)])
+    for months in ([1, 2], [1], [1]):
+        warehouse_loads.append_fhv(landing, warehouse, 2019, months)
+    rows = warehouse.read(FHV.table).collect()
+    for compacted in ([JANUARY], []):
+        assert upkeep.compact(warehouse, FHV) == compacted
+        assert len(warehouse.read(FHV.table).inputFiles()) == 2
+        assert_same_rows(warehouse.read(FHV.table), rows)
+
+
+def test_a_stopped_compaction_holds_up_loads_until_it_is_completed(landing, warehouse, monkeypatch):
+    deliver(landing.folder, FHV, "2019-01", [trip(FHV)])
+    for _ in range(2):
+        warehouse_loads.append_fhv(landing, warehouse, 2019, [1])
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(partitions, "replace_partitions", Mock(side_effect=InterruptedError))
+        upkeep.compact(warehouse, FHV)
+
+    with pytest.raises(RuntimeError, match="stopped midway"):
+        warehouse_loads.append_fhv(landing, warehouse, 2019, [1])
+    upkeep.compact(warehouse, FHV)
+    warehouse_loads.append_fhv(landing, warehouse, 2019, [1])
+    assert warehouse.read(FHV.table).count() == 3
+
+
+@pytest.mark.parametrize("table", ["", "..", "a/b"])
+def test_a_table_name_cannot_point_outside_its_own_folder(warehouse, table):
+    with pytest.raises(ValueError, match="must be a letter"):
+        warehouse.folder(table)
+
+
 def test_files_to_revenue_drops_resent_trips_and_can_be_repeated(landing, lake, warehouse, zones):
     deliver(landing.folder, GREEN, "2019-01", [trip(GREEN, total_amount="10"), "bad"])
     deliver(landing.folder, GREEN, "2019-03", [trip(GREEN, minutes=5, total_amount="7")], list(GREEN.columns)[::-1])

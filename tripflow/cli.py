@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.catalog import dataset_queries
 from tripflow.functions.times import among_dates
 from tripflow.models.build import MODELS, Build, build_models
-from tripflow.plans import conversions, incremental, lake_loads, lake_repair, layouts, warehouse_loads
+from tripflow.plans import conversions, incremental, lake_loads, lake_repair, layouts, upkeep, warehouse_loads
 from tripflow.schemas import FHV, SERVICES, TAXIS
 from tripflow.sources.csv import explore_csv, read_zone_lookup
 from tripflow.sources.database import DEFAULT_BATCH_ROWS, Database
@@ -47,6 +47,13 @@ STORING_JOBS = {
 }
 ZONE_JOBS = {"hourly-top-pickups": jobs.hourly_top_pickups, "daily-revenue": jobs.upsert_zone_revenue}
 
+
+def _choice_of(functions: Mapping[str, Callable], metavar: str) -> dict:
+    """An argument that names one of the functions; the help lists each with its first line of description."""
+    described = "\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in functions.items())
+    return {"choices": list(functions), "metavar": metavar, "help": described.replace("%", "%%")}
+
+
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of delivered monthly CSV files"},
     "--lake": {"required": True, "help": "root folder of the Parquet lake"},
@@ -73,9 +80,9 @@ OPTIONS = {
     "--state": {"required": True, "help": "folder for checkpoints and outputs; reuse it to resume"},
     "--interval": {"default": "5 seconds", "help": "time between batches (default: 5 seconds)"},
     "--once": {"action": "store_true", "help": "work off what is there and stop"},
-    "job": {"choices": [*PUBLISHING_JOBS, *STORING_JOBS]},
-    "zone_job": {"choices": list(ZONE_JOBS)},
-    "name": {"choices": list(dataset_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "job": _choice_of(PUBLISHING_JOBS | STORING_JOBS, "JOB"),
+    "zone_job": _choice_of(ZONE_JOBS, "JOB"),
+    "name": _choice_of(dataset_queries(), "NAME"),
     "--data": {"required": True, "help": "dataset folder"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
 }
@@ -191,6 +198,19 @@ def append_fhv(spark: SparkSession, args: Arguments) -> None:
     warehouse_loads.append_fhv(Landing(spark, args.landing), _warehouse(spark, args), args.year, args.months)
 
 
+@command("--lake", "--warehouse", "--database", "--service")
+def sync_warehouse(spark: SparkSession, args: Arguments) -> None:
+    """Compare a raw table with the lake by checksums, and load the months that are missing or differ."""
+    found = upkeep.sync_with_lake(Lake(spark, args.lake), _warehouse(spark, args), SERVICES[args.service])
+    found.groupBy("status").count().show()
+
+
+@command("--warehouse", "--database", "--service")
+def compact(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the months of a raw table that consist of many small files."""
+    upkeep.compact(_warehouse(spark, args), SERVICES[args.service])
+
+
 @command("--warehouse", "--database", "--table")
 def build_day_table(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the warehouse's for-hire trips as a table split by pickup day."""
@@ -278,7 +298,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="tripflow", description="Jobs on taxi and for-hire trip records.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, (function, options) in COMMANDS.items():
-        subcommand = subcommands.add_parser(name, help=function.__doc__, description=function.__doc__)
+        subcommand = subcommands.add_parser(
+            name, help=function.__doc__, description=function.__doc__, formatter_class=argparse.RawTextHelpFormatter
+        )
         subcommand.set_defaults(run=function)
         for option in options:
             subcommand.add_argument(option, **OPTIONS[option])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,7 @@ from tripflow.workspace import materialize_and_measure
 
 CARD = 1
 HASH_BUCKETS = 1 << 12
+CELLS_PER_TASK = 200_000
 
 # The weight of the penalty on coefficients, in trips: it steadies rare zones and fades as data grows.
 PRIOR_TRIPS = 3.0
@@ -62,10 +64,11 @@ class TipModel:
         """
         terms = {f"term_{index}": term for index, term in enumerate(_terms())}
         cells = with_zone_names(trips, zones, "left").withColumns(terms).groupBy(*terms, "generous").count()
-        cells, measured = materialize_and_measure(cells, "tip-cells", trips="sum(count)")
+        cells, measured = materialize_and_measure(cells, "tip-cells", trips="sum(count)", cells="count(*)")
         if not measured["trips"]:
             return cls(None, np.zeros(HASH_BUCKETS), zones)
 
+        cells = cells.coalesce(math.ceil(measured["cells"] / CELLS_PER_TASK))
         examples = cells.withColumns({"terms": F.array(*terms), "label": F.col("generous").cast("double")})
         examples = HashingTF(numFeatures=HASH_BUCKETS, inputCol="terms", outputCol="features").transform(examples)
         regression = LogisticRegression(

@@ -6,6 +6,7 @@ most. No step gathers a node's neighbours in one place, so a node may have any n
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,46 +16,74 @@ from tripflow.workspace import materialize, materialize_and_measure
 STEPS_PER_PASS = 8
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def _moves(nodes: DataFrame, count: int, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move of a walker. Jumps go through one extra node, null, called the hub.
+
+    That takes two moves per node where direct jumps would take one per pair of nodes. The hub keeps half
+    of what it holds, or a graph of dead ends would swing back and forth forever. Every node has exactly
+    one move to itself that is marked ``own``.
+    """
+    node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
+    jump = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
+    away = [
+        join_summary(edges, totals, "src").select("src", "dst", damping * F.col("weight") / F.col("total")),
+        nodes.join(totals, node == F.col("src"), "left").select(node, hub, jump),
+        nodes.select(hub, node, F.lit(0.5 / count)),
+    ]
+    own = [nodes.select(node, node, F.lit(0.0)), nodes.limit(1).select(hub, hub, F.lit(0.5))]
+    return union_all(
+        moves.toDF("src", "dst", "chance").withColumn("own", F.lit(kind is own))
+        for kind in (away, own)
+        for moves in kind
+    )
+
+
+def _walk(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """Each node's score before and after every step of one pass, as ``step_0``, ``step_1`` and so on."""
+    history = scores.withColumnRenamed("score", "step_0")
+    for step in range(STEPS_PER_PASS):
+        kept = [F.expr(f"sum(IF(own, step_{each}, 0)) AS step_{each}") for each in range(step + 1)]
+        arrived = F.expr(f"sum(step_{step} * chance) AS step_{step + 1}")
+        history = moves.join(history, F.expr("src <=> node")).groupBy(F.expr("dst AS node")).agg(*kept, arrived)
+    return history
+
+
+def _steadiest_blend(products: np.ndarray) -> np.ndarray:
+    """Weights that add up to 1 and make the steps' changes cancel best, given the changes' dot products.
+
+    This is reduced rank extrapolation. The slight ridge keeps it stable when the changes are alike.
+    """
+    ridge = np.diag(1e-12 * products.diagonal() + np.finfo(float).tiny)
+    weights = np.linalg.solve(products + ridge, np.ones(len(products)))
+    return weights / weights.sum()
+
+
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank ``score`` of each ``node``. Edges have a positive ``weight``; scores add up to 1.
 
     A walker follows an edge with probability ``damping`` and otherwise, or at a dead end, jumps to any
-    node. Jumps go through one extra node, the hub, which makes every step one join and one sum with no
-    edge per pair of nodes. Passes end once the scores have moved by less than ``tolerance`` in total.
+    node. Each pass takes several steps, and the next starts from the steadiest blend of them, which cuts
+    the steps to less than half. It ends when a step moves the scores by less than ``tolerance`` in total.
     """
     count = nodes.count()
     if count == 0:
         return nodes.withColumn("score", F.lit(0.0))
-    node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
+    moves = broadcast_if_small(materialize(_moves(nodes, count, edges, damping), "moves"))
 
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
-    jump = F.when(F.col("total").isNull(), 1.0).otherwise(1 - damping)
-    # The hub keeps half of what it holds, or a graph of dead ends would swing back and forth forever.
-    moves = union_all(
-        each.toDF("src", "dst", "chance")
-        for each in (
-            join_summary(edges, totals, "src").select("src", "dst", damping * F.col("weight") / F.col("total")),
-            nodes.join(totals, node == F.col("src"), "left").select(node, hub, jump),
-            nodes.select(hub, node, F.lit(0.5 / count)),
-            nodes.sparkSession.range(1).select(hub, hub, F.lit(0.5)),
-        )
-    )
-    moves = materialize(moves, "moves")
+    steps, last = range(STEPS_PER_PASS), f"step_{STEPS_PER_PASS}"
+    changes = [f"(step_{step + 1} - step_{step})" for step in steps]
+    measures = {f"dot_{i}_{j}": f"sum({changes[i]} * {changes[j]})" for i in steps for j in steps if i <= j}
+    measures |= {"moved": f"sum(abs({changes[-1]}))", "held": f"sum(IF(node IS NULL, 0, {last}))"}
 
-    scores = materialize(nodes.select(node, F.lit(1 / count).alias("score")), "scores")
+    scores = nodes.withColumn("score", F.lit(1 / count))
     while True:
-        stepped = scores
-        for _ in range(STEPS_PER_PASS):
-            passed_on = moves.join(stepped, F.col("src").eqNullSafe(node))
-            stepped = passed_on.groupBy(F.col("dst").alias("node")).agg(F.expr("sum(score * chance) AS score"))
-        compared = union_all([stepped, scores.withColumnRenamed("score", "before")]).fillna(0.0, ["score", "before"])
-        compared = compared.groupBy("node").agg(F.sum("score").alias("score"), F.sum("before").alias("before"))
-        compared, measured = materialize_and_measure(
-            compared, "scores", moved="sum(abs(score - before))", held="sum(IF(node IS NULL, 0, score))"
-        )
-        scores = compared.drop("before")
+        history, measured = materialize_and_measure(_walk(scores, moves), "scores", **measures)
         if measured["moved"] < tolerance:
-            return scores.where(node.isNotNull()).withColumn("score", F.col("score") / measured["held"])
+            return history.dropna(subset="node").select("node", (F.col(last) / measured["held"]).alias("score"))
+        products = np.array([[measured[f"dot_{min(i, j)}_{max(i, j)}"] for j in steps] for i in steps])
+        blend = sum(F.col(f"step_{step + 1}") * float(weight) for step, weight in enumerate(_steadiest_blend(products)))
+        scores = history.select("node", blend.alias("score"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tripflow.models.build import CHECKS
 from tripflow.models.queries import STAGING_VIEWS, staged_taxis_of, taxi_facts_of
 from tripflow.models.staging import unite_services
 from tripflow.operators.frames import union_all
-from tripflow.quality import file_audits, trip_audits
+from tripflow.quality import file_audits, message_audits, trip_audits
 from tripflow.quality.checks import AcceptedValues, Relationship, check_report, raise_on_error
 from tripflow.schemas import FHV, TAXIS
 from tripflow.sources.dataset import Dataset
@@ -104,3 +104,13 @@ def monthly_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of nulls in every raw column, month by month."""
     data = Dataset(spark, data_dir)
     return union_all(trip_audits.null_profile(data.trips(service), service) for service in (*TAXIS, FHV))
+
+
+def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a service has no trips, or far fewer or more than on that weekday lately."""
+    return trip_audits.volume_alerts(Dataset(spark, data_dir).all_trips())
+
+
+def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing offsets, repeated deliveries and unusable keys in each recorded topic of delimited rides."""
+    return message_audits.delivery_audit(Dataset(spark, data_dir).delimited_messages().read())

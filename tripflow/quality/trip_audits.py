@@ -1,4 +1,4 @@
-"""Audits of raw taxi trips.
+"""Audits of raw trips.
 
 ``trips`` is raw trips in their common shape (:meth:`tripflow.sources.dataset.Dataset.all_trips`).
 """
@@ -90,6 +90,30 @@ def filing_delays(trips: DataFrame) -> DataFrame:
     return delays.agg(F.count("*").alias("trips")).withColumn("delivered_share", delivered)
 
 
+def volume_alerts(trips: DataFrame, factor: float = 2.0, min_usual: int = 10) -> DataFrame:
+    """The days on which a service has ``factor`` times more or fewer trips than usual, or none at all.
+
+    Usual is the median of the same weekday in the four weeks before, and must be at least ``min_usual``.
+    Each day passes its count on to the four days that look back at it. That gives a day without trips a
+    row too, with no calendar that would have to reach to the year of the wildest clock.
+    """
+    days = (
+        trips.where(F.col("pickup_datetime").isNotNull())
+        .groupBy("service", F.col("pickup_datetime").cast("date").alias("day"))
+        .count()
+        .withColumn("weeks_on", F.explode(F.lit([0, 1, 2, 3, 4])))
+    )
+    own, *before = (F.sum(F.when(F.col("weeks_on") == weeks, F.col("count")).otherwise(0)) for weeks in range(5))
+    median = (sum(before) - F.least(*before) - F.greatest(*before)) / 2
+    compared = days.groupBy("service", F.date_add("day", 7 * F.col("weeks_on")).alias("pickup_date")).agg(
+        own.alias("trips"), median.alias("usual_trips")
+    )
+    count, usual = F.col("trips"), F.col("usual_trips")
+    alert = F.when(count == 0, "missing").when(count < usual, "low").otherwise("high")
+    unusual = compared.where((usual >= min_usual) & ~count.between(usual / factor, usual * factor))
+    return unusual.withColumn("alert", alert)
+
+
 def null_profile(raw: DataFrame, service: Service) -> DataFrame:
     """Per monthly file and column of one service: the share of nulls, and its change from the file before.
 

@@ -16,14 +16,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Spark's defaults assume a cluster with a distributed file system. On one machine, checksum side files
-# and listing jobs cost more than the work they accompany.
+# Spark's defaults assume a shared cluster with a distributed file system. On one machine, checksum side
+# files, listing jobs and compiling the same code again for every stream cost more than the work itself.
 LOCAL_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }

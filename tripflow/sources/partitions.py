@@ -18,6 +18,10 @@ from tripflow.sources.storage import Storage
 # The folder name under which Spark keeps a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Where, inside a table and hidden from its readers, a rewrite keeps its rows and notes how far it got.
+PENDING_ROWS = "_pending/rows"
+PENDING_STATE = "_pending/state"
+
 
 def partition_folder(root: str, partition_by: Sequence[str], values: Sequence) -> str:
     """The folder of one partition. Its values are dates, numbers, plain words or None."""
@@ -65,6 +69,11 @@ def rows_per_month(stored: DataFrame, months: Collection[date]) -> dict[date, in
     return dict.fromkeys(months, 0) | dict(counts.collect())
 
 
+def has_unfinished_rewrite(storage: Storage, root: str) -> bool:
+    """Whether a :meth:`PartitionedTable.rewrite` stopped after writing its rows aside."""
+    return storage.exists(f"{root}/{PENDING_STATE}") and storage.first_line(f"{root}/{PENDING_STATE}") == "ready"
+
+
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder that takes changes partition by partition, from one writer at a time."""
@@ -93,8 +102,8 @@ class PartitionedTable:
             replace_partitions(rows, self.root, self.partition_by)
             return
         writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._pending_rows, mode="overwrite", partitionBy=list(self.partition_by))
-        storage.write_text(self._pending_state, "ready")
+        writer.parquet(f"{self.root}/{PENDING_ROWS}", mode="overwrite", partitionBy=list(self.partition_by))
+        storage.write_text(f"{self.root}/{PENDING_STATE}", "ready")
         self._apply_pending(storage)
 
     def upsert(self, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -118,14 +127,6 @@ class PartitionedTable:
             changed.unpersist()
         return self._scan(self._folders(touched))
 
-    @property
-    def _pending_rows(self) -> str:
-        return f"{self.root}/_pending/rows"
-
-    @property
-    def _pending_state(self) -> str:
-        return f"{self.root}/_pending/state"
-
     def _folders(self, partitions: Sequence[Sequence]) -> list[str]:
         """The folders of those of the partitions that exist."""
         folders = [partition_folder(self.root, self.partition_by, values) for values in partitions]
@@ -138,7 +139,7 @@ class PartitionedTable:
         return reader.parquet(*folders).select(*self.columns)
 
     def _apply_pending(self, storage: Storage) -> None:
-        if storage.exists(self._pending_state) and storage.first_line(self._pending_state) == "ready":
-            rows = self.spark.read.schema(ddl(self.columns)).parquet(self._pending_rows)
+        if has_unfinished_rewrite(storage, self.root):
+            rows = self.spark.read.schema(ddl(self.columns)).parquet(f"{self.root}/{PENDING_ROWS}")
             replace_partitions(rows, self.root, self.partition_by)
-            storage.write_text(self._pending_state, "applied")
+            storage.write_text(f"{self.root}/{PENDING_STATE}", "applied")

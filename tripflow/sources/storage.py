@@ -16,6 +16,13 @@ def glob_literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{},])", r"\\\1", path)
 
 
+def named_folder(parent: str, name: str) -> str:
+    """The folder of a table or output. Names are plain words, so that none can point anywhere else."""
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} must be a letter followed by letters, digits and underscores.")
+    return f"{parent}/{name}"
+
+
 @dataclass(frozen=True)
 class Entry:
     """A file or folder. ``uri`` is its path as Spark reports it in ``_metadata.file_path``."""

@@ -142,6 +142,10 @@ class MessageLog:
     spark: SparkSession
     path: str
 
+    def read(self) -> DataFrame:
+        """All messages, as a batch."""
+        return self.spark.read.schema(ddl(MESSAGE)).parquet(self.path)
+
     def subscribe(self, *topics: str) -> DataFrame:
         """The messages of the topics, or of all topics if none is named."""
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.

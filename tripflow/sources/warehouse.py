@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tripflow.schemas import Columns, ddl
 from tripflow.sources import partitions
 from tripflow.sources.csv import READ_OPTIONS
-from tripflow.sources.storage import Storage
+from tripflow.sources.storage import Storage, named_folder
 from tripflow.workspace import new_folder
 
 
@@ -53,7 +53,7 @@ class Warehouse:
         return f"{identifier(self.database)}.{identifier(table)}"
 
     def folder(self, table: str) -> str:
-        return f"{self.location}/{table}"
+        return named_folder(self.location, table)
 
     def has(self, table: str) -> bool:
         """Whether the catalog knows the table."""
@@ -87,13 +87,13 @@ class Warehouse:
         self, table: str, rows: DataFrame, partition_by: Sequence[str], replaced: Iterable[Sequence]
     ) -> None:
         """Make the rows the whole content of the listed partitions, creating the table if need be."""
-        self._require_layout(table, partition_by)
+        self._require_writable(table, partition_by)
         partitions.replace_partitions(rows, self.folder(table), partition_by, replaced)
         self._register(table, dict(rows.dtypes), partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add the rows as new files, creating the table if need be."""
-        self._require_layout(table, partition_by)
+        self._require_writable(table, partition_by)
         rows.write.parquet(self.folder(table), mode="append", partitionBy=list(partition_by))
         self._register(table, dict(rows.dtypes), partition_by)
 
@@ -114,12 +114,20 @@ class Warehouse:
         schema = StructType.fromDDL(ddl(columns))
         return self.spark.catalog.createTable(self.name(table), pattern, "csv", schema, **READ_OPTIONS, **options)
 
+    def refresh(self, table: str) -> None:
+        """Make the session look again at a table whose files have changed."""
+        if self.has(table):
+            self.spark.catalog.refreshTable(self.name(table))
+
     def drop(self, table: str) -> None:
         """Take the name out of the catalog. The table's files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
-    def _require_layout(self, table: str, partition_by: Sequence[str]) -> None:
-        for entry in Storage(self.spark).list(self.folder(table)):
+    def _require_writable(self, table: str, partition_by: Sequence[str]) -> None:
+        storage = Storage(self.spark)
+        if partitions.has_unfinished_rewrite(storage, self.folder(table)):
+            raise RuntimeError(f"A compaction of {table} stopped midway. Run it again first.")
+        for entry in storage.list(self.folder(table)):
             if not entry.name.startswith(f"{partition_by[0]}="):
                 raise ValueError(f"{table} is not split by {', '.join(partition_by)}: it holds {entry.name}.")
 

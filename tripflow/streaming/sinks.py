@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripflow.session import default_settings, is_local
 from tripflow.sources.partitions import PartitionedTable
-from tripflow.sources.storage import Storage
+from tripflow.sources.storage import Storage, named_folder
 from tripflow.sources.topics import Topics
 
 Display = Callable[[DataFrame], None]
@@ -86,7 +86,7 @@ class Streams:
     display: Display | None = console
 
     def output_folder(self, name: str) -> str:
-        return f"{self.folder}/outputs/{name}"
+        return named_folder(f"{self.folder}/outputs", name)
 
     def start(self, spark: SparkSession, name: str, writer: DataStreamWriter, result: Reader) -> Running:
         """Start a writer under the output's checkpoint.
