@@ -57,7 +57,7 @@ def test_the_streaming_path(run, tmp_path, capsys):
     deliver(tmp_path, GREEN, "2019-01", [trip(GREEN, pulocationid=4242)] * 3)
     run("publish --file @green_tripdata_2019-01.csv.gz --service green --topics @topics --topic rides_green")
     run("stream popular-pickups --topics @topics --state @state --once")
-    assert "|4242|3|0|3|1|" in capsys.readouterr().out.replace(" ", "")
+    assert "|4242|3|0|3|\n" in capsys.readouterr().out.replace(" ", "")
     run("stream json-to-delimited --topics @topics --output-topics @delimited --state @state --once")
     run("stream ride-job --topics @delimited --state @state --once")
     assert "|2019-01-1507:10:00|2019-01-1508:10:00|4242|3|" in capsys.readouterr().out.replace(" ", "")

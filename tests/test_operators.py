@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tripflow.operators import graphs, quantiles, ranking
 from tripflow.operators.frames import small_frame
+from tripflow.session import default_settings
 
 VALUES = {"group": "string", "value": "bigint"}
 
@@ -20,12 +21,26 @@ def chance():
     return random.Random(3)
 
 
-def test_descending_rank_across_blocks(spark, chance):
+@pytest.fixture
+def many_ranges(spark):
+    """Keeps even a few rows spread over all shuffle partitions."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+def test_places_run_on_across_ranges(spark, chance, many_ranges):
+    values = [chance.choice([0, chance.randint(-500, 500)]) for _ in range(300)]
+    rows = small_frame(spark, [(value,) for value in [None, *values]], {"value": "bigint"})
+    expected = [(value, place) for place, value in enumerate([*sorted(values), None], start=1)]
+    assert_same_rows(ranking.with_place(rows, ranking.ascending(["value"])), expected)
+
+
+def test_descending_rank_across_ranges(spark, chance, many_ranges):
     values = [chance.choice([None, 5, 5, chance.randint(-40, 40), -(2**63), 2**63 - 1]) for _ in range(300)]
     known = [value for value in values if value is not None]
     expected = [(value, 1 + sum(value is None or other > value for other in known)) for value in values]
     rows = small_frame(spark, [(value,) for value in values], {"value": "bigint"})
-    assert_same_rows(ranking.with_descending_rank(rows, "value", "rank", block_bits=3), expected)
+    assert_same_rows(ranking.with_descending_rank(rows, "value", "rank"), expected)
 
 
 def test_top_per_group_treats_null_as_a_group_and_sorts_it_last(spark):

@@ -102,6 +102,12 @@ def test_two_deliveries_of_one_month_are_refused(landing):
         landing.months(FHV)
 
 
+def test_a_file_that_cannot_be_inflated_is_named(landing):
+    deliver(landing.folder, FHV, "2019-01", []).write_text("<html>An error page instead of the download</html>")
+    with pytest.raises(OSError, match="fhv_tripdata_2019-01.csv.gz"):
+        all_files(landing)
+
+
 def test_no_files_and_empty_files_give_no_rows(spark, tmp_path):
     Path(tmp_path / "nothing.csv").touch()
     assert read_trips(spark, [], FHV).count() == 0

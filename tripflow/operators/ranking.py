@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,38 +32,36 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1).drop("place")
 
 
-def with_place(summary: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Number the rows of a summary, such as one row per location, from 1 in ``place``.
+def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows of all, numbered in ``place``. Each task passes on only its own first rows."""
+    return rows.orderBy(*order).limit(count).withColumn("place", F.row_number().over(Window.orderBy(*order)))
+
 
-    One task does the numbering. For rows that grow with the trips, use :func:`with_descending_rank`.
+def _with_position(rows: DataFrame, order: Sequence[Column], size: Column, name: str) -> DataFrame:
+    """Add 1 plus the total ``size`` of the rows that come earlier in the order.
+
+    A window over all rows would run in one task. Here the rows are sorted into ranges, each range sums
+    its own rows, and only one total per range is carried over to the later ones.
     """
-    return summary.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    totals = dict(ranges.groupBy("_range").agg(F.sum(size)).collect())
+    starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=1)
+    start = F.expr(f"array({', '.join(f'{each}L' for each in starts)})[_range]")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranges.withColumn(name, start + F.sum(size).over(so_far) - size).drop("_range")
 
 
-def top_rows(rows: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
-    """The first ``count`` rows of all, numbered in ``place``, found without sorting the rest."""
-    return with_place(rows.orderBy(*order).limit(count), order)
+def with_place(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Number all rows from 1 in ``place``."""
+    return _with_position(rows, order, F.lit(1), "place").withColumn("place", F.col("place").cast("int"))
 
 
-def with_descending_rank(rows: DataFrame, column: str, name: str, block_bits: int = 16) -> DataFrame:
-    """Add the rank by a whole-number column, greatest first. Ties share a rank and nulls come last.
+def with_descending_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
+    """Add the rank by a column, greatest first. Ties share a rank and nulls come last.
 
-    A ranking window over all rows would run in one task. Here only the counts of the distinct values are
-    summed: within blocks of ``2 ** block_bits`` neighbouring values, and then over the blocks' totals.
+    Only the distinct values are sorted; the rows look up their rank.
     """
     counts = rows.groupBy(F.col(column).alias("_value")).count()
-    counts = counts.withColumn("_block", F.shiftright("_value", block_bits))
-
-    def rows_before(window: Window) -> Column:
-        return F.sum("count").over(window) - F.col("count")
-
-    blocks = counts.groupBy(F.col("_block").alias("_start")).agg(F.sum("count").alias("count"))
-    blocks = blocks.select("_start", rows_before(Window.orderBy(F.desc("_start"))).alias("_offset"))
-    within_block = rows_before(Window.partitionBy("_block").orderBy(F.desc("_value")))
-    ranks = (
-        counts.withColumn("_before", within_block)
-        .join(blocks, F.col("_block").eqNullSafe(F.col("_start")))
-        .select("_value", (F.col("_offset") + F.col("_before") + 1).alias(name))
-    )
+    ranks = _with_position(counts, [F.desc_nulls_last("_value")], F.col("count"), name).drop("count")
     ranks = broadcast_if_small(materialize(ranks, "ranks"))
     return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")

@@ -6,6 +6,7 @@ import re
 from contextlib import closing
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 USUAL_GZIP_RATIO = 4
@@ -91,10 +92,13 @@ class Storage:
         system, location = self._locate(path)
         codec = self._codec_factory_class(self._settings).getCodec(location)
         head = b""
-        with closing(system.open(location)) as raw:
-            with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-                while b"\n" not in head and (block := stream.readNBytes(1024)):
-                    head += block
+        try:
+            with closing(system.open(location)) as raw:
+                with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+                    while b"\n" not in head and (block := stream.readNBytes(1024)):
+                        head += block
+        except Py4JJavaError as error:
+            raise OSError(f"Cannot read {path}: {error.java_exception.getMessage()}") from error
         return head.partition(b"\n")[0].decode("utf-8-sig", errors="replace")
 
     def text_size(self, file: Entry) -> int:

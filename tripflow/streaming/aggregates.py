@@ -56,6 +56,11 @@ def pickups_by_topic(json_rides: DataFrame) -> DataFrame:
     )
 
 
+def most_popular_first(counts: DataFrame) -> DataFrame:
+    """Counts per location in order of popularity."""
+    return counts.orderBy(*by_popularity())
+
+
 def ranked(counts: DataFrame) -> DataFrame:
     """Stored counts per location, numbered in ``place`` from the most popular."""
     return with_place(counts, by_popularity())

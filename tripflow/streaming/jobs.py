@@ -14,7 +14,7 @@ from tripflow.schemas import DELIMITED_RIDE, JSON_RIDE, TIME
 from tripflow.session import default_settings
 from tripflow.sources.topics import ALL_RIDES_TOPIC, RIDE_TOPICS, WINDOW_COUNTS_TOPIC, MessageSource, Topics
 from tripflow.streaming import aggregates
-from tripflow.streaming.aggregates import ALLOWED_DELAY, by_popularity
+from tripflow.streaming.aggregates import ALLOWED_DELAY, by_popularity, most_popular_first
 from tripflow.streaming.codecs import decode_delimited, decode_json, encode_delimited, with_float_amounts
 from tripflow.streaming.sinks import Running, Streams, start_together
 
@@ -97,19 +97,19 @@ def ride_job(
 def count_pickups(source: MessageSource, streams: Streams) -> Running:
     """Keep a running count of rides per pickup location."""
     counts = aggregates.pickup_counts(_rides(source))
-    return streams.snapshot("pickup_counts", counts, shown=lambda stored: stored.orderBy(*by_popularity()))
+    return streams.snapshot("pickup_counts", counts, shown=most_popular_first)
 
 
 def top_pickup(source: MessageSource, streams: Streams) -> Running:
     """Keep track of the most popular pickup location so far."""
-    leader = aggregates.pickup_counts(_rides(source)).orderBy(*by_popularity()).limit(1)
+    leader = most_popular_first(aggregates.pickup_counts(_rides(source))).limit(1)
     return streams.snapshot("top_pickup", leader, shown=lambda stored: stored)
 
 
 def rank_json_pickups(source: MessageSource, streams: Streams) -> Running:
     """Keep a ranking of pickup locations over the JSON rides of both topics."""
     counts = aggregates.pickups_by_topic(decode_json(source.subscribe(*RIDE_TOPICS)).where("is_ride"))
-    return streams.snapshot("json_pickup_counts", counts, shown=aggregates.ranked).transform(aggregates.ranked)
+    return streams.snapshot("json_pickup_counts", counts, shown=most_popular_first).transform(aggregates.ranked)
 
 
 def publish_window_counts(
