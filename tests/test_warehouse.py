@@ -198,6 +198,18 @@ def test_external_table_reads_files_in_place_and_leaves_them_when_dropped(landin
     assert not warehouse.has("external") and all(path.exists() for path in files)
 
 
+def test_tables_that_others_own_are_neither_dropped_nor_written_past(spark, warehouse, tmp_path):
+    spark.range(3).write.saveAsTable(warehouse.name("managed"))
+    spark.range(5).write.parquet(str(tmp_path / "elsewhere"))
+    with pytest.raises(ValueError, match="would delete its files"):
+        warehouse.attach_parquet("managed", str(tmp_path / "elsewhere"))
+    assert warehouse.read("managed").count() == 3
+
+    warehouse.attach_parquet("attached", str(tmp_path / "elsewhere"))
+    with pytest.raises(ValueError, match="lies outside"):
+        warehouse.append("attached", frame(spark, FHV, [trip(FHV)]), ["file_month"])
+
+
 def test_external_table_refuses_swapped_columns(landing, warehouse):
     path = deliver(landing.folder, FHV, "2019-01", [trip(FHV)], list(FHV.columns)[::-1])
     with pytest.raises(Exception, match="header"):

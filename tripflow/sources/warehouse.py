@@ -120,11 +120,15 @@ class Warehouse:
             self.spark.catalog.refreshTable(self.name(table))
 
     def drop(self, table: str) -> None:
-        """Take the name out of the catalog. The table's files stay."""
+        """Take the name out of the catalog. The table's files stay, so a managed table is refused."""
+        if self.has(table) and self.spark.catalog.getTable(self.name(table)).tableType == "MANAGED":
+            raise ValueError(f"{table} is managed by the catalog, which would delete its files.")
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def _require_writable(self, table: str, partition_by: Sequence[str]) -> None:
         storage = Storage(self.spark)
+        if self.has(table) and not storage.exists(self.folder(table)):
+            raise ValueError(f"{table} lies outside {self.location}, so rows written there would not show.")
         if partitions.has_unfinished_rewrite(storage, self.folder(table)):
             raise RuntimeError(f"A compaction of {table} stopped midway. Run it again first.")
         for entry in storage.list(self.folder(table)):
