@@ -108,7 +108,7 @@ def test_checks_on_a_table_and_on_a_view_of_it(spark, warehouse):
     models = {"first": first, "second": first.where(F.col("id") == 1)}
     report = check_report(models, [kind(model, "id") for model in models for kind in (Unique, NotNull)])
     assert report.count() == 4
-    assert_same_rows(report.where("status <> 'pass'"), [("first", "not_null", "id", "error", 1, "error")])
+    assert_same_rows(report.where("status <> 'pass'"), [("first", "not_null", "id", "error", 2, 1, "error")])
 
 
 def test_the_report_counts_exactly_the_violations_that_each_check_lists(spark):
@@ -124,5 +124,5 @@ def test_the_report_counts_exactly_the_violations_that_each_check_lists(spark):
     }
     assert {check: check.violations(models).count() for check in expected} == expected
     report = check_report(models, list(expected))
-    counts = [(check.name, count) for check, count in expected.items()]
-    assert_same_rows(report.select("check_name", "failures"), counts)
+    counts = [(check.name, 9, count) for check, count in expected.items()]
+    assert_same_rows(report.select("check_name", "rows_checked", "failures"), counts)

@@ -67,19 +67,24 @@ class Build:
     check_report: DataFrame | None
 
     def summary(self) -> DataFrame:
-        """One row per model: how it is stored, its rows, and its checks that warn or fail."""
-        stored_as = F.create_map(*(F.lit(text) for name in self.models for text in (name, MODELS[name].stored_as)))
+        """One row per model: how it is stored, its rows, and its checks that warn or fail.
+
+        A model that was checked has been counted on the way, so its view is not computed again.
+        """
+        checked = set() if self.check_report is None else {check.model for check in CHECKS}
         parts = [
-            rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), F.lit("built").alias("status"))
+            rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), F.lit("unchecked").alias("status"))
             for name, rows in self.models.items()
+            if name not in checked
         ]
-        if self.check_report is not None:
-            parts.append(self.check_report.select("model", "status"))
+        if checked:
+            parts.append(self.check_report.selectExpr("model", "rows_checked AS row_count", "status"))
+        stored_as = F.create_map(*(F.lit(text) for name in self.models for text in (name, MODELS[name].stored_as)))
         return (
             union_all(parts)
             .groupBy("model", stored_as[F.col("model")].alias("stored_as"))
             .agg(
-                F.sum("row_count").alias("row_count"),
+                F.max("row_count").alias("row_count"),
                 F.count_if(F.col("status") == "warn").alias("warnings"),
                 F.count_if(F.col("status") == "error").alias("errors"),
             )

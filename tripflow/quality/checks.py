@@ -115,46 +115,51 @@ class Relationship(Check):
         return models[self.model].where(self.suspects()).join(parents, self.column, "left_anti")
 
 
-def _tagged_value(number: int, check: Check) -> list[Column]:
-    return [F.lit(number).alias("check"), F.col(check.column).cast("string").alias("value")]
+def _observation(number: int, check: Check, suspect: Column) -> list[Column]:
+    """What a check notes of a row: whether it is suspect and, if so, its value."""
+    value = F.when(suspect, F.col(check.column).cast("string"))
+    return [F.lit(number).alias("check"), F.coalesce(suspect, F.lit(False)).alias("suspect"), value.alias("value")]
 
 
-def _suspect_values(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """One row of check number and value for each row and each check that suspects it."""
-    pairs = [F.when(check.suspects(), F.struct(*_tagged_value(number, check))) for number, check in checks.items()]
-    return rows.select(F.inline(F.array(*pairs))).where(F.col("check").isNotNull())
+def _observations(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
+    """One observation per row and check."""
+    each = [F.struct(*_observation(number, check, check.suspects())) for number, check in checks.items()]
+    return rows.select(F.inline(F.array(*each)))
 
 
 def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``failures`` and a ``status`` of pass, warn or error.
+    """One row per check with its ``rows_checked``, its ``failures`` and a ``status`` of pass, warn or error.
 
     All checks share one aggregation that counts their suspect values. Parents are looked up after that,
     per distinct value, so a value that most rows share costs no more than any other.
     """
     numbered = dict(enumerate(checks))
-    suspects = union_all(
-        _suspect_values(models[model], {number: check for number, check in numbered.items() if check.model == model})
+    observed = union_all(
+        _observations(models[model], {number: check for number, check in numbered.items() if check.model == model})
         for model in dict.fromkeys(check.model for check in checks)
     )
-    values = suspects.groupBy("check", "value").count()
+    values, guilty = observed.groupBy(*observed.columns).count(), F.col("suspect")
 
     excused = [
-        parents.select(*_tagged_value(number, check))
+        parents.select(*_observation(number, check, F.lit(True)), F.lit(True).alias("excused"))
         for number, check in numbered.items()
         if (parents := check.excused_values(models)) is not None
     ]
     if excused:
-        values = values.join(broadcast_if_small(union_all(excused)), ["check", "value"], "left_anti")
+        values = values.join(broadcast_if_small(union_all(excused).distinct()), observed.columns, "left")
+        guilty &= F.col("excused").isNull()
 
     by_check = [F.when(F.col("check") == number, check.failures(F.col("count"))) for number, check in numbered.items()]
-    found = values.groupBy("check").agg(F.sum(F.coalesce(*by_check)).alias("failures"))
+    found = values.groupBy("check").agg(
+        F.sum("count").alias("rows_checked"), F.sum(F.when(guilty, F.coalesce(*by_check))).alias("failures")
+    )
 
     declared = small_frame(
-        suspects.sparkSession,
+        observed.sparkSession,
         [(number, check.model, check.name, check.column, check.severity) for number, check in numbered.items()],
         {"check": "int", "model": "string", "check_name": "string", "column_name": "string", "severity": "string"},
     )
-    report = declared.join(found, "check", "left").fillna(0, "failures").drop("check")
+    report = declared.join(found, "check", "left").fillna(0).drop("check")
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 

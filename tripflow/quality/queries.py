@@ -22,7 +22,7 @@ def staging_check_report(spark: SparkSession, data_dir: str, fail_on_error: bool
     """The declared checks on the taxi staging models, each with its failures and pass, warn or error."""
     data = Dataset(spark, data_dir)
     models = {STAGING_VIEWS[service]: rows for service, rows in staged_taxis_of(data).items()}
-    report = check_report({**models, "zone_lookup": data.zones()}, CHECKS)
+    report = check_report({**models, "zone_lookup": data.zones()}, CHECKS).drop("rows_checked")
     if fail_on_error:
         report = materialize(report, "check-report")
         raise_on_error(report)
