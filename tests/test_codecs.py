@@ -1,6 +1,8 @@
 """Encoding and decoding ride messages. The broken messages are made up for the tests."""
 
 import json
+import random
+import re
 from decimal import Decimal
 
 from tests.compare import assert_same_rows
@@ -88,3 +90,35 @@ def test_json_rides_have_the_agreed_shape_and_survive_a_round_trip(spark):
     assert codecs.encode_json(fhv).first().msg_key is None
     rides = green.unionByName(fhv)
     assert_same_rows(codecs.decode_json(codecs.encode_json(rides)).select(*JSON_RIDE), rides)
+
+
+def read_with_python(value):
+    """Whether the value is a ride, its vendor, and its tip, by way of Python's JSON parser."""
+    try:
+        fields = json.loads(value, parse_int=str.encode, parse_float=str.encode)
+    except ValueError:
+        fields = None
+    if not isinstance(fields, dict):
+        return False, None, None
+    vendor, tip = fields.get("vendor_id"), fields.get("tip_amount")
+    tip = tip.decode() if isinstance(tip, bytes) else tip
+    readable = isinstance(tip, str) and re.fullmatch(r"-?(\d+|\d*\.\d\d?)", tip)
+    return True, vendor if isinstance(vendor, str) else None, Decimal(tip) if readable else None
+
+
+def test_randomly_damaged_json_is_read_as_python_reads_it(spark):
+    chance = random.Random(5)
+    values = []
+    for _ in range(5000):
+        characters = list('{"vendor_id": "12", "tpep_pickup_datetime": ["x"], "note": {"a": [1]}, "tip_amount": 10.5}')
+        for _ in range(chance.randint(1, 3)):
+            start = chance.randrange(len(characters) + 1)
+            characters[start : start + chance.randint(0, 2)] = chance.choice(["", *'{}[]",:\\ \n0.e-é'])
+        values.append("".join(characters))
+    found = decoded(spark, codecs.decode_json, values, "is_ride", "vendor_id", "tip_amount")
+    assert {value: row for value, row in zip(values, found) if row != read_with_python(value)} == {}
+
+
+def test_huge_and_deeply_nested_messages_do_not_stop_decoding(spark):
+    values = [json.dumps({"note": "x" * 3_000_000, "extra": 1.5}), '{"vendor_id": ' + "[" * 100_000]
+    assert decoded(spark, codecs.decode_json, values, "is_ride", "extra") == [(True, Decimal("1.5")), (False, None)]

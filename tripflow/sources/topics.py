@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -18,6 +18,7 @@ from tripflow.functions.times import as_wall_clock
 from tripflow.operators.frames import union_all
 from tripflow.schemas import MESSAGE, ddl
 from tripflow.sources.storage import Storage, glob_literal
+from tripflow.workspace import materialize
 
 GREEN_TOPIC = "rides_green"
 FHV_TOPIC = "rides_fhv"
@@ -35,8 +36,8 @@ class Topics(MessageSource, Protocol):
     def read(self, *topics: str) -> DataFrame:
         """The messages that the topics hold now."""
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
-        """Append a batch of messages to a topic."""
+    def publish(self, messages: DataFrame, topic: str) -> int:
+        """Append a batch of messages to a topic, and return their number."""
 
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         """A writer, not started yet, that appends a stream of messages to a topic."""
@@ -60,8 +61,11 @@ class KafkaTopics:
     def read(self, *topics: str) -> DataFrame:
         return self._load(self.spark.read, topics)
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
-        self._connect(self.as_records(messages).write, topic=topic).save()
+    def publish(self, messages: DataFrame, topic: str) -> int:
+        # Only file writers can be relied on to report observed metrics, so these messages are stored first.
+        records = materialize(self.as_records(messages), "messages")
+        self._connect(records.write, topic=topic).save()
+        return records.count()
 
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         return self._connect(self.as_records(messages).writeStream, topic=topic)
@@ -110,10 +114,13 @@ class FolderTopics:
     def read(self, *topics: str) -> DataFrame:
         return union_all(self.spark.read.schema(ddl(MESSAGE)).parquet(self.folder(topic)) for topic in topics)
 
-    def publish(self, messages: DataFrame, topic: str) -> None:
+    def publish(self, messages: DataFrame, topic: str) -> int:
         if self._is_streamed(topic):
             raise ValueError(f"A stream publishes to {topic}; its readers would not see a batch.")
-        self._stamped(messages, topic).write.parquet(self.folder(topic), mode="append")
+        sent = Observation()
+        counted = self._stamped(messages, topic).observe(sent, F.count("*").alias("messages"))
+        counted.write.parquet(self.folder(topic), mode="append")
+        return sent.get["messages"]
 
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         if not self._is_streamed(topic) and Storage(self.spark).list(self.folder(topic)):

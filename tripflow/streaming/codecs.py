@@ -19,12 +19,15 @@ from tripflow.schemas import AMOUNT, DELIMITED_RIDE, JSON_RIDE, TIME, YELLOW, Co
 
 SEPARATOR = ", "
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+
+# Numbers leave the JSON parser as their text; text and times as variants, which keep their JSON kind.
+JSON_CARRIERS = {name: "variant" if sql_type in ("string", TIME) else "string" for name, sql_type in JSON_RIDE.items()}
 
 # A numeric field's name with its colon, and then a bare number. The first pattern is a cheap test for
 # whether any bare number has a fraction or an exponent, which is when the second is needed.
 HAS_BARE_DECIMAL = r":\s*+-?[0-9]++[.eE]"
-_NUMERIC_NAMES = "|".join(name for name, sql_type in JSON_RIDE.items() if sql_type not in ("string", TIME))
+_NUMERIC_NAMES = "|".join(name for name, carrier in JSON_CARRIERS.items() if carrier == "string")
 BARE_NUMBER = rf'("(?:{_NUMERIC_NAMES})"\s*+:\s*+)(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)'
 
 
@@ -80,19 +83,17 @@ def _seal() -> Column:
     return F.xxhash64("msg_value").cast("string")
 
 
-def _parsed_with_seal() -> Column:
-    """``msg_value`` parsed as the first element of an array, whose second is an object with the seal.
+def _parsed(fields: Columns) -> Column:
+    """``msg_value`` parsed as the first of two ``objects``, with an ``error`` if anything went wrong.
 
-    Spark's parser ignores whatever follows the first JSON value. It reaches the seal, as the second
-    element, only if the message is exactly one value. Numbers come as their text; text and time fields
-    come as variants, which keep their JSON kind.
+    Spark's parser ignores whatever follows the first JSON value. Here a second object follows, holding the
+    seal, and the parser finds that in second place only if the message is exactly one value.
     """
-    carriers = {name: "variant" if sql_type in ("string", TIME) else "string" for name, sql_type in JSON_RIDE.items()}
     text = F.col("msg_value").cast("string")
     # The parser would take a bare decimal through a double; in quotes it keeps its digits.
     exact = F.when(text.rlike(HAS_BARE_DECIMAL), F.regexp_replace(text, BARE_NUMBER, '$1"$2"')).otherwise(text)
-    wrapped = F.concat(F.lit("["), exact, F.lit(',{"seal":"'), _seal(), F.lit('"}]'))
-    schema = f"array<struct<{ddl(carriers)}, seal string>>"
+    wrapped = F.concat(F.lit('{"objects":['), exact, F.lit(',{"seal":"'), _seal(), F.lit('"}]}'))
+    schema = f"objects array<struct<{ddl({**fields, 'seal': 'string'})}>>, error string"
     return F.when(F.is_valid_utf8(text), F.from_json(wrapped, schema, STRICT_JSON))
 
 
@@ -105,7 +106,11 @@ def _json_field(carried: Column, sql_type: str) -> Column:
 
 def decode_json(messages: DataFrame) -> DataFrame:
     """Add ``is_ride`` and the columns of a JSON ride, which are null if ``msg_value`` is no JSON object."""
-    parsed = with_settled_column(messages, "_objects", _parsed_with_seal())
-    parsed = parsed.withColumn("_ride", F.when(F.get("_objects", 1)["seal"] == _seal(), F.get("_objects", 0)))
+    parsed = with_settled_column(messages, "_parsed", _parsed(JSON_CARRIERS))
+    sealed = F.get("_parsed.objects", 1)["seal"] == _seal()
+    # The parser carries on after an error inside a field. Parsing again without the fields tells whether
+    # that was broken JSON or merely a value that no variant can hold.
+    well_formed = F.col("_parsed.error").isNull() | _parsed({})["error"].isNull()
+    parsed = parsed.withColumn("_ride", F.when(sealed & well_formed, F.get("_parsed.objects", 0)))
     values = {name: _json_field(F.col("_ride")[name], sql_type) for name, sql_type in JSON_RIDE.items()}
-    return parsed.withColumns({"is_ride": F.col("_ride").isNotNull(), **values}).drop("_objects", "_ride")
+    return parsed.withColumns({"is_ride": F.col("_ride").isNotNull(), **values}).drop("_parsed", "_ride")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.plans.lake_loads import load_months
@@ -27,9 +27,7 @@ FILE_LISTING = "path string, modificationTime timestamp, length bigint, content
 def publish_rides(spark: SparkSession, files: Sequence[TripFile], service: Service, topics: Topics, topic: str) -> int:
     """Publish each good line of the files as a JSON ride keyed by pickup location. Returns their number."""
     messages = encode_json(trips_as_rides(read_trips(spark, files, service), service))
-    sent = Observation()
-    topics.publish(messages.observe(sent, F.count("*").alias("messages")), topic)
-    published = sent.get["messages"]
+    published = topics.publish(messages, topic)
     log.info("Topic %s: published %d messages.", topic, published)
     return published
 
