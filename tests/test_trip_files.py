@@ -2,6 +2,7 @@
 
 import csv
 import random
+import re
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.compare import assert_same_rows
 from tests.samples import JANUARY, at, csv_line, deliver, trip
 from tripflow.functions.text import split_csv
 from tripflow.operators.frames import small_frame
+from tripflow.plans.conversions import normalize_fhv
 from tripflow.schemas import FHV, GREEN
 from tripflow.session import default_settings
 from tripflow.sources.trip_files import open_files, read_lines, read_trips
@@ -120,3 +122,31 @@ def test_splitting_agrees_with_the_csv_module(spark, records):
     lines = [csv_line(dict(zip("abcde", fields)), "abcde"[: len(fields)]) for fields in records]
     rows = small_frame(spark, [(line,) for line in lines], {"line": "string"})
     assert [row[0] for row in rows.select(split_csv(F.col("line"))).collect()] == list(csv.reader(lines)) == records
+
+
+def read_with_python(line):
+    """The base, flag and second base of a good line, or None for any other."""
+    field = r'"(?:[^"]|"")*"|[^",]*'
+    match = re.fullmatch(f"({field}),({field}),({field})", line.removesuffix("\r"))
+    if not match:
+        return None
+    base, flag, other = (text[1:-1].replace('""', '"') if text[:1] == '"' else text for text in match.groups())
+    if not re.fullmatch(r"(-?[0-9]+(\.0)?)?", flag):
+        return None
+    return base or None, int(flag.removesuffix(".0")) if flag else None, other or None
+
+
+def test_randomly_damaged_lines_load_and_normalize_as_python_reads_them(spark, landing, tmp_path):
+    chance, names = random.Random(2), ["dispatching_base_num", "sr_flag", "affiliated_base_number"]
+    lines = []
+    for _ in range(5000):
+        characters = list(chance.choice(["B1,12,B2", '"B,1",1.0,"a""b"', ",,"]))
+        for _ in range(chance.randint(1, 4)):
+            start = chance.randrange(len(characters) + 1)
+            characters[start : start + chance.randint(0, 1)] = chance.choice(["", *"\",\\' \t\r\0#0.-é😀\ufeff\x85"])
+        lines.append("".join(characters))
+    deliver(landing.folder, FHV, "2019-01", lines, names)
+
+    expected = list(filter(None, map(read_with_python, lines)))
+    for folder in (landing, normalize_fhv(landing, str(tmp_path / "uniform"), 2019, [1])):
+        assert_same_rows(read_trips(spark, all_files(folder), FHV).select(*names), expected)
