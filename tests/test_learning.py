@@ -150,6 +150,13 @@ def test_the_forecast_ignores_the_future_a_festival_and_stray_clocks(spark, zone
     )
 
 
+def test_one_record_sent_thousands_of_times_does_not_take_over_the_forecast(spark, zones):
+    usual = [trip(FHVHV, f"2021-06-{day:02} {hour:02}:30") for day in range(1, 24) for hour in range(24)] * 5
+    burst = [trip(FHVHV, "2021-06-03 14:10", pulocationid=2)] * 2000
+    forecast = forecast_week(frame(spark, FHVHV, usual + burst), zones, date(2021, 6, 24)).toPandas()
+    assert np.allclose(forecast.forecast_trips, np.where(forecast.locationid == 1, 5, 0), atol=0.1)
+
+
 def test_without_history_the_forecast_is_zero(spark, empty_dir):
     forecast = queries.zone_demand_forecast(spark, empty_dir)
     assert_same_rows(forecast.groupBy("forecast_trips").count(), [(0.0, len(ZONES) * 168)])

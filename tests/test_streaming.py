@@ -115,6 +115,14 @@ def test_finished_windows_leave_the_state_and_wild_clocks_close_none(log, topics
     assert running.queries[0].lastProgress.stateOperators[0].numRowsTotal == 3
 
 
+def test_a_long_log_can_be_replayed_file_by_file(spark, log, streams):
+    for _ in range(3):
+        record(log, [ride("2019-01-15 08:00")])
+    running = jobs.count_pickups(MessageLog(spark, log.path, files_per_batch=1), streams)
+    assert_same_rows(running.wait(), [(7, 3)])
+    assert running.queries[0].lastProgress.batchId == 2
+
+
 def test_a_late_ride_joins_two_spells(log, streams):
     record(log, [ride("2019-01-15 08:00"), ride("2019-01-15 08:10"), ride("2019-01-15 08:15:01")])
     assert jobs.demand_spells(log, streams).wait().count() == 3

@@ -23,6 +23,8 @@ PRIOR_PICKUPS = 40
 HALF_LIFE_DAYS = 56
 # A day with less than this part of a usual day's pickups comes from stray clocks or a gap in the data.
 MIN_DAY_SHARE = 0.1
+# The forecast learns from no hour as if it were more than this many times its zone's third busiest.
+BURST_FACTOR = 4
 
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
@@ -67,6 +69,14 @@ def cluster_locations(trips: DataFrame, count: int) -> DataFrame:
     return grouped.select("pulocationid", "trips", "peak_hour", name.alias("cluster"), "distance")
 
 
+def _without_bursts(history: DataFrame) -> DataFrame:
+    """Hourly counts with freak hours, such as one record sent thousands of times, brought down to size."""
+    by_size = Window.partitionBy("locationid").orderBy(F.desc("trips"))
+    whole_zone = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    third_busiest = F.coalesce(F.nth_value("trips", 3).over(whole_zone), F.lit(1))
+    return history.withColumn("trips", F.least("trips", BURST_FACTOR * third_busiest))
+
+
 def _day_volumes(history: DataFrame) -> DataFrame:
     """The city's expected pickups on each ``weekday``.
 
@@ -107,11 +117,11 @@ def forecast_week(trips: DataFrame, zones: DataFrame, first_day: date) -> DataFr
     )
     counts = materialize(join_zone(counts, zones, "locationid", "left_semi"), "hourly-pickups")
 
-    history = counts.where(F.col("hour_start") < start).withColumns(
+    history = _without_bursts(counts.where(F.col("hour_start") < start)).withColumns(
         {"day": F.col("hour_start").cast("date"), "hour": F.hour("hour_start")}
     )
     half_lives = F.least(F.date_diff(F.lit(first_day), "day") / HALF_LIFE_DAYS, F.lit(100))
-    history = history.withColumn("weight", F.col("trips") * F.pow(F.lit(0.5), half_lives))
+    history = materialize(history.withColumn("weight", F.col("trips") * F.pow(F.lit(0.5), half_lives)), "history")
 
     hours = F.sequence(start, start + F.expr("INTERVAL 167 HOURS"), F.expr("INTERVAL 1 HOUR"))
     grid = zones.select("locationid", F.explode(hours).alias("hour_start"))

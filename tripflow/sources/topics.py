@@ -93,6 +93,11 @@ class KafkaTopics:
         return self.as_messages(self._connect(reader, subscribe=",".join(topics), startingOffsets="earliest").load())
 
 
+def _file_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(ddl(MESSAGE)).options(**limit).parquet(path)
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics as folders of Parquet files under one root, for replays and for running without a broker.
@@ -106,10 +111,7 @@ class FolderTopics:
     files_per_batch: int | None = None
 
     def subscribe(self, *topics: str) -> DataFrame:
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return union_all(
-            self.spark.readStream.schema(ddl(MESSAGE)).options(**limit).parquet(self.folder(topic)) for topic in topics
-        )
+        return union_all(_file_stream(self.spark, self.folder(topic), self.files_per_batch) for topic in topics)
 
     def read(self, *topics: str) -> DataFrame:
         return union_all(self.spark.read.schema(ddl(MESSAGE)).parquet(self.folder(topic)) for topic in topics)
@@ -144,10 +146,14 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class MessageLog:
-    """Recorded messages of several topics in one Parquet file or folder, replayed as a stream."""
+    """Recorded messages of several topics in one Parquet file or folder, replayed as a stream.
+
+    ``files_per_batch`` cuts a long replay into batches, so that a restart repeats only one of them.
+    """
 
     spark: SparkSession
     path: str
+    files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
         """All messages, as a batch."""
@@ -158,5 +164,5 @@ class MessageLog:
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
         folder, _, name = Storage(self.spark).entry(self.path).path.rpartition("/")
         pattern = f"{glob_literal(folder)}/{{{glob_literal(name)}}}"
-        messages = self.spark.readStream.schema(ddl(MESSAGE)).parquet(pattern)
+        messages = _file_stream(self.spark, pattern, self.files_per_batch)
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
