@@ -6,13 +6,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.samples import data_files, deliver, frame, trip
 from tripflow import workspace
 from tripflow.catalog import dataset_queries
+from tripflow.definitions import sql_definition
 from tripflow.models.queries import taxi_facts_of
 from tripflow.models.zones import join_zone
-from tripflow.operators.frames import join_summary
+from tripflow.operators.frames import join_summary, on_all_cores
 from tripflow.plans.layouts import build_day_table
 from tripflow.quality.file_audits import load_audit, rejected_lines
 from tripflow.schemas import FHV, GREEN
@@ -83,6 +84,16 @@ def test_the_code_generated_for_wide_rows_stays_small_enough_to_be_compiled(spar
             assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
 
 
+@pytest.mark.parametrize(("count", "shuffled"), [(10, False), (10**6, True), (10**12, False)])
+def test_only_a_mid_sized_input_is_spread_over_the_cores(spark, plan_of, count, shuffled):
+    assert ("Exchange" in steps(plan_of(on_all_cores(spark.range(0, count, 1, 1))))) == shuffled
+
+
+def test_a_log_that_is_spread_over_the_cores_gives_the_same_windows(spark, datasets):
+    name, data_dir = "stream_window_counts_to_topic", str(datasets / "sf0.1")
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql_definition(name), data_dir)
+
+
 def test_a_large_lookup_is_not_broadcast(spark, plan_of):
     trips = spark.range(3_000_000).select(F.col("id").alias("pulocationid"))
     zones = spark.range(3_000_000).select(F.col("id").alias("locationid"), F.lit("somewhere").alias("zone"))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.times import months_apart
 from tripflow.functions.trips import ratio, size_band, trip_seconds, unexplained_amount
 from tripflow.models.zones import with_zone_names
-from tripflow.operators.frames import broadcast_if_small
+from tripflow.operators.frames import broadcast_if_small, on_all_cores
 from tripflow.workspace import materialize
 
 # Each aspect with the columns that form its context.
@@ -45,7 +45,7 @@ def _fingerprint(*columns: Column | str) -> Column:
 
 def _with_keys(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """The trips with the arrays ``contexts`` and ``values``, which hold a key for each aspect in turn."""
-    described = with_zone_names(trips, zones, "left").withColumns(
+    described = with_zone_names(on_all_cores(trips), zones, "left").withColumns(
         {
             "route": _fingerprint("puborough", "doborough", F.col("pulocationid") == F.col("dolocationid")),
             "hour": F.hour("pickup_datetime"),

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from tripflow.schemas import Columns, ddl
 
 BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+TINY_BYTES = 512 * 1024
+ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
@@ -28,14 +30,29 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size, which is huge if it has nothing to go by."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def on_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
+    """Spread a mid-sized input over all cores, ahead of work that costs far more than a shuffle.
+
+    Parquet is split by row groups, so such an input may be read by a single task. A large one has enough
+    of them, and a tiny one is not worth it. A stream has no size of its own; pass ``sized_like``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = _estimated_bytes(rows if sized_like is None else sized_like)
+    return rows.repartition(cores) if TINY_BYTES < size < cores * ROW_GROUP_BYTES else rows
+
+
 def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if Spark knows it to be within the limit.
 
     A larger side, or one of unknown size, is left to a shuffle join, in which adaptive execution splits
     the partitions of hot keys.
     """
-    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(side) if size <= limit_bytes else side
+    return F.broadcast(side) if _estimated_bytes(side) <= limit_bytes else side
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.text import read_value, without_carriage_return
 from tripflow.functions.times import month_of
-from tripflow.operators.frames import broadcast_if_small
+from tripflow.operators.frames import broadcast_if_small, on_all_cores
 from tripflow.schemas import AMOUNT, SERVICES, TIME
 from tripflow.sources.trip_lines import has_status, parse_lines, with_fields, with_header, with_layout
 
@@ -58,7 +58,7 @@ def load_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def rejected_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every bad line, unchanged, with its file and the reason why it cannot be loaded."""
-    bad = _judged(files, lines).where(has_status("bad"))
+    bad = _judged(files, on_all_cores(lines)).where(has_status("bad"))
     return bad.select("line_id", "file_name", "reason", "column_name", "line_text")
 
 
@@ -89,7 +89,7 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     Lines with a broken layout, blank lines and repeated headers have no say.
     """
     files = with_header(files)
-    rows = with_fields(lines.join(broadcast_if_small(files), "file_id"))
+    rows = with_fields(on_all_cores(lines).join(broadcast_if_small(files), "file_id"))
     repeats_header = without_carriage_return(F.col("line_text")) == without_carriage_return(F.col("header_line"))
     data_fields = F.when(~F.col("is_blank") & ~repeats_header, F.col("fields"))
     seen = (

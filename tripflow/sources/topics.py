@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow.functions.times import as_wall_clock
-from tripflow.operators.frames import union_all
+from tripflow.operators.frames import on_all_cores, union_all
 from tripflow.schemas import MESSAGE, ddl
 from tripflow.sources.storage import Storage, glob_literal
 from tripflow.workspace import materialize
@@ -164,5 +164,5 @@ class MessageLog:
         # A file stream refuses the plain path of a single file, but accepts a pattern that matches it.
         folder, _, name = Storage(self.spark).entry(self.path).path.rpartition("/")
         pattern = f"{glob_literal(folder)}/{{{glob_literal(name)}}}"
-        messages = _file_stream(self.spark, pattern, self.files_per_batch)
+        messages = on_all_cores(_file_stream(self.spark, pattern, self.files_per_batch), sized_like=self.read())
         return messages.where(F.col("topic").isin(*topics)) if topics else messages
