@@ -16,7 +16,7 @@ from tripflow.models.staging import stage_fhv_trips, stage_taxi_trips, trial_sam
 from tripflow.models.zones import zone_dimension
 from tripflow.operators.frames import union_all
 from tripflow.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, check_report, raise_on_error
-from tripflow.schemas import FHV, GREEN, YELLOW
+from tripflow.schemas import FHV, GREEN, YELLOW, Service
 from tripflow.sources.warehouse import Warehouse, as_view
 
 
@@ -30,10 +30,14 @@ class Model:
     sampled_in_trials: bool = False
 
 
+def _taxi_staging(service: Service) -> Model:
+    return Model("view", (service.table,), partial(stage_taxi_trips, service=service), sampled_in_trials=True)
+
+
 # Each model is listed after the models that it reads.
 MODELS = {
-    "stg_green_trips": Model("view", (GREEN.table,), partial(stage_taxi_trips, service=GREEN), True),
-    "stg_yellow_trips": Model("view", (YELLOW.table,), partial(stage_taxi_trips, service=YELLOW), True),
+    "stg_green_trips": _taxi_staging(GREEN),
+    "stg_yellow_trips": _taxi_staging(YELLOW),
     "stg_fhv_trips": Model("view", (FHV.table,), stage_fhv_trips),
     "dim_zones": Model("table", ("zone_lookup",), zone_dimension),
     "fact_trips": Model(

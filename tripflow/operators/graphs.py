@@ -33,9 +33,9 @@ def _moves(nodes: DataFrame, count: int, edges: DataFrame, damping: float) -> Da
     ]
     own = [nodes.select(node, node, F.lit(0.0)), nodes.limit(1).select(hub, hub, F.lit(0.5))]
     return union_all(
-        moves.toDF("src", "dst", "chance").withColumn("own", F.lit(kind is own))
-        for kind in (away, own)
-        for moves in kind
+        moves.toDF("src", "dst", "chance").withColumn("own", F.lit(is_own))
+        for is_own, kinds in ((False, away), (True, own))
+        for moves in kinds
     )
 
 
@@ -63,8 +63,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """The weighted PageRank ``score`` of each ``node``. Edges have a positive ``weight``; scores add up to 1.
 
     A walker follows an edge with probability ``damping`` and otherwise, or at a dead end, jumps to any
-    node. Each pass takes several steps, and the next starts from the steadiest blend of them, which cuts
-    the steps to less than half. It ends when a step moves the scores by less than ``tolerance`` in total.
+    node. Each pass takes several steps, and the next starts from the steadiest blend of them, which about
+    halves the steps needed. It ends when a step moves the scores by less than ``tolerance`` in total.
     """
     count = nodes.count()
     if count == 0:

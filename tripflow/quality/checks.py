@@ -138,7 +138,8 @@ def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
         _observations(models[model], {number: check for number, check in numbered.items() if check.model == model})
         for model in dict.fromkeys(check.model for check in checks)
     )
-    values, guilty = observed.groupBy(*observed.columns).count(), F.col("suspect")
+    values = observed.groupBy(*observed.columns).count()
+    failing = F.col("suspect")
 
     excused = [
         parents.select(*_observation(number, check, F.lit(True)), F.lit(True).alias("excused"))
@@ -147,11 +148,11 @@ def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
     ]
     if excused:
         values = values.join(broadcast_if_small(union_all(excused).distinct()), observed.columns, "left")
-        guilty &= F.col("excused").isNull()
+        failing &= F.col("excused").isNull()
 
     by_check = [F.when(F.col("check") == number, check.failures(F.col("count"))) for number, check in numbered.items()]
     found = values.groupBy("check").agg(
-        F.sum("count").alias("rows_checked"), F.sum(F.when(guilty, F.coalesce(*by_check))).alias("failures")
+        F.sum("count").alias("rows_checked"), F.sum(F.when(failing, F.coalesce(*by_check))).alias("failures")
     )
 
     declared = small_frame(

@@ -31,7 +31,7 @@ def _of_known_services(files: DataFrame) -> DataFrame:
     return files.where(F.col("service").isin(*SERVICES))
 
 
-def _judged(files: DataFrame, lines: DataFrame) -> DataFrame:
+def _parsed(files: DataFrame, lines: DataFrame) -> DataFrame:
     layouts = with_layout(_of_known_services(files), TYPED_COLUMNS)
     return parse_lines(lines.join(broadcast_if_small(layouts), "file_id"), TYPED_COLUMNS)
 
@@ -49,7 +49,7 @@ def load_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
         "repeated_lines": F.when(good, copies - 1),
         "rows_outside_month": F.when(good & (month_of(pickup) != F.col("file_month")), copies),
     }
-    totals = _judged(files, distinct_lines).groupBy("file_id").agg(
+    totals = _parsed(files, distinct_lines).groupBy("file_id").agg(
         *(F.sum(measure).alias(name) for name, measure in measures.items())
     )
     audited = _of_known_services(files).select("file_id", "service", "file_month")
@@ -58,7 +58,7 @@ def load_audit(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 def rejected_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Every bad line, unchanged, with its file and the reason why it cannot be loaded."""
-    bad = _judged(files, on_all_cores(lines)).where(has_status("bad"))
+    bad = _parsed(files, on_all_cores(lines)).where(has_status("bad"))
     return bad.select("line_id", "file_name", "reason", "column_name", "line_text")
 
 

@@ -5,5 +5,5 @@ SELECT line_id, service, file_month,
        map(list(name), list(amount)) AS amounts,
        map(list(name), list(moment)) AS moments
 FROM (SELECT * FROM ${csv_fields} QUALIFY position = min(position) OVER (PARTITION BY line_id, name))
-WHERE line_id IN (SELECT line_id FROM ${judged_csv_lines} WHERE status = 'good')
+WHERE line_id IN (SELECT line_id FROM ${classified_csv_lines} WHERE status = 'good')
 GROUP BY line_id, service, file_month

@@ -4,7 +4,7 @@ WITH pickups AS (
                AS pickup
     FROM ${good_csv_lines}
 ), lines AS (
-    SELECT file_id, line_text, status, pickup FROM ${judged_csv_lines} LEFT JOIN pickups USING (line_id)
+    SELECT file_id, line_text, status, pickup FROM ${classified_csv_lines} LEFT JOIN pickups USING (line_id)
 )
 SELECT file_id, service, file_month,
        count(status) AS line_count,

@@ -1 +1 @@
-SELECT line_id, file_name, reason, column_name, line_text FROM ${judged_csv_lines} WHERE status = 'bad'
+SELECT line_id, file_name, reason, column_name, line_text FROM ${classified_csv_lines} WHERE status = 'bad'

@@ -78,7 +78,7 @@ def window_counts(rides: DataFrame, length: str, slide: str) -> DataFrame:
 def timely_window_counts(rides: DataFrame, length: str, slide: str, delay: timedelta) -> DataFrame:
     """Like :func:`window_counts` for rides that arrive within the delay, dropping finished windows' state.
 
-    Timeliness is judged by each message's own arrival time, before the watermark sees it. So a clock
+    Timeliness goes by each message's own arrival time, before the watermark sees it. So a clock
     that is years ahead cannot close every window, and batch boundaries do not decide what is late.
     Spark's watermark starts at 1970, so arrival times must be later than that, as a broker's are.
     """
