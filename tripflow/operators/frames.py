@@ -46,6 +46,12 @@ def on_all_cores(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFr
     return rows.repartition(cores) if TINY_BYTES < size < cores * ROW_GROUP_BYTES else rows
 
 
+def on_all_cores_if_few_files(rows: DataFrame) -> DataFrame:
+    """Like :func:`on_all_cores`, for wide rows: they are not shuffled if there is a file for every core."""
+    spread, cores = on_all_cores(rows), rows.sparkSession.sparkContext.defaultParallelism
+    return spread if spread is not rows and len(rows.inputFiles()) < cores else rows
+
+
 def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if Spark knows it to be within the limit.
 
