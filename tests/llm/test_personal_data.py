@@ -124,6 +124,12 @@ def test_the_end_of_a_long_text_is_searched(spark):
     assert find_personal_data(docs).first().spans == [("email", length + 1, length + 11, True)]
 
 
+def test_texts_beyond_a_tasks_first_batch_get_their_own_spans(spark):
+    texts = [f"{'é ' * (9000 + n)}{'a@b.org' * (n % 2)}" for n in range(100)]
+    found = find_personal_data(samples.documents(spark, texts).coalesce(1)).select("doc_id", "spans")
+    assert_same_rows(found, enumerate(map(all_spans, texts)))
+
+
 def test_odd_rows_and_no_rows(odd_docs, no_docs):
     assert_same_rows(find_personal_data(odd_docs).select("doc_id", "spans"), [(row[0], []) for row in samples.ODD_ROWS])
     assert_same_rows(redact_personal_data(odd_docs), odd_docs)

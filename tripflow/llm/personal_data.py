@@ -118,8 +118,8 @@ def masked(text: str) -> str | None:
 
 def _on_suspects(work: Callable[[str], object], texts: pa.Array, otherwise: object) -> list:
     """``work`` on the texts that can hold personal data at all, which one pass of an automaton picks out."""
-    suspect = pc.match_substring_regex(texts, f"[0-9@]|{MAY_BE_DISGUISED}")
-    return [otherwise if text is None else work(text) for text in pc.if_else(suspect, texts, None).to_pylist()]
+    suspects = pc.match_substring_regex(texts, f"[0-9@]|{MAY_BE_DISGUISED}").to_pylist()
+    return [work(texts[row].as_py()) if suspect else otherwise for row, suspect in enumerate(suspects)]
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
