@@ -157,6 +157,14 @@ def test_one_record_sent_thousands_of_times_does_not_take_over_the_forecast(spar
     assert np.allclose(forecast.forecast_trips, np.where(forecast.locationid == 1, 5, 0), atol=0.1)
 
 
+def test_a_peak_that_comes_every_week_is_forecast(spark, zones):
+    usual = [trip(FHVHV, f"2021-06-{day} {hour:02}:30") for day in range(10, 24) for hour in range(24)]
+    peaks = [trip(FHVHV, f"2021-06-{day} 22:15", pulocationid=2) for day in (12, 19)] * 1000
+    forecast = forecast_week(frame(spark, FHVHV, usual + peaks), zones, date(2021, 6, 24))
+    (peak,) = forecast.where("forecast_trips > 30").collect()
+    assert (peak.locationid, peak.hour_start) == (2, at("2021-06-26 22:00")) and peak.forecast_trips > 850
+
+
 def test_without_history_the_forecast_is_zero(spark, empty_dir):
     forecast = queries.zone_demand_forecast(spark, empty_dir)
     assert_same_rows(forecast.groupBy("forecast_trips").count(), [(0.0, len(ZONES) * 168)])

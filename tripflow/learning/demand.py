@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import hour_start, wall_clock
@@ -18,13 +18,11 @@ HOURS = range(24)
 SEEDS = range(20)
 MAX_ITERATIONS = 1000
 
-# A zone's own hourly shape counts for half once it rests on this many pickups; the rest is the city's.
+# A zone's own hourly shape counts for half once it has this many pickups a week; the rest is the city's.
 PRIOR_PICKUPS = 40
 HALF_LIFE_DAYS = 56
-# A day with less than this part of a usual day's pickups comes from stray clocks or a gap in the data.
-MIN_DAY_SHARE = 0.1
-# The forecast learns from no hour as if it were more than this many times its zone's third busiest.
-BURST_FACTOR = 4
+# An hour's own median counts for half once it lies this many standard deviations from what the shapes give.
+PEAK_DEVIATIONS = 5
 
 
 def hourly_profiles(trips: DataFrame) -> DataFrame:
@@ -69,44 +67,55 @@ def cluster_locations(trips: DataFrame, count: int) -> DataFrame:
     return grouped.select("pulocationid", "trips", "peak_hour", name.alias("cluster"), "distance")
 
 
-def _without_bursts(history: DataFrame) -> DataFrame:
-    """Hourly counts with freak hours, such as one record sent thousands of times, brought down to size."""
-    by_size = Window.partitionBy("locationid").orderBy(F.desc("trips"))
-    whole_zone = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    third_busiest = F.coalesce(F.nth_value("trips", 3).over(whole_zone), F.lit(1))
-    return history.withColumn("trips", F.least("trips", BURST_FACTOR * third_busiest))
+def _weighted_weeks(history: DataFrame, first_day: date) -> DataFrame:
+    """The hourly counts with their ``week`` before the first day, and that week's share of all ``weight``.
 
-
-def _day_volumes(history: DataFrame) -> DataFrame:
-    """The city's expected pickups on each ``weekday``.
-
-    Medians keep a festival from repeating in the forecast. Each weekday also gets the median of all days
-    as one more observation, so it has a value even if it has not been seen.
+    A week weighs more the more recent it is, and the more days with trips it has. Volume counts by its logarithm, so
+    neither a few stray clocks nor a burst make a week stand out.
     """
-    days = history.groupBy("day").agg(F.sum("trips").alias("trips"), F.sum("weight").alias("weight"))
-    usual = days.agg(F.sum(F.col("trips") * F.col("weight")) / F.sum("weight")).scalar()
-    full_days = days.where(F.col("trips") >= MIN_DAY_SHARE * usual)
-    overall = full_days.agg(F.median("trips").alias("trips")).withColumn("weekday", F.explode(F.lit(list(range(7)))))
-    observed = full_days.select(F.weekday("day").alias("weekday"), "trips").unionByName(overall)
-    return observed.groupBy("weekday").agg(F.median("trips").alias("volume"))
-
-
-def _day_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
-    """The ``share`` of a day's pickups that each zone has in each ``hour``."""
-    nothing = zones.select("locationid", F.explode(F.lit(list(HOURS))).alias("hour"), F.lit(0.0).alias("weight"))
-    cells = history.select(*nothing.columns).unionByName(nothing)
-    cells = cells.groupBy("locationid", "hour").agg(F.sum("weight").alias("weight"))
-    in_city = history.agg(F.sum("weight")).scalar()
-    in_zone, in_hour = (F.sum("weight").over(Window.partitionBy(key)) for key in ("locationid", "hour"))
-    shape = (F.col("weight") + PRIOR_PICKUPS * ratio(in_hour, in_city)) / (in_zone + PRIOR_PICKUPS)
-    return cells.select("locationid", "hour", (ratio(in_zone, in_city) * shape).alias("share"))
+    age = F.date_diff(F.lit(first_day), F.col("hour_start").cast("date"))
+    dated = history.withColumns({"age": age, "week": F.ceil(age / 7)})
+    recency = F.pow(F.lit(0.5), F.least(F.col("age") / HALF_LIFE_DAYS, F.lit(100)))
+    days = dated.groupBy("week", "age").agg((F.log1p(F.sum("trips")) * recency).alias("weight"))
+    weeks = days.groupBy("week").agg((F.sum("weight") / days.agg(F.sum("weight")).scalar()).alias("weight"))
+    return dated.join(weeks, "week")
+
+
+def _usual(weeks: DataFrame, name: str, *keys: str) -> DataFrame:
+    """The weighted median, across weeks, of the pickups by the keys. There is no row where that is 0."""
+    weekly = weeks.groupBy(*keys, "week", "weight").agg(F.sum("trips").alias("trips"))
+    weight_from_top = F.sum("weight").over(Window.partitionBy(*keys).orderBy(F.desc("trips")))
+    return weekly.withColumn("reach", weight_from_top).where("reach >= 0.5").groupBy(*keys).agg(F.max("trips").alias(name))
+
+
+def _with_forecast(grid: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Add ``forecast_trips`` to a grid of all zones and hours of one week."""
+    levels = {
+        "in_zone": ["locationid"],
+        "in_zone_hour": ["locationid", "hour"],
+        "in_slot": ["locationid", "weekday", "hour"],
+        "in_hour": ["hour"],
+        "on_weekday": ["weekday"],
+    }
+    for name, keys in levels.items():
+        grid = grid.join(_usual(weeks, name, *keys), keys, "left")
+
+    def share(pickups: Column, times_in_week: int) -> Column:
+        return F.coalesce(ratio(pickups * times_in_week, F.sum(pickups).over(Window.partitionBy("locationid"))), F.lit(0))
+
+    by_hour = share(F.col("in_zone_hour") + PRIOR_PICKUPS * share(F.col("in_hour"), 7), 7)
+    grid = grid.fillna(0, list(levels)).withColumn("shaped", F.col("in_zone") * share(F.col("on_weekday"), 24) * by_hour)
+    excess = F.col("in_slot") - F.col("shaped")
+    trust = excess**2 / (excess**2 + PEAK_DEVIATIONS**2 * (F.col("shaped") + 1))
+    return grid.withColumn("forecast_trips", F.col("shaped") + trust * excess)
 
 
 def forecast_week(trips: DataFrame, zones: DataFrame, first_day: date) -> DataFrame:
     """Forecast every zone's pickups for the 168 hours from a day on, using only earlier pickups.
 
-    The forecast is the city's volume for the weekday, times the zone's share of a day at that hour;
-    recent weeks weigh most in the shares. ``actual_trips`` and ``trips_week_before`` stand beside it.
+    A zone's usual week is spread over the weekdays like the city's, and over the hours by a blend of its own shape and
+    the city's. An hour that departs from this week after week gets its own figure. All are medians across weeks, so
+    a single festival or burst is not repeated. ``actual_trips`` and ``trips_week_before`` stand beside the forecast.
     """
     start, week = wall_clock(first_day), F.expr("INTERVAL 7 DAYS")
     slot = ["locationid", "hour_start"]
@@ -117,21 +126,17 @@ def forecast_week(trips: DataFrame, zones: DataFrame, first_day: date) -> DataFr
     )
     counts = materialize(join_zone(counts, zones, "locationid", "left_semi"), "hourly-pickups")
 
-    history = _without_bursts(counts.where(F.col("hour_start") < start)).withColumns(
-        {"day": F.col("hour_start").cast("date"), "hour": F.hour("hour_start")}
-    )
-    half_lives = F.least(F.date_diff(F.lit(first_day), "day") / HALF_LIFE_DAYS, F.lit(100))
-    history = materialize(history.withColumn("weight", F.col("trips") * F.pow(F.lit(0.5), half_lives)), "history")
+    place_in_week = {"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")}
+    history = counts.where(F.col("hour_start") < start).withColumns(place_in_week)
+    weeks = materialize(_weighted_weeks(history, first_day), "history")
 
     hours = F.sequence(start, start + F.expr("INTERVAL 167 HOURS"), F.expr("INTERVAL 1 HOUR"))
     grid = zones.select("locationid", F.explode(hours).alias("hour_start"))
-    grid = grid.withColumns({"weekday": F.weekday("hour_start"), "hour": F.hour("hour_start")})
+    grid = _with_forecast(grid.withColumns(place_in_week), weeks)
     week_before = counts.withColumn("hour_start", F.col("hour_start") + week)
     return (
         grid.join(counts.withColumnRenamed("trips", "actual_trips"), slot, "left")
         .join(week_before.withColumnRenamed("trips", "trips_week_before"), slot, "left")
-        .join(_day_shares(history, zones), ["locationid", "hour"], "left")
-        .join(_day_volumes(history), "weekday", "left")
-        .selectExpr(*slot, "actual_trips", "trips_week_before", "volume * share AS forecast_trips")
+        .select(*slot, "actual_trips", "trips_week_before", "forecast_trips")
         .fillna(0)
     )
