@@ -94,6 +94,13 @@ def test_page_rank_reaches_the_fixed_point(spark, edges):
     assert_same_rows(scores, exact_page_rank(nodes, edges))
 
 
+def test_page_rank_gives_up_rather_than_return_unsettled_scores(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "MAX_PASSES", 1)
+    nodes, edges = spark.range(2).toDF("node"), spark.sql("SELECT 0L AS src, 1L AS dst, 1 AS weight")
+    with pytest.raises(RuntimeError, match="still moves"):
+        graphs.page_rank(nodes, edges, tolerance=0)
+
+
 def test_shortest_paths_on_a_long_chain_with_shortcuts_and_ties(spark, chance):
     direct = {(node, node + 1): 2 for node in range(24)} | {(30, 31): 10**12, (31, 30): 1, (0, 2): 4, (3, 6): 7}
     direct |= {(chance.randrange(12, 25), chance.randrange(12)): chance.randint(1, 30) for _ in range(8)}

@@ -14,6 +14,7 @@ from tripflow.operators.frames import broadcast_if_small, join_summary, union_al
 from tripflow.workspace import materialize, materialize_and_measure
 
 STEPS_PER_PASS = 8
+MAX_PASSES = 100
 
 
 def _moves(nodes: DataFrame, count: int, edges: DataFrame, damping: float) -> DataFrame:
@@ -77,13 +78,14 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     measures |= {"moved": f"sum(abs({changes[-1]}))", "held": f"sum(IF(node IS NULL, 0, {last}))"}
 
     scores = nodes.withColumn("score", F.lit(1 / count))
-    while True:
+    for _ in range(MAX_PASSES):
         history, measured = materialize_and_measure(_walk(scores, moves), "scores", **measures)
         if measured["moved"] < tolerance:
             return history.dropna(subset="node").select("node", (F.col(last) / measured["held"]).alias("score"))
         products = np.array([[measured[f"dot_{min(i, j)}_{max(i, j)}"] for j in steps] for i in steps])
         blend = sum(F.col(f"step_{step + 1}") * float(weight) for step, weight in enumerate(_steadiest_blend(products)))
         scores = history.select("node", blend.alias("score"))
+    raise RuntimeError(f"After {MAX_PASSES} passes, a step still moves the scores by {measured['moved']:.3g}.")
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
