@@ -18,7 +18,7 @@ from tripflow.operators.frames import small_frame
 from tripflow.plans.conversions import normalize_fhv
 from tripflow.schemas import FHV, GREEN
 from tripflow.session import default_settings
-from tripflow.sources.trip_files import open_files, read_lines, read_trips
+from tripflow.sources.trip_files import open_files, read_lines, read_trips, without_first_headers
 
 FEBRUARY = date(2019, 2, 1)
 
@@ -51,10 +51,14 @@ def test_bad_lines_arrive_untouched_with_their_reason(spark, landing):
         "#1,B1": ("bad", "layout", None),
         '\0a\0,\\"B1,2 ': ("bad", "layout", None),
         "junk," * 30_000: ("bad", "layout", None),
+        "\t": ("bad", "layout", None),
+        "": ("blank", "layout", None),
+        "  ": ("blank", "layout", None),
     }
-    deliver(landing.folder, FHV, "2019-01", [*verdicts, "", "  "], header)
-    lines = read_lines(spark, all_files(landing), FHV.columns).select("line_text", "status", "reason", "column_name")
-    assert_same_rows(lines, [(line, *verdict) for line, verdict in verdicts.items()])
+    deliver(landing.folder, FHV, "2019-01", verdicts, header)
+    lines = without_first_headers(read_lines(spark, all_files(landing), FHV.columns))
+    expected = [(line, *verdict) for line, verdict in verdicts.items()]
+    assert_same_rows(lines.select("line_text", "status", "reason", "column_name"), expected)
 
 
 def test_a_plain_file_split_among_tasks_loses_only_its_header(spark, landing):

@@ -1,7 +1,7 @@
 """Catalog tables and the loads into them. The broken lines are made up for the tests."""
 
+from contextlib import contextmanager
 from datetime import date
-from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,8 +12,10 @@ from tests.samples import JANUARY, ZONES, at, data_files, deliver, frame, trip
 from tripflow.plans import layouts, upkeep, warehouse_loads
 from tripflow.reports import bases
 from tripflow.schemas import FHV, FHVHV, GREEN, YELLOW
-from tripflow.sources import partitions
+from tripflow.session import default_settings
 from tripflow.sources.csv import WRITE_OPTIONS, explore_csv, read_zone_lookup
+from tripflow.sources.lake import Lake
+from tripflow.sources.storage import Storage
 from tripflow.sources.warehouse import Warehouse
 
 FEBRUARY = date(2019, 2, 1)
@@ -95,6 +97,24 @@ def test_syncing_finds_and_reloads_exactly_the_stale_months(spark, lake, warehou
     assert january.items() <= data_files(warehouse.location).items() and held(warehouse).count() == 6
 
 
+def test_an_unfinished_lake_month_is_refused_and_a_finished_empty_one_is_synced(spark, lake, warehouse):
+    fill(spark, lake, JANUARY, 1, 1)
+    fill(spark, lake, FEBRUARY, 2)
+    warehouse_loads.load_warehouse(lake, warehouse, GREEN, 2019, [1, 2])
+    half_written = frame(spark, GREEN, [trip(GREEN)]).drop("file_month")
+    half_written.write.parquet(lake.month_folder(GREEN, JANUARY), mode="overwrite")
+    fill(spark, lake, FEBRUARY)
+
+    with pytest.raises(FileNotFoundError, match="no finished green load for 2019-01"):
+        warehouse_loads.load_warehouse(lake, warehouse, GREEN, 2019, [1])
+    found = upkeep.sync_with_lake(lake, warehouse, GREEN)
+    assert_same_rows(found, [(JANUARY, 0, 2, "unfinished"), (FEBRUARY, 0, 1, "differs")])
+    assert_same_rows(held(warehouse), [(JANUARY, 1), (JANUARY, 1)])
+
+    found = upkeep.sync_with_lake(Lake(spark, lake.root, trust_unrecorded=True), warehouse, GREEN)
+    assert_same_rows(found, [(JANUARY, 1, 2, "differs"), (FEBRUARY, 0, 0, "equal")])
+
+
 def test_compaction_rewrites_only_fragmented_months_and_keeps_every_row(landing, warehouse):
     for month in ("2019-01", "2019-02"):
         deliver(landing.folder, FHV, month, [trip(FHV), trip(FHV, None)])
@@ -107,12 +127,35 @@ def test_compaction_rewrites_only_fragmented_months_and_keeps_every_row(landing,
         assert_same_rows(warehouse.read(FHV.table), rows)
 
 
+@contextmanager
+def stopped_between_the_renames(monkeypatch):
+    rename = Storage.rename
+
+    def stop_before_the_new_files_move(storage, path, new_path):
+        if path.endswith("/new"):
+            raise InterruptedError
+        rename(storage, path, new_path)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(Storage, "rename", stop_before_the_new_files_move)
+        yield
+
+
+def test_a_lake_month_gets_as_many_files_as_it_needs_and_stays_complete(spark, lake, monkeypatch):
+    trips = frame(spark, GREEN, [trip(GREEN, vendorid=number % 50) for number in range(100)])
+    lake.write(GREEN, trips.repartition(6), [JANUARY])
+    with stopped_between_the_renames(monkeypatch):
+        upkeep.compact_lake(lake, GREEN, rows_per_file=40)
+    assert upkeep.compact_lake(lake, GREEN, rows_per_file=40) == {JANUARY: (3, 3)}
+    assert_same_rows(lake.read(GREEN), trips)
+    assert lake.finished_months(GREEN) == [JANUARY]
+
+
 def test_a_stopped_compaction_holds_up_loads_until_it_is_completed(landing, warehouse, monkeypatch):
     deliver(landing.folder, FHV, "2019-01", [trip(FHV)])
     for _ in range(2):
         warehouse_loads.append_fhv(landing, warehouse, 2019, [1])
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(partitions, "replace_partitions", Mock(side_effect=InterruptedError))
+    with stopped_between_the_renames(monkeypatch):
         upkeep.compact(warehouse, FHV)
 
     with pytest.raises(RuntimeError, match="stopped midway"):
@@ -210,6 +253,14 @@ def test_tables_that_others_own_are_neither_dropped_nor_written_past(spark, ware
         warehouse.append("attached", frame(spark, FHV, [trip(FHV)]), ["file_month"])
 
 
+def test_a_plain_csv_file_is_read_by_several_tasks_unless_fields_span_lines(spark, landing, warehouse):
+    path = str(deliver(landing.folder, FHV, "2019-01", [trip(FHV)] * 200, ending=".csv"))
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        for options, tasks in (({}, 3), ({"multiLine": "true"}, 1)):
+            table = warehouse.attach_csv("external", path, FHV.columns, **options)
+            assert (table.count(), table.selectExpr("spark_partition_id()").distinct().count()) == (200, tasks)
+
+
 def test_external_table_refuses_swapped_columns(landing, warehouse):
     path = deliver(landing.folder, FHV, "2019-01", [trip(FHV)], list(FHV.columns)[::-1])
     with pytest.raises(Exception, match="header"):

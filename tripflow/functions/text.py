@@ -6,17 +6,20 @@ repair broken quotes, trim, take ``1.999`` for 2.00 and accept a date as a time.
 
 from __future__ import annotations
 
+import re
 import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripflow.schemas import AMOUNT, TIME
+from tripflow.schemas import AMOUNT, MODEL_AMOUNT, TIME
 
 WHOLE_NUMBER_FORM = r"\A-?[0-9]++(?:\.0)?\z"
 AMOUNT_FORM = r"\A-?(?:[0-9]*+\.[0-9]{1,2}|[0-9]++)\z"
 TIME_FORM = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
+WHOLE_NUMBER, OTHER_NUMBER, MOMENT, TEXT = 1, 2, 4, 8
+
 # A field in quotes (group 1) or without (group 2). The possessive quantifiers keep the matcher from
 # recursing, so that lines of any length are safe.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^",]*+))'
@@ -32,6 +35,34 @@ def read_value(text: Column, sql_type: str) -> Column:
     return F.when(text.rlike(form), text.try_cast(sql_type))
 
 
+def cast_text(text: Column, sql_type: str) -> Column:
+    """Spark's cast, except that whole numbers go through a decimal, because a direct cast refuses the text 1.0."""
+    return text.cast(MODEL_AMOUNT if sql_type in ("int", "bigint") else sql_type).cast(sql_type)
+
+
+def look_of(text: Column) -> Column:
+    """What a field looks like, as a bit, so that OR sums up a column."""
+    whole = read_value(text, "bigint").isNotNull()
+    return (
+        F.when(text == "", 0)
+        .when(whole, F.when(text.contains("."), OTHER_NUMBER).otherwise(WHOLE_NUMBER))
+        .when(read_value(text, AMOUNT).isNotNull(), OTHER_NUMBER)
+        .when(read_value(text, TIME).isNotNull(), MOMENT)
+        .otherwise(TEXT)
+    )
+
+
+def type_of(looks: Column) -> Column:
+    """The narrowest of empty, bigint, double, timestamp and string that fits all looks of a column."""
+    return (
+        F.when(looks == 0, "empty")
+        .when(looks == WHOLE_NUMBER, "bigint")
+        .when(looks <= (WHOLE_NUMBER | OTHER_NUMBER), "double")
+        .when(looks == MOMENT, "timestamp")
+        .otherwise("string")
+    )
+
+
 def without_carriage_return(line: Column) -> Column:
     """The line without the one carriage return that a CRLF ending leaves on it."""
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
@@ -46,6 +77,13 @@ def split_csv(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, F.split(unquoted, "\n"))
 
 
+def split_header(line: str) -> list[str]:
+    """Like :func:`split_csv`, for one line at hand. If its quoting is broken, every comma splits."""
+    if not re.fullmatch(f"{_FIELD}(?:,{_FIELD})*", line):
+        return line.split(",")
+    return [quoted.replace('""', '"') + plain for quoted, plain in re.findall(f",{_FIELD}", f",{line}")]
+
+
 def lower_case(text: Column) -> Column:
     """Like ``lower``, whose first call in a process spends over a second on tables that ASCII does not need."""
     plain = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

@@ -78,11 +78,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("bigint")
 
 
-def as_instant(moment: Column) -> Column:
-    """The wall-clock time read as UTC. Watermarks need a time with a zone."""
-    return F.timestamp_seconds(seconds_between(wall_clock(EPOCH), moment))
+def epoch_seconds(moment: Column) -> Column:
+    """Whole seconds since the wall clock showed the start of 1970."""
+    return seconds_between(wall_clock(EPOCH), moment)
 
 
 def as_wall_clock(instant: Column) -> Column:
-    """What a UTC clock shows at the instant; the inverse of :func:`as_instant`."""
+    """What a UTC clock shows at the instant."""
     return wall_clock(EPOCH) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")

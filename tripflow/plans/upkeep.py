@@ -1,26 +1,24 @@
-"""Keeping the warehouse's raw tables in order: equal to the lake, and in few files."""
+"""Keeping the lake and the warehouse's raw tables in order: equal to each other, and in few files."""
 
 from __future__ import annotations
 
 import logging
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripflow.operators.frames import small_frame
 from tripflow.plans.warehouse_loads import replace_months
 from tripflow.schemas import Service
-from tripflow.sources.lake import Lake
-from tripflow.sources.partitions import PartitionedTable
+from tripflow.sources.compaction import ROWS_PER_FILE, FileCounts, compact_folders, finish_swaps
+from tripflow.sources.lake import COMPLETION_RECORD, Lake
 from tripflow.sources.storage import Storage
 from tripflow.sources.warehouse import Warehouse
 from tripflow.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-SMALL_FILE_BYTES = 8 * 1024 * 1024
-
 
 def _checksums(trips: DataFrame, service: Service, side: str) -> DataFrame:
     """Per file month: the rows, and the sum of their hashes, which does not depend on their order."""
@@ -34,24 +32,32 @@ def _checksums(trips: DataFrame, service: Service, side: str) -> DataFrame:
 def compare_with_lake(lake: Lake, warehouse: Warehouse, service: Service) -> DataFrame:
     """Per file month: the rows on both sides, and a ``status`` of equal, differs, not_loaded or not_in_lake.
 
+    A month whose load into the lake did not finish is ``unfinished``; its files are not opened and count as no rows.
     Each side is read once and shrinks to one row per month before any shuffle.
     """
-    in_lake = lake.read(service)
+    finished = lake.finished_months(service)
+    in_lake = lake.read(service, finished)
     loaded = warehouse.read(service.table) if warehouse.has_files(service.table) else in_lake.limit(0)
-    months = _checksums(in_lake, service, "lake").join(_checksums(loaded, service, "warehouse"), "file_month", "full")
+    states = [(month, month in finished) for month in lake.months(service)]
+    months = (
+        small_frame(lake.spark, states, {"file_month": "date", "finished": "boolean"})
+        .join(_checksums(in_lake, service, "lake"), "file_month", "left")
+        .join(_checksums(loaded, service, "warehouse"), "file_month", "full")
+    )
     status = (
-        F.when(F.col("warehouse_rows").isNull(), "not_loaded")
-        .when(F.col("lake_rows").isNull(), "not_in_lake")
-        .when(F.col("lake_checksum") == F.col("warehouse_checksum"), "equal")
+        F.when(F.col("finished").isNull(), "not_in_lake")
+        .when(~F.col("finished"), "unfinished")
+        .when(F.col("lake_checksum").eqNullSafe(F.col("warehouse_checksum")), "equal")
+        .when(F.col("warehouse_rows").isNull(), "not_loaded")
         .otherwise("differs")
     )
     return months.select("file_month", "lake_rows", "warehouse_rows", status.alias("status")).fillna(0)
 
 
 def sync_with_lake(lake: Lake, warehouse: Warehouse, service: Service) -> DataFrame:
-    """Load the months that the warehouse lacks or holds in another state, and return what was found.
+    """Load the finished months that the warehouse lacks or holds in another state, and return what was found.
 
-    Months for which the lake has no trips are reported but left alone: they may have no other copy.
+    Months that the lake lacks or has not finished are reported but left alone: they may have no other good copy.
     """
     found = materialize(compare_with_lake(lake, warehouse, service), "comparison")
     stale = found.where(F.col("status").isin("differs", "not_loaded"))
@@ -60,21 +66,28 @@ def sync_with_lake(lake: Lake, warehouse: Warehouse, service: Service) -> DataFr
     return found
 
 
-def compact(warehouse: Warehouse, service: Service) -> list[date]:
-    """Rewrite the months of a raw table that appends have left in many small files, and return them.
+def compact_lake(lake: Lake, service: Service, rows_per_file: int = ROWS_PER_FILE) -> dict[date, FileCounts]:
+    """Merge the files of the service's fragmented months. Returns every month's files before and after.
+
+    A compaction that stops is completed by the next one.
+    """
+    root = lake.folder(service)
+    finish_swaps(Storage(lake.spark), root)
+    months = lake.months(service)
+    folders = [lake.month_folder(service, month) for month in months]
+    return dict(zip(months, compact_folders(lake.spark, root, folders, rows_per_file, [COMPLETION_RECORD])))
+
+
+def compact(warehouse: Warehouse, service: Service, rows_per_file: int = ROWS_PER_FILE) -> list[date]:
+    """Merge the files of the months of a raw table that appends have fragmented, and return those months.
 
     A compaction that stops is completed by the next one. Until then the table refuses loads.
     """
-    spark, folder = warehouse.spark, warehouse.folder(service.table)
-    storage = Storage(spark)
-    fragmented = []
-    for month in storage.list(folder):
-        sizes = [file.size for file in storage.list(month.path)]
-        if len(sizes) > math.ceil(sum(sizes) / SMALL_FILE_BYTES):
-            fragmented.append(date.fromisoformat(month.name.removeprefix("file_month=")))
-
-    table = PartitionedTable(spark, folder, {**service.columns, "file_month": "date"}, ["file_month"])
-    table.rewrite([(month,) for month in fragmented], lambda stored: stored)
+    storage, root = Storage(warehouse.spark), warehouse.folder(service.table)
+    finish_swaps(storage, root)
+    months = [name.removeprefix("file_month=") for name in storage.names(root) if name.startswith("file_month=")]
+    counts = compact_folders(warehouse.spark, root, [f"{root}/file_month={month}" for month in months], rows_per_file)
     warehouse.refresh(service.table)
-    log.info("Warehouse, %s: compacted %d months.", service.table, len(fragmented))
-    return fragmented
+    compacted = [date.fromisoformat(month) for month, files in zip(months, counts) if files.after < files.before]
+    log.info("Warehouse, %s: compacted %d months.", service.table, len(compacted))
+    return compacted

@@ -39,10 +39,10 @@ def replace_months(lake: Lake, warehouse: Warehouse, service: Service, months: S
 def load_warehouse(
     lake: Lake, warehouse: Warehouse, service: Service, year: int, months: Iterable[int]
 ) -> dict[date, int]:
-    """Load the numbered months of a year, which must be in the lake. Returns rows per month."""
+    """Load the numbered months of a year, which the lake must have finished. Returns rows per month."""
     wanted = months_of(year, months)
-    if missing := sorted(set(wanted) - set(lake.months(service))):
-        raise FileNotFoundError(f"The lake has no {service.name} trips for {', '.join(map(str, missing))}.")
+    if missing := sorted(set(wanted) - set(lake.finished_months(service))):
+        raise FileNotFoundError(f"The lake has no finished {service.name} load for {', '.join(map(str, missing))}.")
     return replace_months(lake, warehouse, service, wanted)
 
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.text import read_value, without_carriage_return
+from tripflow.functions.text import look_of, type_of, without_carriage_return
 from tripflow.functions.times import month_of
 from tripflow.operators.frames import broadcast_if_small, on_all_cores
-from tripflow.schemas import AMOUNT, SERVICES, TIME
+from tripflow.schemas import SERVICES
 from tripflow.sources.trip_lines import has_status, parse_lines, with_fields, with_header, with_layout
 
 # Any text is readable as a string, so only the other columns can make a line bad.
@@ -23,9 +23,6 @@ TYPED_COLUMNS = {
     if sql_type != "string"
 }
 
-# What a field looks like, as bits, so that OR sums up a column.
-WHOLE_NUMBER, OTHER_NUMBER, MOMENT, TEXT = 1, 2, 4, 8
-
 
 def _of_known_services(files: DataFrame) -> DataFrame:
     return files.where(F.col("service").isin(*SERVICES))
@@ -62,27 +59,6 @@ def rejected_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return bad.select("line_id", "file_name", "reason", "column_name", "line_text")
 
 
-def _look_of(text: Column) -> Column:
-    whole = read_value(text, "bigint").isNotNull()
-    return (
-        F.when(text == "", 0)
-        .when(whole, F.when(text.contains("."), OTHER_NUMBER).otherwise(WHOLE_NUMBER))
-        .when(read_value(text, AMOUNT).isNotNull(), OTHER_NUMBER)
-        .when(read_value(text, TIME).isNotNull(), MOMENT)
-        .otherwise(TEXT)
-    )
-
-
-def _type_of(looks: Column) -> Column:
-    return (
-        F.when(looks == 0, "empty")
-        .when(looks == WHOLE_NUMBER, "bigint")
-        .when(looks <= (WHOLE_NUMBER | OTHER_NUMBER), "double")
-        .when(looks == MOMENT, "timestamp")
-        .otherwise("string")
-    )
-
-
 def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per file and header field: the type that a reader would guess, and whether months disagree on it.
 
@@ -95,12 +71,12 @@ def schema_drift(files: DataFrame, lines: DataFrame) -> DataFrame:
     seen = (
         rows.select("file_id", F.posexplode(data_fields).alias("index", "text"))
         .groupBy("file_id", "index")
-        .agg(F.count_if(F.col("text") == "").alias("null_count"), F.bit_or(_look_of(F.col("text"))).alias("looks"))
+        .agg(F.count_if(F.col("text") == "").alias("null_count"), F.bit_or(look_of(F.col("text"))).alias("looks"))
     )
 
     columns = files.select("file_id", "service", F.posexplode_outer("header").alias("index", "column_name"))
     columns = columns.join(seen, ["file_id", "index"], "left").fillna(0, ["null_count", "looks"])
-    columns = columns.withColumn("inferred_type", _type_of(F.col("looks")))
+    columns = columns.withColumn("inferred_type", type_of(F.col("looks")))
     across_months = Window.partitionBy("service", "column_name")
     types = F.collect_set(F.nullif("inferred_type", F.lit("empty"))).over(across_months)
     return columns.select(

@@ -16,7 +16,7 @@ MODEL_AMOUNT = "decimal(38,9)"
 
 def ddl(columns: Columns) -> str:
     """The schema as a string that Spark's readers accept."""
-    return ", ".join(f"`{name}` {sql_type}" for name, sql_type in columns.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {sql_type}" for name, sql_type in columns.items())
 
 
 @dataclass(frozen=True)
@@ -157,8 +157,10 @@ TRIP_FILES = {
 
 TRIP_FILE_LINES = {"line_id": "bigint", "file_id": "bigint", "line_text": "string"}
 
+# Offsets count within a partition, which is null for a topic that has none.
 MESSAGE = {
     "topic": "string",
+    "msg_partition": "int",
     "msg_offset": "bigint",
     "msg_key": "binary",
     "msg_value": "binary",

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripflow.schemas import MODEL_AMOUNT, ZONE_LOOKUP, Columns, ddl
+from tripflow.functions.text import cast_text
+from tripflow.schemas import ZONE_LOOKUP, Columns, ddl
 from tripflow.session import default_settings
 
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+# One record per line, which lets several tasks read a plain file. Pass multiLine="true" where fields span lines.
+READ_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -24,29 +26,22 @@ WRITE_OPTIONS = {
 
 def read_csv(spark: SparkSession, path: str, columns: Columns, **options: str) -> DataFrame:
     """Read under a declared schema, failing on another header or on a line that does not fit."""
-    reader = spark.read.schema(ddl(columns)).options(**READ_OPTIONS, mode="FAILFAST", **options)
-    return reader.csv(path)
+    return spark.read.schema(ddl(columns)).options(**READ_OPTIONS | {"mode": "FAILFAST"} | options).csv(path)
 
 
 def explore_csv(
-    spark: SparkSession, path: str, infer_types: bool = True, overrides: Columns | None = None
+    spark: SparkSession, path: str, infer_types: bool = True, overrides: Columns | None = None, **options: str
 ) -> DataFrame:
     """Read a file of unknown columns, with guessed types or all as text, and then cast the overrides.
 
     Guessing reads the file twice and may differ from month to month, so loads declare their schemas.
     """
     with default_settings(spark, {"spark.sql.timestampType": "TIMESTAMP_NTZ"}):
-        rows = spark.read.options(**READ_OPTIONS, inferSchema=infer_types).csv(path)
-    # Whole numbers go through a decimal, because a direct cast refuses the text 1.0.
-    return rows.withColumns(
-        {
-            name: F.col(name).cast(MODEL_AMOUNT if sql_type in ("int", "bigint") else sql_type).cast(sql_type)
-            for name, sql_type in (overrides or {}).items()
-        }
-    )
+        rows = spark.read.options(**READ_OPTIONS | options).csv(path, inferSchema=infer_types)
+    return rows.withColumns({name: cast_text(F.col(name), sql_type) for name, sql_type in (overrides or {}).items()})
 
 
 def read_zone_lookup(spark: SparkSession, path: str) -> DataFrame:
     """The zone lookup with a numeric key. ``NA`` is text, and ``""`` is an empty name, not a missing one."""
     # Spark reads "" as null unless some other text is named as the null marker.
-    return read_csv(spark, path, ZONE_LOOKUP, nullValue="\0")
+    return read_csv(spark, path, ZONE_LOOKUP, nullValue="\0", multiLine="true")

@@ -1,9 +1,13 @@
-"""A dataset: one folder that holds each raw table as ``<table name>.parquet``, a file or a folder."""
+"""A dataset: one folder that holds each raw table as ``<table name>.parquet``, a file or a folder.
+
+A warehouse's location serves as a dataset too, so every report can run on the tables that the loads have stored.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +16,7 @@ from tripflow import schemas
 from tripflow.operators.frames import union_all
 from tripflow.schemas import FHVHV, SERVICES, Columns, Service, ddl
 from tripflow.sources.topics import MessageLog
+from tripflow.sources.warehouse import StoredTables
 
 
 def in_common_shape(trips: DataFrame, service: Service) -> DataFrame:
@@ -26,11 +31,21 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    @cached_property
+    def _warehouse(self) -> StoredTables:
+        return StoredTables(self.spark, self.folder)
+
+    def stored(self, table: str) -> DataFrame | None:
+        """The table of that name, if the folder is a warehouse that has one."""
+        return self._warehouse.read_version(table) if self._warehouse.versions(table) else None
+
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        return self._warehouse.folder(table) if self._warehouse.versions(table) else f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, columns: Columns) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(self.path(table))
+        if (stored := self.stored(table)) is not None:
+            return stored.select(*columns)
+        return self.spark.read.schema(ddl(columns)).parquet(f"{self.folder}/{table}.parquet")
 
     def trips(self, service: Service) -> DataFrame:
         """One service's trips as loaded. All but the high-volume table carry ``file_month``."""

@@ -1,27 +1,20 @@
-"""Folders split by column values, in which single partitions can be replaced or merged into."""
+"""Folders split by column values, in which single partitions can be replaced."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import among_dates
 from tripflow.operators.frames import small_frame
-from tripflow.operators.ranking import first_per_group
-from tripflow.schemas import Columns, ddl
 from tripflow.sources.storage import Storage
 
 # The folder name under which Spark keeps a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Where, inside a table and hidden from its readers, a rewrite keeps its rows and notes how far it got.
-PENDING_ROWS = "_pending/rows"
-PENDING_STATE = "_pending/state"
-
 
 def partition_folder(root: str, partition_by: Sequence[str], values: Sequence) -> str:
     """The folder of one partition. Its values are dates, numbers, plain words or None."""
@@ -69,77 +62,7 @@ def rows_per_month(stored: DataFrame, months: Collection[date]) -> dict[date, in
     return dict.fromkeys(months, 0) | dict(counts.collect())
 
 
-def has_unfinished_rewrite(storage: Storage, root: str) -> bool:
-    """Whether a :meth:`PartitionedTable.rewrite` stopped after writing its rows aside."""
-    return storage.exists(f"{root}/{PENDING_STATE}") and storage.first_line(f"{root}/{PENDING_STATE}") == "ready"
-
-
-@dataclass(frozen=True)
-class PartitionedTable:
-    """A Parquet folder that takes changes partition by partition, from one writer at a time."""
-
-    spark: SparkSession
-    root: str
-    columns: Columns
-    partition_by: Sequence[str]
-
-    def read(self) -> DataFrame:
-        """All rows; none if nothing has been written yet."""
-        return self._scan([self.root] if Storage(self.spark).exists(self.root) else [])
-
-    def rewrite(self, partitions: Sequence[Sequence], change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the listed partitions by ``change(their stored rows)``, which must leave rows in each.
-
-        Replacing a folder is not atomic, and the stored rows exist nowhere else. The new rows are therefore
-        written aside first. A rewrite that stops while putting them in place is completed from that copy
-        by the next one.
-        """
-        storage = Storage(self.spark)
-        self._apply_pending(storage)
-        existing = self._folders(partitions)
-        rows = gather(change(self._scan(existing)).select(*self.columns), self.partition_by)
-        if not existing:
-            replace_partitions(rows, self.root, self.partition_by)
-            return
-        writer = rows.write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.root}/{PENDING_ROWS}", mode="overwrite", partitionBy=list(self.partition_by))
-        storage.write_text(f"{self.root}/{PENDING_STATE}", "ready")
-        self._apply_pending(storage)
-
-    def upsert(self, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Insert the rows in place of stored rows with the same keys, and return the partitions that changed.
-
-        Null keys match each other. The keys must determine the partition.
-        """
-
-        def latest(stored: DataFrame) -> DataFrame:
-            both = changed.withColumn("_age", F.lit(0)).unionByName(stored.withColumn("_age", F.lit(1)))
-            return first_per_group(both, keys, [F.asc("_age")])
-
-        if not Storage(self.spark).exists(self.root):
-            self.rewrite([], lambda _nothing_stored: changed)
-            return self.read()
-        changed.persist()
-        try:
-            touched = changed.select(*self.partition_by).distinct().collect()
-            self.rewrite(touched, latest)
-        finally:
-            changed.unpersist()
-        return self._scan(self._folders(touched))
-
-    def _folders(self, partitions: Sequence[Sequence]) -> list[str]:
-        """The folders of those of the partitions that exist."""
-        folders = [partition_folder(self.root, self.partition_by, values) for values in partitions]
-        return list(filter(Storage(self.spark).exists, folders))
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
-            return small_frame(self.spark, [], self.columns)
-        reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.root)
-        return reader.parquet(*folders).select(*self.columns)
-
-    def _apply_pending(self, storage: Storage) -> None:
-        if has_unfinished_rewrite(storage, self.root):
-            rows = self.spark.read.schema(ddl(self.columns)).parquet(f"{self.root}/{PENDING_ROWS}")
-            replace_partitions(rows, self.root, self.partition_by)
-            storage.write_text(f"{self.root}/{PENDING_STATE}", "applied")
+def partition_columns(storage: Storage, root: str) -> list[str]:
+    """The columns by which existing data is split, from the names of its folders."""
+    inner = next((entry for entry in storage.list(root) if entry.is_folder and "=" in entry.name), None)
+    return [inner.name.partition("=")[0], *partition_columns(storage, inner.path)] if inner else []

@@ -78,6 +78,23 @@ class Storage:
         visible = [entry for entry in entries if not entry.name.startswith(("_", "."))]
         return sorted(visible, key=lambda entry: entry.name)
 
+    def names(self, folder: str) -> Sequence[str]:
+        """Only the names of :meth:`list`."""
+        system, location = self._locate(folder)
+        found = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+        return sorted(name for name in found if not name.startswith(("_", ".")))
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or folder to a path at which there is nothing yet."""
+        system, location = self._locate(path)
+        if self.exists(new_path) or not system.rename(location, self._path_class(new_path)):
+            raise OSError(f"Cannot move {path} to {new_path}.")
+
+    def remove(self, path: str) -> None:
+        """Delete a file or folder. This is only for what the running job has written itself."""
+        system, location = self._locate(path)
+        system.delete(location, True)
+
     def make_folder(self, path: str) -> None:
         system, location = self._locate(path)
         system.mkdirs(location)
@@ -95,7 +112,7 @@ class Storage:
         try:
             with closing(system.open(location)) as raw:
                 with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-                    while b"\n" not in head and (block := stream.readNBytes(1024)):
+                    while b"\n" not in head and (block := stream.readNBytes(max(len(head), 1024))):
                         head += block
         except Py4JJavaError as error:
             raise OSError(f"Cannot read {path}: {error.java_exception.getMessage()}") from error

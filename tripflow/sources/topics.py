@@ -1,7 +1,8 @@
 """Topics of keyed messages, in Kafka or in folders.
 
 Whatever carries them, messages are read with the columns of :data:`tripflow.schemas.MESSAGE` and
-published from the columns ``msg_key`` and ``msg_value``.
+published from the columns ``msg_key`` and ``msg_value``. One that is published with a ``msg_time`` keeps that time
+of arrival.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripflow.functions.times import as_wall_clock
 from tripflow.operators.frames import on_all_cores, union_all
-from tripflow.schemas import MESSAGE, ddl
+from tripflow.schemas import MESSAGE, TIME, ddl
 from tripflow.sources.storage import Storage, glob_literal
 from tripflow.workspace import materialize
 
@@ -26,6 +27,9 @@ ALL_RIDES_TOPIC = "rides_all"
 WINDOW_COUNTS_TOPIC = "pickup_location_windowed"
 RIDE_TOPICS = (GREEN_TOPIC, FHV_TOPIC)
 
+# The connector cannot set a record's time, so a republished message carries its first arrival in this header.
+ARRIVAL_HEADER = "first_arrival"
+
 
 class MessageSource(Protocol):
     def subscribe(self, *topics: str) -> DataFrame:
@@ -39,6 +43,9 @@ class Topics(MessageSource, Protocol):
     def publish(self, messages: DataFrame, topic: str) -> int:
         """Append a batch of messages to a topic, and return their number."""
 
+    def publish_once(self, messages: DataFrame, topic: str, batch: str) -> None:
+        """Like :meth:`publish`; as far as the transport allows, repeating it for the same batch adds nothing."""
+
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         """A writer, not started yet, that appends a stream of messages to a topic."""
 
@@ -47,16 +54,19 @@ class Topics(MessageSource, Protocol):
 class KafkaTopics:
     """Topics in Kafka. Needs Spark's Kafka connector, which publishes at least once.
 
-    ``zone`` is the time zone of the clocks that time the rides; arrival times are shown in it.
+    ``zone`` is the time zone of the clocks that time the rides; arrival times are shown in it. ``options`` go to the
+    connector, and ``messages_per_batch`` bounds the size of a subscriber's batches.
     """
 
     spark: SparkSession
     servers: str
     zone: str = "UTC"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    messages_per_batch: int | None = None
 
     def subscribe(self, *topics: str) -> DataFrame:
-        return self._load(self.spark.readStream, topics)
+        limit = {"maxOffsetsPerTrigger": str(self.messages_per_batch)} if self.messages_per_batch else {}
+        return self._load(self.spark.readStream, topics, **limit)
 
     def read(self, *topics: str) -> DataFrame:
         return self._load(self.spark.read, topics)
@@ -67,30 +77,39 @@ class KafkaTopics:
         self._connect(records.write, topic=topic).save()
         return records.count()
 
+    def publish_once(self, messages: DataFrame, topic: str, batch: str) -> None:
+        self._connect(self.as_records(messages).write, topic=topic).save()
+
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         return self._connect(self.as_records(messages).writeStream, topic=topic)
 
     def as_messages(self, records: DataFrame) -> DataFrame:
-        """The connector's records under the library's names. Offsets count within each Kafka partition."""
+        """The connector's records under the library's names."""
+        stamped = F.convert_timezone(F.lit("UTC"), F.lit(self.zone), as_wall_clock(F.col("timestamp")))
+        carried = F.get(F.filter("headers", lambda header: header["key"] == ARRIVAL_HEADER), 0)["value"]
         return records.select(
             "topic",
+            F.col("partition").alias("msg_partition"),
             F.col("offset").alias("msg_offset"),
             F.col("key").alias("msg_key"),
             F.col("value").alias("msg_value"),
-            F.convert_timezone(F.lit("UTC"), F.lit(self.zone), as_wall_clock(F.col("timestamp"))).alias("msg_time"),
+            F.coalesce(carried.cast("string").try_cast(TIME), stamped).alias("msg_time"),
         )
 
     @staticmethod
     def as_records(messages: DataFrame) -> DataFrame:
         """Messages under the names that the connector writes."""
-        return messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        arrival = f"array(struct('{ARRIVAL_HEADER}' AS key, binary(string(msg_time)) AS value)) AS headers"
+        headers = [arrival] if "msg_time" in messages.columns else []
+        return messages.selectExpr("msg_key AS key", "msg_value AS value", *headers)
 
     def _connect(self, reader_or_writer, **options: str):
         settings = {"kafka.bootstrap.servers": self.servers, **options, **self.options}
         return reader_or_writer.format("kafka").options(**settings)
 
-    def _load(self, reader, topics: tuple[str, ...]) -> DataFrame:
-        return self.as_messages(self._connect(reader, subscribe=",".join(topics), startingOffsets="earliest").load())
+    def _load(self, reader, topics: tuple[str, ...], **options: str) -> DataFrame:
+        subscription = {"subscribe": ",".join(topics), "startingOffsets": "earliest", "includeHeaders": "true"}
+        return self.as_messages(self._connect(reader, **subscription, **options).load())
 
 
 def _file_stream(spark: SparkSession, path: str, files_per_batch: int | None) -> DataFrame:
@@ -117,13 +136,21 @@ class FolderTopics:
         return union_all(self.spark.read.schema(ddl(MESSAGE)).parquet(self.folder(topic)) for topic in topics)
 
     def publish(self, messages: DataFrame, topic: str) -> int:
-        if self._is_streamed(topic):
-            raise ValueError(f"A stream publishes to {topic}; its readers would not see a batch.")
         sent = Observation()
         counted = self._stamped(messages, topic).observe(sent, F.count("*").alias("messages"))
-        counted.write.parquet(self.folder(topic), mode="append")
+        counted.write.parquet(self._batch_folder(topic), mode="append")
         return sent.get["messages"]
 
+    def publish_once(self, messages: DataFrame, topic: str, batch: str) -> None:
+        """The batch is written aside, and its files then move into the topic. A repeat moves what is left."""
+        storage, folder = Storage(self.spark), self._batch_folder(topic)
+        aside = f"{folder}/_batches/{batch}"
+        if not storage.exists(f"{aside}/_WRITTEN"):
+            self._stamped(messages, topic).write.parquet(aside, mode="overwrite")
+            storage.write_text(f"{aside}/_WRITTEN", "")
+        for name in storage.names(aside):
+            storage.rename(f"{aside}/{name}", f"{folder}/{name}")
+
     def publisher(self, messages: DataFrame, topic: str) -> DataStreamWriter:
         if not self._is_streamed(topic) and Storage(self.spark).list(self.folder(topic)):
             raise ValueError(f"Batches were published to {topic}; a stream would hide them from its readers.")
@@ -135,12 +162,17 @@ class FolderTopics:
         Storage(self.spark).make_folder(folder)
         return folder
 
+    def _batch_folder(self, topic: str) -> str:
+        if self._is_streamed(topic):
+            raise ValueError(f"A stream publishes to {topic}; its readers would not see a batch.")
+        return self.folder(topic)
+
     def _is_streamed(self, topic: str) -> bool:
         return Storage(self.spark).exists(f"{self.folder(topic)}/_spark_metadata")
 
     @staticmethod
     def _stamped(messages: DataFrame, topic: str) -> DataFrame:
-        arrival = as_wall_clock(F.current_timestamp())
+        arrival = F.col("msg_time") if "msg_time" in messages.columns else as_wall_clock(F.current_timestamp())
         return messages.select(F.lit(topic).alias("topic"), "msg_key", "msg_value", arrival.alias("msg_time"))
 
 

@@ -16,17 +16,13 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.functions.text import split_header
 from tripflow.operators.frames import broadcast_if_small, small_frame
 from tripflow.schemas import Columns, Service
 from tripflow.session import map_concurrently
 from tripflow.sources.storage import Entry, Storage, glob_literal
 from tripflow.sources.trip_lines import has_status, parse_lines, with_layout
 
-# Makes the CSV reader hand over each line whole and untouched, since no line holds a line feed. Unlike
-# the text reader, it can leave out the first line of every file. It also leaves out lines that
-# hold nothing but spaces and control characters.
-WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\n", "quote": "\n", "escape": "\n"}
-
 # Bounds on how much of a gzip file one task should parse, in bytes of text.
 MIN_SHARE_BYTES = 1024 * 1024
 MAX_SHARE_BYTES = 256 * 1024 * 1024
@@ -41,22 +37,42 @@ FILE_COLUMNS = {
 
 
 @dataclass(frozen=True)
-class TripFile:
-    """One CSV file. ``name`` is that of the delivery, which for a part is its folder's."""
+class CsvFile:
+    """One plain or gzip CSV file with a header."""
 
-    name: str
-    service: Service
-    month: date | None
     entry: Entry
     header_line: str
     text_bytes: int
 
+    def header(self) -> list[str]:
+        """The header's names in lower case."""
+        return split_header(self.header_line.removesuffix("\r").lower())
+
     def has_columns(self, names: Iterable[str]) -> bool:
         """Whether the header consists of exactly these names in this order, ignoring case."""
         pattern = ",".join(f'(?:{name}|"{name}")' for name in names) + "\r?"
         return re.fullmatch(pattern, self.header_line.lower()) is not None
 
 
+@dataclass(frozen=True)
+class TripFile(CsvFile):
+    """A file of a service's trips. ``name`` is that of the delivery, which for a part is its folder's."""
+
+    name: str
+    service: Service
+    month: date | None
+
+
+def new_columns(files: Iterable[TripFile]) -> list[str]:
+    """The non-empty header names that the files' service does not know."""
+    return sorted({name for file in files for name in file.header() if name and name not in file.service.columns})
+
+
+def missing_columns(files: Iterable[TripFile]) -> list[str]:
+    """The service's columns that some file lacks."""
+    return sorted({name for file in files for name in file.service.columns.keys() - file.header()})
+
+
 def months_of(year: int, months: Iterable[int]) -> list[date]:
     """The first days of the numbered months of a year."""
     return [date(year, month, 1) for month in sorted(set(months))]
@@ -67,19 +83,26 @@ def _month_in_name(name: str, service: Service) -> date | None:
     return date(int(match[1]), int(match[2]), 1) if match else None
 
 
+def _parts(storage: Storage, delivery: Entry) -> list[Entry]:
+    return storage.list(delivery.path) if delivery.is_folder else [delivery]
+
+
+def open_csv(spark: SparkSession, path: str) -> list[CsvFile]:
+    """The file at the path, or the parts in that folder."""
+    storage = Storage(spark)
+    parts = _parts(storage, storage.entry(path))
+    return [CsvFile(part, storage.first_line(part.path), storage.text_size(part)) for part in parts]
+
+
 def _with_headers(spark: SparkSession, service: Service, deliveries: Iterable[Entry]) -> list[TripFile]:
     storage = Storage(spark)
 
     def describe(named_part: tuple[str, Entry]) -> TripFile:
         name, part = named_part
         month = _month_in_name(name, service)
-        return TripFile(name, service, month, part, storage.first_line(part.path), storage.text_size(part))
+        return TripFile(part, storage.first_line(part.path), storage.text_size(part), name, service, month)
 
-    parts = [
-        (delivery.name, part)
-        for delivery in deliveries
-        for part in (storage.list(delivery.path) if delivery.is_folder else [delivery])
-    ]
+    parts = [(delivery.name, part) for delivery in deliveries for part in _parts(storage, delivery)]
     return map_concurrently(spark, describe, parts, threads=16)
 
 
@@ -116,7 +139,7 @@ class Landing:
         return _with_headers(self.spark, service, (delivered[month] for month in wanted))
 
 
-def _dealt_out(lines: DataFrame, files: Sequence[TripFile]) -> DataFrame:
+def _dealt_out(lines: DataFrame, files: Sequence[CsvFile]) -> DataFrame:
     """The lines, dealt out among several tasks per file if a gzip file is too large for one.
 
     Spark splits a plain file by itself, but a gzip file is one task. Inflating is cheap next to parsing,
@@ -136,18 +159,31 @@ def _dealt_out(lines: DataFrame, files: Sequence[TripFile]) -> DataFrame:
     return numbered.repartitionById(sum(tasks), task).select(*lines.columns)
 
 
+def text_lines(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """Every ``line_text`` of the files, headers included, with its file's ``uri``."""
+    lines = spark.read.text([glob_literal(file.entry.path) for file in files], lineSep="\n")
+    return _dealt_out(lines.selectExpr("make_valid_utf8(value) AS line_text", "_metadata.file_path AS uri"), files)
+
+
 def read_lines(spark: SparkSession, files: Sequence[TripFile], columns: Columns) -> DataFrame:
     """The files' lines, parsed into the columns, with their ``file_name`` and ``file_month``.
 
-    See :func:`tripflow.sources.trip_lines.parse_lines` for the columns that say how each line fared.
+    See :func:`tripflow.sources.trip_lines.parse_lines` for the columns that say how each line fared. A scan cannot
+    tell a file's first line from a later copy of it, so both are bad lines here, with the file in ``header_of``.
+    :func:`without_first_headers` takes the first out again once only the few bad lines are left.
     """
     described = [(file.entry.uri, file.name, file.service.name, file.month, file.header_line) for file in files]
     layouts = with_layout(small_frame(spark, described, FILE_COLUMNS), columns)
+    lines = parse_lines(text_lines(spark, files).join(broadcast_if_small(layouts), "uri"), columns)
+    is_header = (F.col("line_text") == F.col("header_line")) & ~has_status("blank")
+    status = F.when(is_header, "bad").otherwise(F.col("status"))
+    return lines.withColumns({"header_of": F.when(is_header, F.col("uri")), "status": status})
+
 
-    reader = spark.read.schema("line_text string").options(**WHOLE_LINES)
-    lines = reader.csv([glob_literal(file.entry.path) for file in files])
-    lines = _dealt_out(lines.select("line_text", F.col("_metadata.file_path").alias("uri")), files)
-    return parse_lines(lines.join(broadcast_if_small(layouts), "uri"), columns)
+def without_first_headers(bad_lines: DataFrame) -> DataFrame:
+    """Bad lines less one copy of each file's header, and without ``header_of``."""
+    headers = bad_lines.where(F.col("header_of").isNotNull())
+    return bad_lines.where(F.col("header_of").isNull()).union(headers.exceptAll(headers.distinct())).drop("header_of")
 
 
 def read_trips(spark: SparkSession, files: Sequence[TripFile], service: Service) -> DataFrame:

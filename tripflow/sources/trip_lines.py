@@ -50,6 +50,11 @@ def field_text(index: int) -> Column:
     return F.expr(f"get(texts, {index})")
 
 
+def field_named(name: str) -> Column:
+    """The field, as written, under the first use of a header name; null if empty or absent."""
+    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
+
+
 def parse_lines(lines: DataFrame, columns: Columns) -> DataFrame:
     """Add the typed columns to lines that have been joined with the layouts of their files.
 

@@ -1,17 +1,19 @@
-"""Named tables in Spark's catalog."""
+"""Named tables under one location, offered through Spark's catalog."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tripflow.schemas import Columns, ddl
-from tripflow.sources import partitions
+from tripflow.sources import compaction, partitions
 from tripflow.sources.csv import READ_OPTIONS
 from tripflow.sources.storage import Storage, named_folder
+from tripflow.sources.versions import VersionLog
 from tripflow.workspace import new_folder
 
 
@@ -30,89 +32,137 @@ def as_view(name: str, rows: DataFrame) -> DataFrame:
     return rows
 
 
-class Warehouse:
-    """A catalog database whose Parquet tables lie in folders of their names under one location.
+@dataclass(frozen=True)
+class Definition:
+    """What a name stands for in one version. Unless ``external``, ``path`` continues the name's own folder."""
 
-    The folders are the truth. A session whose catalog has not heard of a table yet, as happens without a
-    metastore, registers the files that are there when it first reads or adds to the table.
+    format: Literal["parquet", "csv", "view"]
+    columns: Columns = field(default_factory=dict)
+    partition_by: Sequence[str] = ()
+    path: str = ""
+    external: bool = False
+    options: Mapping[str, str | bool] = field(default_factory=dict)
+
+
+class StoredTables:
+    """The names under a warehouse's location, read from their recorded definitions without a catalog."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self._storage = Storage(spark)
+        self.location = self._storage.absolute(location)
+
+    def names(self) -> list[str]:
+        return [name for name in self._storage.names(self.location) if name.isidentifier() and self.versions(name)]
+
+    def versions(self, table: str) -> list[int]:
+        """The numbers of the table's complete versions, oldest first. The last is the current one."""
+        return self._log(table).numbers()
+
+    def definition(self, table: str, version: int | None = None) -> Definition | None:
+        record = self._log(table).read(version)
+        return record and Definition(**record)
+
+    def folder(self, table: str) -> str:
+        """Where the table's current data lies, or will lie."""
+        return self._path(table, self.definition(table) or Definition("parquet"))
+
+    def read_version(self, table: str, version: int | None = None) -> DataFrame:
+        """The rows of one version; by default, of the current one."""
+        stored = self.definition(table, version)
+        rows = self.spark.read.load(self._path(table, stored), stored.format, ddl(stored.columns), **stored.options)
+        return rows.select(*map(identifier, stored.columns))
+
+    def _log(self, table: str) -> VersionLog:
+        return VersionLog(self._storage, f"{named_folder(self.location, table)}/_versions")
+
+    def _path(self, table: str, stored: Definition) -> str:
+        return stored.path if stored.external else named_folder(self.location, table) + stored.path
+
+
+class Warehouse(StoredTables):
+    """A catalog database whose tables lie in folders of their names under one location.
+
+    The folders are the truth: each records what its name stands for, version by version. A session whose catalog
+    lacks a table or is behind, as happens without a metastore, catches up when it reads the table.
     """
 
     def __init__(self, spark: SparkSession, database: str, location: str):
-        self.spark = spark
+        super().__init__(spark, location)
         self.database = database
-        self.location = Storage(spark).absolute(location)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION {_literal(self.location)}")
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in the shared working folder."""
-        return cls(spark, f"tripflow_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+    def scratch(cls, spark: SparkSession, location: str | None = None) -> Warehouse:
+        """A warehouse under a new name in the catalog; by default an empty one in the shared working folder."""
+        return cls(spark, f"tripflow_{uuid.uuid4().hex}", location or new_folder(spark, "warehouse"))
 
     def name(self, table: str) -> str:
         """The table's full name, ready for use in SQL."""
         return f"{identifier(self.database)}.{identifier(table)}"
 
-    def folder(self, table: str) -> str:
-        return named_folder(self.location, table)
-
     def has(self, table: str) -> bool:
         """Whether the catalog knows the table."""
         return self.spark.catalog.tableExists(self.name(table))
 
     def has_files(self, table: str) -> bool:
         """Whether anything has been stored in the table's folder."""
-        return bool(Storage(self.spark).list(self.folder(table)))
+        return bool(self._storage.names(self.folder(table)))
 
     def read(self, table: str) -> DataFrame:
-        if not self.has(table):
-            self.attach_parquet(table, self.folder(table))
-        return self.spark.table(self.name(table))
+        """The current version. Parquet files that another tool put in the table's folder are a table too."""
+        stored = self.definition(table)
+        if stored is None:
+            return self.spark.table(self.name(table)) if self.has(table) else self.spark.read.parquet(self.folder(table))
+        if not self.has(table) or self.spark.catalog.getTable(self.name(table)).description != self._stamp(table):
+            self._register(table, stored)
+        return self._table(table, stored)
 
     def replace(
         self, table: str, rows: DataFrame, partition_by: Sequence[str] = (), order_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Store the rows in place of any table of that name, and return the stored table.
+        """Store the rows as a new version of the table, and return it. Each file is in the order of ``order_by``.
 
-        Each file is written in the order of ``order_by``.
+        The new version becomes current only once it is complete, and earlier ones stay readable.
         """
+        stored = Definition("parquet", dict(rows.dtypes), partition_by, f"/_versions/{uuid.uuid4().hex}")
         if partition_by:
             rows = partitions.gather(rows, partition_by)
         if order_by:
             rows = rows.sortWithinPartitions(*partition_by, *order_by)
-        writer = rows.write.options(path=self.folder(table), partitionOverwriteMode="static")
-        writer.saveAsTable(self.name(table), "parquet", "overwrite", list(partition_by) or None)
-        return self.read(table)
+        rows.write.parquet(self._path(table, stored), partitionBy=list(partition_by))
+        return self._define(table, stored)
 
     def replace_partitions(
         self, table: str, rows: DataFrame, partition_by: Sequence[str], replaced: Iterable[Sequence]
     ) -> None:
-        """Make the rows the whole content of the listed partitions, creating the table if need be."""
-        self._require_writable(table, partition_by)
-        partitions.replace_partitions(rows, self.folder(table), partition_by, replaced)
-        self._register(table, dict(rows.dtypes), partition_by)
+        """Make the rows the whole content of the listed partitions of the current version, creating it if need be."""
+        partitions.replace_partitions(rows, self._writable_folder(table, partition_by), partition_by, replaced)
+        self._after_write(table, rows, partition_by)
 
     def append(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
         """Add the rows as new files, creating the table if need be."""
-        self._require_writable(table, partition_by)
-        rows.write.parquet(self.folder(table), mode="append", partitionBy=list(partition_by))
-        self._register(table, dict(rows.dtypes), partition_by)
+        rows.write.parquet(self._writable_folder(table, partition_by), mode="append", partitionBy=list(partition_by))
+        self._after_write(table, rows, partition_by)
 
     def attach_parquet(self, table: str, path: str) -> DataFrame:
         """Name existing Parquet data as a table, without copying it."""
-        self.drop(table)
-        self.spark.catalog.createTable(self.name(table), Storage(self.spark).entry(path).path, "parquet")
-        if any("=" in entry.name for entry in Storage(self.spark).list(path) if entry.is_folder):
-            self.spark.catalog.recoverPartitions(self.name(table))
-        return self.read(table)
+        path = self._storage.entry(path).path
+        columns = dict(self.spark.read.parquet(path).dtypes)
+        partition_by = partitions.partition_columns(self._storage, path)
+        return self._define(table, Definition("parquet", columns, partition_by, path, external=True))
 
     def attach_csv(self, table: str, pattern: str, columns: Columns, **options: str) -> DataFrame:
         """Name the CSV files that match a pattern as a table, without copying them.
 
         Reading fails on a file whose header does not name the columns in their order.
         """
-        self.drop(table)
-        schema = StructType.fromDDL(ddl(columns))
-        return self.spark.catalog.createTable(self.name(table), pattern, "csv", schema, **READ_OPTIONS, **options)
+        path = self._storage.absolute(pattern)
+        return self._define(table, Definition("csv", columns, (), path, external=True, options=READ_OPTIONS | options))
+
+    def record_view(self, name: str, **options: str | bool) -> None:
+        """Note that a view belongs to the warehouse, with the settings that a later session needs to define it."""
+        self._log(name).append(asdict(Definition("view", options=options)))
 
     def refresh(self, table: str) -> None:
         """Make the session look again at a table whose files have changed."""
@@ -121,23 +171,49 @@ class Warehouse:
 
     def drop(self, table: str) -> None:
         """Take the name out of the catalog. The table's files stay, so a managed table is refused."""
-        if self.has(table) and self.spark.catalog.getTable(self.name(table)).tableType == "MANAGED":
+        if not self.has(table):
+            return
+        if self.spark.catalog.getTable(self.name(table)).tableType == "MANAGED":
             raise ValueError(f"{table} is managed by the catalog, which would delete its files.")
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
+        self.spark.sql(f"DROP TABLE {self.name(table)}")
 
-    def _require_writable(self, table: str, partition_by: Sequence[str]) -> None:
-        storage = Storage(self.spark)
-        if self.has(table) and not storage.exists(self.folder(table)):
-            raise ValueError(f"{table} lies outside {self.location}, so rows written there would not show.")
-        if partitions.has_unfinished_rewrite(storage, self.folder(table)):
+    def _writable_folder(self, table: str, partition_by: Sequence[str]) -> str:
+        stored, folder = self.definition(table), self.folder(table)
+        if stored.external if stored else self.has(table) and not self._storage.exists(folder):
+            raise ValueError(f"{table} lies outside {self.location}, where the warehouse writes nothing.")
+        if compaction.unfinished_swaps(self._storage, folder):
             raise RuntimeError(f"A compaction of {table} stopped midway. Run it again first.")
-        for entry in storage.list(self.folder(table)):
-            if not entry.name.startswith(f"{partition_by[0]}="):
-                raise ValueError(f"{table} is not split by {', '.join(partition_by)}: it holds {entry.name}.")
+        for name in self._storage.names(folder):
+            if not name.startswith(f"{partition_by[0]}="):
+                raise ValueError(f"{table} is not split by {', '.join(partition_by)}: it holds {name}.")
+        return folder
+
+    def _after_write(self, table: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
+        if not self.versions(table):
+            self._define(table, Definition("parquet", dict(rows.dtypes), partition_by))
+        elif self.has(table):
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _define(self, table: str, stored: Definition) -> DataFrame:
+        self.drop(table)
+        self._log(table).append(asdict(stored))
+        self._register(table, stored)
+        return self._table(table, stored)
+
+    def _stamp(self, table: str) -> str:
+        return f"Version {self.versions(table)[-1]} in {self.location}"
 
-    def _register(self, table: str, columns: Columns, partition_by: Sequence[str]) -> None:
+    def _register(self, table: str, stored: Definition) -> None:
+        options = {**stored.options, "path": self._path(table, stored)}
+        listed = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
+        split = f"PARTITIONED BY ({', '.join(map(identifier, stored.partition_by))})" if stored.partition_by else ""
+        self.drop(table)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({ddl(columns)}) USING parquet "
-            f"PARTITIONED BY ({', '.join(map(identifier, partition_by))}) LOCATION {_literal(self.folder(table))}"
+            f"CREATE TABLE {self.name(table)} ({ddl(stored.columns)}) USING {stored.format} OPTIONS ({listed}) "
+            f"{split} COMMENT {_literal(self._stamp(table))}"
         )
-        self.spark.catalog.recoverPartitions(self.name(table))
+        if stored.partition_by:
+            self.spark.catalog.recoverPartitions(self.name(table))
+
+    def _table(self, table: str, stored: Definition) -> DataFrame:
+        return self.spark.table(self.name(table)).selectExpr(*map(identifier, stored.columns))
