@@ -1,12 +1,14 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import JANUARY, UNLISTED, at, data_files, frame, trip
+from tripflow.models.build import build_models
 from tripflow.plans.incremental import StagedTrips, build_revenue, refresh_revenue
 from tripflow.schemas import GREEN, YELLOW
-from tripflow.sources import partitions
+from tripflow.sources.storage import Storage
 
 LATER = date(2020, 1, 1)
 
@@ -40,29 +42,44 @@ def green_rows(table):
     return table.read().where("service_type = 'Green'").select("pickup_datetime", "vendorid", "file_month", "outcome")
 
 
-def test_merging_inserts_updates_and_keeps_and_can_be_repeated(spark, table, tmp_path):
-    elsewhere = [f"{tmp_path}/service_type=Yellow", f"{tmp_path}/service_type=Green/pickup_month=2019-02-01"]
-    untouched = list(map(data_files, elsewhere))
-    for _ in range(2):
+def test_merging_inserts_updates_and_keeps_and_writes_each_touched_month_once(spark, table, tmp_path):
+    before = set(table.read().inputFiles())
+    for merges in (1, 2):
         table.merge({GREEN: frame(spark, GREEN, NEW)})
         assert_same_rows(green_rows(table), MERGED)
-    assert all(untouched) and list(map(data_files, elsewhere)) == untouched
-
+        assert len(data_files(str(tmp_path))) == len(before) + 2 * merges
+    untouched = {"/".join(path.split("/")[-3:-1]) for path in before.intersection(table.read().inputFiles())}
+    assert untouched == {"service_type=Yellow/pickup_month=2019-01-01", "service_type=Green/pickup_month=2019-02-01"}
 
-def test_a_merge_that_stops_while_replacing_a_month_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def stop_with_the_old_files_gone(*_arguments):
-        for path in data_files(f"{tmp_path}/service_type=Green/pickup_month=2019-01-01"):
-            path.unlink()
-        raise InterruptedError
 
+def test_a_merge_that_stops_changes_nothing_and_can_be_run_again(spark, table, monkeypatch):
+    before = table.read().collect()
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(partitions, "replace_partitions", stop_with_the_old_files_gone)
+        patched.setattr(Storage, "rename", Mock(side_effect=InterruptedError))
         table.merge({GREEN: frame(spark, GREEN, NEW)})
+    assert_same_rows(table.read(), before)
 
     table.merge({GREEN: frame(spark, GREEN, NEW)})
     assert_same_rows(green_rows(table), MERGED)
 
 
+def test_a_refresh_after_a_build_opens_only_the_raw_months_that_it_needs(spark, warehouse, zones):
+    february, march = date(2019, 2, 1), date(2019, 3, 1)
+    filed = {JANUARY: "2019-01-05", february: "2019-02-05", march: "2019-01-06"}
+    rows = [trip(GREEN, pickup, file_month=month) for month, pickup in filed.items()]
+    warehouse.append(GREEN.table, frame(spark, GREEN, rows), ["file_month"])
+    warehouse.append(YELLOW.table, frame(spark, YELLOW, []), ["file_month"])
+    build_models(warehouse, zones, ["monthly_zone_revenue"], run_checks=False)
+    for path in data_files(f"{warehouse.folder(GREEN.table)}/file_month={february}"):
+        path.write_bytes(b"must not be opened")
+
+    new = frame(spark, GREEN, [trip(GREEN, "2019-01-07", file_month=LATER)])
+    warehouse.append(GREEN.table, new, ["file_month"])
+    refresh_revenue(warehouse, {GREEN: warehouse.read(GREEN.table)}, {GREEN: new}, zones)
+    revenue = warehouse.read("monthly_zone_revenue").select("pickup_month", "total_monthly_trips")
+    assert_same_rows(revenue, [(JANUARY, 3), (february, 1)])
+
+
 def test_refresh_rebuilds_affected_months_only_and_drops_emptied_ones(spark, warehouse, zones):
     old = [trip(GREEN, "2019-01-05"), trip(GREEN, "2019-02-05"), trip(GREEN, "2019-03-05"), trip(GREEN, None)]
     new = [

@@ -53,7 +53,9 @@ def test_a_day_filter_reaches_the_scan_which_reads_only_what_it_needs(spark, gen
 
 
 def test_ten_checks_read_each_raw_table_once(spark, generated_dir, plan_of):
-    plan = plan_of(QUERIES["staging_check_report"](spark, generated_dir))
+    # An adaptive plan shows the reuse of a shuffle only after it has run.
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(QUERIES["staging_check_report"](spark, generated_dir))
     assert plan.count("green_tripdata.parquet") == plan.count("yellow_tripdata.parquet") == 1
 
 

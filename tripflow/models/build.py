@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from functools import partial
 from typing import Literal
@@ -11,23 +11,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.trips import PAYMENT_TYPES, register_payment_label
-from tripflow.models.facts import fhv_facts, taxi_facts, zone_revenue
+from tripflow.models.facts import BY_PICKUP_MONTH, fhv_facts, pickups_by_file, taxi_facts, with_pickup_month, zone_revenue
 from tripflow.models.staging import stage_fhv_trips, stage_taxi_trips, trial_sample
 from tripflow.models.zones import zone_dimension
 from tripflow.operators.frames import union_all
 from tripflow.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, check_report, raise_on_error
-from tripflow.schemas import FHV, GREEN, YELLOW, Service
+from tripflow.schemas import FHV, GREEN, TAXIS, YELLOW, Service
+from tripflow.session import map_concurrently
 from tripflow.sources.warehouse import Warehouse, as_view
+from tripflow.workspace import materialize
 
 
 @dataclass(frozen=True)
 class Model:
-    """A function of other models or of source tables, kept as a session view or a stored table."""
+    """A function of other models or of source tables, kept as a view or a stored table.
+
+    A table with a ``month_column`` is split by service and by that column's month.
+    """
 
     stored_as: Literal["view", "table"]
     inputs: tuple[str, ...]
     define: Callable[..., DataFrame]
     sampled_in_trials: bool = False
+    month_column: str | None = None
+
+    def rows(self, inputs: Iterable[DataFrame], trial: bool = False) -> DataFrame:
+        rows = self.define(*inputs)
+        return trial_sample(rows) if trial and self.sampled_in_trials else rows
 
 
 def _taxi_staging(service: Service) -> Model:
@@ -44,11 +54,15 @@ MODELS = {
         "table",
         ("stg_green_trips", "stg_yellow_trips", "dim_zones"),
         lambda green, yellow, zones: taxi_facts({GREEN: green, YELLOW: yellow}, zones),
+        month_column="pickup_datetime",
     ),
     "fact_fhv_trips": Model("table", ("stg_fhv_trips", "dim_zones"), fhv_facts),
-    "monthly_zone_revenue": Model("table", ("fact_trips",), zone_revenue),
+    "monthly_zone_revenue": Model("table", ("fact_trips",), zone_revenue, month_column="revenue_month"),
 }
 
+# Stored with the facts, so that a refresh knows which raw months it need not open.
+FILE_INDEX = "pickups_by_file"
+
 
 def _staging_checks(model: str, dropoff_severity: Literal["warn", "error"]) -> list[Check]:
     return [
@@ -106,6 +120,13 @@ def _with_upstream(names: Collection[str]) -> list[str]:
     return [name for name in MODELS if name in needed]
 
 
+def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
+    """Store a new version of a model in its layout, and return it in the model's own columns."""
+    if month_column := MODELS[name].month_column:
+        return warehouse.replace(name, with_pickup_month(rows, month_column), BY_PICKUP_MONTH).drop("pickup_month")
+    return warehouse.replace(name, rows)
+
+
 def build_models(
     warehouse: Warehouse,
     zone_lookup: DataFrame | None = None,
@@ -115,7 +136,7 @@ def build_models(
     run_checks: bool = True,
     fail_on_error: bool = False,
 ) -> Build:
-    """Build the named models and their inputs from the warehouse's raw tables, replacing old ones.
+    """Build the named models and their inputs from the warehouse's raw tables, as new versions.
 
     ``zone_lookup``, if given, is first stored as the table of that name. With ``trial``, the taxi staging
     views hold only a repeatable sample. The check report is stored as the table ``check_report``; a failed
@@ -126,19 +147,28 @@ def build_models(
     if zone_lookup is not None:
         warehouse.replace("zone_lookup", zone_lookup)
 
-    built: dict[str, DataFrame] = {}
+    views = {}
+    for name in order:
+        if MODELS[name].stored_as == "view":
+            views[name] = as_view(name, MODELS[name].rows(map(warehouse.read, MODELS[name].inputs), trial))
+            warehouse.record_view(name, trial=trial)
+    checks = [check for check in CHECKS if run_checks and check.model in views]
+
+    # A view that feeds both a table and its checks is computed once for the two.
+    shared = sorted({check.model for check in checks} & {each for name in order for each in MODELS[name].inputs})
+    computed = map_concurrently(warehouse.spark, lambda name: materialize(views[name], name), shared)
+    built = views | dict(zip(shared, computed))
     for name in order:
-        model = MODELS[name]
-        rows = model.define(*(built[each] if each in MODELS else warehouse.read(each) for each in model.inputs))
-        if trial and model.sampled_in_trials:
-            rows = trial_sample(rows)
-        built[name] = as_view(name, rows) if model.stored_as == "view" else warehouse.replace(name, rows)
+        if name not in views:
+            inputs = (built[each] if each in MODELS else warehouse.read(each) for each in MODELS[name].inputs)
+            built[name] = store_model(warehouse, name, MODELS[name].rows(inputs))
+    if "fact_trips" in built:
+        warehouse.replace(FILE_INDEX, pickups_by_file({service: warehouse.read(service.table) for service in TAXIS}))
 
-    checks = [check for check in CHECKS if run_checks and check.model in built]
     if not checks:
-        return Build(built, None)
+        return Build(built | views, None)
     report = check_report({**built, "zone_lookup": warehouse.read("zone_lookup")}, checks)
     report = warehouse.replace("check_report", report)
     if fail_on_error:
         raise_on_error(report)
-    return Build(built, report)
+    return Build(built | views, report)

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import month_of
 from tripflow.functions.trips import ratio
-from tripflow.models.staging import STAGED_TAXI, unite_services
+from tripflow.models.staging import STAGED_TAXI, stage_taxi_trips, unite_services
 from tripflow.models.zones import join_zone, known_zones
 from tripflow.schemas import MODEL_AMOUNT, TIME, Service
 
+# The stored taxi models are split by these. All records of a trip share them, so each part can be rebuilt alone.
+BY_PICKUP_MONTH = ("service_type", "pickup_month")
+
+REVENUE_KEY = ("revenue_zone", "revenue_month", "service_type")
+
 # The sums in the revenue table, with the fact column that each adds up.
 REVENUE_SUMS = {
     "revenue_monthly_fare": "fare_amount",
@@ -27,6 +32,19 @@ REVENUE_SUMS = {
 }
 
 
+def with_pickup_month(rows: DataFrame, time_column: str = "pickup_datetime") -> DataFrame:
+    return rows.withColumn("pickup_month", month_of(F.col(time_column)))
+
+
+def pickups_by_file(raw: Mapping[Service, DataFrame]) -> DataFrame:
+    """Which file months hold rows of which pickup months, of the raw rows that staging looks at."""
+    months = {
+        service: with_pickup_month(rows.dropna(subset="vendorid"), service.pickup).select("pickup_month", "file_month")
+        for service, rows in raw.items()
+    }
+    return unite_services(months).distinct()
+
+
 def _between_known_zones(staged: DataFrame, zones: DataFrame) -> DataFrame:
     known = known_zones(zones)
     for end in ("pickup", "dropoff"):
@@ -42,6 +60,10 @@ def taxi_facts(staged: Mapping[Service, DataFrame], zones: DataFrame) -> DataFra
     return trips.select(*leading, *(name for name in STAGED_TAXI if name not in leading))
 
 
+def facts_from_raw(raw: Mapping[Service, DataFrame], zones: DataFrame) -> DataFrame:
+    return taxi_facts({service: stage_taxi_trips(rows, service) for service, rows in raw.items()}, zones)
+
+
 def fhv_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:
     """The staged for-hire trips that start and end in a known zone, with the drop-off zone named."""
     return _between_known_zones(staged, zones).select(

@@ -22,13 +22,15 @@ def staged_taxis_of(data: Dataset, carry: Sequence[str] = ()) -> dict[Service, D
 
 
 def taxi_facts_of(data: Dataset) -> DataFrame:
-    """The dataset's taxi facts, as a plan that stores nothing."""
-    return taxi_facts(staged_taxis_of(data), data.zones())
+    """The dataset's taxi facts: its stored table if it has one, or else a plan that stores nothing."""
+    stored = data.stored("fact_trips")
+    return taxi_facts(staged_taxis_of(data), data.zones()) if stored is None else stored.drop("pickup_month")
 
 
 def fhv_facts_of(data: Dataset) -> DataFrame:
-    """The dataset's for-hire facts, as a plan that stores nothing."""
-    return fhv_facts(stage_fhv_trips(data.trips(FHV)), data.zones())
+    """The dataset's for-hire facts: its stored table if it has one, or else a plan that stores nothing."""
+    stored = data.stored("fact_fhv_trips")
+    return fhv_facts(stage_fhv_trips(data.trips(FHV)), data.zones()) if stored is None else stored
 
 
 def _warehouse_over(data: Dataset, services: Iterable[Service]) -> Warehouse:

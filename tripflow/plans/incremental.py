@@ -9,31 +9,29 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import among_dates, in_months, month_of
-from tripflow.models.facts import taxi_facts, zone_revenue
+from tripflow.functions.times import among_dates, in_months
+from tripflow.models.build import FILE_INDEX, store_model
+from tripflow.models.facts import BY_PICKUP_MONTH, facts_from_raw, pickups_by_file, with_pickup_month, zone_revenue
 from tripflow.models.staging import (
     STAGED_TAXI,
     TRIP_KEY,
     precedence,
     preferred_records,
-    stage_taxi_trips,
-    unite_services,
     with_id_and_label,
 )
-from tripflow.operators.frames import union_all
+from tripflow.operators.frames import small_frame, union_all
 from tripflow.operators.ranking import ascending
 from tripflow.schemas import AMOUNT, MODEL_AMOUNT, Service
-from tripflow.sources.partitions import PartitionedTable, gather
+from tripflow.sources.partitions import gather
+from tripflow.sources.versions import PartitionedTable
 from tripflow.sources.warehouse import Warehouse
 
 RawTrips = Mapping[Service, DataFrame]
 PickupMonths = Mapping[Service, Collection[date | None]]
 
-BY_PICKUP_MONTH = ("service_type", "pickup_month")
-
 # Amounts are stored at their own precision, which Parquet keeps as plain integers, and widened on reading.
 MERGED_TRIPS = {
     "service_type": "string",
@@ -44,10 +42,6 @@ MERGED_TRIPS = {
 }
 
 
-def _with_pickup_month(rows: DataFrame, time_column: str = "pickup_datetime") -> DataFrame:
-    return rows.withColumn("pickup_month", month_of(F.col(time_column)))
-
-
 def _partitions(months: PickupMonths) -> list[tuple[str, date | None]]:
     return [(service.label, month) for service, own in months.items() for month in own]
 
@@ -83,9 +77,9 @@ class StagedTrips:
             return new if old.isEmpty() else _preferred(union_all([old, new]), service)
 
         def change(stored: DataFrame) -> DataFrame:
-            return _with_pickup_month(with_id_and_label(union_all(merged(stored, service) for service in raw)))
+            return with_pickup_month(with_id_and_label(union_all(merged(stored, service) for service in raw)))
 
-        self._table.rewrite(_partitions(pickup_months(raw)), change)
+        self._table.rewrite(_partitions(_pickup_months(raw, pickups_by_file(raw).collect())), change)
 
 
 def _preferred(candidates: DataFrame, service: Service) -> DataFrame:
@@ -96,16 +90,16 @@ def _preferred(candidates: DataFrame, service: Service) -> DataFrame:
     return ranked.where(F.col("_place") == 1).withColumn("outcome", outcome)
 
 
-def pickup_months(raw: RawTrips) -> dict[Service, set[date | None]]:
-    """Per service, the pickup months of the rows that staging would keep. None stands for no pickup time."""
-    months = unite_services(
-        {
-            service: rows.where(F.col("vendorid").isNotNull()).select(month_of(F.col(service.pickup)).alias("month"))
-            for service, rows in raw.items()
-        }
-    )
-    found = months.distinct().collect()
-    return {service: {row.month for row in found if row.service_type == service.label} for service in raw}
+def _pickup_months(services: Collection[Service], index: Collection[Row]) -> dict[Service, set[date | None]]:
+    """Per service, the pickup months in rows of :func:`pickups_by_file`. None stands for no pickup time."""
+    return {service: {row.pickup_month for row in index if row.service_type == service.label} for service in services}
+
+
+def _raw_rows_of(raw: DataFrame, service: Service, months: Collection[date | None], index: Collection[Row]) -> DataFrame:
+    """The raw rows picked up in the months. File months that the index knows to hold none are not opened."""
+    own = [row for row in index if row.service_type == service.label]
+    needless = {row.file_month for row in own} - {row.file_month for row in own if row.pickup_month in months}
+    return raw.where(~among_dates(F.col("file_month"), needless) & in_months(F.col(service.pickup), months))
 
 
 def in_pickup_months(months: PickupMonths) -> Column:
@@ -117,35 +111,32 @@ def in_pickup_months(months: PickupMonths) -> Column:
     return within
 
 
-def _monthly_facts(raw: RawTrips, zones: DataFrame) -> DataFrame:
-    staged = {service: stage_taxi_trips(rows, service) for service, rows in raw.items()}
-    return _with_pickup_month(taxi_facts(staged, zones))
-
-
-def _monthly_revenue(facts: DataFrame) -> DataFrame:
-    return _with_pickup_month(zone_revenue(facts), "revenue_month")
-
-
 def build_revenue(warehouse: Warehouse, raw: RawTrips, zones: DataFrame) -> None:
-    """Store ``fact_trips`` and ``monthly_zone_revenue`` in full, split so that they can be refreshed."""
-    facts = warehouse.replace("fact_trips", _monthly_facts(raw, zones), BY_PICKUP_MONTH)
-    warehouse.replace("monthly_zone_revenue", _monthly_revenue(facts), BY_PICKUP_MONTH)
+    """Store ``fact_trips`` and ``monthly_zone_revenue`` as a model build does, from any raw rows and unchecked."""
+    facts = store_model(warehouse, "fact_trips", facts_from_raw(raw, zones))
+    store_model(warehouse, "monthly_zone_revenue", zone_revenue(facts))
+    warehouse.replace(FILE_INDEX, pickups_by_file(raw))
 
 
 def refresh_revenue(warehouse: Warehouse, raw: RawTrips, new: RawTrips, zones: DataFrame) -> PickupMonths:
-    """In the tables of :func:`build_revenue`, rebuild the months that new rows were picked up in.
+    """In the stored fact and revenue tables, rebuild the months that new rows were picked up in.
 
     ``raw`` is all raw rows, the ``new`` ones included. The files of other months are not touched, and
     everything written can be derived again, so a refresh that stops is simply run again. Returns the
     months that were rebuilt.
     """
-    months = pickup_months(new)
-    affected = {service: raw[service].where(in_months(F.col(service.pickup), own)) for service, own in months.items()}
+    arrived = pickups_by_file(new)
+    index = set(arrived.collect())
+    months = _pickup_months(new, index)
+    if warehouse.versions(FILE_INDEX):
+        index.update(warehouse.read(FILE_INDEX).collect())
+        warehouse.replace(FILE_INDEX, small_frame(warehouse.spark, index, dict(arrived.dtypes)).coalesce(1))
+    affected = {service: _raw_rows_of(raw[service], service, own, index) for service, own in months.items()}
 
     def replace_months(table: str, rows: DataFrame) -> None:
         warehouse.replace_partitions(table, gather(rows, BY_PICKUP_MONTH), BY_PICKUP_MONTH, _partitions(months))
 
-    replace_months("fact_trips", _monthly_facts(affected, zones))
+    replace_months("fact_trips", with_pickup_month(facts_from_raw(affected, zones)))
     new_facts = warehouse.read("fact_trips").where(in_pickup_months(months))
-    replace_months("monthly_zone_revenue", _monthly_revenue(new_facts))
+    replace_months("monthly_zone_revenue", with_pickup_month(zone_revenue(new_facts), "revenue_month"))
     return months

@@ -7,6 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.models.facts import facts_from_raw, zone_revenue
+from tripflow.models.stored import revenue_changes
 from tripflow.plans.incremental import RawTrips, StagedTrips, build_revenue, in_pickup_months, refresh_revenue
 from tripflow.plans.layouts import build_day_table, store_with_zone_names
 from tripflow.schemas import FHV, FHVHV, TAXIS
@@ -53,6 +55,12 @@ def refresh_zone_revenue(spark: SparkSession, data_dir: str, new_from: date = da
     build_revenue(warehouse, old, data.zones())
     months = refresh_revenue(warehouse, {service: data.trips(service) for service in TAXIS}, new, data.zones())
 
-    revenue = warehouse.read("monthly_zone_revenue").withColumn("refreshed", in_pickup_months(months))
-    key = ["revenue_zone", "revenue_month", "service_type"]
-    return revenue.select(*key, *revenue.drop(*key, "pickup_month").columns)
+    return warehouse.read("monthly_zone_revenue").withColumn("refreshed", in_pickup_months(months)).drop("pickup_month")
+
+
+def compare_revenue_versions(spark: SparkSession, data_dir: str, new_from: date = date(2020, 1, 1)) -> DataFrame:
+    """Store revenue from the files before ``new_from``, then from all files, and list the figures that changed."""
+    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    for raw in (_old_and_new(data, new_from)[0], {service: data.trips(service) for service in TAXIS}):
+        warehouse.replace("monthly_zone_revenue", zone_revenue(facts_from_raw(raw, data.zones())))
+    return revenue_changes(warehouse, *warehouse.versions("monthly_zone_revenue"))

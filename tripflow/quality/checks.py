@@ -1,12 +1,13 @@
 """Declarative checks on the columns of a model.
 
-Each check can list its own violations. :func:`check_report` counts the failures of many checks while
-reading each model only once.
+Each check can list its own violations. :func:`check_report` counts the failures of many checks in one
+aggregation per model; only uniqueness needs a grouping of its own.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal
@@ -14,10 +15,13 @@ from typing import ClassVar, Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.operators.frames import broadcast_if_small, small_frame, union_all
+from tripflow.operators.frames import broadcast_if_small, union_all
 
 Models = Mapping[str, DataFrame]
 
+# While failures are counted, this column says how many of the model's rows a row stands for.
+ROWS = "_rows"
+
 
 class ChecksFailed(Exception):
     """A check of severity ``error`` found violations."""
@@ -41,13 +45,9 @@ class Check(ABC):
         """The rows that could break the rule."""
         return F.col(self.column).isNotNull()
 
-    def failures(self, occurrences: Column) -> Column:
-        """How many failures a suspect value stands for, given how many rows have it."""
-        return occurrences
-
-    def excused_values(self, models: Models) -> DataFrame | None:
-        """Suspect values that another model shows to be in order, under the checked column's name."""
-        return None
+    def counted(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        """The rows with whatever the check has to look up, and the aggregate over them that counts its failures."""
+        return rows, F.count_if(self.suspects())
 
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
@@ -60,8 +60,9 @@ class Unique(Check):
 
     name = "unique"
 
-    def failures(self, occurrences: Column) -> Column:
-        return (occurrences > 1).cast("bigint")
+    def counted(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        values = rows.groupBy(self.column).agg(F.sum(ROWS).alias(ROWS))
+        return values, F.count_if(self.suspects() & (F.col(ROWS) > 1))
 
     def violations(self, models: Models) -> DataFrame:
         return repeated_keys(models[self.model].where(self.suspects()), [self.column])
@@ -90,8 +91,8 @@ class AcceptedValues(Check):
     def suspects(self) -> Column:
         return ~F.col(self.column).isin(*self.values)
 
-    def failures(self, occurrences: Column) -> Column:
-        return F.lit(1)
+    def counted(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        return rows, F.count_distinct(F.when(self.suspects(), F.col(self.column)))
 
     def violations(self, models: Models) -> DataFrame:
         outside = models[self.model].where(self.suspects())
@@ -106,61 +107,38 @@ class Relationship(Check):
     parent: str
     parent_column: str
 
-    def excused_values(self, models: Models) -> DataFrame:
+    def _parents(self, models: Models, name: str) -> DataFrame:
         own_type = models[self.model].schema[self.column].dataType
-        return models[self.parent].select(F.col(self.parent_column).try_cast(own_type).alias(self.column))
+        return models[self.parent].select(F.col(self.parent_column).try_cast(own_type).alias(name))
+
+    def counted(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        parent = f"_parent_{len(rows.columns)}"
+        parents = broadcast_if_small(self._parents(models, parent).distinct())
+        joined = rows.join(parents, F.col(self.column) == F.col(parent), "left")
+        return joined, F.count_if(self.suspects() & F.col(parent).isNull())
 
     def violations(self, models: Models) -> DataFrame:
-        parents = broadcast_if_small(self.excused_values(models))
+        parents = broadcast_if_small(self._parents(models, self.column))
         return models[self.model].where(self.suspects()).join(parents, self.column, "left_anti")
 
 
-def _observation(number: int, check: Check, suspect: Column) -> list[Column]:
-    """What a check notes of a row: whether it is suspect and, if so, its value."""
-    value = F.when(suspect, F.col(check.column).cast("string"))
-    return [F.lit(number).alias("check"), F.coalesce(suspect, F.lit(False)).alias("suspect"), value.alias("value")]
-
-
-def _observations(rows: DataFrame, checks: Mapping[int, Check]) -> DataFrame:
-    """One observation per row and check."""
-    each = [F.struct(*_observation(number, check, check.suspects())) for number, check in checks.items()]
-    return rows.select(F.inline(F.array(*each)))
+def _results(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """The report's rows for checks on one model that can share an aggregation."""
+    rows, results = models[checks[0].model].withColumn(ROWS, F.lit(1)), []
+    for check in checks:
+        rows, failures = check.counted(rows, models)
+        named = {"model": check.model, "check_name": check.name, "column_name": check.column, "severity": check.severity}
+        counts = F.expr(f"coalesce(sum({ROWS}), 0) AS rows_checked"), failures.alias("failures")
+        results.append(F.struct(*(F.lit(text).alias(name) for name, text in named.items()), *counts))
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
 def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``rows_checked``, its ``failures`` and a ``status`` of pass, warn or error.
-
-    All checks share one aggregation that counts their suspect values. Parents are looked up after that,
-    per distinct value, so a value that most rows share costs no more than any other.
-    """
-    numbered = dict(enumerate(checks))
-    observed = union_all(
-        _observations(models[model], {number: check for number, check in numbered.items() if check.model == model})
-        for model in dict.fromkeys(check.model for check in checks)
-    )
-    values = observed.groupBy(*observed.columns).count()
-    failing = F.col("suspect")
-
-    excused = [
-        parents.select(*_observation(number, check, F.lit(True)), F.lit(True).alias("excused"))
-        for number, check in numbered.items()
-        if (parents := check.excused_values(models)) is not None
-    ]
-    if excused:
-        values = values.join(broadcast_if_small(union_all(excused).distinct()), observed.columns, "left")
-        failing &= F.col("excused").isNull()
-
-    by_check = [F.when(F.col("check") == number, check.failures(F.col("count"))) for number, check in numbered.items()]
-    found = values.groupBy("check").agg(
-        F.sum("count").alias("rows_checked"), F.sum(F.when(failing, F.coalesce(*by_check))).alias("failures")
-    )
-
-    declared = small_frame(
-        observed.sparkSession,
-        [(number, check.model, check.name, check.column, check.severity) for number, check in numbered.items()],
-        {"check": "int", "model": "string", "check_name": "string", "column_name": "string", "severity": "string"},
-    )
-    report = declared.join(found, "check", "left").fillna(0).drop("check")
+    """One row per check with its ``rows_checked``, its ``failures`` and a ``status`` of pass, warn or error."""
+    together = defaultdict(list)
+    for check in checks:
+        together[check if isinstance(check, Unique) else check.model].append(check)
+    report = union_all(_results(models, group) for group in together.values())
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
