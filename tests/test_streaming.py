@@ -1,5 +1,7 @@
 """Streams that are fed in several lots, stopped, restarted, and made to repeat a batch."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 from unittest.mock import MagicMock
@@ -12,11 +14,14 @@ from tests.compare import assert_same_rows, connect
 from tests.samples import JANUARY, at, data_files, deliver, frame, message, trip, write_table
 from tripflow.definitions import sql_definition
 from tripflow.schemas import FHV, GREEN, YELLOW
-from tripflow.sources.topics import RIDE_TOPICS, FolderTopics, KafkaTopics, MessageLog
+from tripflow.sources.dataset import Dataset
+from tripflow.sources.topics import RIDE_TOPICS, WINDOW_COUNTS_TOPIC, FolderTopics, KafkaTopics, MessageLog
+from tripflow.sources.versions import PartitionedTable
 from tripflow.streaming import files, jobs
 from tripflow.streaming.codecs import decode_delimited, with_float_amounts
+from tripflow.streaming.finished_windows import WINDOW_COUNT
 from tripflow.streaming.live_table import LiveTable
-from tripflow.streaming.sinks import Streams, start_together
+from tripflow.streaming.sinks import Console, Streams, start_together
 
 JOBS = {
     "stream_parse_rides": lambda log, topics, zones, streams: jobs.parse_rides(log, streams, topics=()),
@@ -102,17 +107,53 @@ def test_a_ride_counts_in_six_windows_and_each_output_has_its_own_progress(log,
     assert {path.name for path in Path(streams.folder, "checkpoints").iterdir()} == {"rides_all", "window_counts"}
 
 
-def test_finished_windows_leave_the_state_and_wild_clocks_close_none(log, topics, streams):
+def open_windows(spark, streams):
+    return PartitionedTable(spark, streams.output_folder("open_windows"), WINDOW_COUNT)
+
+
+def test_finished_windows_leave_the_state_and_wild_clocks_close_none(spark, log, topics, streams):
     record(log, [ride("2019-01-15 08:00"), ride("2088-01-01 00:00", arrival="2019-01-15 08:01")])
     assert jobs.publish_window_counts(log, topics, streams).wait().count() == 0
 
     too_late = ride("2019-01-15 08:00", arrival="2019-01-15 10:00:01")
     record(log, [ride("2019-01-15 08:00", arrival="2019-01-15 10:00"), too_late, ride("2019-01-15 10:05")])
-    running = jobs.publish_window_counts(log, topics, streams)
-    assert_same_rows(
-        running.wait().select("msg_key", "msg_value"), [(b"7", b"2019-01-15 07:55:00, 2019-01-15 08:05:00, 7, 2")]
-    )
-    assert running.queries[0].lastProgress.stateOperators[0].numRowsTotal == 3
+    published = jobs.publish_window_counts(log, topics, streams).wait().select("msg_key", "msg_value")
+    assert_same_rows(published, [(b"7", b"2019-01-15 07:55:00, 2019-01-15 08:05:00, 7, 2")])
+
+    record(log, [ride("2019-01-15 10:05")])
+    assert jobs.publish_window_counts(log, topics, streams).wait().count() == 1
+    assert open_windows(spark, streams).read().count() == 3
+
+
+def test_a_ride_that_breaks_the_order_of_arrival_is_reported(spark, log, topics, streams, caplog):
+    for lot in ([ride("2019-01-15 08:00"), ride("2019-01-15 10:05")], [ride("2019-01-15 08:04"), ride("2019-01-15 08:05")]):
+        record(log, lot)
+        assert jobs.publish_window_counts(log, topics, streams).wait().count() == 1
+    assert open_windows(spark, streams).note()["missed_rides"] == 1 and "out of order" in caplog.text
+
+
+def test_topics_of_unequal_rate_read_file_by_file_give_the_windows_of_one_batch(spark, generated_dir, tmp_path, streams):
+    messages = pq.read_table(f"{generated_dir}/ride_messages.parquet").sort_by("msg_time").to_pylist()
+    for topic in RIDE_TOPICS:
+        own = [each for each in messages if each["topic"] == topic]
+        for number, start in enumerate(range(0, len(own), 400)):
+            write_table(tmp_path / topic / f"{number}.parquet", "ride_messages", own[start : start + 400])
+            os.utime(tmp_path / topic / f"{number}.parquet", (time.time() + number,) * 2)
+    topics = FolderTopics(spark, str(tmp_path), files_per_batch=1)
+
+    jobs.publish_window_counts(topics, topics, streams).wait()
+    lose_last_commit(streams)
+    published = jobs.publish_window_counts(topics, topics, streams).wait()
+
+    expected = connect(generated_dir).execute(sql_definition("stream_window_counts_to_topic")).fetchall()
+    assert_same_rows(published.selectExpr("window_start", "window_end", "pulocationid", "string(msg_key)", "rides"), expected)
+    assert len(list(tmp_path.glob(f"{WINDOW_COUNTS_TOPIC}/_batches/*"))) > 4
+
+
+def test_a_batch_that_is_published_again_adds_nothing(spark, topics):
+    for batch in ("one", "one", "two"):
+        topics.publish_once(frame(spark, "ride_messages", [message(0, batch)]), "out", batch)
+    assert_same_rows(topics.read("out").select("msg_value"), [(b"one",), (b"two",)])
 
 
 def test_a_long_log_can_be_replayed_file_by_file(spark, log, streams):
@@ -130,6 +171,45 @@ def test_a_late_ride_joins_two_spells(log, streams):
     assert_same_rows(jobs.demand_spells(log, streams).wait().select("rides"), [(3,), (1,)])
 
 
+def test_a_spell_runs_past_midnight_although_a_batch_leaves_older_days_alone(log, streams):
+    record(log, [ride("2019-01-15 23:58")])
+    jobs.demand_spells(log, streams).wait()
+    before = data_files(streams.output_folder("demand_spells"))
+    record(log, [ride("2019-01-16 00:03")])
+    assert_same_rows(jobs.demand_spells(log, streams).wait(), [(7, at("2019-01-15 23:58"), at("2019-01-16 00:03"), 2)])
+    added = data_files(streams.output_folder("demand_spells")).items() ^ before.items()
+    assert [path.parent.name for path, _ in added] == ["day=2019-01-16"]
+
+
+def test_all_leaders_are_stored_and_the_whole_result_is_shown(spark, log, topics, zones, tmp_path):
+    shown = []
+    streams = Streams(str(tmp_path / "shown"), None, lambda rows: shown.append(rows.count()))
+    for day in (15, 16):
+        record(log, [ride(f"2019-01-{day} {hour:02}:55", location=place) for hour in range(10) for place in range(5)])
+        leaders = jobs.hourly_top_pickups(log, zones, streams).wait()
+        jobs.ride_job(log, topics, streams).wait()
+    assert shown == [30, 300, 60, 600]
+    assert all("/hourly_leaders/" in path for path in leaders.inputFiles())
+
+
+@pytest.mark.parametrize("rows, printed", [(2, 2), (None, 30)])
+def test_the_console_prints_as_many_rows_as_asked(spark, capsys, rows, printed):
+    Console(rows)(spark.range(30).selectExpr("repeat('x', 50) AS value"))
+    assert capsys.readouterr().out.count("x" * 50) == printed
+
+
+def test_the_archive_has_each_message_once_under_its_local_day(log, streams):
+    for partition, value in enumerate([None, b""]):
+        record(log, [message(5, value, "2019-01-15 04:59:59.5") | {"msg_partition": partition}])
+        jobs.archive_topics(log, streams, zone="America/New_York").wait()
+    lose_last_commit(streams)
+    local = at("2019-01-14 23:59:59.5"), date(2019, 1, 14)
+    assert_same_rows(
+        jobs.archive_topics(log, streams, zone="America/New_York").wait(),
+        [("rides_green", 0, 5, b"0", None, *local), ("rides_green", 1, 5, b"0", b"", *local)],
+    )
+
+
 def test_the_leader_is_shown_after_each_batch(log, tmp_path):
     shown = []
     streams = Streams(str(tmp_path / "live"), "100 milliseconds", lambda rows: shown.append(tuple(rows.first())))
@@ -145,12 +225,11 @@ def test_the_leader_is_shown_after_each_batch(log, tmp_path):
 
 def test_an_upsert_rewrites_only_the_days_of_its_batch(log, streams):
     record(log, [ride("2019-01-15 08:00"), ride("2019-01-16 08:00")])
-    jobs.monitor_topics(log, streams, topics=()).wait()
-    first_day = f"{streams.output_folder('topic_health')}/day=2019-01-15"
-    before = data_files(first_day)
+    before = set(jobs.monitor_topics(log, streams, topics=()).wait().inputFiles())
     record(log, [ride("2019-01-16 08:30")])
-    assert_same_rows(jobs.monitor_topics(log, streams, topics=()).wait().select("messages"), [(1,), (2,)])
-    assert before and data_files(first_day) == before
+    health = jobs.monitor_topics(log, streams, topics=()).wait()
+    assert_same_rows(health.select("messages"), [(1,), (2,)])
+    assert [Path(path).parent.name for path in before.intersection(health.inputFiles())] == ["day=2019-01-15"]
 
 
 def test_messages_that_are_no_rides_are_set_aside_with_their_value(log, streams):
@@ -201,6 +280,12 @@ def test_published_files_reach_the_delimited_jobs_over_the_bridge(spark, landing
     assert_same_rows(jobs.count_pickups(delimited, streams).wait(), [(1, 3)])
 
 
+def test_bridged_rides_keep_their_arrival_and_so_finish_windows(spark, generated_dir, topics, streams):
+    bridged = jobs.json_to_delimited(Dataset(spark, generated_dir).json_messages(), topics, streams).wait()
+    assert bridged.where("year(msg_time) <> 2019").isEmpty()
+    assert jobs.publish_window_counts(topics, topics, streams).wait().count() > bridged.count()
+
+
 def test_watching_loads_each_new_file_once(landing, lake, streams):
     deliver(landing.folder, GREEN, "2019-01", [trip(GREEN)] * 2)
     deliver(landing.folder, YELLOW, "2019-03", [trip(YELLOW)])
@@ -227,28 +312,32 @@ def test_a_folder_topic_does_not_mix_batches_with_a_stream(spark, log, topics, s
         topics.publisher(log.subscribe(), "batches")
 
 
-def test_kafka_records_become_messages_in_the_rides_time_zone(spark):
+def test_kafka_records_become_messages_in_the_rides_time_zone_and_keep_it_when_republished(spark):
     records = spark.sql(
-        "SELECT binary('7') AS key, binary('ride') AS value, 'rides_green' AS topic, 0 AS partition, "
-        "5L AS offset, TIMESTAMP '2019-01-15 13:00:00.25Z' AS timestamp"
+        "SELECT binary('7') AS key, binary('ride') AS value, 'rides_green' AS topic, 2 AS partition, 5L AS offset, "
+        "TIMESTAMP '2019-01-15 13:00:00.25Z' AS timestamp, NULL::array<struct<key: string, value: binary>> AS headers"
     )
     kafka = KafkaTopics(spark, "broker.invalid:9092", zone="Europe/Berlin")
     messages = kafka.as_messages(records)
-    assert_same_rows(messages, [(RIDE_TOPICS[0], 5, b"7", b"ride", at("2019-01-15 14:00:00.25"))])
-    assert kafka.as_records(messages).dtypes == [("key", "binary"), ("value", "binary")]
+    assert_same_rows(messages, [(RIDE_TOPICS[0], 2, 5, b"7", b"ride", at("2019-01-15 14:00:00.25"))])
+    assert kafka.as_records(messages.drop("msg_time")).dtypes == [("key", "binary"), ("value", "binary")]
+
+    position = "'rides_green' AS topic", "2 AS partition", "5L AS offset", "now() AS timestamp"
+    assert_same_rows(kafka.as_messages(kafka.as_records(messages).selectExpr("*", *position)), messages)
 
 
 def test_kafka_is_subscribed_from_the_earliest_message_and_written_by_topic(spark):
     session, messages = MagicMock(), MagicMock()
     connection = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
-    kafka = KafkaTopics(session, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"})
+    kafka = KafkaTopics(session, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"}, messages_per_batch=9)
+    subscription = {"subscribe": "rides_green,rides_fhv", "startingOffsets": "earliest", "includeHeaders": "true"}
 
     kafka.subscribe(*RIDE_TOPICS)
     kafka.publisher(messages, "rides_all")
 
     for side, options in [
-        (session.readStream, {"subscribe": "rides_green,rides_fhv", "startingOffsets": "earliest"}),
-        (messages.select.return_value.writeStream, {"topic": "rides_all"}),
+        (session.readStream, {**subscription, "maxOffsetsPerTrigger": "9"}),
+        (messages.selectExpr.return_value.writeStream, {"topic": "rides_all"}),
     ]:
         side.format.assert_called_once_with("kafka")
         side.format.return_value.options.assert_called_once_with(**connection, **options)

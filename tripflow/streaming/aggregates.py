@@ -1,17 +1,19 @@
 """What is computed on rides. Each function takes decoded rides, as a stream or as a batch.
 
 All are aggregations, so each task combines its own rides before the shuffle, and a location or a ride
-that makes up much of the stream reaches the state store as one row per task.
+that makes up much of the stream is passed on as one row per task.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripflow.functions.times import as_instant, as_wall_clock, hour_start
+from tripflow.functions.times import epoch_seconds, hour_start
 from tripflow.models.zones import join_zone, known_zones
 from tripflow.operators.ranking import top_per_group, with_place
 from tripflow.schemas import AMOUNT_SUM, DELIMITED_RIDE
@@ -37,6 +39,18 @@ def _interval(span: timedelta) -> Column:
     return F.expr(f"INTERVAL '{_seconds(span)}'")
 
 
+def is_timely(delay: timedelta) -> Column:
+    """Whether a ride arrived within the delay after its pickup."""
+    return _delay().between(_interval(timedelta(0)), _interval(delay))
+
+
+def add_up(parts: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Rows that agree in all but the measures as one, with the measures' sums under their own types."""
+    types = dict(parts.dtypes)
+    sums = [F.sum(name).cast(types[name]).alias(name) for name in measures]
+    return parts.groupBy(*(name for name in types if name not in measures)).agg(*sums)
+
+
 def by_popularity() -> list[Column]:
     """Most rides first; ties go to the least location, with the unknown location last."""
     return [F.desc("rides"), F.asc_nulls_last("pulocationid")]
@@ -66,29 +80,22 @@ def ranked(counts: DataFrame) -> DataFrame:
     return with_place(counts, by_popularity())
 
 
-def window_counts(rides: DataFrame, length: str, slide: str) -> DataFrame:
-    """Rides per pickup location and sliding window of pickup time.
+def pane_of(*spans: timedelta) -> Column:
+    """The number of the pickup's pane: of the longest stretches of whole seconds that divide all the spans."""
+    seconds = math.gcd(*(int(span.total_seconds()) for span in spans))
+    return F.floor(epoch_seconds(F.col(PICKUP)) / seconds).alias("pane")
 
-    There is no watermark, so a late ride always counts and the state of every window is kept.
-    """
-    counts = rides.groupBy(F.window(PICKUP, length, slide), "pulocationid").agg(_rides())
-    return counts.selectExpr("window.start AS window_start", "window.end AS window_end", "pulocationid", "rides")
 
+def windows_of_panes(panes: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """Each pane's ``rides`` once for every window that it lies in. Any one of its pickups tells which those are."""
+    windows = panes.select(F.window(PICKUP, _seconds(length), _seconds(slide)), "pulocationid", "rides")
+    return windows.selectExpr("window.start AS window_start", "window.end AS window_end", "pulocationid", "rides")
 
-def timely_window_counts(rides: DataFrame, length: str, slide: str, delay: timedelta) -> DataFrame:
-    """Like :func:`window_counts` for rides that arrive within the delay, dropping finished windows' state.
 
-    Timeliness goes by each message's own arrival time, before the watermark sees it. So a clock
-    that is years ahead cannot close every window, and batch boundaries do not decide what is late.
-    Spark's watermark starts at 1970, so arrival times must be later than that, as a broker's are.
-    """
-    timely = rides.where(_delay().between(_interval(timedelta(0)), _interval(delay)))
-    timely = timely.select(as_instant(F.col(PICKUP)).alias("event_time"), "pulocationid")
-    windows = timely.withWatermark("event_time", _seconds(delay)).groupBy(
-        F.window("event_time", length, slide), "pulocationid"
-    )
-    bounds = [as_wall_clock(F.col(f"window.{bound}")).alias(f"window_{bound}") for bound in ("start", "end")]
-    return windows.agg(_rides()).select(*bounds, "pulocationid", "rides")
+def window_count_parts(rides: DataFrame, length: timedelta, slide: timedelta) -> DataFrame:
+    """Counts that add up to the rides per location and sliding window. Each ride is counted once, in its pane."""
+    panes = rides.groupBy(pane_of(length, slide), "pulocationid").agg(F.max(PICKUP).alias(PICKUP), _rides())
+    return windows_of_panes(panes, length, slide)
 
 
 def hourly_counts(rides: DataFrame) -> DataFrame:
@@ -115,11 +122,22 @@ def first_sightings(rides: DataFrame) -> DataFrame:
     return seen.where("is_new").drop("is_new")
 
 
-def demand_spells(rides: DataFrame, gap: str) -> DataFrame:
-    """Per location, the runs of rides in which none is more than the gap after the one before."""
-    spells = rides.dropna(subset=[PICKUP, "pulocationid"]).groupBy("pulocationid", F.session_window(PICKUP, gap))
-    spells = spells.agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), _rides())
-    return spells.drop("session_window")
+def spell_parts(rides: DataFrame, gap: timedelta) -> DataFrame:
+    """Each location's rides in stretches no longer than the gap, within one day. No spell ends inside such a part."""
+    placed = rides.dropna(subset=[PICKUP, "pulocationid"])
+    parts = placed.groupBy("pulocationid", F.col(PICKUP).cast("date").alias("day"), pane_of(gap))
+    return parts.agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), _rides()).drop("day", "pane")
+
+
+def join_spells(parts: DataFrame, gap: timedelta, within: Sequence[str] = ()) -> DataFrame:
+    """Per location, the runs of parts in which none starts more than the gap after those before have ended."""
+    keys = ["pulocationid", *within]
+    in_order = Window.partitionBy(*keys).orderBy("first_pickup")
+    ended = F.max("last_pickup").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    marked = parts.withColumn("starts_anew", F.col("first_pickup") - ended > _interval(gap))
+    spells = marked.withColumn("spell", F.count_if("starts_anew").over(in_order)).groupBy(*keys, "spell")
+    first, last = F.min("first_pickup").alias("first_pickup"), F.max("last_pickup").alias("last_pickup")
+    return spells.agg(first, last, F.sum("rides").alias("rides")).drop("spell")
 
 
 def topic_health(rides: DataFrame, delay: timedelta) -> DataFrame:
@@ -130,7 +148,7 @@ def topic_health(rides: DataFrame, delay: timedelta) -> DataFrame:
         F.count_if(F.col(PICKUP).isNull()).alias("no_pickup_time"),
         F.count_if(_delay() < none).alias("future_dated"),
         F.count_if(_delay() > allowed).alias("late"),
-        F.count_if(_delay().between(none, allowed)).alias("on_time"),
+        F.count_if(is_timely(delay)).alias("on_time"),
     )
 
 

@@ -35,10 +35,12 @@ def _message(key: Column, value: Column) -> list[Column]:
     return [key.cast("string").cast("binary").alias("msg_key"), value.cast("binary").alias("msg_value")]
 
 
-def encode_delimited(rows: DataFrame, columns: Iterable[str], key: str | None = None) -> DataFrame:
-    """One message per row. A null becomes an empty field, so that the others keep their positions."""
+def encode_delimited(
+    rows: DataFrame, columns: Iterable[str], key: str | None = None, carry: Iterable[str] = ()
+) -> DataFrame:
+    """One message per row, beside the columns in ``carry``. A null becomes an empty field, so the others stay put."""
     fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in columns]
-    return rows.select(*_message(F.col(key) if key else F.lit(None), F.concat_ws(SEPARATOR, *fields)))
+    return rows.select(*_message(F.col(key) if key else F.lit(None), F.concat_ws(SEPARATOR, *fields)), *carry)
 
 
 def decode_delimited(messages: DataFrame, columns: Columns = DELIMITED_RIDE) -> DataFrame:

@@ -10,16 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import read_value
-from tripflow.schemas import DELIMITED_RIDE, JSON_RIDE, TIME
+from tripflow.schemas import DELIMITED_RIDE, JSON_RIDE
 from tripflow.session import default_settings
 from tripflow.sources.topics import ALL_RIDES_TOPIC, RIDE_TOPICS, WINDOW_COUNTS_TOPIC, MessageSource, Topics
 from tripflow.streaming import aggregates
-from tripflow.streaming.aggregates import ALLOWED_DELAY, by_popularity, most_popular_first
+from tripflow.streaming.aggregates import ALLOWED_DELAY, PICKUP, add_up, by_popularity, most_popular_first
 from tripflow.streaming.codecs import decode_delimited, decode_json, encode_delimited, with_float_amounts
+from tripflow.streaming.finished_windows import WINDOW_COUNT, FinishedWindows
+from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.sinks import Running, Streams, start_together
 
-WINDOW_COUNT = {"window_start": TIME, "window_end": TIME, "pulocationid": "bigint", "rides": "bigint"}
-
 TEXT_CODES = ("vendor_id", "payment_type")
 
 STATE_ON_DISK = {
@@ -29,14 +29,35 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-MERGE_SESSIONS_BEFORE_SHUFFLE = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-
 
 def _rides(source: MessageSource) -> DataFrame:
     """The delimited rides of the green and the for-hire topic, as one stream."""
     return decode_delimited(source.subscribe(*RIDE_TOPICS))
 
 
+def _pickups(source: MessageSource) -> DataFrame:
+    """Only the time and place of :func:`_rides`. Spark prunes no columns across the edge of a batch."""
+    return _rides(source).select(PICKUP, "pulocationid")
+
+
+def archive_topics(
+    source: MessageSource, streams: Streams, topics: Sequence[str] = RIDE_TOPICS, zone: str = "UTC"
+) -> Running:
+    """Append every message once and unchanged to an archive split by topic and day of arrival.
+
+    The source gives its times in UTC; the archive has them on the wall clock of ``zone``.
+    """
+    arrival = F.convert_timezone(F.lit("UTC"), F.lit(zone), "msg_time")
+    messages = source.subscribe(*topics).withColumns({"arrival_time": arrival, "arrival_date": arrival.cast("date")})
+    archived = messages.drop("msg_time").withColumnRenamed("msg_offset", "partition_offset")
+    return streams.append("archive", archived, partition_by=["topic", "arrival_date"])
+
+
+def live_rides(source: MessageSource, streams: Streams, name: str = "live_rides") -> LiveTable:
+    """Expose the parsed rides of both topics to SQL under a name."""
+    return LiveTable(_rides(source).select("topic", *DELIMITED_RIDE), name, streams)
+
+
 def parse_rides(source: MessageSource, streams: Streams, topics: Sequence[str] = RIDE_TOPICS) -> Running:
     """Append every message of the topics as a typed delimited ride, with its topic and offset."""
     rides = with_float_amounts(decode_delimited(source.subscribe(*topics)))
@@ -56,7 +77,8 @@ def decode_json_rides(source: MessageSource, streams: Streams, topics: Sequence[
 def json_to_delimited(source: MessageSource, target: Topics, streams: Streams) -> Running:
     """Republish the JSON rides of both topics as delimited rides, under the same topic names in the target.
 
-    This is the bridge from what the file publisher sends to what the other jobs here consume.
+    This is the bridge from what the file publisher sends to what the other jobs here consume. Rides keep their
+    time of arrival, by which those jobs judge whether they are late.
     """
     if source == target:
         raise ValueError("The delimited rides need other topics than the JSON rides that they are made from.")
@@ -66,7 +88,7 @@ def json_to_delimited(source: MessageSource, target: Topics, streams: Streams) -
         rides = rides.withColumnRenamed("pu_location_id", "pulocationid")
         # These two are free text in a JSON ride, and could bring a separator with them.
         rides = rides.withColumns({name: read_value(F.col(name), DELIMITED_RIDE[name]) for name in TEXT_CODES})
-        return streams.publish(encode_delimited(rides, DELIMITED_RIDE, key="pulocationid"), target, topic)
+        return streams.publish(encode_delimited(rides, DELIMITED_RIDE, "pulocationid", ["msg_time"]), target, topic)
 
     both = start_together(*(partial(republish, topic) for topic in RIDE_TOPICS))
     return Running(both.queries, lambda: target.read(*RIDE_TOPICS))
@@ -79,15 +101,20 @@ def merge_topics(source: MessageSource, target: Topics, streams: Streams) -> Run
 
 
 def ride_job(
-    source: MessageSource, target: Topics, streams: Streams, length: str = "1 hour", slide: str = "10 minutes"
+    source: MessageSource,
+    target: Topics,
+    streams: Streams,
+    length: timedelta = timedelta(hours=1),
+    slide: timedelta = timedelta(minutes=10),
 ) -> Running:
     """Merge the ride topics and, alongside, count pickups in sliding windows. The result is the counts."""
     return start_together(
         lambda: merge_topics(source, target, streams),
-        lambda: streams.upsert(
+        lambda: streams.accumulate(
             "window_counts",
-            aggregates.window_counts(_rides(source), length, slide),
-            keys=["window_start", "pulocationid"],
+            _pickups(source),
+            partial(aggregates.window_count_parts, length=length, slide=slide),
+            partial(add_up, measures=["rides"]),
             day_of="window_start",
             shown=lambda counts: counts.orderBy(*by_popularity(), F.desc("window_start")),
         ),
@@ -116,8 +143,8 @@ def publish_window_counts(
     source: MessageSource,
     target: Topics,
     streams: Streams,
-    length: str = "10 minutes",
-    slide: str = "5 minutes",
+    length: timedelta = timedelta(minutes=10),
+    slide: timedelta = timedelta(minutes=5),
     delay: timedelta = ALLOWED_DELAY,
 ) -> Running:
     """Publish each window's pickup counts once, when the window is finished. State stays bounded.
@@ -125,25 +152,27 @@ def publish_window_counts(
     Messages are keyed by location and carry the fields of ``WINDOW_COUNT``. The result is the output
     topic with those fields decoded.
     """
-    counts = aggregates.timely_window_counts(_rides(source), length, slide, delay)
-    messages = encode_delimited(counts, WINDOW_COUNT, key="pulocationid")
-    publishing = streams.publish(messages, target, WINDOW_COUNTS_TOPIC)
-    return publishing.transform(partial(decode_delimited, columns=WINDOW_COUNT))
+    rides, topic = _rides(source), WINDOW_COUNTS_TOPIC
+    windows = FinishedWindows(rides.sparkSession, streams.output_folder("open_windows"), RIDE_TOPICS, length, slide, delay)
 
+    def publish(finished: DataFrame, name: str) -> None:
+        target.publish_once(encode_delimited(finished, WINDOW_COUNT, key="pulocationid"), topic, name)
 
-def hourly_top_pickups(source: MessageSource, zones: DataFrame, streams: Streams, places: int = 3) -> Running:
-    """Keep the most popular pickup locations of every clock hour, with their zone names."""
+    writer = windows.arrivals(rides).writeStream.outputMode("update").foreachBatch(partial(windows.take, deliver=publish))
+    return streams.start(rides.sparkSession, topic, writer, lambda: decode_delimited(target.read(topic), WINDOW_COUNT))
 
-    def leaders(counts: DataFrame) -> DataFrame:
-        return aggregates.hourly_leaders(counts, zones, places)
 
-    return streams.upsert(
+def hourly_top_pickups(source: MessageSource, zones: DataFrame, streams: Streams, places: int = 3) -> Running:
+    """Keep a stored table of the most popular pickup locations of every clock hour, with their zone names."""
+    return streams.accumulate(
         "hourly_counts",
-        aggregates.hourly_counts(_rides(source)),
-        keys=["hour_start", "pulocationid"],
+        _pickups(source),
+        aggregates.hourly_counts,
+        partial(add_up, measures=["rides"]),
         day_of="hour_start",
-        shown=lambda counts: leaders(counts).orderBy(F.desc("hour_start"), "place"),
-    ).transform(leaders)
+        derived=("hourly_leaders", partial(aggregates.hourly_leaders, zones=zones, places=places)),
+        shown=lambda leaders: leaders.orderBy(F.desc("hour_start"), "place"),
+    )
 
 
 def distinct_rides(source: MessageSource, streams: Streams) -> Running:
@@ -157,24 +186,41 @@ def distinct_rides(source: MessageSource, streams: Streams) -> Running:
         return streams.append_updates("distinct_rides", rides)
 
 
-def demand_spells(source: MessageSource, streams: Streams, gap: str = "5 minutes") -> Running:
-    """Keep the spells of unbroken demand at each location. A late ride may join two of them."""
-    spells = aggregates.demand_spells(_rides(source), gap)
-    with default_settings(spells.sparkSession, MERGE_SESSIONS_BEFORE_SHUFFLE):
-        return streams.snapshot("demand_spells", spells)
+def demand_spells(source: MessageSource, streams: Streams, gap: timedelta = timedelta(minutes=5)) -> Running:
+    """Keep the spells of unbroken demand at each location. A late ride may join two of them.
+
+    They are stored cut at midnight, so that a batch concerns only its own days, and joined across it when read.
+    """
+    return streams.accumulate(
+        "demand_spells",
+        _pickups(source),
+        partial(aggregates.spell_parts, gap=gap),
+        partial(aggregates.join_spells, gap=gap, within=["day"]),
+        day_of="first_pickup",
+    ).transform(partial(aggregates.join_spells, gap=gap))
 
 
 def monitor_topics(
     source: MessageSource, streams: Streams, topics: Sequence[str] = RIDE_TOPICS, delay: timedelta = ALLOWED_DELAY
 ) -> Running:
     """Keep hourly figures on how many delimited rides a given allowed delay would lose."""
-    health = aggregates.topic_health(decode_delimited(source.subscribe(*topics)), delay)
-    return streams.upsert("topic_health", health, keys=["arrival_hour", "topic"], day_of="arrival_hour")
+    return streams.accumulate(
+        "topic_health",
+        decode_delimited(source.subscribe(*topics)).select("topic", "msg_time", PICKUP),
+        partial(aggregates.topic_health, delay=delay),
+        partial(add_up, measures=["messages", "no_pickup_time", "future_dated", "late", "on_time"]),
+        day_of="arrival_hour",
+    )
 
 
 def upsert_zone_revenue(
     source: MessageSource, zones: DataFrame, streams: Streams, topics: Sequence[str] = RIDE_TOPICS
 ) -> Running:
     """Keep a stored table of daily rides and revenue per pickup zone current from a stream of JSON rides."""
-    revenue = aggregates.daily_zone_revenue(decode_json(source.subscribe(*topics)), zones)
-    return streams.upsert("daily_zone_revenue", revenue, keys=["pickup_date", "locationid"], day_of="pickup_date")
+    return streams.accumulate(
+        "daily_zone_revenue",
+        decode_json(source.subscribe(*topics)).select(PICKUP, "pu_location_id", "total_amount"),
+        partial(aggregates.daily_zone_revenue, zones=zones),
+        partial(add_up, measures=["rides", "total_amount"]),
+        day_of="pickup_date",
+    )

@@ -13,20 +13,22 @@ from tripflow.streaming.sinks import Streams
 class LiveTable:
     """Stores a stream's rows as they arrive and shows them under a name in the session.
 
-    The name is a view over the folder, which is listed anew by every query, so it follows the stream.
+    The name is a view over the folder. Every query takes the committed files from the file sink's log, so it follows
+    the stream without listing anything.
     """
 
     def __init__(self, rows: DataFrame, name: str, streams: Streams):
-        self._spark = rows.sparkSession
-        self._name = identifier(name)
-        folder = streams.output_folder(name)
-        # An empty file gives the view its column types before the first message arrives.
-        small_frame(self._spark, [], dict(rows.dtypes)).write.parquet(f"{folder}/batch=-1", mode="ignore")
+        self._spark, self._name = rows.sparkSession, identifier(name)
+        storage, folder, seed = Storage(self._spark), streams.output_folder(name), streams.output_folder(f"{name}_seed")
+        # An empty file starts a first batch without any message, whose output gives the view its column types.
+        small_frame(self._spark, [], dict(rows.dtypes)).write.parquet(seed, mode="ignore")
+        self.running = streams.append(name, self._spark.readStream.schema(rows.schema).parquet(seed).union(rows))
+        while not storage.names(f"{folder}/_spark_metadata") and not self.running.queries[0].awaitTermination(0.05):
+            continue
         self._spark.sql(
             f"CREATE OR REPLACE TEMPORARY VIEW {self._name} AS SELECT {', '.join(map(identifier, rows.columns))} "
-            f"FROM parquet.{identifier(Storage(self._spark).absolute(folder))}"
+            f"FROM parquet.{identifier(storage.absolute(folder))}"
         )
-        self.running = streams.append_updates(name, rows)
 
     def sql(self, template: str) -> DataFrame:
         """Wait for the messages that are there now, then run the SQL with ``{table_name}`` filled in."""

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from tripflow.schemas import DELIMITED_RIDE
 from tripflow.sources.dataset import Dataset
-from tripflow.sources.topics import RIDE_TOPICS, FolderTopics, MessageLog
+from tripflow.sources.topics import FolderTopics, MessageLog
 from tripflow.streaming import jobs
 from tripflow.streaming.codecs import decode_delimited, with_float_amounts
-from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.sinks import Streams
 from tripflow.workspace import new_folder
 
@@ -52,10 +51,10 @@ def stream_decode_json_rides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_json_to_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON rides of both topics, republished as delimited rides, as text."""
+    """The JSON rides of both topics, republished as delimited rides, as text with their time of arrival."""
     recorded = Dataset(spark, data_dir).json_messages()
     republished = jobs.json_to_delimited(recorded, _new_topics(spark), _replay(spark)).wait()
-    return republished.select("topic", *(F.col(name).cast("string") for name in ("msg_key", "msg_value")))
+    return republished.select("topic", *(F.col(name).cast("string") for name in ("msg_key", "msg_value")), "msg_time")
 
 
 def stream_merge_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +89,7 @@ def stream_live_sql(
     spark: SparkSession, data_dir: str, table_name: str = "live_rides", template: str = RIDES_BY_PAYMENT_TYPE
 ) -> DataFrame:
     """The answer to a SQL template on the parsed rides, which are exposed under the table name."""
-    rides = decode_delimited(_messages(spark, data_dir).subscribe(*RIDE_TOPICS)).select("topic", *DELIMITED_RIDE)
-    table = LiveTable(rides, table_name, _replay(spark))
+    table = jobs.live_rides(_messages(spark, data_dir), _replay(spark), table_name)
     table.running.wait()
     return table.sql(template)
 

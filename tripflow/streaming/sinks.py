@@ -15,19 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tripflow.operators.frames import small_frame
 from tripflow.session import default_settings, is_local
-from tripflow.sources.partitions import PartitionedTable
 from tripflow.sources.storage import Storage, named_folder
 from tripflow.sources.topics import Topics
+from tripflow.sources.versions import PartitionedTable
 
 Display = Callable[[DataFrame], None]
 Reader = Callable[[], DataFrame]
 Transform = Callable[[DataFrame], DataFrame]
 
 
-def console(rows: DataFrame) -> None:
-    """Print the first rows of a result with their values in full."""
-    rows.show(truncate=False)
+@dataclass(frozen=True)
+class Console:
+    """Prints a result with its values in full: its first ``rows`` rows, or all of them if that is None."""
+
+    rows: int | None = 20
+
+    def __call__(self, result: DataFrame) -> None:
+        result.show(result.count() if self.rows is None else self.rows, truncate=False)
 
 
 @dataclass(frozen=True)
@@ -78,12 +84,12 @@ class Streams:
 
     Each output has a name and its own checkpoint; starting it again with the same folder resumes it.
     With ``interval=None`` a stream works off the messages that are there and ends. ``display`` is shown
-    the current result after each batch, by the jobs that have one to show.
+    the whole current result after each batch, by the jobs that have one to show.
     """
 
     folder: str
     interval: str | None = "5 seconds"
-    display: Display | None = console
+    display: Display | None = Console()
 
     def output_folder(self, name: str) -> str:
         return named_folder(f"{self.folder}/outputs", name)
@@ -120,39 +126,66 @@ class Streams:
 
     def snapshot(self, name: str, rows: DataFrame, shown: Transform | None = None) -> Running:
         """Store the whole result of an aggregation anew after each batch; for results of modest size."""
-        read = self._reader(name, rows)
+        table = PartitionedTable(rows.sparkSession, self.output_folder(name), dict(rows.dtypes))
 
         def write(batch: DataFrame, _number: int) -> None:
-            batch.write.parquet(self.output_folder(name), mode="overwrite")
-            self._show(read(), shown)
-
-        return self.start(rows.sparkSession, name, rows.writeStream.outputMode("complete").foreachBatch(write), read)
-
-    def upsert(
-        self, name: str, rows: DataFrame, keys: Sequence[str], day_of: str, shown: Transform | None = None
+            table.replace(batch)
+            self._show(table.read, shown)
+
+        writer = rows.writeStream.outputMode("complete").foreachBatch(write)
+        return self.start(rows.sparkSession, name, writer, table.read)
+
+    def accumulate(
+        self,
+        name: str,
+        rows: DataFrame,
+        summarize: Transform,
+        merge: Transform,
+        day_of: str,
+        derived: tuple[str, Transform] | None = None,
+        shown: Transform | None = None,
     ) -> Running:
-        """Insert or update the totals that each batch changes, in a table split by the day of a key.
+        """Merge a summary of each batch into a stored table that is split by the day of one of its columns.
 
-        Only the days that a batch touches are rewritten and shown, so a batch costs the same however long
-        the job has run. It holds totals, not increments, so replaying it changes nothing.
+        The table is the only state, and a batch rewrites only the days that it touches, so neither memory nor the
+        cost of a batch grows with the job's age. Each rewrite notes its batch, which makes a replay change nothing.
+
+        ``merge`` gets stored and new rows together, with their ``day``. ``derived`` names a second table, then the
+        job's result, and says how a day of it follows from that day of the first.
         """
-        columns = {**dict(rows.dtypes), "day": "date"}
-        table = PartitionedTable(rows.sparkSession, self.output_folder(name), columns, ["day"])
+        spark = rows.sparkSession
+        nothing = summarize(small_frame(spark, [], dict(rows.dtypes)))
+        totals = self._day_table(name, nothing)
+        result = self._day_table(derived[0], derived[1](nothing)) if derived else totals
 
-        def read() -> DataFrame:
-            return table.read().drop("day")
+        def dated(summary: DataFrame) -> DataFrame:
+            return summary.withColumn("day", F.col(day_of).cast("date"))
 
-        def write(batch: DataFrame, _number: int) -> None:
-            days = table.upsert(batch.withColumn("day", F.col(day_of).cast("date")), keys)
-            self._show(days.drop("day"), shown)
+        def read() -> DataFrame:
+            return result.read().drop("day")
 
-        return self.start(rows.sparkSession, name, rows.writeStream.outputMode("update").foreachBatch(write), read)
+        def write(batch: DataFrame, number: int) -> None:
+            new = dated(summarize(batch)).persist()
+            try:
+                days = new.select(F.col("day").cast("string")).distinct().collect()
+                if totals.note().get("batch") != number:
+                    totals.rewrite(days, lambda stored: merge(stored.unionByName(new)), batch=number)
+            finally:
+                new.unpersist()
+            if derived:
+                result.rewrite(days, lambda _outdated: dated(derived[1](totals.read(days))))
+            self._show(read, shown)
+
+        return self.start(spark, name, rows.writeStream.foreachBatch(write), read)
+
+    def _day_table(self, name: str, like: DataFrame) -> PartitionedTable:
+        return PartitionedTable(like.sparkSession, self.output_folder(name), dict(like.dtypes, day="date"), ["day"])
 
     def _reader(self, name: str, rows: DataFrame) -> Reader:
         spark, folder = rows.sparkSession, self.output_folder(name)
         Storage(spark).make_folder(folder)
         return lambda: spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
 
-    def _show(self, stored: DataFrame, shown: Transform | None) -> None:
+    def _show(self, read: Reader, shown: Transform | None) -> None:
         if self.display and shown:
-            self.display(shown(stored))
+            self.display(shown(read()))
