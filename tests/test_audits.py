@@ -1,12 +1,15 @@
 """Audits on cases small enough to check by eye."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from tests.compare import assert_same_rows
-from tests.samples import JANUARY, frame, message, trip
-from tripflow.quality import message_audits, trip_audits
+from tests.samples import JANUARY, UNLISTED, frame, message, trip
+from tripflow.quality import file_audits, message_audits, trip_audits
 from tripflow.schemas import GREEN
 from tripflow.sources.dataset import in_common_shape
+from tripflow.streaming.codecs import decode_delimited
+
+FEBRUARY = date(2019, 2, 1)
 
 
 def green(spark, rows):
@@ -19,26 +22,68 @@ def test_each_charge_is_reversed_at_most_once(spark):
     assert_same_rows(trip_audits.refund_summary(green(spark, rows)), [("green", JANUARY, 3, 2, 27, 17)])
 
 
-def test_a_gap_a_dip_and_a_spike_raise_alerts_and_a_stray_clock_does_not(spark):
-    weekly = [20, 20, 20, 20, 0, 20, 20, 20, 9, 41, 20, 10]
-    days = [JANUARY + timedelta(weeks=week) for week, count in enumerate(weekly) for _ in range(count)]
-    rows = [trip(GREEN, str(day)) for day in days]
-    alerts = trip_audits.volume_alerts(green(spark, [*rows, trip(GREEN, "2008-01-01"), trip(GREEN, None)]))
+def test_alerts_stay_within_the_delivered_months(spark):
+    daily = dict.fromkeys(range(1, 32), 40) | {3: 0, 22: 12, 23: 90, 24: 21, 29: 0}
+    rows = [trip(GREEN, f"2019-01-{day:02}") for day, count in daily.items() for _ in range(count)]
+    strays = [trip(GREEN, pickup) for pickup in ("2008-01-01", "2019-02-03", None)]
     assert_same_rows(
-        alerts.drop("service"),
+        trip_audits.volume_alerts(green(spark, rows + strays)).drop("service"),
         [
-            (date(2019, 1, 29), 0, 20.0, "missing"),
-            (date(2019, 2, 26), 9, 20.0, "low"),
-            (date(2019, 3, 5), 41, 20.0, "high"),
-            (date(2019, 3, 26), 0, 15.0, "missing"),
-            (date(2019, 4, 2), 0, 15.0, "missing"),
+            (date(2019, 1, 3), 0, None, "missing"),
+            (date(2019, 1, 22), 12, 40.0, "low"),
+            (date(2019, 1, 23), 90, 40.0, "high"),
+            (date(2019, 1, 29), 0, 40.0, "missing"),
         ],
     )
 
 
+def test_a_small_service_is_alerted_to_a_day_without_trips_but_not_to_chance(spark):
+    rows = [trip(GREEN, f"2019-01-{day:02}") for day in (*range(1, 20), *range(21, 32), 25, 25)]
+    assert_same_rows(trip_audits.volume_alerts(green(spark, rows)), [("green", date(2019, 1, 20), 0, 1.0, "missing")])
+
+
 def test_gaps_repeats_and_keys_of_a_topic(spark):
-    ride = ", , , , , , 7"
-    keys = {1: b"7", 2: b"8", 5: None, 6: b"seven"}
-    messages = [message(offset, ride) | {"msg_key": key} for offset, key in keys.items()] + [message(9, None)]
-    audit = message_audits.delivery_audit(frame(spark, "ride_messages", messages))
-    assert_same_rows(audit, [("rides_green", 5, 4, 3, 1, 2)])
+    ride, last = ", , , , , , 7", 3_000_000
+    keys = {100: b"7", 200: b"8", 500: None, 600: b"seven"}
+    messages = [message(offset, ride) | {"msg_key": key} for offset, key in keys.items()]
+    messages += [message(700, None), message(800, ""), message(last, None)]
+    audit = message_audits.delivery_audit(frame(spark, "ride_messages", messages), decode_delimited, "pulocationid")
+    assert_same_rows(audit, [("rides_green", 7, 3, 3, 1, 2, 100, last // 100 - 7)])
+
+
+def test_every_raw_row_has_exactly_one_fate(spark, zones):
+    ends = [(1, 2), (1, 2), (None, UNLISTED), (5, UNLISTED), (1, 5), (6, 1)]
+    rows = [trip(GREEN, vendorid=vendor, pulocationid=a, dolocationid=b) for vendor, (a, b) in enumerate(ends)]
+    rows += [trip(GREEN, vendorid=None), trip(GREEN, vendorid=0, minutes=20, file_month=FEBRUARY)]
+    assert_same_rows(
+        trip_audits.row_reconciliation({GREEN: frame(spark, GREEN, rows)}, zones),
+        [("Green", JANUARY, 7, 1, 0, 1, 1, 2, 2), ("Green", FEBRUARY, 1, 0, 1, 0, 0, 0, 0)],
+    )
+
+
+def test_delays_go_by_calendar_months(spark):
+    pickups = ["2019-02-01", "2019-01-01", "2019-01-31 23:59", "2018-12-31 23:59", None]
+    delays = trip_audits.filing_delays(green(spark, [trip(GREEN, pickup) for pickup in pickups]))
+    assert_same_rows(delays, [("green", -1, 1, 0.25), ("green", 0, 2, 0.75), ("green", 1, 1, 1.0)])
+
+
+def test_a_dropped_column_shows_as_a_jump_in_nulls(spark):
+    rows = [trip(GREEN, extra=extra) for extra in (None, "1", "1", "1")] + [trip(GREEN, extra=None, file_month=FEBRUARY)]
+    profile = trip_audits.null_profile(frame(spark, GREEN, rows), GREEN).where("null_count > 0")
+    assert_same_rows(profile, [("green", JANUARY, "extra", 1, 0.25, None), ("green", FEBRUARY, "extra", 1, 1.0, 0.75)])
+
+
+def test_a_column_drifts_between_types_but_not_into_emptiness(spark):
+    contents = {1: ["A,b,c", "1,x,", "A,b,c", "broken"], 2: ["c,a", "5,1.0", "6,"]}
+    files = [{"file_id": key, "service": "green", "header_line": lines[0]} for key, lines in contents.items()]
+    lines = [{"file_id": key, "line_text": text} for key, lines in contents.items() for text in lines[1:]]
+    assert_same_rows(
+        file_audits.schema_drift(frame(spark, "trip_files", files), frame(spark, "trip_file_lines", lines)),
+        [
+            (1, 1, "a", 0, "bigint", True),
+            (1, 2, "b", 0, "string", False),
+            (1, 3, "c", 1, "empty", False),
+            (2, 1, "c", 0, "bigint", False),
+            (2, 2, "a", 1, "double", True),
+        ],
+    )

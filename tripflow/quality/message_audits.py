@@ -2,36 +2,51 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.text import read_value
-from tripflow.streaming.codecs import decode_delimited
 
+OFFSETS_PER_RANGE_BITS = 20
+
+
+def _offset_steps(messages: DataFrame) -> DataFrame:
+    """Per topic: how many ``times`` each ``step`` lies between neighbouring offsets of a partition.
+
+    Offsets are sorted range by range, and the ranges by their ends, so no task sorts a whole topic.
+    """
+    lane = ["topic", "msg_partition"]
+    offsets = messages.select(*lane, "msg_offset", F.shiftright("msg_offset", OFFSETS_PER_RANGE_BITS).alias("range"))
+    within = F.col("msg_offset") - F.lag("msg_offset").over(Window.partitionBy(*lane, "range").orderBy("msg_offset"))
+    ranges = offsets.groupBy(*lane, "range").agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"))
+    between = F.col("first") - F.lag("last").over(Window.partitionBy(*lane).orderBy("range"))
+    steps = offsets.select("topic", within.alias("step")).union(ranges.select("topic", between))
+    return steps.where("step > 0").groupBy("topic", "step").agg(F.count("*").alias("times"))
 
-def delivery_audit(messages: DataFrame) -> DataFrame:
-    """Per topic of delimited rides: offsets that are missing, values delivered again, and unusable keys.
+
+def _offset_gaps(messages: DataFrame) -> DataFrame:
+    """Per topic: the most common step between offsets, and how many more offsets would fit in at that step."""
+    usual = F.first("step").over(Window.partitionBy("topic").orderBy(F.desc("times"), "step"))
+    steps = _offset_steps(messages).withColumn("usual_step", usual).groupBy("topic", "usual_step")
+    return steps.agg(F.expr("sum(times * greatest(step div usual_step - 1, 0)) AS missing_offsets"))
+
+
+def delivery_audit(messages: DataFrame, decode: Callable[[DataFrame], DataFrame], location_column: str) -> DataFrame:
+    """Per topic: empty values, values delivered again, unusable keys and missing offsets.
 
     A key that is missing, or is not the ride's pickup location, sends the ride to another partition than
     the rest of that location's rides.
     """
-    key, location = F.col("msg_key"), F.col("pulocationid")
+    key, location = F.col("msg_key"), F.col(location_column)
     other_location = ~read_value(key.cast("string"), "bigint").eqNullSafe(location)
-    values = (
-        decode_delimited(messages)
-        .groupBy("topic", "msg_value")
-        .agg(
-            F.count("*").alias("copies"),
-            F.min("msg_offset").alias("first_offset"),
-            F.max("msg_offset").alias("last_offset"),
-            F.count_if(location.isNotNull() & key.isNull()).alias("missing_keys"),
-            F.count_if(location.isNotNull() & key.isNotNull() & other_location).alias("wrong_keys"),
-        )
-    )
-    return values.groupBy("topic").agg(
-        F.sum("copies").alias("messages"),
-        (F.max("last_offset") - F.min("first_offset") + 1 - F.sum("copies")).alias("missing_offsets"),
-        (F.sum("copies") - F.count("*")).alias("repeated_values"),
-        F.sum("missing_keys").alias("missing_keys"),
-        F.sum("wrong_keys").alias("wrong_keys"),
+    value = F.nullif("msg_value", F.lit(b""))
+    topics = decode(messages).groupBy("topic").agg(
+        F.count("*").alias("messages"),
+        F.count_if(value.isNull()).alias("empty_values"),
+        (F.count(value) - F.count_distinct(value)).alias("repeated_values"),
+        F.count_if(location.isNotNull() & key.isNull()).alias("missing_keys"),
+        F.count_if(location.isNotNull() & key.isNotNull() & other_location).alias("wrong_keys"),
     )
+    return topics.join(_offset_gaps(messages), "topic", "left").fillna(0, "missing_offsets")

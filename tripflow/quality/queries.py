@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tripflow.quality.checks import AcceptedValues, Relationship, check_report,
 from tripflow.schemas import FHV, TAXIS
 from tripflow.sources.dataset import Dataset
 from tripflow.sources.warehouse import Warehouse
+from tripflow.streaming.codecs import decode_delimited, decode_json
 from tripflow.workspace import materialize
 
 
@@ -106,11 +109,20 @@ def monthly_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(trip_audits.null_profile(data.trips(service), service) for service in (*TAXIS, FHV))
 
 
-def daily_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a service has no trips, or far fewer or more than on that weekday lately."""
-    return trip_audits.volume_alerts(Dataset(spark, data_dir).all_trips())
+def daily_volume_alerts(spark: SparkSession, data_dir: str, fhvhv_month: date = date(2021, 6, 1)) -> DataFrame:
+    """Delivered days on which a service has no trips, or far fewer or more than on that weekday lately.
+
+    The high-volume table does not say which month was delivered, so ``fhvhv_month`` does.
+    """
+    trips = Dataset(spark, data_dir).all_trips()
+    return trip_audits.volume_alerts(trips.withColumn("file_month", F.coalesce("file_month", F.lit(fhvhv_month))))
 
 
 def topic_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing offsets, repeated deliveries and unusable keys in each recorded topic of delimited rides."""
-    return message_audits.delivery_audit(Dataset(spark, data_dir).delimited_messages().read())
+    """Missing offsets, repeated deliveries and unusable keys in each recorded topic, for both forms of ride."""
+    data = Dataset(spark, data_dir)
+    audits = {
+        "delimited": message_audits.delivery_audit(data.delimited_messages().read(), decode_delimited, "pulocationid"),
+        "json": message_audits.delivery_audit(data.json_messages().read(), decode_json, "pu_location_id"),
+    }
+    return union_all(audit.select(F.lit(form).alias("form"), "*") for form, audit in audits.items())

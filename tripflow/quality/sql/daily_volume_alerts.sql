@@ -1,20 +1,21 @@
 WITH counted AS (
-    SELECT service, pickup_datetime::DATE AS pickup_date, count(*) AS trips
-    FROM ${all_trips}
-    WHERE pickup_datetime IS NOT NULL
-    GROUP BY ALL
+    SELECT service, pickup_datetime::DATE AS pickup_date, count(*) AS trips FROM ${all_trips} GROUP BY ALL
+), delivered AS (
+    SELECT service, file_month FROM ${taxi_trips}
+    UNION SELECT 'fhv', file_month FROM fhv_tripdata
+    UNION SELECT 'fhvhv', DATE '2021-06-01' FROM fhvhv_tripdata
+), calendar AS (
+    SELECT service, unnest(generate_series(min(file_month), last_day(max(file_month)), INTERVAL 1 DAY))::DATE AS pickup_date
+    FROM delivered
+    GROUP BY service
 ), days AS (
-    SELECT DISTINCT service, pickup_date + unnest([0, 7, 14, 21, 28]) AS pickup_date FROM counted
-), weeks_before AS (
-    SELECT service, pickup_date, pickup_date - unnest([7, 14, 21, 28]) AS earlier_date FROM days
-), usual AS (
-    SELECT weeks_before.service, weeks_before.pickup_date, median(coalesce(trips, 0)) AS usual_trips
-    FROM weeks_before
-    LEFT JOIN counted ON counted.service = weeks_before.service AND counted.pickup_date = earlier_date
-    GROUP BY ALL
+    SELECT service, pickup_date, coalesce(counted.trips, 0) AS trips,
+           median(counted.trips) OVER (
+               PARTITION BY service, dayofweek(pickup_date) ORDER BY pickup_date ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING
+           ) AS usual_trips
+    FROM calendar LEFT JOIN counted USING (service, pickup_date)
 )
-SELECT service, pickup_date, coalesce(counted.trips, 0) AS trips, usual_trips,
-       CASE WHEN counted.trips IS NULL THEN 'missing' WHEN counted.trips < usual_trips THEN 'low' ELSE 'high' END
-           AS alert
-FROM usual LEFT JOIN counted USING (service, pickup_date)
-WHERE usual_trips >= 10 AND coalesce(counted.trips, 0) NOT BETWEEN usual_trips / 2 AND usual_trips * 2
+SELECT *, CASE WHEN trips = 0 THEN 'missing' WHEN trips < usual_trips THEN 'low' ELSE 'high' END AS alert
+FROM days
+WHERE trips = 0
+   OR trips NOT BETWEEN usual_trips / 2 AND usual_trips * 2 AND (trips - usual_trips) ** 2 > 9 * (trips + usual_trips) / 2

@@ -90,28 +90,28 @@ def filing_delays(trips: DataFrame) -> DataFrame:
     return delays.agg(F.count("*").alias("trips")).withColumn("delivered_share", delivered)
 
 
-def volume_alerts(trips: DataFrame, factor: float = 2.0, min_usual: int = 10) -> DataFrame:
-    """The days on which a service has ``factor`` times more or fewer trips than usual, or none at all.
+def volume_alerts(trips: DataFrame, factor: float = 2.0, deviations: float = 3.0) -> DataFrame:
+    """The days, from a service's first ``file_month`` through its last, with no trips or an unusual number.
 
-    Usual is the median of the same weekday in the four weeks before, and must be at least ``min_usual``.
-    Each day passes its count on to the four days that look back at it. That gives a day without trips a
-    row too, with no calendar that would have to reach to the year of the wildest clock.
+    A day without trips is always reported. Usual is the median of the period's days with trips on the same weekday
+    in the four weeks before. Unusual is ``factor`` times more or fewer, and beyond so many ``deviations`` of chance.
     """
-    days = (
-        trips.where(F.col("pickup_datetime").isNotNull())
-        .groupBy("service", F.col("pickup_datetime").cast("date").alias("day"))
-        .count()
-        .withColumn("weeks_on", F.explode(F.lit([0, 1, 2, 3, 4])))
-    )
-    own, *before = (F.sum(F.when(F.col("weeks_on") == weeks, F.col("count")).otherwise(0)) for weeks in range(5))
-    median = (sum(before) - F.least(*before) - F.greatest(*before)) / 2
-    compared = days.groupBy("service", F.date_add("day", 7 * F.col("weeks_on")).alias("pickup_date")).agg(
-        own.alias("trips"), median.alias("usual_trips")
+    counted = trips.groupBy("service", F.col("pickup_datetime").cast("date").alias("pickup_date")).agg(
+        F.count("*").alias("trips"), F.min("file_month").alias("first"), F.max("file_month").alias("last")
     )
+    period = counted.groupBy("service").agg(F.sequence(F.min("first"), F.last_day(F.max("last"))).alias("days"))
+    days = period.select("service", F.explode("days").alias("pickup_date"))
+    days = days.join(counted, days.columns, "left").drop("first", "last").fillna(0)
+
+    weeks_before = Window.partitionBy("service", F.weekday("pickup_date")).orderBy("pickup_date").rowsBetween(-4, -1)
+    ordered = F.sort_array(F.collect_list(F.nullifzero("trips")).over(weeks_before))
+    median = "(get(before, int((size(before) - 1) div 2)) + get(before, int(size(before) div 2))) / 2 AS usual_trips"
+    compared = days.withColumn("before", ordered).selectExpr(*days.columns, median)
+
     count, usual = F.col("trips"), F.col("usual_trips")
-    alert = F.when(count == 0, "missing").when(count < usual, "low").otherwise("high")
-    unusual = compared.where((usual >= min_usual) & ~count.between(usual / factor, usual * factor))
-    return unusual.withColumn("alert", alert)
+    beyond_chance = (count - usual) ** 2 > deviations**2 * (count + usual) / 2
+    unusual = compared.where((count == 0) | (beyond_chance & ~count.between(usual / factor, usual * factor)))
+    return unusual.withColumn("alert", F.when(count == 0, "missing").when(count < usual, "low").otherwise("high"))
 
 
 def null_profile(raw: DataFrame, service: Service) -> DataFrame:
