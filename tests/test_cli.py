@@ -1,16 +1,22 @@
+import shlex
+from unittest.mock import Mock
+
 import pytest
 
 from tests.compare import assert_same_rows
 from tests.samples import deliver, trip
-from tripflow.cli import COMMANDS, main
+from tripflow.cli import COMMANDS, STORING_JOBS, main
 from tripflow.quality.checks import ChecksFailed
 from tripflow.schemas import FHV, GREEN, YELLOW
+from tripflow.sources.topics import KafkaTopics
+
+ZONES_CSV = "LocationID,Borough,Zone,service_zone\n1,North,Mill,Boro Zone\n2,South,Quay,\n"
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     """Run a command line in which ``@name`` stands for a path in the test's folder."""
-    return lambda line: main([f"{tmp_path}/{word[1:]}" if word.startswith("@") else word for word in line.split()])
+    return lambda line: main(shlex.split(line.replace("@", f"{tmp_path}/")))
 
 
 @pytest.mark.parametrize("name", COMMANDS)
@@ -24,7 +30,7 @@ def test_the_batch_path_step_by_step(spark, run, tmp_path):
     deliver(tmp_path / "in", GREEN, "2019-01", [trip(GREEN), trip(GREEN, vendorid=2, dolocationid=99)])
     deliver(tmp_path / "in", YELLOW, "2019-01", [trip(YELLOW)])
     deliver(tmp_path / "in", FHV, "2019-01", [trip(FHV)])
-    (tmp_path / "zones.csv").write_text("LocationID,Borough,Zone,service_zone\n1,North,Mill,Boro Zone\n2,South,Quay,\n")
+    (tmp_path / "zones.csv").write_text(ZONES_CSV)
     warehouse = "--warehouse @warehouse --database command_line"
 
     run("backfill --landing @in --lake @lake --service green --year 2019 --months 1")
@@ -42,7 +48,6 @@ def test_the_batch_path_step_by_step(spark, run, tmp_path):
     with pytest.raises(ChecksFailed):
         run(f"build {warehouse} --zones @zones.csv --models stg_green_trips --fail-on-error")
 
-    run(f"build-revenue {warehouse} --zones @zones.csv")
     deliver(tmp_path / "in", GREEN, "2019-02", [trip(GREEN, vendorid=3)])
     run("load-month --landing @in --lake @lake --service green --year 2019 --month 2")
     run(f"load-warehouse --lake @lake {warehouse} --service green --year 2019 --months 2")
@@ -53,6 +58,40 @@ def test_the_batch_path_step_by_step(spark, run, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "staged")).select("vendorid", "outcome"), [(3, "inserted")])
 
 
+def test_reports_sql_and_checks_run_on_what_the_batch_path_stored(spark, run, tmp_path, capsys):
+    deliver(tmp_path / "in", GREEN, "2019-01", [trip(GREEN), trip(GREEN, vendorid=2, dolocationid=99)])
+    deliver(tmp_path / "in", YELLOW, "2019-01", [trip(YELLOW)])
+    deliver(tmp_path / "in", FHV, "2019-01", [trip(FHV)] * 3)
+    (tmp_path / "zones.csv").write_text(ZONES_CSV)
+    run("files-to-revenue --landing @in --lake @lake --warehouse @stored --database loading --zones @zones.csv")
+    run("attach-csv --warehouse @stored --database loading --table external --service fhv --pattern @in/fhv_*")
+    warehouse = "--warehouse @stored --database asking"
+
+    run("query green_trips_on_day --data @stored --output @raw")
+    run("query revenue_year_over_year --data @stored --output @facts")
+    run(f"sql {warehouse} --output @sql --sql 'SELECT count(*), (SELECT count(*) FROM external) AS n FROM stg_green_trips'")
+    raw, facts, answer = (spark.read.parquet(str(tmp_path / name)) for name in ("raw", "facts", "sql"))
+    assert raw.count() == 2
+    assert_same_rows(facts.select("service_type", "revenue"), [("Green", 1.5), ("Yellow", 1.5)])
+    assert_same_rows(answer, [(2, 3)])
+
+    capsys.readouterr()
+    run(f"check {warehouse}")
+    assert "|dropoff_locationid|error|2|1|error|" in capsys.readouterr().out.replace(" ", "")
+    run(f"build-revenue {warehouse} --zones @zones.csv")
+    run(f"compare-revenue {warehouse} --output @changes")
+    assert spark.read.parquet(str(tmp_path / "changes")).isEmpty()
+
+
+def test_kafka_settings_reach_the_job(spark, run, monkeypatch):
+    job = Mock()
+    monkeypatch.setitem(STORING_JOBS, "top-pickup", job)
+    settings = "--kafka-option kafka.security.protocol=SSL --time-zone America/New_York --max-batch 500"
+    run(f"stream top-pickup --topics kafka://broker.invalid:9092 {settings} --state @state")
+    options = {"kafka.security.protocol": "SSL"}
+    assert job.call_args.args[0] == KafkaTopics(spark, "broker.invalid:9092", "America/New_York", options, 500)
+
+
 def test_the_streaming_path(run, tmp_path, capsys):
     deliver(tmp_path, GREEN, "2019-01", [trip(GREEN, pulocationid=4242)] * 3)
     run("publish --file @green_tripdata_2019-01.csv.gz --service green --topics @topics --topic rides_green")
@@ -61,6 +100,8 @@ def test_the_streaming_path(run, tmp_path, capsys):
     run("stream json-to-delimited --topics @topics --output-topics @delimited --state @state --once")
     run("stream ride-job --topics @delimited --state @state --once")
     assert "|2019-01-1507:10:00|2019-01-1508:10:00|4242|3|" in capsys.readouterr().out.replace(" ", "")
+    run("live-sql --topics @delimited --state @state --sql 'SELECT sum(pulocationid) FROM {table_name}'")
+    assert "|12726" in capsys.readouterr().out
 
 
 def test_a_query_writes_its_result(spark, run, tmp_path, empty_dir):

@@ -7,22 +7,24 @@ import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.catalog import dataset_queries
 from tripflow.functions.times import among_dates
+from tripflow.models import stored
 from tripflow.models.build import MODELS, Build, build_models
-from tripflow.plans import conversions, incremental, lake_loads, lake_repair, layouts, upkeep, warehouse_loads
+from tripflow.plans import any_csv, conversions, incremental, lake_loads, lake_repair, layouts, upkeep, warehouse_loads
 from tripflow.schemas import FHV, SERVICES, TAXIS
+from tripflow.sources.compaction import ROWS_PER_FILE
 from tripflow.sources.csv import explore_csv, read_zone_lookup
 from tripflow.sources.database import DEFAULT_BATCH_ROWS, Database
 from tripflow.sources.lake import Lake
-from tripflow.sources.topics import FolderTopics, KafkaTopics, Topics
+from tripflow.sources.topics import RIDE_TOPICS, FolderTopics, KafkaTopics, Topics
 from tripflow.sources.trip_files import Landing, months_of, open_files
 from tripflow.sources.warehouse import Warehouse
 from tripflow.streaming import files, jobs
-from tripflow.streaming.sinks import Streams
+from tripflow.streaming.sinks import Console, Streams
 
 PASSWORD_VARIABLE = "TRIPFLOW_DB_PASSWORD"
 KAFKA_SCHEME = "kafka://"
@@ -54,6 +56,11 @@ def _choice_of(functions: Mapping[str, Callable], metavar: str) -> dict:
     return {"choices": list(functions), "metavar": metavar, "help": described.replace("%", "%%")}
 
 
+def _settings(text: str) -> dict:
+    """An argument of the form KEY=VALUE that may be given several times."""
+    return {"action": "append", "type": lambda pair: pair.split("=", 1), "default": [], "metavar": "KEY=VALUE", "help": text}
+
+
 OPTIONS = {
     "--landing": {"required": True, "help": "folder of delivered monthly CSV files"},
     "--lake": {"required": True, "help": "root folder of the Parquet lake"},
@@ -64,6 +71,14 @@ OPTIONS = {
     "--year": {"required": True, "type": int},
     "--month": {"required": True, "type": int},
     "--months": {"type": int, "nargs": "+", "default": list(range(1, 13)), "help": "default: all twelve"},
+    "--keep-new-columns": {"action": "store_true", "help": "store unknown header names as text columns"},
+    "--trust-unrecorded": {"action": "store_true", "help": "take lake months that another tool wrote as finished"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": f"default: {ROWS_PER_FILE}"},
+    "--type": _settings("a column's name and the SQL type to store it as"),
+    "--all-text": {"action": "store_true", "help": "infer no types"},
+    "--pattern": {"required": True, "help": "a glob of plain or gzip CSV files"},
+    "--sql": {"required": True, "help": "a SQL query; for a stream, {table_name} stands for its table"},
+    "--versions": {"type": int, "nargs": 2, "metavar": ("OLD", "NEW"), "help": "default: the last two"},
     "--parts": {"type": int, "default": 12, "help": "number of Parquet files (default: 12)"},
     "--file": {"required": True, "help": "a plain or gzip CSV file"},
     "--zones": {"required": True, "help": "the zone lookup CSV file"},
@@ -77,16 +92,25 @@ OPTIONS = {
     "--topics": {"required": True, "help": f"{KAFKA_SCHEME}host:port[,host:port], or a folder of topics"},
     "--output-topics": {"help": "where the job publishes, if not where it reads"},
     "--topic": {"required": True},
+    "--names": {"nargs": "+", "default": RIDE_TOPICS, "help": "the topics to read (default: both ride topics)"},
+    "--kafka-option": _settings("an option of Spark's Kafka connector, such as kafka.security.protocol=SSL"),
+    "--time-zone": {"default": "UTC", "help": "the zone of the rides' clocks, in which arrivals are shown (default: UTC)"},
+    "--max-batch": {"type": int, "help": "most messages from Kafka, or files of a folder topic, in one batch"},
+    "--show-rows": {"type": int, "default": 20, "help": "rows of a result to print, 0 for all (default: 20)"},
     "--state": {"required": True, "help": "folder for checkpoints and outputs; reuse it to resume"},
     "--interval": {"default": "5 seconds", "help": "time between batches (default: 5 seconds)"},
     "--once": {"action": "store_true", "help": "work off what is there and stop"},
     "job": _choice_of(PUBLISHING_JOBS | STORING_JOBS, "JOB"),
     "zone_job": _choice_of(ZONE_JOBS, "JOB"),
     "name": _choice_of(dataset_queries(), "NAME"),
-    "--data": {"required": True, "help": "dataset folder"},
+    "--data": {"required": True, "help": "a dataset folder, or the folder of a warehouse"},
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
 }
 
+STREAM_OPTIONS = ("--state", "--interval", "--once", "--show-rows")
+TOPIC_OPTIONS = ("--topics", "--kafka-option", "--time-zone", "--max-batch")
+RESULT_OPTIONS = ("--output", "--show-rows")
+
 COMMANDS: dict[str, tuple[Callable, tuple[str, ...]]] = {}
 
 
@@ -104,10 +128,12 @@ def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)
 
 
-def _topics(spark: SparkSession, address: str) -> Topics:
-    if address.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME))
-    return FolderTopics(spark, address)
+def _topics(spark: SparkSession, args: Arguments, address: str | None = None, zone: str | None = None) -> Topics:
+    address = address or args.topics
+    if not address.startswith(KAFKA_SCHEME):
+        return FolderTopics(spark, address, args.max_batch)
+    servers = address.removeprefix(KAFKA_SCHEME)
+    return KafkaTopics(spark, servers, zone or args.time_zone, dict(args.kafka_option), args.max_batch)
 
 
 def _raw_taxi_trips(warehouse: Warehouse) -> incremental.RawTrips:
@@ -120,7 +146,14 @@ def _newly_delivered(raw: incremental.RawTrips, args: Arguments) -> incremental.
 
 
 def _streams(args: Arguments) -> Streams:
-    return Streams(args.state, None if args.once else args.interval)
+    return Streams(args.state, None if args.once else args.interval, Console(args.show_rows or None))
+
+
+def _deliver(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        Console(args.show_rows or None)(result)
 
 
 def _show(build: Build) -> None:
@@ -129,18 +162,18 @@ def _show(build: Build) -> None:
         build.check_report.show(truncate=False)
 
 
-@command("--landing", "--lake", "--service", "--year", "--months")
+@command("--landing", "--lake", "--service", "--year", "--months", "--keep-new-columns")
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Load months of CSV files into the lake, replacing only those months."""
     landing, lake = Landing(spark, args.landing), Lake(spark, args.lake)
-    lake_loads.backfill(landing, lake, SERVICES[args.service], args.year, args.months)
+    lake_loads.backfill(landing, lake, SERVICES[args.service], args.year, args.months, args.keep_new_columns)
 
 
-@command("--landing", "--lake", "--service", "--year", "--month")
+@command("--landing", "--lake", "--service", "--year", "--month", "--keep-new-columns")
 def load_month(spark: SparkSession, args: Arguments) -> None:
     """Add one month to the lake; the scheduled monthly run."""
     landing, lake = Landing(spark, args.landing), Lake(spark, args.lake)
-    lake_loads.load_month(landing, lake, SERVICES[args.service], args.year, args.month)
+    lake_loads.load_month(landing, lake, SERVICES[args.service], args.year, args.month, args.keep_new_columns)
 
 
 @command("--landing", "--lake", "--service")
@@ -178,6 +211,19 @@ def preview(spark: SparkSession, args: Arguments) -> None:
     rows.show(truncate=False)
 
 
+@command("--file", "--target", "--type", "--all-text")
+def store_csv(spark: SparkSession, args: Arguments) -> None:
+    """Store any CSV file as Parquet in a new folder, under types inferred from its values."""
+    any_csv.store_as_parquet(spark, {args.file: args.target}, dict(args.type), not args.all_text)
+
+
+@command("--lake", "--service", "--rows-per-file")
+def compact_lake(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the lake's months that consist of more files than their rows need."""
+    for month, counts in upkeep.compact_lake(Lake(spark, args.lake), SERVICES[args.service], args.rows_per_file).items():
+        print(f"{month:%Y-%m}: {counts.before} -> {counts.after} files")
+
+
 @command("--file", "--service", "--url", "--user", "--table", "--batch-rows")
 def load_database(spark: SparkSession, args: Arguments) -> None:
     """Replace a relational table with the trips of one CSV file."""
@@ -185,10 +231,10 @@ def load_database(spark: SparkSession, args: Arguments) -> None:
     conversions.csv_to_database(database, args.table, args.file, SERVICES[args.service], args.batch_rows)
 
 
-@command("--lake", "--warehouse", "--database", "--service", "--year", "--months")
+@command("--lake", "--warehouse", "--database", "--service", "--year", "--months", "--trust-unrecorded")
 def load_warehouse(spark: SparkSession, args: Arguments) -> None:
     """Load lake months into the service's warehouse table, replacing only those months."""
-    lake, service = Lake(spark, args.lake), SERVICES[args.service]
+    lake, service = Lake(spark, args.lake, trust_unrecorded=args.trust_unrecorded), SERVICES[args.service]
     warehouse_loads.load_warehouse(lake, _warehouse(spark, args), service, args.year, args.months)
 
 
@@ -198,17 +244,23 @@ def append_fhv(spark: SparkSession, args: Arguments) -> None:
     warehouse_loads.append_fhv(Landing(spark, args.landing), _warehouse(spark, args), args.year, args.months)
 
 
-@command("--lake", "--warehouse", "--database", "--service")
+@command("--lake", "--warehouse", "--database", "--service", "--trust-unrecorded")
 def sync_warehouse(spark: SparkSession, args: Arguments) -> None:
     """Compare a raw table with the lake by checksums, and load the months that are missing or differ."""
-    found = upkeep.sync_with_lake(Lake(spark, args.lake), _warehouse(spark, args), SERVICES[args.service])
-    found.groupBy("status").count().show()
+    lake = Lake(spark, args.lake, trust_unrecorded=args.trust_unrecorded)
+    upkeep.sync_with_lake(lake, _warehouse(spark, args), SERVICES[args.service]).groupBy("status").count().show()
 
 
-@command("--warehouse", "--database", "--service")
+@command("--warehouse", "--database", "--service", "--rows-per-file")
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the months of a raw table that consist of many small files."""
-    upkeep.compact(_warehouse(spark, args), SERVICES[args.service])
+    upkeep.compact(_warehouse(spark, args), SERVICES[args.service], args.rows_per_file)
+
+
+@command("--warehouse", "--database", "--table", "--service", "--pattern")
+def attach_csv(spark: SparkSession, args: Arguments) -> None:
+    """Name well-formed CSV files of a service as an external table of the warehouse, without copying them."""
+    _warehouse(spark, args).attach_csv(args.table, args.pattern, SERVICES[args.service].columns)
 
 
 @command("--warehouse", "--database", "--table")
@@ -234,11 +286,33 @@ def files_to_revenue(spark: SparkSession, args: Arguments) -> None:
 
 @command("--warehouse", "--database", "--zones")
 def build_revenue(spark: SparkSession, args: Arguments) -> None:
-    """Build the taxi facts and revenue split by pickup month, ready for refresh-revenue."""
+    """Build only the taxi facts and revenue, without checks."""
     warehouse = _warehouse(spark, args)
     incremental.build_revenue(warehouse, _raw_taxi_trips(warehouse), read_zone_lookup(spark, args.zones))
 
 
+@command("--warehouse", "--database", "--fail-on-error")
+def check(spark: SparkSession, args: Arguments) -> None:
+    """Run the data checks on the warehouse as it stands, rebuilding nothing."""
+    stored.check_stored(_warehouse(spark, args), args.fail_on_error).show(truncate=False)
+
+
+@command("--warehouse", "--database", "--sql", *RESULT_OPTIONS)
+def sql(spark: SparkSession, args: Arguments) -> None:
+    """Answer a SQL query over the warehouse's tables and views."""
+    _deliver(stored.answer(_warehouse(spark, args), args.sql), args)
+
+
+@command("--warehouse", "--database", "--versions", *RESULT_OPTIONS)
+def compare_revenue(spark: SparkSession, args: Arguments) -> None:
+    """List the figures that differ between two stored versions of the revenue table."""
+    warehouse = _warehouse(spark, args)
+    versions = args.versions or warehouse.versions("monthly_zone_revenue")[-2:]
+    if len(versions) < 2:
+        raise SystemExit("The revenue table has fewer than two versions.")
+    _deliver(stored.revenue_changes(warehouse, *versions), args)
+
+
 @command("--warehouse", "--database", "--zones", "--year", "--months")
 def refresh_revenue(spark: SparkSession, args: Arguments) -> None:
     """Rebuild only the pickup months that newly loaded file months touch."""
@@ -253,44 +327,54 @@ def merge_trips(spark: SparkSession, args: Arguments) -> None:
     incremental.StagedTrips(spark, args.target).merge(_newly_delivered(_raw_taxi_trips(_warehouse(spark, args)), args))
 
 
-@command("--landing", "--lake", "--service", "--state", "--interval", "--once")
+@command("--landing", "--lake", "--service", *STREAM_OPTIONS)
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Load a service's files into the lake as they land."""
     landing, lake = Landing(spark, args.landing), Lake(spark, args.lake)
     files.watch_landing(landing, lake, SERVICES[args.service], _streams(args)).wait()
 
 
-@command("--file", "--service", "--topics", "--topic")
+@command("--file", "--service", "--topic", *TOPIC_OPTIONS)
 def publish(spark: SparkSession, args: Arguments) -> None:
     """Publish the trips of a CSV file as JSON rides."""
-    service, topics = SERVICES[args.service], _topics(spark, args.topics)
+    service, topics = SERVICES[args.service], _topics(spark, args)
     files.publish_rides(spark, open_files(spark, service, [args.file]), service, topics, args.topic)
 
 
-@command("job", "--topics", "--output-topics", "--state", "--interval", "--once")
+@command("job", "--output-topics", *TOPIC_OPTIONS, *STREAM_OPTIONS)
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a job on the ride topics."""
-    source = _topics(spark, args.topics)
+    source = _topics(spark, args)
     if args.job in PUBLISHING_JOBS:
-        PUBLISHING_JOBS[args.job](source, _topics(spark, args.output_topics or args.topics), _streams(args)).wait()
+        PUBLISHING_JOBS[args.job](source, _topics(spark, args, args.output_topics), _streams(args)).wait()
     else:
         STORING_JOBS[args.job](source, _streams(args)).wait()
 
 
-@command("zone_job", "--topics", "--zones", "--state", "--interval", "--once")
+@command("zone_job", "--zones", *TOPIC_OPTIONS, *STREAM_OPTIONS)
 def stream_by_zone(spark: SparkSession, args: Arguments) -> None:
     """Run a job on the ride topics that needs the zone lookup."""
-    ZONE_JOBS[args.zone_job](_topics(spark, args.topics), read_zone_lookup(spark, args.zones), _streams(args)).wait()
+    ZONE_JOBS[args.zone_job](_topics(spark, args), read_zone_lookup(spark, args.zones), _streams(args)).wait()
 
 
-@command("name", "--data", "--output")
+@command("--names", *TOPIC_OPTIONS, *STREAM_OPTIONS)
+def archive_topics(spark: SparkSession, args: Arguments) -> None:
+    """Archive every raw message of the topics once, by topic and local day of arrival."""
+    jobs.archive_topics(_topics(spark, args, zone="UTC"), _streams(args), args.names, args.time_zone).wait()
+
+
+@command("--sql", "--output", *TOPIC_OPTIONS, "--state", "--show-rows")
+def live_sql(spark: SparkSession, args: Arguments) -> None:
+    """Catch up with the ride topics, and answer a SQL query over all their rides so far."""
+    table = jobs.live_rides(_topics(spark, args), Streams(args.state, interval=None))
+    table.running.wait()
+    _deliver(table.sql(args.sql), args)
+
+
+@command("name", "--data", *RESULT_OPTIONS)
 def query(spark: SparkSession, args: Arguments) -> None:
-    """Run a model, check, report or replayed stream on a dataset folder."""
-    result = dataset_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
+    """Run a model, check, report or replayed stream on a dataset folder or a warehouse."""
+    _deliver(dataset_queries()[args.name](spark, args.data), args)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
