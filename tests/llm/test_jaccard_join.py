@@ -59,7 +59,7 @@ def test_all_results_are_those_of_comparing_every_pair(spark, similarity):
 
     join = JaccardJoin.of(samples.documents(spark, texts), similarity, block_sets=12)
     expected = [(n, len(sets[n]), components[n], sum(n in pair for pair in links)) for n in range(len(sets))]
-    assert_same_rows(join.components(), expected)
+    assert_same_rows(join.components(count_links=True), expected)
     assert_same_rows(join.membership(), enumerate(first))
     assert_same_rows(join.pairs(), [(a, b, value) for (a, b), value in links.items() if (first[a], first[b]) == (a, b)])
     assert_same_rows(join.deduplicate(), [(n, texts[n], None) for n in set(components)])
@@ -98,7 +98,7 @@ def test_the_query_matches_its_definition(spark, corpus):
 def test_odd_rows(odd_docs):
     join = JaccardJoin.of(odd_docs)
     expected = [(key, len(shingles(text, 5)), key, int(text == prose(1))) for key, text, _ in samples.ODD_ROWS]
-    assert_same_rows(join.components(), expected)
+    assert_same_rows(join.components(count_links=True), expected)
     assert_same_rows(join.deduplicate(), odd_docs.distinct())
 
 

@@ -99,7 +99,10 @@ def _nodes(docs: DataFrame, fingerprints: DataFrame, similarity: Similarity) ->
 
 
 def _ranked_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes that have enough ``shared`` shingles for a link, with those in the order of rising frequency."""
+    """The nodes that have enough ``shared`` shingles for a link, with those in the order of rising frequency.
+
+    ``centrality`` grows with a set's cosine to the sum of all sets, and is greatest for the original of many copies.
+    """
 
     def whole_sets(texts: pa.Array) -> pa.Array:
         sets = similarity.shingle_sets(texts)
@@ -116,26 +119,33 @@ def _ranked_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         join_summary(postings, frequencies, "shingle")
         .repartition("node")
         .groupBy("node")
-        .agg(rarest_first.alias("shared"))
+        .agg(rarest_first.alias("shared"), F.sum("count").alias("centrality"))
         .join(nodes.select("node", "first_id", "size", "copies"), "node")
+        .withColumn("centrality", F.col("centrality") / F.sqrt("size"))
         .withColumn("prefix_length", F.expr(f"size(shared) - (size * {similarity.percent} + 99) div 100 + 1"))
         .where("prefix_length > 0")
     )
 
 
-def _bucket_members(ranked: DataFrame, block_sets: int) -> DataFrame:
+def _bucket_members(ranked: DataFrame, similarity: Similarity, block_sets: int) -> DataFrame:
     """Each ``node`` with every ``bucket`` that it is in, those ``earlier`` than it, and the ``load`` on a block.
 
-    A prefix shingle's bucket is named after its node with the longest prefix. Near copies share hundreds of
-    shingles but only a few such nodes, so they meet a few times instead of hundreds.
+    A prefix shingle's bucket is named after its *leader*, the most central node that has it. Near copies share
+    hundreds of shingles but only a few leaders, so they meet a few times instead of hundreds. A shingle takes a node
+    there only if enough others follow it for a link with the smallest node that has it.
     """
     load = F.least(F.greatest(F.size("shared") / BLOCK_SHINGLES, F.lit(1 / block_sets)), F.lit(1.0))
-    prefixes = ranked.select("node", "prefix_length", load.cast("decimal(10, 9)").alias("load"), "shared")
-    prefixes = prefixes.withColumn("shingle", F.explode(F.expr("slice(shared, 1, int(prefix_length))"))).drop("shared")
-    leader = F.max(F.struct("prefix_length", "node"))["node"]
-    buckets = prefixes.groupBy("shingle").agg(leader.alias("bucket"), F.count("*").alias("nodes")).where("nodes > 1")
+    prefixes = (
+        ranked.withColumns({"load": load.cast("decimal(10, 9)"), "shared_size": F.size("shared")})
+        .select("*", F.posexplode(F.expr("slice(shared, 1, int(prefix_length))")).alias("rank", "shingle"))
+        .drop("shared")
+    )
+    leader = F.max(F.struct("centrality", "node"))["node"].alias("bucket")
+    buckets = prefixes.groupBy("shingle").agg(leader, F.min("size").alias("smallest"), F.count("*").alias("nodes"))
+    most_common = (F.col("shared_size") - F.col("rank")).cast("bigint")
     return (
-        join_summary(prefixes, buckets, "shingle")
+        join_summary(prefixes, buckets.where("nodes > 1"), "shingle")
+        .where(100 * most_common >= similarity.percent * (F.col("size") + F.col("smallest") - most_common))
         .groupBy("node", "load")
         .agg(F.sort_array(F.collect_set("bucket")).alias("buckets"))
         .select("*", F.posexplode("buckets").alias("place", "bucket"))
@@ -201,7 +211,7 @@ class JaccardJoin:
         fingerprints = materialize(_fingerprints(texts, similarity), "fingerprints")
         nodes = materialize(_nodes(texts, fingerprints, similarity), "distinct-sets")
         ranked = materialize(_ranked_sets(texts, nodes, similarity), "ranked-sets")
-        members = materialize(_bucket_members(ranked, block_sets), "bucket-members")
+        members = materialize(_bucket_members(ranked, similarity, block_sets), "bucket-members")
         return cls(docs, similarity, fingerprints, nodes, ranked, members)
 
     def _per_row(self, by_node: DataFrame) -> DataFrame:
@@ -235,18 +245,17 @@ class JaccardJoin:
         names = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
         return self._per_row(join_summary(nodes, names, "component"))
 
-    def components(self) -> DataFrame:
-        """Per row: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``, the rows that it is linked with.
+    def components(self, count_links: bool = False) -> DataFrame:
+        """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links reach; null if all are.
 
-        A component is named by the least id that links reach, and is null only if all its ids are. Counting the
-        links in a group of near copies means comparing all its tiles, which :meth:`deduplicate` avoids.
+        ``count_links`` adds ``n_links``, the rows that it is linked with. That takes all tiles of a bucket, and so
+        time in the square of the largest group of near copies.
         """
-        return self._grouped_rows(_tiles(self.members, self.ranked, F.lit(False))).selectExpr(
-            "doc_id",
-            "size AS n_shingles",
-            "coalesce(component_id, doc_id) AS component_id",
-            "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
-        )
+        tiles = _tiles(self.members, self.ranked, F.lit(False)) if count_links else self._connecting_tiles()
+        columns = ["doc_id", "size AS n_shingles", "coalesce(component_id, doc_id) AS component_id"]
+        if count_links:
+            columns.append("coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links")
+        return self._grouped_rows(tiles).selectExpr(*columns)
 
     def _connecting_tiles(self) -> GroupedData:
         """Enough tiles to find the components: those linked with a large bucket's leader need not meet each other."""

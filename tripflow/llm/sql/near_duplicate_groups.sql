@@ -24,6 +24,5 @@ WITH RECURSIVE worded AS (
 )
 SELECT doc_id,
        len(shingles) AS n_shingles,
-       (SELECT min(other_id) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(other_id) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets
