@@ -69,8 +69,8 @@ def test_the_query_flags_the_documents_that_quote_an_item_and_no_others(spark, c
 
 def test_odd_rows(spark, odd_docs):
     ending = " ".join(samples.LONG_TEXT.split()[-20:])
-    items = benchmark(spark, [(1, prose(1)), (1, prose(1)), (None, prose(3)), (2, ending), (3, None), (4, ""), (5, "one")])
-    overlaps = find_overlaps(odd_docs, items)
+    items = [(1, prose(1)), (1, prose(1)), (None, prose(3)), (2, ending), (3, None), (4, ""), (5, "one")]
+    overlaps = find_overlaps(odd_docs, benchmark(spark, items))
     flags = flag_contamination(odd_docs, overlaps).collect()
     assert len(flags) == len(samples.ODD_ROWS)
     expected = [(1, True, [1]), (1, True, [1]), (None, True, []), (-6, True, [2])]

@@ -2,6 +2,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -10,7 +11,7 @@ from tests.compare import assert_same_rows
 from tests.llm import samples
 from tripflow.llm import queries
 from tripflow.llm.mix_schedule import Schedule, capped_targets, permute
-from tripflow.llm.mixing import plan_mix
+from tripflow.llm.mixing import plan_mix, write_shards
 
 
 def reshared(sizes, weights):
@@ -41,7 +42,8 @@ def test_a_source_without_weight_gets_nothing_even_if_the_total_falls_short():
 
 @pytest.mark.parametrize("count", [1, 2, 3, 4, 5, 16, 17, 1000])
 def test_permutations_are_bijections(count):
-    first, second = (permute(np.arange(count), np.full(count, count), np.full(count, key, np.uint64)) for key in (7, 99))
+    ones = np.ones(count, np.uint64)
+    first, second = (permute(np.arange(count), count * ones, key * ones) for key in (7, 99))
     assert sorted(first) == sorted(second) == list(range(count))
     assert count < 16 or (first != second).mean() > 0.5
 
@@ -85,6 +87,12 @@ def test_blocks_hold_exactly_the_words_that_usage_reports(spark):
     assert_same_rows(plan_mix(docs.repartition(5), **settings).blocks(docs), blocks)
 
 
+def test_each_shard_is_one_file_in_the_order_of_its_slots(spark, tmp_path):
+    write_shards(spark.range(0, 30, 1, 4).selectExpr("id % 3 AS shard", "9 - id div 3 AS slot"), str(tmp_path / "mix"))
+    slots = [pq.ParquetFile(file).read()["slot"].to_pylist() for file in tmp_path.glob("mix/shard=*/*.parquet")]
+    assert slots == [list(range(10))] * 3
+
+
 def test_the_query_meets_every_target(spark, corpus):
     docs = corpus.documents().collect()
     size = {doc.doc_id: len(doc.text.encode().split()) for doc in docs}

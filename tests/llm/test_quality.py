@@ -31,7 +31,8 @@ def counted_by_hand(text: str | None) -> tuple:
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
     covered = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)
+    symbols = re.findall("[#*$%&|<>]", text)
+    return len(words), len("".join(words)), len(symbols), len(lines) - len(set(lines)), len(covered)
 
 
 @settings(max_examples=400, deadline=None)
@@ -62,7 +63,8 @@ def test_the_forest_scores_outliers_and_unusual_combinations_highest():
     random = np.random.default_rng(0)
     usual = random.normal(size=(2000, 1)) + random.normal(scale=0.1, size=(2000, 2))
     forest = IsolationForest.fit(usual, trees=100, rows_per_tree=256)
-    assert forest.anomaly_scores(np.array([[9.0, 9.0], [2.0, -2.0]])).min() > np.quantile(forest.anomaly_scores(usual), 0.99)
+    unusual = np.array([[9.0, 9.0], [2.0, -2.0]])
+    assert forest.anomaly_scores(unusual).min() > np.quantile(forest.anomaly_scores(usual), 0.99)
 
 
 def test_the_threshold_lies_in_the_middle_of_the_best_gap(spark):

@@ -103,7 +103,8 @@ def test_odd_pages_survive_the_round_trip(spark, tmp_path, monolithic):
 
 
 def test_writing_again_gives_the_same_bytes_but_never_into_a_used_folder(spark, tmp_path):
-    rows, date = [(n, "http://example.org/", samples.prose(n)) for n in range(5)], datetime(2020, 1, 2, tzinfo=timezone.utc)
+    rows = [(n, "http://example.org/", samples.prose(n)) for n in range(5)]
+    date = datetime(2020, 1, 2, tzinfo=timezone.utc)
     for name, ordered in (("one", rows), ("two", rows[::-1])):
         write_archives(pages(spark, ordered).coalesce(1), str(tmp_path / name), date, monolithic=True)
     (one,), (two,) = ([file.read_bytes() for file in (tmp_path / name).iterdir()] for name in ("one", "two"))

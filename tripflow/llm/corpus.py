@@ -83,5 +83,6 @@ def labelled_sample(docs: DataFrame, features: Column, labels: DataFrame, max_ro
     """
     present = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
     chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = docs.drop("label").join(F.broadcast(chosen), "doc_id").select("doc_id", "label", features.alias("features"))
+    sample = docs.drop("label").join(F.broadcast(chosen), "doc_id")
+    sample = sample.select("doc_id", "label", features.alias("features"))
     return sample.groupBy("doc_id", "label").agg(F.min("features").alias("features"))

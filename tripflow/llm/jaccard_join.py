@@ -218,7 +218,7 @@ class JaccardJoin:
         return self.fingerprints.join(by_node.hint("rebalance"), ["digest", "digest_rest", "size"], "left")
 
     def membership(self) -> DataFrame:
-        """Each row's ``doc_id`` with its ``representative_id``: the least id with the same non-empty set, or its own."""
+        """Each row's ``doc_id`` and ``representative_id``: the least id with the same non-empty set, or its own."""
         return self._per_row(self.nodes).select("doc_id", F.coalesce("first_id", "doc_id").alias("representative_id"))
 
     def pairs(self) -> DataFrame:

@@ -72,7 +72,7 @@ SENTENCES = {
     "cc_4": r"(?:by|sa|nd|nc|attribution|\w*alike|\w*commercial|\w*deriv\w*) 4 0",
     "cc0": rf"{_GRANT} (?:creative commons )?(?:cc0|cc zero)",
     "unlicense": r"this is free and unencumbered software released into the public domain",
-    "public_domain": r"this (?:work|file|text|document|software) is (?:in|dedicated to|released into) the public domain",
+    "public_domain": r"this \w+ is (?:in|dedicated to|released into) the public domain",
 }
 
 _GNU = {"AGPL-3.0": "agpl_3", "GPL-3.0": "gpl_3", "GPL-2.0": "gpl_2", "LGPL-3.0": "lgpl_3", "LGPL-2.1": "lgpl_2_1"}

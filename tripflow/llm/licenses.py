@@ -57,7 +57,8 @@ def _matched_rules(sequence: Column, rules: Sequence[Rule]) -> Column:
     for number, rule in enumerate(rules):
         steps = [f"(?:{name[:-1]} )?" if name.endswith("?") else f"{name} " for name in rule.sentences.split()]
         marked = F.regexp_replace(marked, rf"\b{''.join(steps)}", f"#{number} ")
-    return F.when(sequence == "", F.array()).otherwise(F.regexp_extract_all(marked, F.lit(r"#(\d+)")).cast("array<int>"))
+    numbers = F.regexp_extract_all(marked, F.lit(r"#(\d+)")).cast("array<int>")
+    return F.when(sequence == "", F.array()).otherwise(numbers)
 
 
 def scan_licenses(

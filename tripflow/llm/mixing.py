@@ -13,7 +13,7 @@ from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import map_texts, text_ranges, whole_text
@@ -98,12 +98,13 @@ def _with_stream_starts(sized: DataFrame, count: int, seed: int) -> DataFrame:
     ranged = sized.withColumn("order", F.xxhash64("row_hash", F.lit(seed)))
     ranged = ranged.withColumn("range", F.shiftright("order", 64 - range_bits))
 
-    def words_before(window: Window):
+    def words_before(window: WindowSpec) -> Column:
         return F.sum("size").over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("size")
 
-    totals = ranged.groupBy("stream", "range").agg(F.sum("size").alias("size"))
-    starts = totals.select("stream", "range", words_before(Window.partitionBy("stream").orderBy("range")).alias("start"))
+    across = words_before(Window.partitionBy("stream").orderBy("range"))
     within = words_before(Window.partitionBy("stream", "range").orderBy("order", *ROW_KEY))
+    totals = ranged.groupBy("stream", "range").agg(F.sum("size").alias("size"))
+    starts = totals.select("stream", "range", across.alias("start"))
     return ranged.join(starts, ["stream", "range"]).withColumn("start", F.col("start") + within).drop("order", "range")
 
 
@@ -129,7 +130,8 @@ def plan_mix(
 
     ``weights`` maps sources to weights, with 0 for those that it omits. A sequence is dealt out in turn to the
     sources by code point, null last. Each source gives its target to the word, and no word is taken more often than
-    ``max_epochs``, rounded up. The same documents and seed give the same mix under any partitioning.
+    ``max_epochs``, rounded up. The same documents and seed give the same mix under any partitioning. The sources'
+    totals are collected, so more than ``MAX_SOURCES`` are refused.
 
     A null source is a source, and a null id an id. A null or empty text has size 0, and a very long one spans blocks.
     Rows equal in id, source and text are one document. Other columns are ignored. No documents give an empty mix.
@@ -157,3 +159,8 @@ def plan_mix(
     words = np.array([round(target) for target in targets], np.int64)
     schedule = Schedule(np.array(sizes, np.int64), words, block_words, shard_blocks, seed)
     return Mix(placed, _scheduled_slots(spark, schedule), block_words)
+
+
+def write_shards(blocks: DataFrame, folder: str) -> None:
+    """Write the blocks of a mix to a new folder, as one Parquet file per shard in the order of its slots."""
+    blocks.repartition("shard").sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy=["shard"])

@@ -10,12 +10,10 @@ from __future__ import annotations
 import gzip
 import io
 import json
-import shutil
 import zlib
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
-from tempfile import SpooledTemporaryFile
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -34,19 +32,12 @@ INDEX_COLUMNS = "archive string, offset bigint, length bigint, record_type strin
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
-# A record is held back until it is known to be whole. Beyond this size it waits in its task's scratch file.
-MEMBER_BYTES_IN_MEMORY = 64 * 1024 * 1024
-
 
 def _copy_as_member(header: bytes, block: Iterator[bytes], archive: BinaryIO, level: int) -> None:
+    """The compressed record is held back until it is known to be whole."""
     deflater = zlib.compressobj(level, wbits=GZIP_WINDOW)
-    with SpooledTemporaryFile(MEMBER_BYTES_IN_MEMORY) as member:
-        member.write(deflater.compress(header))
-        for chunk in block:
-            member.write(deflater.compress(chunk))
-        member.write(deflater.compress(records.RECORD_END) + deflater.flush())
-        member.seek(0)
-        shutil.copyfileobj(member, archive)
+    member = [*map(deflater.compress, chain([header], block, [records.RECORD_END])), deflater.flush()]
+    archive.write(b"".join(member))
 
 
 def _rewrite_records(source: BinaryIO, archive: BinaryIO, level: int) -> Iterator[dict]:
@@ -84,7 +75,7 @@ def _normalise(path: str, folder: str, level: int) -> dict:
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
     """Rewrite the ``.warc`` and ``.warc.gz`` files of one folder into another, new one, each with its index.
 
-    Headers and blocks stay the same byte for byte, and memory is bounded however large a file or a record is. The
+    Headers and blocks stay the same byte for byte, and a task holds one compressed record at a time. The
     index has one line of JSON per record, and appears only after its archive.
 
     Returns each new ``archive`` with its number of ``records``. A damaged file gives the records up to the damage,
