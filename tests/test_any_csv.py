@@ -22,7 +22,8 @@ def test_every_header_field_becomes_a_column_of_the_narrowest_type(spark, source
     (stored,) = store_as_parquet(spark, source)
     rows = spark.read.parquet(stored.folder)
     types = ["bigint", "double", "timestamp_ntz", "string", "string", "string"]
-    assert rows.dtypes == list(stored.columns.items()) == list(zip(["id", "price, net", "when", "id_4", "_5", "a.b"], types))
+    names = ["id", "price, net", "when", "id_4", "_5", "a.b"]
+    assert rows.dtypes == list(stored.columns.items()) == list(zip(names, types))
     assert_same_rows(rows, [(1, 1.0, at("2019-03-10 02:30"), 'say "hi"', None, "7"), (-2, 0.5, None, "007", None, "x")])
     assert (stored.rows, stored.lines_left_out) == (2, 4)
     with pytest.raises(FileExistsError):

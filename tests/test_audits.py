@@ -68,7 +68,8 @@ def test_delays_go_by_calendar_months(spark):
 
 
 def test_a_dropped_column_shows_as_a_jump_in_nulls(spark):
-    rows = [trip(GREEN, extra=extra) for extra in (None, "1", "1", "1")] + [trip(GREEN, extra=None, file_month=FEBRUARY)]
+    rows = [trip(GREEN, extra=extra) for extra in (None, "1", "1", "1")]
+    rows.append(trip(GREEN, extra=None, file_month=FEBRUARY))
     profile = trip_audits.null_profile(frame(spark, GREEN, rows), GREEN).where("null_count > 0")
     assert_same_rows(profile, [("green", JANUARY, "extra", 1, 0.25, None), ("green", FEBRUARY, "extra", 1, 1.0, 0.75)])
 

@@ -69,7 +69,8 @@ def test_reports_sql_and_checks_run_on_what_the_batch_path_stored(spark, run, tm
 
     run("query green_trips_on_day --data @stored --output @raw")
     run("query revenue_year_over_year --data @stored --output @facts")
-    run(f"sql {warehouse} --output @sql --sql 'SELECT count(*), (SELECT count(*) FROM external) AS n FROM stg_green_trips'")
+    statement = "SELECT count(*), (SELECT count(*) FROM external) AS n FROM stg_green_trips"
+    run(f"sql {warehouse} --output @sql --sql '{statement}'")
     raw, facts, answer = (spark.read.parquet(str(tmp_path / name)) for name in ("raw", "facts", "sql"))
     assert raw.count() == 2
     assert_same_rows(facts.select("service_type", "revenue"), [("Green", 1.5), ("Yellow", 1.5)])

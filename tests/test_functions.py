@@ -65,8 +65,8 @@ def test_wall_clock_arithmetic_ignores_summer_time(spark):
     an_hour_before = times.wall_clock(at("2019-03-10 01:30:00"))
     assert evaluate(spark, lambda value: times.seconds_between(an_hour_before, value), skipped, TIME) == [3600]
     assert evaluate(spark, times.hour_start, skipped, TIME) == [at("2019-03-10 02:00:00")]
-    instants = evaluate(spark, lambda value: times.as_wall_clock(F.timestamp_seconds(times.epoch_seconds(value))), skipped, TIME)
-    assert instants == skipped
+    seconds = evaluate(spark, times.epoch_seconds, skipped, TIME)
+    assert evaluate(spark, lambda value: times.as_wall_clock(F.timestamp_seconds(value)), seconds, "bigint") == skipped
 
 
 def test_in_months_covers_whole_months_and_nothing_between(spark):

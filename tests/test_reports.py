@@ -29,7 +29,8 @@ def test_a_peak_counts_trips_past_midnight_but_not_those_that_have_just_ended(sp
 
 
 def test_growth_needs_revenue_in_the_same_quarter_of_the_year_just_before(spark, zones):
-    totals = {"2019-01-05": "10", "2019-03-31": "30", "2020-02-01": "50", "2022-02-01": "5", "2019-04-01": "0", "2020-06-30": "7"}
+    totals = {"2019-01-05": "10", "2019-03-31": "30", "2020-02-01": "50", "2022-02-01": "5"}
+    totals |= {"2019-04-01": "0", "2020-06-30": "7"}
     rows = [trip(GREEN, day, total_amount=total) for day, total in totals.items()] + [trip(GREEN, None)]
     assert_same_rows(
         revenue.year_over_year(facts_from_raw({GREEN: frame(spark, GREEN, rows)}, zones)),
@@ -45,8 +46,9 @@ def test_growth_needs_revenue_in_the_same_quarter_of_the_year_just_before(spark,
 
 def test_the_trend_takes_days_without_trips_as_zero(spark):
     rows = [trip(FHVHV, f"2021-06-{day:02}") for day, count in {1: 7, 7: 14, 8: 7, 20: 7}.items() for _ in range(count)]
+    trend = demand.daily_trend(frame(spark, FHVHV, rows))
     assert_same_rows(
-        demand.daily_trend(frame(spark, FHVHV, rows)).selectExpr("day(pickup_date)", "mean_7_days", "trips_week_before"),
+        trend.selectExpr("day(pickup_date)", "mean_7_days", "trips_week_before"),
         [(1, 1.0, 0), (7, 3.0, 0), (8, 3.0, 7), (20, 1.0, 0)],
     )
 

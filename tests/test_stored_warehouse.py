@@ -45,7 +45,8 @@ def test_a_new_session_finds_tables_views_and_external_tables(spark, warehouse,
     warehouse.replace("nothing", frame(spark, FHV, []), ["file_month"])
     build_models(warehouse, zones, ["stg_green_trips"])
 
-    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in (GREEN.table, "stg_green_trips", "delivered", "nothing"))
+    names = GREEN.table, "stg_green_trips", "delivered", "nothing"
+    counts = ", ".join(f"(SELECT count(*) FROM {name})" for name in names)
     assert_same_rows(stored.answer(reopened(warehouse), f"SELECT {counts};"), [(2, 1, 3, 0)])
     with pytest.raises(ParseException):
         stored.answer(warehouse, f"TRUNCATE TABLE {warehouse.name(GREEN.table)}")
@@ -87,7 +88,8 @@ def test_a_long_run_removes_only_what_it_wrote_and_replaced_itself(spark, tmp_pa
         table.rewrite([(part,)], lambda _stored: spark.sql(f"SELECT {value} AS value, {part} AS part"))
 
     monkeypatch.setattr(versions, "GRACE_REWRITES", 1)
-    earlier, table = (PartitionedTable(spark, str(tmp_path), {"value": "int", "part": "int"}, ["part"]) for _ in range(2))
+    columns = {"value": "int", "part": "int"}
+    earlier, table = (PartitionedTable(spark, str(tmp_path), columns, ["part"]) for _ in range(2))
     write(earlier, 1, 0)
     inherited = data_files(str(tmp_path))
     write(table, 2, 0)

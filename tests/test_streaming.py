@@ -126,13 +126,13 @@ def test_finished_windows_leave_the_state_and_wild_clocks_close_none(spark, log,
 
 
 def test_a_ride_that_breaks_the_order_of_arrival_is_reported(spark, log, topics, streams, caplog):
-    for lot in ([ride("2019-01-15 08:00"), ride("2019-01-15 10:05")], [ride("2019-01-15 08:04"), ride("2019-01-15 08:05")]):
-        record(log, lot)
+    for clock_times in (["08:00", "10:05"], ["08:04", "08:05"]):
+        record(log, [ride(f"2019-01-15 {each}") for each in clock_times])
         assert jobs.publish_window_counts(log, topics, streams).wait().count() == 1
     assert open_windows(spark, streams).note()["missed_rides"] == 1 and "out of order" in caplog.text
 
 
-def test_topics_of_unequal_rate_read_file_by_file_give_the_windows_of_one_batch(spark, generated_dir, tmp_path, streams):
+def test_topics_of_unequal_rate_give_the_same_windows_file_by_file(spark, generated_dir, tmp_path, streams):
     messages = pq.read_table(f"{generated_dir}/ride_messages.parquet").sort_by("msg_time").to_pylist()
     for topic in RIDE_TOPICS:
         own = [each for each in messages if each["topic"] == topic]
@@ -146,7 +146,8 @@ def test_topics_of_unequal_rate_read_file_by_file_give_the_windows_of_one_batch(
     published = jobs.publish_window_counts(topics, topics, streams).wait()
 
     expected = connect(generated_dir).execute(sql_definition("stream_window_counts_to_topic")).fetchall()
-    assert_same_rows(published.selectExpr("window_start", "window_end", "pulocationid", "string(msg_key)", "rides"), expected)
+    columns = "window_start", "window_end", "pulocationid", "string(msg_key)", "rides"
+    assert_same_rows(published.selectExpr(*columns), expected)
     assert len(list(tmp_path.glob(f"{WINDOW_COUNTS_TOPIC}/_batches/*"))) > 4
 
 
@@ -329,7 +330,7 @@ def test_kafka_records_become_messages_in_the_rides_time_zone_and_keep_it_when_r
 def test_kafka_is_subscribed_from_the_earliest_message_and_written_by_topic(spark):
     session, messages = MagicMock(), MagicMock()
     connection = {"kafka.bootstrap.servers": "broker.invalid:9092", "kafka.security.protocol": "SSL"}
-    kafka = KafkaTopics(session, "broker.invalid:9092", options={"kafka.security.protocol": "SSL"}, messages_per_batch=9)
+    kafka = KafkaTopics(session, "broker.invalid:9092", "UTC", {"kafka.security.protocol": "SSL"}, messages_per_batch=9)
     subscription = {"subscribe": "rides_green,rides_fhv", "startingOffsets": "earliest", "includeHeaders": "true"}
 
     kafka.subscribe(*RIDE_TOPICS)

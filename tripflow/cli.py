@@ -58,7 +58,7 @@ def _choice_of(functions: Mapping[str, Callable], metavar: str) -> dict:
 
 def _settings(text: str) -> dict:
     """An argument of the form KEY=VALUE that may be given several times."""
-    return {"action": "append", "type": lambda pair: pair.split("=", 1), "default": [], "metavar": "KEY=VALUE", "help": text}
+    return dict(action="append", type=lambda pair: pair.split("=", 1), default=[], metavar="KEY=VALUE", help=text)
 
 
 OPTIONS = {
@@ -94,7 +94,7 @@ OPTIONS = {
     "--topic": {"required": True},
     "--names": {"nargs": "+", "default": RIDE_TOPICS, "help": "the topics to read (default: both ride topics)"},
     "--kafka-option": _settings("an option of Spark's Kafka connector, such as kafka.security.protocol=SSL"),
-    "--time-zone": {"default": "UTC", "help": "the zone of the rides' clocks, in which arrivals are shown (default: UTC)"},
+    "--time-zone": {"default": "UTC", "help": "the zone of the rides' clocks, for arrival times (default: UTC)"},
     "--max-batch": {"type": int, "help": "most messages from Kafka, or files of a folder topic, in one batch"},
     "--show-rows": {"type": int, "default": 20, "help": "rows of a result to print, 0 for all (default: 20)"},
     "--state": {"required": True, "help": "folder for checkpoints and outputs; reuse it to resume"},
@@ -220,7 +220,8 @@ def store_csv(spark: SparkSession, args: Arguments) -> None:
 @command("--lake", "--service", "--rows-per-file")
 def compact_lake(spark: SparkSession, args: Arguments) -> None:
     """Rewrite the lake's months that consist of more files than their rows need."""
-    for month, counts in upkeep.compact_lake(Lake(spark, args.lake), SERVICES[args.service], args.rows_per_file).items():
+    lake, service = Lake(spark, args.lake), SERVICES[args.service]
+    for month, counts in upkeep.compact_lake(lake, service, args.rows_per_file).items():
         print(f"{month:%Y-%m}: {counts.before} -> {counts.after} files")
 
 

@@ -85,7 +85,8 @@ def _usual(weeks: DataFrame, name: str, *keys: str) -> DataFrame:
     """The weighted median, across weeks, of the pickups by the keys. There is no row where that is 0."""
     weekly = weeks.groupBy(*keys, "week", "weight").agg(F.sum("trips").alias("trips"))
     weight_from_top = F.sum("weight").over(Window.partitionBy(*keys).orderBy(F.desc("trips")))
-    return weekly.withColumn("reach", weight_from_top).where("reach >= 0.5").groupBy(*keys).agg(F.max("trips").alias(name))
+    lower_half = weekly.withColumn("reach", weight_from_top).where("reach >= 0.5")
+    return lower_half.groupBy(*keys).agg(F.max("trips").alias(name))
 
 
 def _with_forecast(grid: DataFrame, weeks: DataFrame) -> DataFrame:
@@ -101,10 +102,11 @@ def _with_forecast(grid: DataFrame, weeks: DataFrame) -> DataFrame:
         grid = grid.join(_usual(weeks, name, *keys), keys, "left")
 
     def share(pickups: Column, times_in_week: int) -> Column:
-        return F.coalesce(ratio(pickups * times_in_week, F.sum(pickups).over(Window.partitionBy("locationid"))), F.lit(0))
+        return F.zeroifnull(ratio(pickups * times_in_week, F.sum(pickups).over(Window.partitionBy("locationid"))))
 
     by_hour = share(F.col("in_zone_hour") + PRIOR_PICKUPS * share(F.col("in_hour"), 7), 7)
-    grid = grid.fillna(0, list(levels)).withColumn("shaped", F.col("in_zone") * share(F.col("on_weekday"), 24) * by_hour)
+    by_weekday = share(F.col("on_weekday"), 24)
+    grid = grid.fillna(0, list(levels)).withColumn("shaped", F.col("in_zone") * by_weekday * by_hour)
     excess = F.col("in_slot") - F.col("shaped")
     trust = excess**2 / (excess**2 + PEAK_DEVIATIONS**2 * (F.col("shaped") + 1))
     return grid.withColumn("forecast_trips", F.col("shaped") + trust * excess)

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.functions.trips import PAYMENT_TYPES, register_payment_label
-from tripflow.models.facts import BY_PICKUP_MONTH, fhv_facts, pickups_by_file, taxi_facts, with_pickup_month, zone_revenue
+from tripflow.models.facts import (
+    BY_PICKUP_MONTH,
+    fhv_facts,
+    pickups_by_file,
+    taxi_facts,
+    with_pickup_month,
+    zone_revenue,
+)
 from tripflow.models.staging import stage_fhv_trips, stage_taxi_trips, trial_sample
 from tripflow.models.zones import zone_dimension
 from tripflow.operators.frames import union_all

@@ -46,8 +46,8 @@ def revenue_changes(tables: StoredTables, old_version: int, new_version: int) ->
     """The groups whose trips or sums differ between two stored versions of the revenue table."""
 
     def figures(side: str, version: int) -> DataFrame:
-        revenue = tables.read_version("monthly_zone_revenue", version)
-        return revenue.select(F.struct(*REVENUE_KEY).alias("key"), F.struct("total_monthly_trips", *REVENUE_SUMS).alias(side))
+        key, compared = F.struct(*REVENUE_KEY), F.struct("total_monthly_trips", *REVENUE_SUMS)
+        return tables.read_version("monthly_zone_revenue", version).select(key.alias("key"), compared.alias(side))
 
     both = figures("old", old_version).join(figures("new", new_version), "key", "full")
     return both.where("NOT old <=> new").selectExpr(

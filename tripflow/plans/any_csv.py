@@ -35,7 +35,7 @@ class StoredCsv:
 
 def _with_data_fields(spark: SparkSession, files: Mapping[str, Sequence[CsvFile]]) -> DataFrame:
     """Every line's ``source``, and its ``fields`` unless it is blank, broken or the header."""
-    described = [(source, part.entry.uri, part.header_line, part.header()) for source in files for part in files[source]]
+    described = [(path, part.entry.uri, part.header_line, part.header()) for path in files for part in files[path]]
     columns = {"source": "string", "uri": "string", "header_line": "string", "header": "array<string>"}
     lines = text_lines(spark, [part for parts in files.values() for part in parts])
     lines = with_fields(lines.join(broadcast_if_small(small_frame(spark, described, columns)), "uri"))

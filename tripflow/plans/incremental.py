@@ -95,7 +95,7 @@ def _pickup_months(services: Collection[Service], index: Collection[Row]) -> dic
     return {service: {row.pickup_month for row in index if row.service_type == service.label} for service in services}
 
 
-def _raw_rows_of(raw: DataFrame, service: Service, months: Collection[date | None], index: Collection[Row]) -> DataFrame:
+def _raw_rows(raw: DataFrame, service: Service, months: Collection[date | None], index: Collection[Row]) -> DataFrame:
     """The raw rows picked up in the months. File months that the index knows to hold none are not opened."""
     own = [row for row in index if row.service_type == service.label]
     needless = {row.file_month for row in own} - {row.file_month for row in own if row.pickup_month in months}
@@ -131,7 +131,7 @@ def refresh_revenue(warehouse: Warehouse, raw: RawTrips, new: RawTrips, zones: D
     if warehouse.versions(FILE_INDEX):
         index.update(warehouse.read(FILE_INDEX).collect())
         warehouse.replace(FILE_INDEX, small_frame(warehouse.spark, index, dict(arrived.dtypes)).coalesce(1))
-    affected = {service: _raw_rows_of(raw[service], service, own, index) for service, own in months.items()}
+    affected = {service: _raw_rows(raw[service], service, own, index) for service, own in months.items()}
 
     def replace_months(table: str, rows: DataFrame) -> None:
         warehouse.replace_partitions(table, gather(rows, BY_PICKUP_MONTH), BY_PICKUP_MONTH, _partitions(months))

@@ -127,7 +127,7 @@ def _results(models: Models, checks: Sequence[Check]) -> DataFrame:
     rows, results = models[checks[0].model].withColumn(ROWS, F.lit(1)), []
     for check in checks:
         rows, failures = check.counted(rows, models)
-        named = {"model": check.model, "check_name": check.name, "column_name": check.column, "severity": check.severity}
+        named = dict(model=check.model, check_name=check.name, column_name=check.column, severity=check.severity)
         counts = F.expr(f"coalesce(sum({ROWS}), 0) AS rows_checked"), failures.alias("failures")
         results.append(F.struct(*(F.lit(text).alias(name) for name, text in named.items()), *counts))
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))

@@ -81,7 +81,9 @@ class Storage:
     def names(self, folder: str) -> Sequence[str]:
         """Only the names of :meth:`list`."""
         system, location = self._locate(folder)
-        found = [status.getPath().getName() for status in system.listStatus(location)] if system.exists(location) else []
+        if not system.exists(location):
+            return []
+        found = [status.getPath().getName() for status in system.listStatus(location)]
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
     def rename(self, path: str, new_path: str) -> None:

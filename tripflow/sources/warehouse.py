@@ -112,8 +112,10 @@ class Warehouse(StoredTables):
     def read(self, table: str) -> DataFrame:
         """The current version. Parquet files that another tool put in the table's folder are a table too."""
         stored = self.definition(table)
+        if stored is None and self.has(table):
+            return self.spark.table(self.name(table))
         if stored is None:
-            return self.spark.table(self.name(table)) if self.has(table) else self.spark.read.parquet(self.folder(table))
+            return self.spark.read.parquet(self.folder(table))
         if not self.has(table) or self.spark.catalog.getTable(self.name(table)).description != self._stamp(table):
             self._register(table, stored)
         return self._table(table, stored)

@@ -126,7 +126,8 @@ def spell_parts(rides: DataFrame, gap: timedelta) -> DataFrame:
     """Each location's rides in stretches no longer than the gap, within one day. No spell ends inside such a part."""
     placed = rides.dropna(subset=[PICKUP, "pulocationid"])
     parts = placed.groupBy("pulocationid", F.col(PICKUP).cast("date").alias("day"), pane_of(gap))
-    return parts.agg(F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup"), _rides()).drop("day", "pane")
+    first, last = F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
+    return parts.agg(first, last, _rides()).drop("day", "pane")
 
 
 def join_spells(parts: DataFrame, gap: timedelta, within: Sequence[str] = ()) -> DataFrame:

@@ -59,7 +59,13 @@ class FinishedWindows:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, topics: Sequence[str], length: timedelta, slide: timedelta, delay: timedelta
+        self,
+        spark: SparkSession,
+        folder: str,
+        topics: Sequence[str],
+        length: timedelta,
+        slide: timedelta,
+        delay: timedelta,
     ):
         self.state = PartitionedTable(spark, folder, WINDOW_COUNT)
         self.topics, self.length, self.slide, self.delay = topics, length, slide, delay

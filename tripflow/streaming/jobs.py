@@ -152,13 +152,14 @@ def publish_window_counts(
     Messages are keyed by location and carry the fields of ``WINDOW_COUNT``. The result is the output
     topic with those fields decoded.
     """
-    rides, topic = _rides(source), WINDOW_COUNTS_TOPIC
-    windows = FinishedWindows(rides.sparkSession, streams.output_folder("open_windows"), RIDE_TOPICS, length, slide, delay)
+    rides, topic, folder = _rides(source), WINDOW_COUNTS_TOPIC, streams.output_folder("open_windows")
+    windows = FinishedWindows(rides.sparkSession, folder, RIDE_TOPICS, length, slide, delay)
 
     def publish(finished: DataFrame, name: str) -> None:
         target.publish_once(encode_delimited(finished, WINDOW_COUNT, key="pulocationid"), topic, name)
 
-    writer = windows.arrivals(rides).writeStream.outputMode("update").foreachBatch(partial(windows.take, deliver=publish))
+    writer = windows.arrivals(rides).writeStream.outputMode("update")
+    writer = writer.foreachBatch(partial(windows.take, deliver=publish))
     return streams.start(rides.sparkSession, topic, writer, lambda: decode_delimited(target.read(topic), WINDOW_COUNT))
 
 
