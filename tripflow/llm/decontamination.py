@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tripflow.llm.batches import rows_as_lists, text_ranges, whole_text
 from tripflow.llm.corpus import ROW_KEY, join_by_row, row_hash
 from tripflow.llm.words import HashIndex, Words, hash_windows
-from tripflow.operators.frames import broadcast_if_small, union_all
+from tripflow.operators.frames import broadcast_if_small, union_all, with_settled_column
 from tripflow.workspace import materialize, materialize_and_measure
 
 RUN = 13
@@ -102,7 +102,7 @@ def _verified(hits: DataFrame) -> DataFrame:
     runs = [(2**RUN - 1) << shift for shift in range(LEAD + 1)]
     in_runs = [f"IF(in_doc & in_item & {run} = {run}, bit_count(differs & {run}), NULL)" for run in runs]
     whole_short_item = f"IF(in_item & 1 = 0 AND bit_count(in_item) < {RUN} AND differs & in_item = 0, 0, NULL)"
-    return compared.withColumn("substitutions", F.least(*map(F.expr, [*in_runs, whole_short_item])))
+    return with_settled_column(compared, "substitutions", F.least(*map(F.expr, [*in_runs, whole_short_item])))
 
 
 def find_overlaps(
