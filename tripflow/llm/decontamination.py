@@ -114,8 +114,8 @@ def find_overlaps(
     fewest in any run. The texts are never shuffled: tasks hold up to about ``seeds_per_scan`` hashes of the items and
     pass on only the seeds among them. A benchmark with more, at two per word, takes several scans.
 
-    Null and empty texts overlap nothing, on either side. Null ids are ids like any other, and repeated rows give
-    their overlaps once.
+    Null and empty texts and empty tables overlap nothing, on either side, and very long texts are searched whole. Null
+    ids are ids like any other, repeated rows give their overlaps once, and other columns are ignored.
     """
     if not 0 <= substitutions <= MAX_SUBSTITUTIONS:
         raise ValueError(f"The seeds find every run with 0 to {MAX_SUBSTITUTIONS} substitutions, and no more.")

@@ -195,7 +195,8 @@ class JaccardJoin:
     """The stored steps of the join, from which its results are drawn. Build it with :meth:`of`.
 
     A null or empty text has no shingles and no links; a very long one is compared whole. Every row is a document,
-    whatever its id, so repeated rows are linked copies. Columns other than ``doc_id`` and ``text`` play no part.
+    whatever its id, so repeated rows are linked copies. Columns other than ``doc_id`` and ``text`` play no part,
+    and no documents give no rows.
     """
 
     docs: DataFrame

@@ -74,7 +74,7 @@ def scan_licenses(
 
     Every row is kept and scanned whole, repeats included. Without a notice, as in a null or empty text, the lists
     are empty and the other two columns null. Among equally strict licences the earlier rule wins. Input columns
-    with the four names are replaced.
+    with the four names are replaced, and no documents give no rows.
     """
     unknown = {name.rstrip("?") for rule in rules for name in rule.sentences.split()} - sentences.keys()
     if unknown:

@@ -126,7 +126,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """The documents with their ``spans``, as :func:`all_spans` gives them.
 
     Every row is kept and searched whole, repeats included. A null or empty text has no spans. An input column named
-    ``spans`` is replaced.
+    ``spans`` is replaced, and no documents give no rows.
     """
     fields = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
     spans = map_texts(lambda texts: pa.array(_on_suspects(all_spans, texts, []), pa.list_(fields)), SPANS_TYPE)

@@ -46,7 +46,7 @@ def score_quality(docs: DataFrame, model: AdditiveModel, threshold: float = 0.5)
     """The documents with their ``score``, the chance of being good, and ``predicted``: 1 from the threshold on.
 
     Every row is kept and scored on its whole text, repeats included. A null text scores as an empty one, whose
-    features are all 0. Input columns with the two names are replaced.
+    features are all 0. Input columns with the two names are replaced, and no documents give no rows.
     """
     return docs.withColumn("score", _score(model)).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

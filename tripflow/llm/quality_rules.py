@@ -98,7 +98,7 @@ def judge_by_rules(docs: DataFrame, labels: DataFrame, label: str = "quality") -
 
     There is one result row per input row, repeats included, and no input column but ``doc_id``. A null or empty
     text has counts of 0 and fails the fixed rules; a very long one is measured whole. Null and contradicting labels
-    are ignored, and without bad examples only the fixed rules reject.
+    are ignored, and without bad examples only the fixed rules reject. No documents give no rows.
     """
     statistics = materialize(rule_statistics(docs), "rule-statistics")
     return apply_rules(statistics, fit_anomaly_rule(statistics, labels, label))

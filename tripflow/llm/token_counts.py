@@ -109,7 +109,8 @@ def count_tokens(
     in a text count as that file's library counts them by default.
 
     Every row is kept, repeats included. A null or empty text has 0 of both. A very long one is counted exactly, in
-    pieces wherever it has safe boundaries. Input columns with the two names are replaced.
+    pieces wherever it has safe boundaries. Input columns with the two names are replaced, and no documents
+    give no rows.
     """
     suffix = Path(tokenizer_file).suffix
     if suffix not in LOADERS:

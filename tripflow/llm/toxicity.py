@@ -120,7 +120,8 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """The documents with their ``expected_severity``, the median ``grade``, and ``toxic`` if that is above 0.
 
     Every row is kept and scored on its whole text, repeats included. A null or empty text has no features and gets
-    what the thresholds alone give. Input columns with the three names are replaced.
+    what the thresholds alone give. Between equally likely grades the higher counts. Input columns with the three
+    names are replaced, and no documents give no rows.
     """
     index, width = HashIndex(model.features), max(len(model.features), 1)
 
