@@ -7,12 +7,14 @@ empty table passes through every stage.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.llm.corpus import Corpus, is_held_out
 from tripflow.llm.decontamination import drop_contaminated, find_overlaps
 from tripflow.llm.jaccard_join import JaccardJoin
-from tripflow.llm.mixing import plan_mix
+from tripflow.llm.mixing import plan_mix, write_shards
 from tripflow.llm.personal_data import redact_personal_data
 from tripflow.llm.quality_classifier import drop_low_quality, fit_quality_model
 from tripflow.llm.queries import MIX
@@ -60,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--source", required=True, help="corpus folder")
+    parser.add_argument("--target", required=True, help="new folder for the shards")
+    args = parser.parse_args()
+    write_shards(run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.source), args.target)
+
+
+if __name__ == "__main__":
+    main()
