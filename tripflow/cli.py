@@ -99,6 +99,7 @@ OPTIONS = {
     "--show-rows": {"type": int, "default": 20, "help": "rows of a result to print, 0 for all (default: 20)"},
     "--state": {"required": True, "help": "folder for checkpoints and outputs; reuse it to resume"},
     "--interval": {"default": "5 seconds", "help": "time between batches (default: 5 seconds)"},
+    "--quiet": {"action": "store_true", "help": "print no results, which saves reading them after each batch"},
     "--once": {"action": "store_true", "help": "work off what is there and stop"},
     "job": _choice_of(PUBLISHING_JOBS | STORING_JOBS, "JOB"),
     "zone_job": _choice_of(ZONE_JOBS, "JOB"),
@@ -107,7 +108,7 @@ OPTIONS = {
     "--output": {"help": "new folder for the result as Parquet; without it the first rows are printed"},
 }
 
-STREAM_OPTIONS = ("--state", "--interval", "--once", "--show-rows")
+STREAM_OPTIONS = ("--state", "--interval", "--once", "--show-rows", "--quiet")
 TOPIC_OPTIONS = ("--topics", "--kafka-option", "--time-zone", "--max-batch")
 RESULT_OPTIONS = ("--output", "--show-rows")
 
@@ -146,7 +147,8 @@ def _newly_delivered(raw: incremental.RawTrips, args: Arguments) -> incremental.
 
 
 def _streams(args: Arguments) -> Streams:
-    return Streams(args.state, None if args.once else args.interval, Console(args.show_rows or None))
+    display = None if args.quiet else Console(args.show_rows or None)
+    return Streams(args.state, None if args.once else args.interval, display)
 
 
 def _deliver(result: DataFrame, args: Arguments) -> None:

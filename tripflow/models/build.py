@@ -26,7 +26,7 @@ from tripflow.quality.checks import AcceptedValues, Check, NotNull, Relationship
 from tripflow.schemas import FHV, GREEN, TAXIS, YELLOW, Service
 from tripflow.session import map_concurrently
 from tripflow.sources.warehouse import Warehouse, as_view
-from tripflow.workspace import materialize
+from tripflow.workspace import store_and_read, temporary_folder
 
 
 @dataclass(frozen=True)
@@ -134,6 +134,17 @@ def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
     return warehouse.replace(name, rows)
 
 
+def _build_tables(warehouse: Warehouse, order: list[str], views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    built = dict(views)
+    for name in order:
+        if name not in views:
+            inputs = (built[each] if each in MODELS else warehouse.read(each) for each in MODELS[name].inputs)
+            built[name] = store_model(warehouse, name, MODELS[name].rows(inputs))
+    if "fact_trips" in built:
+        warehouse.replace(FILE_INDEX, pickups_by_file({service: warehouse.read(service.table) for service in TAXIS}))
+    return built
+
+
 def build_models(
     warehouse: Warehouse,
     zone_lookup: DataFrame | None = None,
@@ -163,19 +174,12 @@ def build_models(
 
     # A view that feeds both a table and its checks is computed once for the two.
     shared = sorted({check.model for check in checks} & {each for name in order for each in MODELS[name].inputs})
-    computed = map_concurrently(warehouse.spark, lambda name: materialize(views[name], name), shared)
-    built = views | dict(zip(shared, computed))
-    for name in order:
-        if name not in views:
-            inputs = (built[each] if each in MODELS else warehouse.read(each) for each in MODELS[name].inputs)
-            built[name] = store_model(warehouse, name, MODELS[name].rows(inputs))
-    if "fact_trips" in built:
-        warehouse.replace(FILE_INDEX, pickups_by_file({service: warehouse.read(service.table) for service in TAXIS}))
-
-    if not checks:
-        return Build(built | views, None)
-    report = check_report({**built, "zone_lookup": warehouse.read("zone_lookup")}, checks)
-    report = warehouse.replace("check_report", report)
-    if fail_on_error:
+    with temporary_folder(warehouse.spark, "staged") as root:
+        computed = map_concurrently(warehouse.spark, lambda name: store_and_read(views[name], f"{root}/{name}"), shared)
+        built, report = _build_tables(warehouse, order, views | dict(zip(shared, computed))), None
+        if checks:
+            report = check_report({**built, "zone_lookup": warehouse.read("zone_lookup")}, checks)
+            report = warehouse.replace("check_report", report)
+    if checks and fail_on_error:
         raise_on_error(report)
     return Build(built | views, report)

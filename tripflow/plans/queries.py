@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.models.build import store_model
 from tripflow.models.facts import facts_from_raw, zone_revenue
 from tripflow.models.stored import revenue_changes
 from tripflow.plans.incremental import RawTrips, StagedTrips, build_revenue, in_pickup_months, refresh_revenue
@@ -62,5 +63,5 @@ def compare_revenue_versions(spark: SparkSession, data_dir: str, new_from: date
     """Store revenue from the files before ``new_from``, then from all files, and list the figures that changed."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     for raw in (_old_and_new(data, new_from)[0], {service: data.trips(service) for service in TAXIS}):
-        warehouse.replace("monthly_zone_revenue", zone_revenue(facts_from_raw(raw, data.zones())))
+        store_model(warehouse, "monthly_zone_revenue", zone_revenue(facts_from_raw(raw, data.zones())))
     return revenue_changes(warehouse, *warehouse.versions("monthly_zone_revenue"))

@@ -172,7 +172,7 @@ class Warehouse(StoredTables):
             self.spark.catalog.refreshTable(self.name(table))
 
     def drop(self, table: str) -> None:
-        """Take the name out of the catalog. The table's files stay, so a managed table is refused."""
+        """Take the name out of the catalog. Files and recorded versions stay, so a managed table is refused."""
         if not self.has(table):
             return
         if self.spark.catalog.getTable(self.name(table)).tableType == "MANAGED":

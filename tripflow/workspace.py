@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.session import is_local
+from tripflow.sources.storage import Storage
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,15 +38,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tripflow/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A :func:`new_folder` that is removed, with whatever was written there, at the end of the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        Storage(spark).remove(folder)
+
+
+def store_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into the shared folder, and read them from there.
 
     This cuts the lineage and, unlike a cache, gives later joins the true size of the result.
     """
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return store_and_read(rows, new_folder(rows.sparkSession, purpose))
 
 
 def materialize_and_measure(rows: DataFrame, purpose: str, **measures: str) -> tuple[DataFrame, dict]:
