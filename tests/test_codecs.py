@@ -69,6 +69,7 @@ def test_json_fields_of_another_kind_are_null_and_leave_the_rest(spark):
     expected = [
         ({"vendor_id": 'x": 1.50 é', "tpep_pickup_datetime": [moment, 5]}, ('x": 1.50 é', at(moment))),
         ({"vendor_id": "", "tpep_pickup_datetime": moment}, ("", None)),
+        ({"vendor_id": "", "tpep_pickup_datetime": [5, moment]}, ("", None)),
         ({"vendor_id": 2, "tpep_pickup_datetime": []}, (None, None)),
         ({"vendor_id": 2.5, "tpep_pickup_datetime": [[moment]]}, (None, None)),
         ({"vendor_id": ["2"], "tpep_pickup_datetime": {"0": moment}}, (None, None)),
