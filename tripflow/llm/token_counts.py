@@ -11,7 +11,7 @@ import json
 import os
 import re
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from pathlib import Path
 
 import numpy as np
@@ -29,6 +29,10 @@ AFTER_WORD = re.compile(r"(?<=\S)(?=[ \n])|(?<=[^\W_])(?=[,.;，。、])")
 BEFORE_SINGLE_SPACE = re.compile(r"(?<=[^\W_])(?= [^\W_])")
 AT_SINGLE_SPACE = re.compile(r"(?<=[^\W_]) (?=[^\W_])")
 
+# Bounds on the lengths that a task remembers.
+KNOWN_STRETCHES = 400_000
+KNOWN_STRETCH_CHARS = 40
+
 PROBE = "It's one of the 12 000 cafés, in a  row; isn't it?\n\n  Of course 3.5 is.\t日本語、中文。 And so on "
 
 
@@ -38,6 +42,7 @@ class Encoder:
 
     lengths: Callable[[list[str]], list[int]]
     boundary: re.Pattern | None
+    known: dict[str, int] = field(default_factory=dict)
 
 
 def _from_json(model: bytes) -> Encoder:
@@ -91,12 +96,28 @@ def load_encoder(suffix: str, model: bytes) -> Encoder:
     return encoder if whole == sum(pieces) else Encoder(encoder.lengths, None)
 
 
+def _batch_lengths(encoder: Encoder, pieces: list[str]) -> list[int]:
+    """The tokens in each piece of a batch. A stretch between boundaries that is already known is not encoded again."""
+    if not encoder.boundary:
+        return encoder.lengths(pieces)
+    known, stretches = encoder.known, list(map(encoder.boundary.split, pieces))
+    if len(known) > KNOWN_STRETCHES:
+        known.clear()
+    new = list(set().union(*stretches).difference(known))
+    known.update(zip(new, encoder.lengths(new)))
+    lengths = [sum(map(known.__getitem__, of_piece)) for of_piece in stretches]
+    for stretch in new:
+        if len(stretch) > KNOWN_STRETCH_CHARS:
+            del known[stretch]
+    return lengths
+
+
 def token_lengths(encoder: Encoder, texts: list[str], piece_chars: int, batch_bytes: int) -> np.ndarray:
     """The number of tokens in each text."""
     cut = [list(split_safely(text, encoder.boundary, piece_chars)) for text in texts]
     pieces = [piece for of_text in cut for piece in of_text]
     batches = balanced_ranges([len(piece.encode()) for piece in pieces], batch_bytes)
-    lengths = np.concatenate([encoder.lengths(pieces[batch]) for batch in batches])
+    lengths = np.concatenate([_batch_lengths(encoder, pieces[batch]) for batch in batches])
     return np.add.reduceat(lengths, np.cumsum([0, *map(len, cut[:-1])]))
 
 
