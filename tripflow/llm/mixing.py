@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import map_texts, text_ranges, whole_text
-from tripflow.llm.corpus import ROW_KEY, join_by_row, row_hash
+from tripflow.llm.corpus import ROW_KEY, row_hash
 from tripflow.llm.mix_schedule import SLOT_COLUMNS, Schedule, capped_targets
 from tripflow.llm.words import Words
 from tripflow.operators.frames import broadcast_if_small, small_frame
@@ -76,9 +76,11 @@ class Mix:
         blank line separates documents. Each text is shuffled once whole and once in pieces.
         """
         piece = F.struct("shard", "slot", "offset", "source", "doc_id", "first_word", "n_words")
-        wanted = self.pieces().groupBy(*ROW_KEY, "stream").agg(F.collect_list(piece).alias("pieces"))
-        texts = docs.select("doc_id", row_hash(), whole_text().alias("text")).dropDuplicates(ROW_KEY)
-        with_pieces = join_by_row(texts, wanted, "inner", F.col("row_hash")).select("text", "pieces")
+        # One key of one type on both sides lets the join reuse the shuffle that drops repeated rows.
+        key = F.struct(*ROW_KEY).cast("struct<doc_id: bigint, row_hash: bigint>").alias("key")
+        wanted = self.pieces().groupBy(key, "stream").agg(F.collect_list(piece).alias("pieces"))
+        texts = docs.select("doc_id", row_hash(), whole_text().alias("text")).select(key, "text")
+        with_pieces = texts.dropDuplicates(["key"]).join(wanted, "key").select("text", "pieces")
         cut = with_pieces.mapInArrow(_cut_pieces, with_pieces.select(F.inline("pieces"), "text").schema)
         in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "text")))
         return cut.groupBy("shard", "slot", "source").agg(
