@@ -7,11 +7,20 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_BYTES = 512 * 1024
 
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TRANSFER_BYTES = 8 * BATCH_BYTES
+
+
+def limit_transfers(spark: SparkSession) -> None:
+    """Unless the session chooses otherwise, send texts to Python in small lots: both sides hold several at once."""
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, str(TRANSFER_BYTES))
+
 
 def balanced_ranges(sizes: Sequence[int] | np.ndarray, batch_bytes: int = BATCH_BYTES) -> Iterator[slice]:
     """Consecutive ranges of items that hold at most ``batch_bytes`` each. A larger item is alone in its range."""

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripflow.llm.batches import limit_transfers
 from tripflow.operators.frames import broadcast_if_small, on_all_cores_if_few_files
 
 ROW_KEY = ["doc_id", "row_hash"]
@@ -19,6 +20,9 @@ class Corpus:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        limit_transfers(self.spark)
+
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
 
