@@ -63,5 +63,4 @@ def with_descending_rank(rows: DataFrame, column: str, name: str) -> DataFrame:
     """
     counts = rows.groupBy(F.col(column).alias("_value")).count()
     ranks = _with_position(counts, [F.desc_nulls_last("_value")], F.col("count"), name).drop("count")
-    ranks = broadcast_if_small(materialize(ranks, "ranks"))
-    return rows.join(ranks, F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
+    return rows.join(broadcast_if_small(ranks), F.col(column).eqNullSafe(F.col("_value"))).drop("_value")
