@@ -30,6 +30,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, prefixed until it differs from all columns of the rows."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size, which is huge if it has nothing to go by."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -52,13 +60,18 @@ def on_all_cores_if_few_files(rows: DataFrame) -> DataFrame:
     return spread if spread is not rows and len(rows.inputFiles()) < cores else rows
 
 
+def is_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> bool:
+    """Whether Spark knows a join side to be within the limit."""
+    return _estimated_bytes(side) <= limit_bytes
+
+
 def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
     """Mark a join side for broadcast if Spark knows it to be within the limit.
 
     A larger side, or one of unknown size, is left to a shuffle join, in which adaptive execution splits
     the partitions of hot keys.
     """
-    return F.broadcast(side) if _estimated_bytes(side) <= limit_bytes else side
+    return F.broadcast(side) if is_small(side, limit_bytes) else side
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
