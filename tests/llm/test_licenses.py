@@ -17,6 +17,7 @@ BSD = """/* Copyright (c) 2020, Example Ltd. All rights reserved.
  * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
  * AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED. */"""
 ENDORSEMENT = "3. The name of Example may not be used to endorse or promote products derived from this software."
+ADVERTISING = "3. All advertising materials mentioning features or use of this software must display a credit.\n * "
 PERMISSION = "# Permission is hereby granted, free of charge, to any person\n# obtaining a copy of this software. "
 NOTICE = "The above copyright notice and this permission notice shall be included in all copies. "
 GNU = (
@@ -26,6 +27,7 @@ GNU = (
 
 NOTICES = {
     BSD.format(ENDORSEMENT): ["BSD-3-Clause"],
+    BSD.format(ADVERTISING + ENDORSEMENT): ["BSD-4-Clause"],
     BSD.format(""): ["BSD-2-Clause"],
     BSD.format("3. You must pay for every use."): ["LicenseRef-All-Rights-Reserved"],
     PERMISSION + NOTICE: ["MIT"],
@@ -35,6 +37,22 @@ NOTICES = {
     GNU.format("Lesser ", ""): ["LGPL-3.0-only"],
     GNU.format("Affero ", ""): ["AGPL-3.0-only"],
     "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "// SPDX-License-Identifier: MIT AND GPL-3.0-only": ["GPL-3.0-only", "MIT"],
+    "// SPDX-License-Identifier: (GPL-2.0-or-later OR BSD-3-Clause)": ["GPL-2.0-or-later", "BSD-3-Clause"],
+    "Licensed under either the MIT License or the Apache License, Version 2.0.": ["Apache-2.0", "MIT"],
+    "This is not licensed under the MIT License or the GPL.": [],
+    "You have the right to apply to Harvard and MIT.": [],
+    "You may modify it under the terms of version 2 of the GNU General Public License.": ["GPL-2.0-only"],
+    "Released under the GNU General Public License (GPL), version 2.": ["GPL-2.0-only"],
+    "Released under the GNU GPL.": ["GPL-1.0-or-later"],
+    "You may modify this document under the terms of the GNU Free Documentation License, Version 1.3 or any later.": [
+        "GFDL-1.3-or-later"
+    ],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "Released under the zlib licence.": ["Zlib"],
+    "Licensed under the EUPL-1.2": ["EUPL-1.2"],
+    "The map is made available under the Open Database License.": ["ODbL-1.0"],
+    "The photo is licensed under CC BY-NC-ND 2.0.": ["CC-BY-NC-ND-2.0"],
     "LICENCED   UNDER the\nApache Licence v2": ["Apache-2.0"],
     "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": [
         "CC-BY-NC-SA-4.0"

@@ -14,18 +14,31 @@ class Rule(NamedTuple):
 
 
 # Every known sentence holds one of these, in any case. Texts and sentences without one are not looked at further.
-KEYWORDS = ("licen", "right", "permission", "distribut", "warrant", "domain", "promote", "under")
+KEYWORDS = ("licen", "right", "permission", "distribut", "warrant", "domain", "promote", "under", "advertising")
 
+_UNDER = (
+    r"(?<!\bnot )(?<!\bnever )(?<!\bno longer )(?<!n t )"
+    r"(?:licensed|released|distributed|available|published|provided) under"
+)
+
+# What comes before a licence's name where it is granted, also as a further one: "under MIT or the GPL".
 _GRANT = (
-    r"(?:(?<!\bnot )(?<!\bnever )(?<!\bno longer )(?<!n t )"
-    r"(?:licensed|released|distributed|available|published|provided) under(?: the terms of)?(?: the| an?)?"
-    r"|modify it under the terms of the|subject to the terms of the|spdx license identifier|^license)"
+    rf"(?:{_UNDER}(?: the terms of)?(?: either| both)?(?: the| an?)?"
+    r"|modify (?:it|this document) under the terms of(?: the)?|subject to the terms of the"
+    r"|spdx license identifier|^license"
+    rf"|(?:or|and)(?<=(?:{_UNDER}|spdx license identifier) .{{1,60}})(?: the)?)"
 )
-_VERSION = r"(?: license)?(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
+_VERSION = (
+    r"(?: license)?(?: [a-z]{1,2}[pd]l)?(?: as published by the free software foundation)?"
+    r"(?: either)? ?(?:version |v ?)?"
+)
+_CC_VERSIONS = {"4.0": "cc_4", "3.0": "cc_3", "2.5": "cc_2_5", "2.0": "cc_2"}
+_CC_ELEMENT = r"(?:by|sa|nd|nc|attribution|\w*alike|\w*commercial|\w*deriv\w*)"
 
 
 def _gnu(name: str, acronym: str, version: str) -> str:
-    return rf"{_GRANT} (?:gnu )?(?:{name}general public|{acronym}){_VERSION}{version}"
+    title = f"(?:gnu )?(?:{name}|{acronym})"
+    return rf"{_GRANT} (?:{title}{_VERSION}{version}|version {version} of the {title})"
 
 
 def _creative_commons(*elements: str) -> str:
@@ -53,34 +66,51 @@ SENTENCES = {
     "bsd_permission": r"redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd_advertising": r"all advertising materials mentioning features or use of this software must display",
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
-    "gpl_2": _gnu("", "gpl", "2"),
-    "gpl_3": _gnu("", "gpl", "3"),
-    "lgpl_2_1": _gnu("lesser ", "lgpl", "2 1"),
-    "lgpl_3": _gnu("lesser ", "lgpl", "3"),
-    "agpl_3": _gnu("affero ", "agpl", "3"),
+    "boost": rf"{_GRANT} (?:boost software license|bsl 1 0)",
+    "zlib": rf"{_GRANT} zlib",
+    "gpl_any": rf"{_GRANT} (?:gnu )?(?:general public license|gpl)(?!\D{{0,80}}\d)",
+    "gpl_2": _gnu("general public", "gpl", "2"),
+    "gpl_3": _gnu("general public", "gpl", "3"),
+    "lgpl_2_1": _gnu("lesser general public", "lgpl", "2 1"),
+    "lgpl_3": _gnu("lesser general public", "lgpl", "3"),
+    "agpl_3": _gnu("affero general public", "agpl", "3"),
+    "gfdl_1_2": _gnu("free documentation", "gfdl", "1 2"),
+    "gfdl_1_3": _gnu("free documentation", "gfdl", "1 3"),
     "or_later": r"or(?: at your option)?(?: any)? later",
     "mpl_2": rf"{_GRANT} (?:mozilla public|mpl){_VERSION}2",
     "epl_2": rf"{_GRANT} (?:eclipse public|epl){_VERSION}2",
+    "eupl_1_2": rf"{_GRANT} (?:european union public|eupl){_VERSION}1 2",
+    "odbl": rf"{_GRANT} (?:(?:open data commons )?open database license|odbl)",
     "cc_by": _creative_commons(),
     "cc_by_sa": _creative_commons("sa"),
     "cc_by_nd": _creative_commons("nd"),
     "cc_by_nc": _creative_commons("nc"),
     "cc_by_nc_sa": _creative_commons("nc", "sa"),
     "cc_by_nc_nd": _creative_commons("nc", "nd"),
-    "cc_3": r"(?:by|sa|nd|nc|attribution|\w*alike|\w*commercial|\w*deriv\w*) 3 0",
-    "cc_4": r"(?:by|sa|nd|nc|attribution|\w*alike|\w*commercial|\w*deriv\w*) 4 0",
+    **{name: f"{_CC_ELEMENT} {version.replace('.', ' ')}" for version, name in _CC_VERSIONS.items()},
     "cc0": rf"{_GRANT} (?:creative commons )?(?:cc0|cc zero)",
     "unlicense": r"this is free and unencumbered software released into the public domain",
     "public_domain": r"this \w+ is (?:in|dedicated to|released into) the public domain",
 }
 
-_GNU = {"AGPL-3.0": "agpl_3", "GPL-3.0": "gpl_3", "GPL-2.0": "gpl_2", "LGPL-3.0": "lgpl_3", "LGPL-2.1": "lgpl_2_1"}
+_GNU = {
+    "AGPL-3.0": "agpl_3",
+    "GPL-3.0": "gpl_3",
+    "GPL-2.0": "gpl_2",
+    "LGPL-3.0": "lgpl_3",
+    "LGPL-2.1": "lgpl_2_1",
+    "GFDL-1.3": "gfdl_1_3",
+    "GFDL-1.2": "gfdl_1_2",
+}
+_BSD_OPENING = "all_rights? bsd_permission bsd_source bsd_binary"
 
 
 def _versions(license: str, terms: str) -> list[Rule]:
     sentence = license.lower().replace("-", "_")
-    return [*(Rule(f"{license}-{n}.0", terms, f"{sentence} cc_{n}") for n in (4, 3)), Rule(license, terms, sentence)]
+    numbered = (Rule(f"{license}-{version}", terms, f"{sentence} {name}") for version, name in _CC_VERSIONS.items())
+    return [*numbered, Rule(license, terms, sentence)]
 
 
 # Licences by their SPDX names. A rule uses up the sentences that it matches, so the longer of two comes first.
@@ -93,17 +123,23 @@ RULES = (
     *_versions("CC-BY", "permissive"),
     *(Rule(f"{name}-or-later", "copyleft", f"all_rights? {sentence} or_later") for name, sentence in _GNU.items()),
     *(Rule(f"{name}-only", "copyleft", f"all_rights? {sentence}") for name, sentence in _GNU.items()),
+    Rule("GPL-1.0-or-later", "copyleft", "all_rights? gpl_any"),
+    Rule("EUPL-1.2", "copyleft", "all_rights? eupl_1_2"),
+    Rule("ODbL-1.0", "copyleft", "odbl"),
     Rule("MPL-2.0", "copyleft", "all_rights? mpl_2"),
     Rule("EPL-2.0", "copyleft", "all_rights? epl_2"),
     Rule("Apache-2.0", "permissive", "all_rights? apache_2 apache_compliance? apache_copy?"),
-    Rule("BSD-3-Clause", "permissive", "all_rights? bsd_permission bsd_source bsd_binary bsd_endorsement as_is?"),
-    Rule("BSD-2-Clause", "permissive", "all_rights? bsd_permission bsd_source bsd_binary as_is"),
+    Rule("BSD-4-Clause", "permissive", f"{_BSD_OPENING} bsd_advertising bsd_endorsement as_is?"),
+    Rule("BSD-3-Clause", "permissive", f"{_BSD_OPENING} bsd_endorsement as_is?"),
+    Rule("BSD-2-Clause", "permissive", f"{_BSD_OPENING} as_is"),
     Rule("BSD-3-Clause", "permissive", "all_rights? bsd_3"),
     Rule("BSD-2-Clause", "permissive", "all_rights? bsd_2"),
     Rule("MIT", "permissive", "all_rights? mit_permission mit_notice as_is?"),
     Rule("MIT", "permissive", "all_rights? mit"),
     Rule("ISC", "permissive", "all_rights? isc_permission as_is?"),
     Rule("ISC", "permissive", "all_rights? isc"),
+    Rule("BSL-1.0", "permissive", "all_rights? boost"),
+    Rule("Zlib", "permissive", "all_rights? zlib"),
     Rule("CC0-1.0", "public domain", "cc0"),
     Rule("Unlicense", "public domain", "unlicense"),
     Rule("LicenseRef-Public-Domain", "public domain", "public_domain"),
