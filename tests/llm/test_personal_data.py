@@ -24,6 +24,7 @@ from tripflow.llm.personal_data import (
 
 PARTS = [*"a1@.+-_ (9)é", "4111", "1111", "255", "256", "007", ".1", "x.y", "@b.co", "+49 30"]
 DISGUISES = [" at ", " dot ", "[at]", " (DOT) ", "<.>", "one ", "Fünf ", "un ", "plus ", "＠", "１", "​", "о", "co"]
+DISGUISES += ["&#64;", "&#x200b;", "&commat;", "%2E", "oh ", "double ", "O", "l"]
 
 
 def luhn(digits: str) -> bool:
@@ -75,6 +76,14 @@ def test_characters_map_back_in_order_and_masking_leaves_nothing(text):
         ("email", "ｋｉｍ＠ｅｘａｍｐｌｅ．ｏｒｇ"),
         ("email", "kim@еxаmple.оrg"),
         ("email", "k​im@​example.org"),
+        ("email", "&#107;im&#x40;example&period;or&#103;"),
+        ("email", "kim%40example%2Eorg"),
+        ("email", "kim&#65312;example.org"),
+        ("ip", "lO0.0.2O.1OO"),
+        ("card", "4lll 1I1I 1111 111l"),
+        ("card", "four triple one 1111 1111 double-one double one"),
+        ("phone", "plus one two oh two triple five oh one four three"),
+        ("phone", "%2B1&nbsp;202&nbsp;555&nbsp;O143"),
         ("ip", "one nine two dot zero dot two dot four-four"),
         ("ip", "192[.]0[.]2[.]44"),
         ("card", "four one one one 1111 1111 eins eins eins eins"),
@@ -91,15 +100,29 @@ def test_a_disguised_identifier_is_mapped_back_to_its_source_characters(kind, di
 
 
 @pytest.mark.parametrize(
-    "text", ["Look at example.org.", "2 @ 3.50 each", "one or two, at nine on the dot", "un un un " * 9, "999.1.1.1"]
+    "text",
+    [
+        "Look at example.org.",
+        "2 @ 3.50 each",
+        "one or two, at nine on the dot",
+        "un un un " * 9,
+        "oh " * 16,
+        "999.1.1.1",
+        "II.III.lo.lol",
+        "5%40.25 &#0; &#9999999; &#xD800;",
+    ],
 )
 def test_ordinary_text_is_left_alone(text):
     assert masked(text) is None
 
 
+def test_a_plain_span_stays_beside_the_longer_disguised_one():
+    assert all_spans("l92.0.2.1OO") == [("ip", 0, 11, True), ("ip", 1, 9, False)]
+
+
 def test_hostile_texts_take_linear_time():
     started = time.perf_counter()
-    for unit in ("a", "7", "@a", "1.", "one ", " at a", "+1 ", "[ "):
+    for unit in ("a", "7", "@a", "1.", "one ", " at a", "+1 ", "[ ", "1O", "&#1", "double "):
         all_spans(unit * 100_000 + "@")
     assert time.perf_counter() - started < 20
 

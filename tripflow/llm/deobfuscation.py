@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import html
 import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable
 from dataclasses import dataclass
 from operator import itemgetter
+from urllib.parse import unquote
 
 # Cyrillic and Greek letters, and marks, that pass for the ASCII characters below them.
 LOOKALIKES = {
@@ -26,7 +28,14 @@ DIGIT_NAMES = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
     "zéro un deux trois quatre cinq six sept huit neuf",
 )
-DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())}
+DIGITS = {name: str(digit) for names in DIGIT_NAMES for digit, name in enumerate(names.split())} | {"oh": "0"}
+REPEATS = {"double": 2, "triple": 3}
+
+# These make a number only beside another digit's name: "un" is also the French article.
+ORDINARY_WORDS = {"un", "oh", "plus", *REPEATS}
+
+# Letters that pass for digits within a number.
+DIGIT_LOOKALIKES = str.maketrans("OoIl", "0011")
 
 
 @dataclass(frozen=True)
@@ -79,9 +88,16 @@ def _plain_form(character: str) -> str:
 
 
 def _as_digits(spelled: str) -> str:
-    """Consecutive digit names as one number. By itself, "un" is the French article."""
+    """Consecutive digit names as one number, such as "plus four double two"."""
     names = re.split("[ -]", spelled.lower())
-    return spelled if set(names) <= {"un", "plus"} else "".join(DIGITS.get(name, "+") for name in names)
+    if set(names) <= ORDINARY_WORDS:
+        return spelled
+    times = (REPEATS.get(before, 1) for before in [None, *names])
+    return "".join(DIGITS.get(name, "+") * count for name, count in zip(names, times) if name not in REPEATS)
+
+
+def _letters_as_digits(group: str) -> str:
+    return group if group.isalpha() else group.translate(DIGIT_LOOKALIKES)
 
 
 def _bracketed(names: str) -> str:
@@ -90,7 +106,8 @@ def _bracketed(names: str) -> str:
 
 _FLAGS = re.ASCII | re.IGNORECASE
 _LETTER = "[a-zÀ-ɏ]"
-_DIGIT_NAME = rf"(?:{'|'.join(DIGITS)})(?!{_LETTER})"
+_DIGIT_NAME = rf"(?:(?:{'|'.join(REPEATS)})[ -])?(?:{'|'.join(DIGITS)})(?!{_LETTER})"
+_DIGIT_GROUP = "[0-9OoIl](?<![0-9A-Za-zÀ-ɏ].)[0-9OoIl]++(?![A-Za-zÀ-ɏ])"
 _DOT = _bracketed(r"dot|punkt|punto|point|\.") + r"| (?<=\w )dot (?=\w)"
 _LABEL = "[a-z0-9-]{1,63}"
 
@@ -100,18 +117,24 @@ _AT = _bracketed("at|arroba|arobase|@") + rf"| @ | at (?=(?:{_LABEL}\.){{0,8}}{_
 # All but ASCII, Latin letters with accents and CJK ideographs, none of which stands for anything else.
 _UNUSUAL = "[^\x00-\x7fÀ-ɏ一-鿿]"
 
+# Any character as a numeric HTML reference, and the signs of addresses and numbers as HTML and URLs name them.
+_ESCAPE = "&#[0-9]{1,7};|&#[xX][0-9a-fA-F]{1,6};|&(?:commat|period|plus|nbsp);|%(?:40|2[BbEe])"
+
 TRANSDUCERS = (
+    Transducer(re.compile(_ESCAPE), lambda escape: html.unescape(unquote(escape))),
     Transducer(re.compile(_UNUSUAL), _plain_form),
     Transducer(re.compile(rf"(?<!{_LETTER})(?:plus )?{_DIGIT_NAME}(?:[ -]{_DIGIT_NAME})*+", _FLAGS), _as_digits),
+    Transducer(re.compile(_DIGIT_GROUP), _letters_as_digits),
     Transducer(re.compile(_AT, _FLAGS), lambda disguise: "@"),
     Transducer(re.compile(_DOT, _FLAGS), lambda disguise: "."),
 )
 
-# For RE2: the transducers make no digit and no @ in a text without a match of this.
+# For RE2: in a text without digits and without a match of this, the transducers make no digit and no @.
 MAY_BE_DISGUISED = "|".join(
     [
+        _ESCAPE,
         _UNUSUAL,
-        rf"(?:^|[^a-zA-Z])(?i:{'|'.join(name for name in DIGITS if name != 'un')}|dot)(?:$|[^a-zA-Z])",
+        rf"(?:^|[^a-zA-Z])(?i:{'|'.join(name for name in DIGITS if name not in ORDINARY_WORDS)}|dot)(?:$|[^a-zA-Z])",
         r"[\[({<] ?(?:[a-zA-Z]{2,7}|\.) ?[\])}>]",
     ]
 )
@@ -132,7 +155,7 @@ class Deobfuscated:
 
 
 def deobfuscate(text: str) -> Deobfuscated:
-    """Fold lookalike characters, write spelled digits as digits, then restore disguised @ signs and dots."""
+    """Decode escapes, fold lookalike characters, write digits as digits, then restore disguised @ signs and dots."""
     alignments = []
     for transducer in TRANSDUCERS:
         text, alignment = transducer.apply(text)
