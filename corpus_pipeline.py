@@ -8,6 +8,7 @@ empty table passes through every stage.
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,8 @@ from tripflow.llm.mixing import plan_mix, write_shards
 from tripflow.llm.personal_data import redact_personal_data
 from tripflow.llm.quality_classifier import drop_low_quality, fit_quality_model
 from tripflow.llm.queries import MIX
-from tripflow.workspace import materialize
+from tripflow.llm.stages import run_stage
+from tripflow.workspace import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,11 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result as Parquet in the shared folder."""
+def run(spark: SparkSession, sf_dir: str, work_folder: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, storing each result as Parquet, by default in the shared folder.
+
+    Given the ``work_folder`` of an earlier run, it goes on after the stages that were finished there. Take a new one
+    when labels or benchmark have changed, or files of documents were rewritten under their old names.
+    """
+    work_folder = work_folder or new_folder(spark, "corpus-stages")
     docs = Corpus(spark, sf_dir).documents()
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = run_stage(name, partial(stage, spark, sf_dir=sf_dir), docs, work_folder)
     return docs
 
 
@@ -68,8 +75,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("--source", required=True, help="corpus folder")
     parser.add_argument("--target", required=True, help="new folder for the shards")
+    parser.add_argument("--work", help="folder for the stages' results; name it again to resume a stopped run")
     args = parser.parse_args()
-    write_shards(run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), args.source), args.target)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    write_shards(run(spark, args.source, args.work), args.target)
 
 
 if __name__ == "__main__":
