@@ -1,6 +1,9 @@
 """The address in this corpus is made up for the test."""
 
+import pytest
+
 import corpus_pipeline
+from tests.compare import assert_same_rows
 from tests.llm import samples
 from tests.llm.samples import edited, prose
 from tripflow.llm.corpus import Corpus
@@ -43,3 +46,27 @@ def test_odd_rows_pass_through_every_stage(spark, odd_docs, tmp_path):
 
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, samples.write_corpus(tmp_path)).collect() == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path_factory, monkeypatch):
+    conditions, started = {"first": "doc_id > 1", "second": "assert_true(doc_id < 0, 'stopped') IS NULL"}, []
+
+    def stage(name):
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(conditions[name])
+
+        return name, keep
+
+    def corpus(ids):
+        return samples.write_corpus(tmp_path_factory.mktemp("corpus"), [(n, prose(n), "web") for n in ids])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, conditions)))
+    source, work = corpus([1, 2, 3]), str(tmp_path_factory.mktemp("work") / "stages [1]")
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, source, work)
+
+    conditions["second"] = "doc_id != 3"
+    assert_same_rows(corpus_pipeline.run(spark, source, work).select("doc_id"), [(2,)])
+    assert started == ["first", "second", "second"]
+    assert_same_rows(corpus_pipeline.run(spark, corpus([3, 4]), work).select("doc_id"), [(4,)])
