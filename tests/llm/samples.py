@@ -15,7 +15,8 @@ DOCUMENT = {"doc_id": "bigint", "text": "string", "source": "string"}
 
 # Names that the operators use themselves, in their results or on the way, and two that need quoting.
 CLASHING = (
-    "row_hash other_id other_hash label features score predicted size count node digest component set row "
+    "row_hash other_doc_id other_row_hash key number bitmap "
+    "label features score predicted size count node digest component set row "
     "sequence stated license spans masked severity grade n_tokens n_bytes counts kept stream start block seed a.b c`d"
 ).split()
 

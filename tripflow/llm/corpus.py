@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import limit_transfers
-from tripflow.operators.frames import broadcast_if_small, on_all_cores_if_few_files
+from tripflow.llm.sparse_join import join_sparsely
+from tripflow.operators.frames import on_all_cores_if_few_files
 
 ROW_KEY = ["doc_id", "row_hash"]
 
@@ -48,24 +49,9 @@ def row_hash() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_hash")
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """The name, prefixed until it differs from all columns of the rows."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
-def join_by_row(docs: DataFrame, keyed: DataFrame, how: str, own_hash: Column | None = None) -> DataFrame:
-    """Join documents to what is known about them by ``ROW_KEY``; the key's columns are not added.
-
-    ``own_hash`` is the documents' row hash, for those that carry it instead of their text.
-    """
-    other_id, other_hash = unused_name(docs, "other_id"), unused_name(docs, "other_hash")
-    renamed = keyed.withColumnsRenamed({"doc_id": other_id, "row_hash": other_hash})
-    same_id = F.col("doc_id").eqNullSafe(F.col(other_id))
-    same_hash = (row_hash() if own_hash is None else own_hash) == F.col(other_hash)
-    return docs.join(broadcast_if_small(renamed), same_id & same_hash, how).drop(other_id, other_hash)
+def join_by_row(docs: DataFrame, keyed: DataFrame, how: str) -> DataFrame:
+    """Join documents to a stored table of what is known about some by ``ROW_KEY``; the key's columns are not added."""
+    return join_sparsely(docs, keyed, {"doc_id": F.col("doc_id"), "row_hash": row_hash()}, how)
 
 
 def is_held_out() -> Column:

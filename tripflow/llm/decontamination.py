@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm.batches import rows_as_lists, text_ranges, whole_text
 from tripflow.llm.corpus import ROW_KEY, join_by_row, row_hash
+from tripflow.llm.sparse_join import join_on
 from tripflow.llm.words import HashIndex, Words, hash_windows
 from tripflow.operators.frames import broadcast_if_small, union_all, with_settled_column
 from tripflow.workspace import materialize, materialize_and_measure
@@ -140,7 +141,7 @@ def flag_contamination(docs: DataFrame, overlaps: DataFrame) -> DataFrame:
     """For every row, repeats included: ``doc_id``, whether it is ``contaminated``, and the sorted ``item_ids``."""
     items = overlaps.groupBy(*ROW_KEY).agg(F.sort_array(F.collect_list("item_id")).alias("item_ids"))
     rows = docs.select("doc_id", row_hash())
-    flagged = join_by_row(rows, materialize(items, "contaminated"), "left", F.col("row_hash"))
+    flagged = join_on(rows, materialize(items, "contaminated"), {name: F.col(name) for name in ROW_KEY}, "left")
     contaminated = F.col("item_ids").isNotNull().alias("contaminated")
     return flagged.select("doc_id", contaminated, F.coalesce("item_ids", F.array()).alias("item_ids"))
 

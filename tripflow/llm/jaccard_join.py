@@ -21,9 +21,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import as_lists, map_texts
-from tripflow.llm.corpus import ROW_KEY, join_by_row, row_hash, unused_name
+from tripflow.llm.corpus import ROW_KEY, join_by_row, row_hash
 from tripflow.llm.shingle_sets import Similarity, least_reachable, links_in_tile
-from tripflow.operators.frames import broadcast_if_small, join_summary
+from tripflow.llm.sparse_join import join_sparsely
+from tripflow.operators.frames import join_summary, unused_name
 from tripflow.operators.graphs import connected_components
 from tripflow.workspace import materialize
 
@@ -109,7 +110,7 @@ def _ranked_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> D
         return pa.record_batch({"digest": _digests(sets)["digest"], "shingles": _as_lists(sets)}).to_struct_array()
 
     wanted = materialize(nodes.where("may_link").select("node", "digest", "example"), "screened-sets")
-    texts = docs.select(row_hash().alias("example"), "text").join(broadcast_if_small(wanted), "example").distinct()
+    texts = join_sparsely(docs, wanted, {"example": row_hash()}, "inner").drop("doc_id").distinct()
     sets = texts.withColumn("set", map_texts(whole_sets, "struct<digest: bigint, shingles: array<bigint>>"))
     # The digest tells a node's own text from one whose row has the same hash by chance.
     postings = sets.select("node", F.explode(F.expr("IF(set.digest = digest, set.shingles, NULL)")).alias("shingle"))

@@ -12,9 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripflow.llm.corpus import unused_name
 from tripflow.llm.license_rules import KEYWORDS, RULES, SENTENCES, TERMS, Rule
-from tripflow.operators.frames import with_settled_column
+from tripflow.operators.frames import unused_name, with_settled_column
 
 UNKNOWN = "unknown"
 

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import map_texts
-from tripflow.llm.corpus import unused_name
 from tripflow.llm.deobfuscation import MAY_BE_DISGUISED, deobfuscate
+from tripflow.operators.frames import unused_name
 
 KINDS = ("email", "ip", "card", "phone")
 SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, disguised: boolean>>"

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import as_lists, map_texts
-from tripflow.llm.corpus import agreed_labels, labelled_sample, unused_name
+from tripflow.llm.corpus import agreed_labels, labelled_sample
 from tripflow.llm.ordinal_regression import SparseRows, chances_above, fit_cumulative_link
 from tripflow.llm.words import HashIndex, Words, eight_bytes_at, first_bytes, scramble, sorted_distinct
+from tripflow.operators.frames import unused_name
 from tripflow.workspace import materialize
 
 STEM_BYTES = (5, 6, 7, 8)

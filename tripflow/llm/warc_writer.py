@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.batches import text_ranges
+from tripflow.llm.sparse_join import join_sparsely
 from tripflow.llm.warc_records import header_bytes, new_file, record_bytes
-from tripflow.operators.frames import broadcast_if_small
 from tripflow.sources.storage import Storage
 from tripflow.workspace import materialize
 
@@ -69,7 +69,7 @@ def _without_recurring_payloads(pages: DataFrame, min_revisit_bytes: int) -> Dat
         .agg(F.min("page_id").alias("first_id"), F.count("*").alias("pages"))
         .where("pages > 1 AND first_id IS NOT NULL")
     )
-    joined = described.join(broadcast_if_small(materialize(recurring, "recurring-payloads")), "digest", "left")
+    joined = join_sparsely(described, materialize(recurring, "recurring-payloads"), {"digest": F.col("digest")}, "left")
     return joined.withColumn("payload", F.expr("IF(first_id IS NULL OR first_id = page_id, payload, NULL)"))
 
 
