@@ -43,12 +43,13 @@ def _with_position(rows: DataFrame, order: Sequence[Column], size: Column, name:
     A window over all rows would run in one task. Here the rows are sorted into ranges, each range sums
     its own rows, and only one total per range is carried over to the later ones.
     """
-    ranges = materialize(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges.withColumn(name, F.sum(size).over(so_far) - size), "ranges")
     totals = dict(ranges.groupBy("_range").agg(F.sum(size)).collect())
     starts = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{each}L' for each in starts)})[_range]")
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return ranges.withColumn(name, start + F.sum(size).over(so_far) - size).drop("_range")
+    return ranges.withColumn(name, start + F.col(name)).drop("_range")
 
 
 def with_place(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
