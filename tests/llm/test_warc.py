@@ -61,7 +61,9 @@ def test_a_damaged_archive_gives_its_whole_records_and_says_so(spark, tmp_path):
     files = {
         "short-stream.warc.gz": (gzip.compress(STREAM)[:-900], 3),
         "short-record.warc.gz": (gzip.compress(STREAM[:-900]), 3),
-        "junk.warc.gz": (gzip.compress(RECORDS[0] + b"junk\r\n" + RECORDS[1]), 1),
+        "junk.warc.gz": (gzip.compress(RECORDS[0] + b"junk\r\n" + RECORDS[1]), 2),
+        "bad-length.warc.gz": (gzip.compress(b"WARC/1.1\r\nContent-Length: x\r\n\r\nsome\r\nblock\r\n\r\n" + STREAM), 4),
+        "junk-and-short.warc.gz": (gzip.compress(b"junk\r\n" + STREAM)[:-900], 3),
         "no-length.warc.gz": (gzip.compress(b"WARC/1.1\r\nWARC-Type: resource\r\n\r\n"), 0),
         "empty.warc.gz": (gzip.compress(b""), 0),
     }
@@ -71,6 +73,12 @@ def test_a_damaged_archive_gives_its_whole_records_and_says_so(spark, tmp_path):
         assert gzip.decompress((target / name).read_bytes()) == b"".join(RECORDS[:whole])
 
 
+def test_a_file_without_bytes_is_reported(spark, tmp_path):
+    reports, target = normalised(spark, tmp_path, {"nothing.warc.gz": b"", "nothing.txt": b""})
+    assert {name: report[1:] for name, report in reports.items()} == {"nothing.warc.gz": (0, None)}
+    assert read_index(spark, str(target)).collect() == []
+
+
 @pytest.mark.parametrize("monolithic", [True, False])
 def test_odd_pages_survive_the_round_trip(spark, tmp_path, monolithic):
     enough, too_short = "é" * 50, "x" * 99

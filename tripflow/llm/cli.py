@@ -39,4 +39,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     damaged = normalise_archives(spark, args.source, args.target).where("damage IS NOT NULL")
     if count := damaged.count():
         damaged.show(truncate=False)
-        raise SystemExit(f"{count} archives were damaged; only their records up to the damage were kept.")
+        raise SystemExit(f"{count} archives were damaged; only the records that could be read whole were kept.")

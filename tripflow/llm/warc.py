@@ -23,38 +23,49 @@ from pyspark.sql import functions as F
 from tripflow.llm import warc_records as records
 from tripflow.llm.batches import balanced_ranges
 from tripflow.llm.warc_writer import PAGE_ID_FIELD, claim_folder
-from tripflow.operators.frames import join_summary
+from tripflow.operators.frames import join_summary, small_frame
 from tripflow.sources.storage import Storage, glob_literal
 from tripflow.workspace import materialize
 
+ARCHIVE_SUFFIXES = (".warc", ".warc.gz")
 INDEX_SUFFIX = ".idx"
 INDEX_COLUMNS = "archive string, offset bigint, length bigint, record_type string, record_id string, url string"
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 
 
-def _copy_as_member(header: bytes, block: Iterator[bytes], archive: BinaryIO, level: int) -> None:
-    """The compressed record is held back until it is known to be whole."""
+def _copy_as_member(header: bytes, stream: BinaryIO, archive: BinaryIO, level: int) -> dict:
+    """Copy the record whose header was just read, and return its index entry. Nothing is written unless it is whole."""
+    fields, offset = records.header_fields(header), archive.tell()
     deflater = zlib.compressobj(level, wbits=GZIP_WINDOW)
-    member = [*map(deflater.compress, chain([header], block, [records.RECORD_END])), deflater.flush()]
-    archive.write(b"".join(member))
+    parts = chain([header], records.read_block(stream, fields), [records.RECORD_END])
+    archive.write(b"".join([*map(deflater.compress, parts), deflater.flush()]))
+    return {
+        "offset": offset,
+        "length": archive.tell() - offset,
+        "record_type": fields.get("warc-type"),
+        "record_id": fields.get("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+    }
 
 
 def _rewrite_records(source: BinaryIO, archive: BinaryIO, level: int) -> Iterator[dict]:
-    """Copy each record of a plain or gzip stream as one member, and yield its index entry."""
+    """Copy each record of a plain or gzip stream as one member, and yield its index entry.
+
+    What is no record is skipped up to the next line that begins one. The first such damage is raised at the end.
+    """
     compressed = source.read(len(GZIP_MAGIC)) == GZIP_MAGIC
     source.seek(0)
     stream = gzip.GzipFile(fileobj=source, mode="rb") if compressed else io.BufferedReader(source)
-    while header := records.read_header(stream):
-        fields, offset = records.header_fields(header), archive.tell()
-        _copy_as_member(header, records.read_block(stream, fields), archive, level)
-        yield {
-            "offset": offset,
-            "length": archive.tell() - offset,
-            "record_type": fields.get("warc-type"),
-            "record_id": fields.get("warc-record-id"),
-            "url": fields.get("warc-target-uri"),
-        }
+    damage = None
+    while stream.peek(1):
+        try:
+            if header := records.read_header(stream):
+                yield _copy_as_member(header, stream, archive, level)
+        except records.DamagedArchive as error:
+            damage = damage or error
+    if damage:
+        raise damage
 
 
 def _normalise(path: str, folder: str, level: int) -> dict:
@@ -72,14 +83,24 @@ def _normalise(path: str, folder: str, level: int) -> dict:
     return report
 
 
+def _archive_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each archive, dealt to tasks by size. Spark's scan skips empty files, so those are added."""
+    patterns = ",".join(f"*{suffix}" for suffix in ARCHIVE_SUFFIXES)
+    paths = spark.read.load(glob_literal(folder), "binaryFile", pathGlobFilter=f"{{{patterns}}}").select("path")
+    files = (entry for entry in Storage(spark).list(folder) if not entry.is_folder)
+    empty = [(file.path,) for file in files if file.name.endswith(ARCHIVE_SUFFIXES) and not file.size]
+    return paths.union(small_frame(spark, empty, {"path": "string"})) if empty else paths
+
+
 def normalise_archives(spark: SparkSession, source: str, target: str, level: int = 6) -> DataFrame:
     """Rewrite the ``.warc`` and ``.warc.gz`` files of one folder into another, new one, each with its index.
 
     Headers and blocks stay the same byte for byte, and a task holds one compressed record at a time. The
     index has one line of JSON per record, and appears only after its archive.
 
-    Returns each new ``archive`` with its number of ``records``. A damaged file gives the records up to the damage,
-    which ``damage`` describes; for a sound file that is null. An empty file gives an empty archive.
+    Returns each new ``archive`` with its number of ``records``, and its ``damage``, which is null for a sound file.
+    After a broken record or junk it goes on at the next line that begins a record, which may be one that the broken
+    record only quoted. A broken gzip stream ends where it breaks. An empty file gives an empty archive.
     """
     folder = claim_folder(spark, target)
     report = pa.schema({"archive": pa.string(), "records": pa.int64(), "damage": pa.string()})
@@ -88,8 +109,8 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
         for batch in batches:
             yield pa.RecordBatch.from_pylist([_normalise(path, folder, level) for path in batch[0].to_pylist()], report)
 
-    files = spark.read.load(glob_literal(source), "binaryFile", pathGlobFilter="*.{warc,warc.gz}").select("path")
-    return materialize(files.mapInArrow(normalise, "archive string, records bigint, damage string"), "archives")
+    reports = _archive_paths(spark, source).mapInArrow(normalise, "archive string, records bigint, damage string")
+    return materialize(reports, "archives")
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
