@@ -73,6 +73,30 @@ def test_a_crowd_of_near_copies_is_split_and_needs_few_tiles_to_deduplicate(spar
     assert join._connecting_tiles().count().count() < len(every_tile) / 5
 
 
+def twins_under_one_heading() -> list[str]:
+    """Pairs that meet only by their heading. Its most central text has too many words of its own to meet them."""
+    heading, popular, bodies = prose(1, 20), prose(2, 166), [prose(10 + n, 180) for n in range(20)]
+    return [
+        *(f"{heading} {prose(100 + n, 12)} {body}" for n, body in enumerate(bodies * 2)),
+        f"{heading} {prose(3, 22)} {popular}",
+        *(f"{' '.join(bodies)} {popular} {n}" for n in range(44)),
+        *(f"{popular} {n}" for n in range(20)),
+    ]
+
+
+def test_a_large_bucket_without_its_leader_loses_no_link(spark):
+    texts = twins_under_one_heading()
+    pairs = combinations(enumerate(shingles(text, 5) for text in texts), 2)
+    links = [(a, b) for (a, left), (b, right) in pairs if 100 * len(left & right) >= 80 * len(left | right)]
+    components = least_connected(len(texts), links)
+
+    join = JaccardJoin.of(samples.documents(spark, texts), block_sets=30)
+    buckets = join.members.groupBy("bucket").agg(F.collect_list("node")).collect()
+    assert any(len(nodes) > 30 and leader not in nodes for leader, nodes in buckets)
+    assert_same_rows(join.components().select("doc_id", "component_id"), enumerate(components))
+    assert_same_rows(join.deduplicate(), [(n, texts[n], None) for n in set(components)])
+
+
 def test_each_further_order_removes_candidates(monkeypatch):
     """In each tile, ten sets share their rarest shingle and nothing else, so all 45 pairs pass the first order."""
     overlaps, seen = shingle_sets._overlaps, []

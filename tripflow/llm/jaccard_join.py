@@ -260,8 +260,12 @@ class JaccardJoin:
         return self._grouped_rows(tiles).selectExpr(*columns)
 
     def _connecting_tiles(self) -> GroupedData:
-        """Enough tiles to find the components: those linked with a large bucket's leader need not meet each other."""
-        large = self.members.groupBy("bucket").agg(F.sum("load").alias("blocks")).where("blocks > 1")
+        """Enough tiles to find the components: those linked with a large bucket's leader need not meet each other.
+
+        The positional filter can keep a leader out of its own bucket. Nobody follows it there, so all members meet.
+        """
+        led = F.expr("bool_or(node = bucket)").alias("led")
+        large = self.members.groupBy("bucket").agg(F.sum("load").alias("blocks"), led).where("blocks > 1 AND led")
         crowd = join_summary(self.members, large, "bucket", "left_semi")
         crowd = crowd.withColumn("earlier", F.array().cast("array<bigint>"))
         with_leader = _forests(_tiles(crowd, self.ranked, F.expr("node != bucket")), self.similarity)
