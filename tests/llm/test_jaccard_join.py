@@ -119,6 +119,13 @@ def test_the_query_matches_its_definition(spark, corpus):
     assert_matches_sql(result, sql_definition("near_duplicate_groups"), corpus.folder)
 
 
+def test_the_query_counts_links_to_copies_and_near_copies(spark, tmp_path):
+    texts = [prose(1), prose(1), edited(prose(1), [50]), prose(2), None]
+    folder = samples.write_corpus(tmp_path, [(n, text, "web") for n, text in enumerate(texts)])
+    groups = queries.near_duplicate_groups(spark, folder).select("doc_id", "component_id", "n_links")
+    assert_same_rows(groups, [(0, 0, 2), (1, 0, 2), (2, 0, 2), (3, 3, 0), (4, 4, 0)])
+
+
 def test_odd_rows(odd_docs):
     join = JaccardJoin.of(odd_docs)
     expected = [(key, len(shingles(text, 5)), key, int(text == prose(1))) for key, text, _ in samples.ODD_ROWS]

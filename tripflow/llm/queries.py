@@ -65,8 +65,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under links of 80% similarity in five-word shingles."""
-    return JaccardJoin.of(Corpus(spark, data_dir).documents()).components()
+    """Each document's group under links of 80% similarity in five-word shingles, and its number of links."""
+    return JaccardJoin.of(Corpus(spark, data_dir).documents()).components(count_links=True)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
