@@ -8,6 +8,7 @@ from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, connect
@@ -19,7 +20,7 @@ from tripflow.sources.topics import RIDE_TOPICS, WINDOW_COUNTS_TOPIC, FolderTopi
 from tripflow.sources.versions import PartitionedTable
 from tripflow.streaming import files, jobs
 from tripflow.streaming.codecs import decode_delimited, with_float_amounts
-from tripflow.streaming.finished_windows import WINDOW_COUNT
+from tripflow.streaming.finished_windows import WINDOW_COUNT, Progress
 from tripflow.streaming.live_table import LiveTable
 from tripflow.streaming.sinks import Console, Streams, start_together
 
@@ -132,6 +133,30 @@ def test_a_ride_that_breaks_the_order_of_arrival_is_reported(spark, log, topics,
     assert open_windows(spark, streams).note()["missed_rides"] == 1 and "out of order" in caplog.text
 
 
+def test_a_silent_topic_holds_windows_open_for_any_number_of_batches():
+    progress = Progress(lanes={"slow/0": (100, -1)})
+    for batch in range(50):
+        progress.advance(batch, [Row(topic="fast", msg_partition=0, arrival=900, pickup=900, missed=0)], delay=10)
+        assert progress.closed_until == 90
+
+
+def test_a_topic_that_is_delivered_late_misses_no_window(spark, topics, streams):
+    def send(topic, *clock_times):
+        topics.publish(frame(spark, "ride_messages", [ride(f"2019-01-15 {each}") for each in clock_times]), topic)
+
+    send("rides_green", "08:00", "11:00")
+    assert jobs.publish_window_counts(topics, topics, streams).wait().count() == 0
+
+    send("rides_fhv", "08:01", "10:05")
+    expected = [(at("2019-01-15 07:55"), 2), (at("2019-01-15 08:00"), 2)]
+    passed_by_both = jobs.publish_window_counts(topics, topics, streams).wait()
+    assert_same_rows(passed_by_both.select("window_start", "rides"), expected[:1])
+    for _ in range(2):
+        final = jobs.publish_final_window_counts(topics, topics, streams).wait()
+        assert_same_rows(final.select("window_start", "rides"), expected)
+    assert open_windows(spark, streams).note()["missed_rides"] == 0
+
+
 def test_topics_of_unequal_rate_give_the_same_windows_file_by_file(spark, generated_dir, tmp_path, streams):
     messages = pq.read_table(f"{generated_dir}/ride_messages.parquet").sort_by("msg_time").to_pylist()
     for topic in RIDE_TOPICS:

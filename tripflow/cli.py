@@ -35,6 +35,7 @@ PUBLISHING_JOBS = {
     "ride-job": jobs.ride_job,
     "merge-topics": jobs.merge_topics,
     "window-counts": jobs.publish_window_counts,
+    "final-window-counts": jobs.publish_final_window_counts,
     "json-to-delimited": jobs.json_to_delimited,
 }
 STORING_JOBS = {

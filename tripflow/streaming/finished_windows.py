@@ -2,7 +2,8 @@
 
 Spark's watermark follows the topic that is furthest ahead, and would close windows that a slower topic's backlog
 still has rides for. Here a window closes only when every *lane*, a topic or a partition of one, has moved past it.
-The open windows and the lanes' progress are stored together after each batch.
+A silent lane may only be held up, so it is waited for however long that takes. The open windows and the lanes'
+progress are stored together after each batch.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ log = logging.getLogger(__name__)
 
 WINDOW_COUNT = {"window_start": TIME, "window_end": TIME, "pulocationid": "bigint", "rides": "bigint"}
 
-# A lane that has sent nothing for so many batches has no backlog, and holds no window open.
-SILENT_BATCHES = 5
 NEVER = -(2**62)
 
 
@@ -38,16 +37,21 @@ class Progress:
     latest_pickup: int = NEVER
     closed_until: int = NEVER
     missed_rides: int = 0
+    ended_at: int | None = None
 
-    def advance(self, batch: int, arrived: Sequence[Row], delay: int) -> None:
-        """Take in what a batch brought per lane. A batch that brought nothing shows that no lane has a backlog."""
+    def advance(self, batch: int, arrived: Sequence[Row], delay: int, one_log: bool = False) -> None:
+        """Take in what a batch brought per lane. Only in ``one_log`` does an empty batch show that none is behind."""
         for lane in arrived:
             self.lanes.pop(lane.topic, None)
             self.lanes[f"{lane.topic}/{lane.msg_partition}"] = (lane.arrival, batch)
             self.latest_pickup = max(self.latest_pickup, lane.pickup)
             self.missed_rides += lane.missed
-        busy = [arrival for arrival, last in self.lanes.values() if arrived and batch - last <= SILENT_BATCHES]
-        self.batch, self.closed_until = batch, max(self.closed_until, min([self.latest_pickup, *busy]) - delay)
+        awaited = {} if one_log and not arrived else self.lanes
+        for name, (arrival, last) in awaited.items():
+            if last < batch and arrival < self.latest_pickup - delay:
+                log.warning("Windows stay open for %s, which is behind and sent nothing in batch %d.", name, batch)
+        passed = min([self.latest_pickup, *(arrival for arrival, _ in awaited.values())])
+        self.batch, self.closed_until = batch, max(self.closed_until, passed - delay)
 
 
 class FinishedWindows:
@@ -55,7 +59,8 @@ class FinishedWindows:
 
     A ride is timely if it arrives within the delay after its pickup. That goes by each message's own arrival time, so
     neither batch boundaries nor a clock that is years ahead decide anything. Each lane must be in order of arrival;
-    rides that break this and miss a window are counted in the progress and logged.
+    rides that break this and miss a window are counted in the progress and logged. ``one_log`` says that all lanes
+    come from a single log in order of arrival, so that none can be delivered later than the others.
     """
 
     def __init__(
@@ -66,9 +71,10 @@ class FinishedWindows:
         length: timedelta,
         slide: timedelta,
         delay: timedelta,
+        one_log: bool = False,
     ):
         self.state = PartitionedTable(spark, folder, WINDOW_COUNT)
-        self.topics, self.length, self.slide, self.delay = topics, length, slide, delay
+        self.topics, self.length, self.slide, self.delay, self.one_log = topics, length, slide, delay, one_log
 
     def progress(self) -> Progress:
         return Progress(**self.state.note() or {"lanes": dict.fromkeys(self.topics, (NEVER, -1))})
@@ -101,6 +107,20 @@ class FinishedWindows:
                 self._count(arrivals, lanes, progress, batch)
         finally:
             arrivals.unpersist()
+        self._deliver(progress, deliver)
+
+    def finish(self, deliver: Callable[[DataFrame, str], None]) -> None:
+        """Once all lanes have ended and been taken in, deliver the finished windows that still wait for one."""
+        progress = self.progress()
+        until = progress.latest_pickup - int(self.delay.total_seconds())
+        if until > progress.closed_until:
+            still_open = self.state.read().where(epoch_seconds(F.col("window_end")) > progress.closed_until)
+            progress.closed_until = progress.ended_at = until
+            self.state.replace(still_open, **asdict(progress))
+        if progress.ended_at == until:
+            self._deliver(progress, deliver)
+
+    def _deliver(self, progress: Progress, deliver: Callable[[DataFrame, str], None]) -> None:
         finished = self.state.read().where(epoch_seconds(F.col("window_end")) <= progress.closed_until)
         if not finished.isEmpty():
             deliver(finished, f"until-{progress.closed_until}")
@@ -120,5 +140,5 @@ class FinishedWindows:
         still_open = add_up(windows.where(epoch_seconds(F.col("window_end")) > progress.closed_until), ["rides"])
         if missed := sum(lane.missed for lane in lanes):
             log.warning("%d timely rides came out of order, after a window of theirs had been published.", missed)
-        progress.advance(batch, lanes, int(self.delay.total_seconds()))
+        progress.advance(batch, lanes, int(self.delay.total_seconds()), self.one_log)
         self.state.replace(still_open, **asdict(progress))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tripflow.functions.text import read_value
 from tripflow.schemas import DELIMITED_RIDE, JSON_RIDE
 from tripflow.session import default_settings
-from tripflow.sources.topics import ALL_RIDES_TOPIC, RIDE_TOPICS, WINDOW_COUNTS_TOPIC, MessageSource, Topics
+from tripflow.sources.topics import ALL_RIDES_TOPIC, RIDE_TOPICS, WINDOW_COUNTS_TOPIC, MessageLog, MessageSource, Topics
 from tripflow.streaming import aggregates
 from tripflow.streaming.aggregates import ALLOWED_DELAY, PICKUP, add_up, by_popularity, most_popular_first
 from tripflow.streaming.codecs import decode_delimited, decode_json, encode_delimited, with_float_amounts
@@ -146,21 +147,36 @@ def publish_window_counts(
     length: timedelta = timedelta(minutes=10),
     slide: timedelta = timedelta(minutes=5),
     delay: timedelta = ALLOWED_DELAY,
+    final: bool = False,
 ) -> Running:
-    """Publish each window's pickup counts once, when the window is finished. State stays bounded.
+    """Publish each window's pickup counts once, when both topics have passed it. Only open windows are kept.
 
     Messages are keyed by location and carry the fields of ``WINDOW_COUNT``. The result is the output
     topic with those fields decoded.
+
+    A silent topic is waited for, also from one run to the next. ``final`` says that no more messages will come: the
+    call then works off what is there, publishes all finished windows, and only then returns.
     """
     rides, topic, folder = _rides(source), WINDOW_COUNTS_TOPIC, streams.output_folder("open_windows")
-    windows = FinishedWindows(rides.sparkSession, folder, RIDE_TOPICS, length, slide, delay)
+    spark = rides.sparkSession
+    windows = FinishedWindows(spark, folder, RIDE_TOPICS, length, slide, delay, one_log=isinstance(source, MessageLog))
 
     def publish(finished: DataFrame, name: str) -> None:
         target.publish_once(encode_delimited(finished, WINDOW_COUNT, key="pulocationid"), topic, name)
 
     writer = windows.arrivals(rides).writeStream.outputMode("update")
     writer = writer.foreachBatch(partial(windows.take, deliver=publish))
-    return streams.start(rides.sparkSession, topic, writer, lambda: decode_delimited(target.read(topic), WINDOW_COUNT))
+    streams = replace(streams, interval=None) if final else streams
+    running = streams.start(spark, topic, writer, lambda: decode_delimited(target.read(topic), WINDOW_COUNT))
+    if final:
+        running.wait()
+        windows.finish(publish)
+    return running
+
+
+def publish_final_window_counts(source: MessageSource, target: Topics, streams: Streams) -> Running:
+    """Publish the counts of all finished windows of topics that have ended, without waiting for either, and stop."""
+    return publish_window_counts(source, target, streams, final=True)
 
 
 def hourly_top_pickups(source: MessageSource, zones: DataFrame, streams: Streams, places: int = 3) -> Running:
