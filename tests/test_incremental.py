@@ -1,11 +1,14 @@
+import re
 from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.plans import columns_into, recorded_plans
 from tests.samples import JANUARY, UNLISTED, at, data_files, frame, trip
 from tripflow.models.build import build_models
+from tripflow.models.facts import facts_from_raw
 from tripflow.plans.incremental import StagedTrips, build_revenue, refresh_revenue
 from tripflow.schemas import GREEN, YELLOW
 from tripflow.sources.storage import Storage
@@ -118,3 +121,35 @@ def test_a_table_that_is_not_split_by_month_is_not_refreshed(spark, warehouse, z
     with pytest.raises(ValueError, match="not split by service_type"):
         refresh_revenue(warehouse, raw, raw, zones)
     assert warehouse.read("fact_trips").count() == 3
+
+
+def build_and_check(warehouse, raw, zones):
+    for service, rows in raw.items():
+        warehouse.replace(service.table, rows)
+    build_models(warehouse, zones, ["fact_trips"])
+
+
+def refresh_everything(warehouse, raw, zones):
+    refresh_revenue(warehouse, raw, raw, zones)
+
+
+@pytest.mark.parametrize("store", [build_revenue, refresh_everything, build_and_check])
+def test_facts_are_shuffled_and_sorted_narrow_but_stored_in_full(spark, warehouse, zones, store):
+    def odd_trips(service):
+        nulls = [trip(service, None, extra=None, payment_type=None), trip(service, vendorid=None)]
+        extremes = trip(service, vendorid=2, dolocationid=4, total_amount="-9999999999.99", payment_type=9)
+        return frame(spark, service, [trip(service), trip(service, minutes=5, payment_type=2), extremes, *nulls] * 2)
+
+    raw = {service: odd_trips(service) for service in (GREEN, YELLOW)}
+    with recorded_plans(spark) as plans:
+        store(warehouse, raw, zones)
+
+    facts, expected = warehouse.read("fact_trips").drop("pickup_month"), facts_from_raw(raw, zones)
+    assert facts.dtypes == expected.dtypes and facts.count() == 6
+    assert_same_rows(facts, expected)
+
+    [write] = [plan for plan in plans if any("dropoff_zone" in names for names in columns_into("Exchange", plan))]
+    moved = set().union(*columns_into("Exchange", write), *columns_into("Sort", write))
+    assert not moved & {"tripid", "payment_type_description"}
+    widened = re.findall(r"decimal\(38,9\)\) AS (\w+#\d+)", write)
+    assert widened and not re.search(rf"\) (Exchange|Sort)\b.*\nInput .*({'|'.join(widened)})\b", write)

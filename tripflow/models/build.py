@@ -14,12 +14,13 @@ from tripflow.functions.trips import PAYMENT_TYPES, register_payment_label
 from tripflow.models.facts import (
     BY_PICKUP_MONTH,
     fhv_facts,
+    finish_facts,
     pickups_by_file,
     taxi_facts,
     with_pickup_month,
     zone_revenue,
 )
-from tripflow.models.staging import stage_fhv_trips, stage_taxi_trips, trial_sample
+from tripflow.models.staging import stage_fhv_trips, stage_taxi_trips, trial_sample, with_wide_amounts
 from tripflow.models.zones import zone_dimension
 from tripflow.operators.frames import union_all
 from tripflow.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, check_report, raise_on_error
@@ -33,7 +34,8 @@ from tripflow.workspace import store_and_read, temporary_folder
 class Model:
     """A function of other models or of source tables, kept as a view or a stored table.
 
-    A table with a ``month_column`` is split by service and by that column's month.
+    A table with a ``month_column`` is split by service and by that column's month. ``define`` may leave the rows
+    narrower than the model is, so that they are cheap to shuffle; ``finish`` then gives them its columns and types.
     """
 
     stored_as: Literal["view", "table"]
@@ -41,14 +43,19 @@ class Model:
     define: Callable[..., DataFrame]
     sampled_in_trials: bool = False
     month_column: str | None = None
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
-    def rows(self, inputs: Iterable[DataFrame], trial: bool = False) -> DataFrame:
+    def narrow_rows(self, inputs: Iterable[DataFrame], trial: bool = False) -> DataFrame:
         rows = self.define(*inputs)
         return trial_sample(rows) if trial and self.sampled_in_trials else rows
 
+    def rows(self, inputs: Iterable[DataFrame], trial: bool = False) -> DataFrame:
+        return self.finish(self.narrow_rows(inputs, trial))
+
 
 def _taxi_staging(service: Service) -> Model:
-    return Model("view", (service.table,), partial(stage_taxi_trips, service=service), sampled_in_trials=True)
+    define = partial(stage_taxi_trips, service=service, narrow=True)
+    return Model("view", (service.table,), define, sampled_in_trials=True, finish=with_wide_amounts)
 
 
 # Each model is listed after the models that it reads.
@@ -62,6 +69,7 @@ MODELS = {
         ("stg_green_trips", "stg_yellow_trips", "dim_zones"),
         lambda green, yellow, zones: taxi_facts({GREEN: green, YELLOW: yellow}, zones),
         month_column="pickup_datetime",
+        finish=finish_facts,
     ),
     "fact_fhv_trips": Model("table", ("stg_fhv_trips", "dim_zones"), fhv_facts),
     "monthly_zone_revenue": Model("table", ("fact_trips",), zone_revenue, month_column="revenue_month"),
@@ -128,10 +136,11 @@ def _with_upstream(names: Collection[str]) -> list[str]:
 
 
 def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store a new version of a model in its layout, and return it in the model's own columns."""
-    if month_column := MODELS[name].month_column:
-        return warehouse.replace(name, with_pickup_month(rows, month_column), BY_PICKUP_MONTH).drop("pickup_month")
-    return warehouse.replace(name, rows)
+    """Store a model's rows, narrow or not, as a new version in its layout, and return it in the model's own columns."""
+    model, partition_by = MODELS[name], ()
+    if model.month_column:
+        rows, partition_by = with_pickup_month(rows, model.month_column), BY_PICKUP_MONTH
+    return warehouse.replace(name, rows, partition_by, finish=model.finish).drop("pickup_month")
 
 
 def _build_tables(warehouse: Warehouse, order: list[str], views: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -139,7 +148,7 @@ def _build_tables(warehouse: Warehouse, order: list[str], views: dict[str, DataF
     for name in order:
         if name not in views:
             inputs = (built[each] if each in MODELS else warehouse.read(each) for each in MODELS[name].inputs)
-            built[name] = store_model(warehouse, name, MODELS[name].rows(inputs))
+            built[name] = store_model(warehouse, name, MODELS[name].narrow_rows(inputs))
     if "fact_trips" in built:
         warehouse.replace(FILE_INDEX, pickups_by_file({service: warehouse.read(service.table) for service in TAXIS}))
     return built
@@ -165,18 +174,20 @@ def build_models(
     if zone_lookup is not None:
         warehouse.replace("zone_lookup", zone_lookup)
 
-    views = {}
+    views, narrow = {}, {}
     for name in order:
         if MODELS[name].stored_as == "view":
-            views[name] = as_view(name, MODELS[name].rows(map(warehouse.read, MODELS[name].inputs), trial))
+            inputs = [warehouse.read(table) for table in MODELS[name].inputs]
+            views[name] = as_view(name, MODELS[name].rows(inputs, trial))
+            narrow[name] = MODELS[name].narrow_rows(inputs, trial)
             warehouse.record_view(name, trial=trial)
     checks = [check for check in CHECKS if run_checks and check.model in views]
 
     # A view that feeds both a table and its checks is computed once for the two.
     shared = sorted({check.model for check in checks} & {each for name in order for each in MODELS[name].inputs})
     with temporary_folder(warehouse.spark, "staged") as root:
-        computed = map_concurrently(warehouse.spark, lambda name: store_and_read(views[name], f"{root}/{name}"), shared)
-        built, report = _build_tables(warehouse, order, views | dict(zip(shared, computed))), None
+        kept = map_concurrently(warehouse.spark, lambda name: store_and_read(narrow[name], f"{root}/{name}"), shared)
+        built, report = _build_tables(warehouse, order, narrow | dict(zip(shared, kept))), None
         if checks:
             report = check_report({**built, "zone_lookup": warehouse.read("zone_lookup")}, checks)
             report = warehouse.replace("check_report", report)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.functions.times import month_of
 from tripflow.functions.trips import ratio
-from tripflow.models.staging import STAGED_TAXI, stage_taxi_trips, unite_services
+from tripflow.models.staging import STAGED_TAXI, stage_taxi_trips, unite_services, with_id_and_label, with_wide_amounts
 from tripflow.models.zones import join_zone, known_zones
 from tripflow.schemas import MODEL_AMOUNT, TIME, Service
 
@@ -60,8 +60,17 @@ def taxi_facts(staged: Mapping[Service, DataFrame], zones: DataFrame) -> DataFra
     return trips.select(*leading, *(name for name in STAGED_TAXI if name not in leading))
 
 
-def facts_from_raw(raw: Mapping[Service, DataFrame], zones: DataFrame) -> DataFrame:
-    return taxi_facts({service: stage_taxi_trips(rows, service) for service, rows in raw.items()}, zones)
+def facts_from_raw(raw: Mapping[Service, DataFrame], zones: DataFrame, *, narrow: bool = False) -> DataFrame:
+    """The taxi facts of raw trips. With ``narrow``, they still need :func:`finish_facts`."""
+    return taxi_facts({service: stage_taxi_trips(rows, service, narrow=narrow) for service, rows in raw.items()}, zones)
+
+
+def finish_facts(facts: DataFrame) -> DataFrame:
+    """Bring narrow taxi facts into their stored form, after their last shuffle and sort.
+
+    Ids and labels are derived here, so Spark neither computes the staged ones nor carries them this far.
+    """
+    return with_wide_amounts(with_id_and_label(facts))
 
 
 def fhv_facts(staged: DataFrame, zones: DataFrame) -> DataFrame:

@@ -37,6 +37,8 @@ STAGED_TAXI = {
     "congestion_surcharge": MODEL_AMOUNT,
 }
 
+STAGED_AMOUNTS = tuple(name for name, sql_type in STAGED_TAXI.items() if sql_type == MODEL_AMOUNT)
+
 # The pickup time comes first: Spark's sort settles most comparisons on its first column alone, and a
 # handful of vendors would settle none.
 TRIP_KEY = ("pickup_datetime", "vendorid")
@@ -74,9 +76,20 @@ def with_id_and_label(records: DataFrame) -> DataFrame:
     return records.withColumns({"tripid": trip_id(), "payment_type_description": payment_label()})
 
 
-def stage_taxi_trips(raw: DataFrame, service: Service, carry: Sequence[str] = ()) -> DataFrame:
-    """The staging model: each trip's preferred record in the staged columns, followed by those in ``carry``."""
-    typed = [f"CAST({name} AS {sql_type}) AS {name}" for name, sql_type in STAGED_TAXI.items()]
+def with_wide_amounts(trips: DataFrame) -> DataFrame:
+    """Give the amounts the models' precision, at which each takes 24 bytes of a row instead of 8."""
+    return trips.withColumns({name: F.col(name).cast(MODEL_AMOUNT) for name in STAGED_AMOUNTS})
+
+
+def stage_taxi_trips(raw: DataFrame, service: Service, carry: Sequence[str] = (), *, narrow: bool = False) -> DataFrame:
+    """The staging model: each trip's preferred record in the staged columns, followed by those in ``carry``.
+
+    With ``narrow``, the amounts keep their raw precision, for :func:`with_wide_amounts` to follow a later shuffle.
+    """
+    typed = [
+        name if narrow and name in STAGED_AMOUNTS else f"CAST({name} AS {sql_type}) AS {name}"
+        for name, sql_type in STAGED_TAXI.items()
+    ]
     return with_id_and_label(preferred_records(raw, service, carry)).selectExpr(*typed, *carry)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripflow.functions.times import among_dates, in_months
-from tripflow.models.build import FILE_INDEX, store_model
+from tripflow.models.build import FILE_INDEX, MODELS, store_model
 from tripflow.models.facts import BY_PICKUP_MONTH, facts_from_raw, pickups_by_file, with_pickup_month, zone_revenue
 from tripflow.models.staging import (
     STAGED_TAXI,
@@ -25,7 +25,7 @@ from tripflow.models.staging import (
 from tripflow.operators.frames import small_frame, union_all
 from tripflow.operators.ranking import ascending
 from tripflow.schemas import AMOUNT, MODEL_AMOUNT, Service
-from tripflow.sources.partitions import gather
+from tripflow.sources.partitions import in_writing_order
 from tripflow.sources.versions import PartitionedTable
 from tripflow.sources.warehouse import Warehouse
 
@@ -113,7 +113,7 @@ def in_pickup_months(months: PickupMonths) -> Column:
 
 def build_revenue(warehouse: Warehouse, raw: RawTrips, zones: DataFrame) -> None:
     """Store ``fact_trips`` and ``monthly_zone_revenue`` as a model build does, from any raw rows and unchecked."""
-    facts = store_model(warehouse, "fact_trips", facts_from_raw(raw, zones))
+    facts = store_model(warehouse, "fact_trips", facts_from_raw(raw, zones, narrow=True))
     store_model(warehouse, "monthly_zone_revenue", zone_revenue(facts))
     warehouse.replace(FILE_INDEX, pickups_by_file(raw))
 
@@ -134,9 +134,10 @@ def refresh_revenue(warehouse: Warehouse, raw: RawTrips, new: RawTrips, zones: D
     affected = {service: _raw_rows(raw[service], service, own, index) for service, own in months.items()}
 
     def replace_months(table: str, rows: DataFrame) -> None:
-        warehouse.replace_partitions(table, gather(rows, BY_PICKUP_MONTH), BY_PICKUP_MONTH, _partitions(months))
+        rows = MODELS[table].finish(in_writing_order(rows, BY_PICKUP_MONTH))
+        warehouse.replace_partitions(table, rows, BY_PICKUP_MONTH, _partitions(months))
 
-    replace_months("fact_trips", with_pickup_month(facts_from_raw(affected, zones)))
+    replace_months("fact_trips", with_pickup_month(facts_from_raw(affected, zones, narrow=True)))
     new_facts = warehouse.read("fact_trips").where(in_pickup_months(months))
     replace_months("monthly_zone_revenue", with_pickup_month(zone_revenue(new_facts), "revenue_month"))
     return months
