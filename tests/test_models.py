@@ -1,4 +1,5 @@
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ def test_ties_go_by_the_column_order_of_the_service(spark, service, passengers):
     assert_same_rows(staged(spark, service, *rows).select("passenger_count"), [(passengers,)])
 
 
+@pytest.mark.parametrize("service", [GREEN, YELLOW])
+@pytest.mark.parametrize("column", ["vendorid", "dropoff_locationid", "payment_type_description", "total_amount"])
+def test_staging_some_columns_gives_their_values_in_the_whole_model(spark, service, column):
+    values = {"dolocationid": (None, 3, 2), "payment_type": (None, 2, 1), "total_amount": (None, "5", "-5")}
+    rivals = [dict(zip(values, each)) for each in product(*values.values())][:-1]
+    keys = product(("2019-01-15", None), (1, None))
+    rows = [trip(service, pickup, vendorid=vendor, **changes) for pickup, vendor in keys for changes in rivals]
+    raw = frame(spark, service, rows * 2)
+    whole = stage_taxi_trips(raw, service).select("tripid", column)
+    assert_same_rows(stage_taxi_trips(raw, service, columns=[column]), whole)
+
+
 def test_facts_need_known_zones_and_take_no_second_choice(spark, zones):
     elsewhere = [trip(GREEN, vendorid=end or 8, dolocationid=end) for end in (4, 5, 6, UNLISTED, None)]
     first_choice_unlisted = [trip(GREEN, minutes=1, pulocationid=UNLISTED), trip(GREEN, minutes=2)]

@@ -7,12 +7,14 @@ import pytest
 from pyspark.errors import ParseException
 
 from tests.compare import assert_same_rows
+from tests.plans import columns_into, recorded_plans
 from tests.samples import UNLISTED, at, data_files, deliver, frame, trip
 from tripflow.models import stored
 from tripflow.models.build import build_models
+from tripflow.models.staging import STAGED_TAXI
 from tripflow.plans.incremental import build_revenue
 from tripflow.quality.checks import ChecksFailed
-from tripflow.schemas import FHV, GREEN
+from tripflow.schemas import FHV, GREEN, YELLOW
 from tripflow.sources import versions
 from tripflow.sources.versions import PartitionedTable
 from tripflow.sources.warehouse import Warehouse
@@ -66,6 +68,24 @@ def test_checks_see_later_loads_and_change_nothing(spark, warehouse, zones):
     assert set(Path(warehouse.location.removeprefix("file:")).rglob("*")) == before
 
 
+@pytest.mark.parametrize(("trial", "trips"), [(False, 121), (True, 100)])
+def test_checks_shuffle_only_the_columns_that_can_change_their_result(spark, warehouse, zones, trial, trips):
+    rivals = [dict(payment_type=9, fare_amount="7"), dict(payment_type=None, fare_amount="1"), dict(dolocationid=None)]
+    rows = [trip(YELLOW, vendorid=vendor, **changes) for vendor in range(120) for changes in rivals]
+    rows += [trip(YELLOW, None, pulocationid=UNLISTED), trip(YELLOW, vendorid=None)] * 2
+    warehouse.append(YELLOW.table, frame(spark, YELLOW, rows), ["file_month"])
+    on_whole_view = build_models(warehouse, zones, ["stg_yellow_trips"], trial=trial).check_report
+
+    with recorded_plans(spark) as plans:
+        report = stored.check_stored(warehouse).collect()
+    assert_same_rows(report, on_whole_view)
+    assert {row.rows_checked for row in report} == {trips}
+    assert spark.table("stg_yellow_trips").dtypes == list(STAGED_TAXI.items())
+
+    shuffled = set().union(*(names for plan in plans for names in columns_into("Exchange", plan)))
+    assert "payment_type" in shuffled and not shuffled & {"fare_amount", "total_amount"}
+
+
 def test_two_revenue_versions_differ_in_added_removed_and_changed_groups(spark, warehouse, zones):
     same = trip(GREEN, None, pulocationid=4, extra=None)
     old = [same, trip(GREEN, "2019-01-01"), trip(GREEN, "2019-02-01", extra=None)]

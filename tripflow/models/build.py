@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Literal
 
@@ -44,6 +44,11 @@ class Model:
     sampled_in_trials: bool = False
     month_column: str | None = None
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    takes_columns: bool = False
+
+    def for_columns(self, columns: Collection[str]) -> Model:
+        """The model with all its rows and at least these columns, which may be cheaper to compute."""
+        return replace(self, define=partial(self.define, columns=columns)) if self.takes_columns else self
 
     def narrow_rows(self, inputs: Iterable[DataFrame], trial: bool = False) -> DataFrame:
         rows = self.define(*inputs)
@@ -55,7 +60,7 @@ class Model:
 
 def _taxi_staging(service: Service) -> Model:
     define = partial(stage_taxi_trips, service=service, narrow=True)
-    return Model("view", (service.table,), define, sampled_in_trials=True, finish=with_wide_amounts)
+    return Model("view", (service.table,), define, sampled_in_trials=True, finish=with_wide_amounts, takes_columns=True)
 
 
 # Each model is listed after the models that it reads.

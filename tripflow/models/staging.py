@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,17 +58,29 @@ def precedence(service: Service) -> list[str]:
     return [name for name in in_table_order if name not in TRIP_KEY]
 
 
-def preferred_records(raw: DataFrame, service: Service, carry: Sequence[str] = ()) -> DataFrame:
+def _deciding(order: Sequence[str], columns: Collection[str]) -> Sequence[str]:
+    """The start of the order that settles these columns. Records that still tie after it agree in all of them."""
+    sources = {"payment_type" if name == "payment_type_description" else name for name in columns}
+    return order[: max((place for place, name in enumerate(order, 1) if name in sources), default=1)]
+
+
+def preferred_records(
+    raw: DataFrame, service: Service, carry: Sequence[str] = (), columns: Collection[str] = tuple(STAGED_TAXI)
+) -> DataFrame:
     """One raw record per vendor and pickup time, under the warehouse's names.
 
     Rows without a vendor are dropped. Of several records of a trip the one with the earliest drop-off
     wins, then the least by the other columns, so the result does not depend on the order of the input.
     The raw columns in ``carry`` break the last ties.
+
+    A caller that uses only some of the staged ``columns`` can name them. Ties that cannot change those are then
+    left unbroken, which keeps the columns that would break them out of the shuffle.
     """
     renames = {**service.plain_time_names, **LOCATION_NAMES}
     records = raw.where(F.col("vendorid").isNotNull()).withColumnsRenamed(renames)
     absent = {name: F.expr(value) for name, value in STREET_HAIL_VALUES.items() if name not in service.columns}
-    return first_per_group(records, TRIP_KEY, ascending([*precedence(service), *carry])).withColumns(absent)
+    order = _deciding([*precedence(service), *carry], [*columns, *carry])
+    return first_per_group(records, TRIP_KEY, ascending(order)).withColumns(absent)
 
 
 def with_id_and_label(records: DataFrame) -> DataFrame:
@@ -78,19 +90,28 @@ def with_id_and_label(records: DataFrame) -> DataFrame:
 
 def with_wide_amounts(trips: DataFrame) -> DataFrame:
     """Give the amounts the models' precision, at which each takes 24 bytes of a row instead of 8."""
-    return trips.withColumns({name: F.col(name).cast(MODEL_AMOUNT) for name in STAGED_AMOUNTS})
+    return trips.withColumns({name: F.col(name).cast(MODEL_AMOUNT) for name in trips.columns if name in STAGED_AMOUNTS})
 
 
-def stage_taxi_trips(raw: DataFrame, service: Service, carry: Sequence[str] = (), *, narrow: bool = False) -> DataFrame:
+def stage_taxi_trips(
+    raw: DataFrame,
+    service: Service,
+    carry: Sequence[str] = (),
+    *,
+    narrow: bool = False,
+    columns: Collection[str] = tuple(STAGED_TAXI),
+) -> DataFrame:
     """The staging model: each trip's preferred record in the staged columns, followed by those in ``carry``.
 
     With ``narrow``, the amounts keep their raw precision, for :func:`with_wide_amounts` to follow a later shuffle.
+    Naming ``columns`` gives the same as selecting them and ``tripid`` afterwards, but shuffles less.
     """
     typed = [
         name if narrow and name in STAGED_AMOUNTS else f"CAST({name} AS {sql_type}) AS {name}"
         for name, sql_type in STAGED_TAXI.items()
+        if name in ("tripid", *columns)
     ]
-    return with_id_and_label(preferred_records(raw, service, carry)).selectExpr(*typed, *carry)
+    return with_id_and_label(preferred_records(raw, service, carry, columns)).selectExpr(*typed, *carry)
 
 
 def trial_sample(staged: DataFrame) -> DataFrame:

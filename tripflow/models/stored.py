@@ -36,6 +36,12 @@ def check_stored(warehouse: Warehouse, fail_on_error: bool = False) -> DataFrame
     checks = [check for check in CHECKS if check.model in models]
     if not checks:
         raise LookupError(f"No model with checks has been built in {warehouse.location}.")
+    for name in {check.model for check in checks}:
+        stored = warehouse.definition(name)
+        if stored.format == "view":
+            # Spark cannot prune the unchecked columns by itself, because staging orders a trip's records by them.
+            view = MODELS[name].for_columns({check.column for check in checks if check.model == name})
+            models[name] = view.rows(map(warehouse.read, view.inputs), **stored.options)
     report = materialize(check_report(models, checks), "check-report")
     if fail_on_error:
         raise_on_error(report)
