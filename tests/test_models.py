@@ -1,3 +1,4 @@
+import re
 from decimal import Decimal
 from itertools import product
 
@@ -5,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.plans import recorded_plans
 from tests.samples import UNLISTED, frame, trip
-from tripflow.models.build import MODELS, build_models
+from tripflow.models.build import CHECKS, MODELS, build_models
 from tripflow.models.facts import taxi_facts, zone_revenue
 from tripflow.models.staging import stage_taxi_trips
 from tripflow.models.zones import zone_dimension
@@ -101,6 +103,33 @@ def test_a_full_build_replaces_a_trial_build(spark, loaded, zones):
     assert_same_rows(sample, sorted(spark.table("stg_green_trips").collect())[:100])
 
 
+def test_a_build_reads_nothing_back_that_it_could_count_while_writing(spark, loaded, zones):
+    with recorded_plans(spark) as plans:
+        build = build_models(loaded, zones)
+    [report] = [plan for plan in plans if "WriteFiles" in plan and "check_name" in plan]
+    assert set(re.findall(r"ReadSchema: (.*)", report)) == {"struct<tripid:string>"}
+    assert {path.split("/_versions")[0].split("/")[-1] for path in build.summary().inputFiles()} == {
+        FHV.table,
+        "check_report",
+    }
+
+
+@pytest.mark.parametrize(("copies", "zone_count"), [(2, 7), (0, 7), (2, 0)])
+def test_counts_taken_while_writing_are_those_of_the_built_models(spark, warehouse, zones, copies, zone_count):
+    odd = [dict(payment_type=code) for code in (None, 0, 0, 9)] + [dict(vendorid=None), dict(pickup=None)]
+    odd += [{end: place} for end in ("pulocationid", "dolocationid") for place in (None, UNLISTED, 5)]
+    for service in (GREEN, YELLOW, FHV):
+        rows = [trip(service, **{"vendorid": vendor, **changes}) for vendor, changes in enumerate(odd)]
+        warehouse.replace(service.table, frame(spark, service, rows * copies))
+
+    build = build_models(warehouse, zones.limit(zone_count))
+    counted = [(name, rows.count()) for name, rows in build.models.items()]
+    assert_same_rows(build.summary().select("model", "row_count"), counted)
+    expected = check_report({**build.models, "zone_lookup": warehouse.read("zone_lookup")}, CHECKS)
+    assert build.check_report.dtypes == expected.dtypes
+    assert_same_rows(build.check_report, expected)
+
+
 def test_a_named_model_is_built_with_its_inputs_only(loaded, zones):
     build = build_models(loaded, zones, ["fact_fhv_trips"])
     assert list(build.models) == ["stg_fhv_trips", "dim_zones", "fact_fhv_trips"]

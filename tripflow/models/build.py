build_trip_models: count while writing instead of reading back

Symptom: A full build read 18,136,913 rows for 3,100,000 raw trips.
Evidence: 5.1 million of them had just been written and were read back only to be counted: all four tables for the summary, and the staged trips once more for the null, zone and payment checks.
Fix: The writing tasks take those counts through observations. The report reads the staged trips only for the uniqueness of their ids, and the summary opens no stored model.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1126 -> 1072 s, shuffle 5.80 -> 4.18 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.62 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3592 -> 3161 s, shuffle 27.00 -> 20.01 GB, spill 0.00 -> 0.00 GB, read 20.18 -> 12.66 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1086 -> 979 s, shuffle 5.76 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 2.62 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tripflow.functions.trips import PAYMENT_TYPES, register_payment_label
@@ -22,8 +22,17 @@ from tripflow.models.facts import (
 )
 from tripflow.models.staging import stage_fhv_trips, stage_taxi_trips, trial_sample, with_wide_amounts
 from tripflow.models.zones import zone_dimension
-from tripflow.operators.frames import union_all
-from tripflow.quality.checks import AcceptedValues, Check, NotNull, Relationship, Unique, check_report, raise_on_error
+from tripflow.operators.frames import small_frame, union_all
+from tripflow.quality.checks import (
+    AcceptedValues,
+    Check,
+    NotNull,
+    Relationship,
+    Unique,
+    check_report,
+    observe_checks,
+    raise_on_error,
+)
 from tripflow.schemas import FHV, GREEN, TAXIS, YELLOW, Service
 from tripflow.session import map_concurrently
 from tripflow.sources.warehouse import Warehouse, as_view
@@ -103,18 +112,22 @@ class Build:
 
     models: dict[str, DataFrame]
     check_report: DataFrame | None
+    rows_written: Mapping[str, int] = field(default_factory=dict)
 
     def summary(self) -> DataFrame:
         """One row per model: how it is stored, its rows, and its checks that warn or fail.
 
-        A model that was checked has been counted on the way, so its view is not computed again.
+        A model that was stored or checked has been counted on the way, so it is not read again.
         """
         checked = set() if self.check_report is None else {check.model for check in CHECKS}
         parts = [
             rows.agg(F.lit(name).alias("model"), F.count("*").alias("row_count"), F.lit("unchecked").alias("status"))
             for name, rows in self.models.items()
-            if name not in checked
+            if name not in checked and name not in self.rows_written
         ]
+        if written := [(name, count, "unchecked") for name, count in self.rows_written.items()]:
+            spark = next(iter(self.models.values())).sparkSession
+            parts.append(small_frame(spark, written, {"model": "string", "row_count": "bigint", "status": "string"}))
         if checked:
             parts.append(self.check_report.selectExpr("model", "rows_checked AS row_count", "status"))
         stored_as = F.create_map(*(F.lit(text) for name in self.models for text in (name, MODELS[name].stored_as)))
@@ -140,20 +153,29 @@ def _with_upstream(names: Collection[str]) -> list[str]:
     return [name for name in MODELS if name in needed]
 
 
-def store_model(warehouse: Warehouse, name: str, rows: DataFrame) -> DataFrame:
-    """Store a model's rows, narrow or not, as a new version in its layout, and return it in the model's own columns."""
+def store_model(warehouse: Warehouse, name: str, rows: DataFrame, written: Observation | None = None) -> DataFrame:
+    """Store a model's rows, narrow or not, as a new version in its layout, and return it in the model's own columns.
+
+    ``written`` receives the number of ``rows``. The writing tasks count them, since Spark adds up each of those once.
+    """
+
+    def finish(rows: DataFrame) -> DataFrame:
+        return model.finish(rows.observe(written, F.count("*").alias("rows")) if written else rows)
+
     model, partition_by = MODELS[name], ()
     if model.month_column:
         rows, partition_by = with_pickup_month(rows, model.month_column), BY_PICKUP_MONTH
-    return warehouse.replace(name, rows, partition_by, finish=model.finish).drop("pickup_month")
+    return warehouse.replace(name, rows, partition_by, finish=finish).drop("pickup_month")
 
 
-def _build_tables(warehouse: Warehouse, order: list[str], views: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _build_tables(
+    warehouse: Warehouse, order: list[str], views: dict[str, DataFrame], written: Mapping[str, Observation]
+) -> dict[str, DataFrame]:
     built = dict(views)
     for name in order:
         if name not in views:
             inputs = (built[each] if each in MODELS else warehouse.read(each) for each in MODELS[name].inputs)
-            built[name] = store_model(warehouse, name, MODELS[name].narrow_rows(inputs))
+            built[name] = store_model(warehouse, name, MODELS[name].narrow_rows(inputs), written[name])
     if "fact_trips" in built:
         warehouse.replace(FILE_INDEX, pickups_by_file({service: warehouse.read(service.table) for service in TAXIS}))
     return built
@@ -187,15 +209,18 @@ def build_models(
             narrow[name] = MODELS[name].narrow_rows(inputs, trial)
             warehouse.record_view(name, trial=trial)
     checks = [check for check in CHECKS if run_checks and check.model in views]
+    parents = {"zone_lookup": warehouse.read("zone_lookup")} if checks else {}
 
-    # A view that feeds both a table and its checks is computed once for the two.
+    # A view that feeds both a table and its checks is computed once for the two, and checked as it is set aside.
     shared = sorted({check.model for check in checks} & {each for name in order for each in MODELS[name].inputs})
+    observed = {name: Observation() for name in shared}
+    staged = {name: observe_checks(narrow | parents, checks, name, observed[name]) for name in shared}
+    written = {name: Observation() for name in order if name not in views}
     with temporary_folder(warehouse.spark, "staged") as root:
-        kept = map_concurrently(warehouse.spark, lambda name: store_and_read(narrow[name], f"{root}/{name}"), shared)
-        built, report = _build_tables(warehouse, order, narrow | dict(zip(shared, kept))), None
+        kept = map_concurrently(warehouse.spark, lambda name: store_and_read(staged[name], f"{root}/{name}"), shared)
+        built, report = _build_tables(warehouse, order, narrow | dict(zip(shared, kept)), written), None
         if checks:
-            report = check_report({**built, "zone_lookup": warehouse.read("zone_lookup")}, checks)
-            report = warehouse.replace("check_report", report)
+            report = warehouse.replace("check_report", check_report(built | parents, checks, observed))
     if checks and fail_on_error:
         raise_on_error(report)
-    return Build(built | views, report)
+    return Build(built | views, report, {name: counts.get["rows"] for name, counts in written.items()})

@@ -1,7 +1,8 @@
 """Declarative checks on the columns of a model.
 
 Each check can list its own violations. :func:`check_report` counts the failures of many checks in one
-aggregation per model; only uniqueness needs a grouping of its own.
+aggregation per model; only uniqueness needs a grouping of its own. If a model is written anyway,
+:func:`observe_checks` lets that write do the aggregation.
 """
 
 from __future__ import annotations
@@ -12,16 +13,25 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar, Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tripflow.operators.frames import broadcast_if_small, union_all
+from tripflow.operators.frames import broadcast_if_small, small_frame, union_all
 
 Models = Mapping[str, DataFrame]
 
 # While failures are counted, this column says how many of the model's rows a row stands for.
 ROWS = "_rows"
 
+RESULT = {
+    "model": "string",
+    "check_name": "string",
+    "column_name": "string",
+    "severity": "string",
+    "rows_checked": "bigint",
+    "failures": "bigint",
+}
+
 
 class ChecksFailed(Exception):
     """A check of severity ``error`` found violations."""
@@ -49,6 +59,10 @@ class Check(ABC):
         """The rows with whatever the check has to look up, and the aggregate over them that counts its failures."""
         return rows, F.count_if(self.suspects())
 
+    def observed(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        """Like :meth:`counted`, with an aggregate that an observation can evaluate."""
+        return self.counted(rows, models)
+
     @abstractmethod
     def violations(self, models: Models) -> DataFrame:
         """One row per failure."""
@@ -94,6 +108,10 @@ class AcceptedValues(Check):
     def counted(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
         return rows, F.count_distinct(F.when(self.suspects(), F.col(self.column)))
 
+    def observed(self, rows: DataFrame, models: Models) -> tuple[DataFrame, Column]:
+        # An observation takes no DISTINCT. The set holds only the unlisted codes, each once.
+        return rows, F.size(F.collect_set(F.when(self.suspects(), F.col(self.column))))
+
     def violations(self, models: Models) -> DataFrame:
         outside = models[self.model].where(self.suspects())
         return outside.groupBy(self.column).agg(F.count("*").alias("occurrences"))
@@ -133,12 +151,46 @@ def _results(models: Models, checks: Sequence[Check]) -> DataFrame:
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def check_report(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its ``rows_checked``, its ``failures`` and a ``status`` of pass, warn or error."""
+def _by_aggregation(checks: Sequence[Check]) -> dict[str | Unique, list[Check]]:
+    """The checks that can share an aggregation under their model's name, and each uniqueness check by itself."""
     together = defaultdict(list)
     for check in checks:
         together[check if isinstance(check, Unique) else check.model].append(check)
-    report = union_all(_results(models, group) for group in together.values())
+    return together
+
+
+def observe_checks(models: Models, checks: Sequence[Check], model: str, observation: Observation) -> DataFrame:
+    """The model's rows, set up so that writing them counts the failures of all its checks but uniqueness.
+
+    Write them without a further shuffle: ahead of one, a task that is run again would be counted again.
+    """
+    rows, counts = models[model], [F.count("*").alias("rows_checked")]
+    for place, check in enumerate(_by_aggregation(checks).get(model, [])):
+        rows, failures = check.observed(rows, models)
+        counts.append(failures.alias(f"failures_{place}"))
+    return rows.observe(observation, *counts).select(*models[model].columns)
+
+
+def _observed_results(models: Models, checks: Sequence[Check], counts: Mapping[str, int]) -> DataFrame:
+    """Like :func:`_results`, from the counts of :func:`observe_checks`."""
+    results = [
+        (check.model, check.name, check.column, check.severity, counts["rows_checked"], counts[f"failures_{place}"])
+        for place, check in enumerate(checks)
+    ]
+    return small_frame(models[checks[0].model].sparkSession, results, RESULT).coalesce(1)
+
+
+def check_report(
+    models: Models, checks: Sequence[Check], observed: Mapping[str, Observation] | None = None
+) -> DataFrame:
+    """One row per check with its ``rows_checked``, its ``failures`` and a ``status`` of pass, warn or error.
+
+    The models in ``observed`` have been written through :func:`observe_checks`, and are read only for uniqueness.
+    """
+    report = union_all(
+        _observed_results(models, group, observed[key].get) if observed and key in observed else _results(models, group)
+        for key, group in _by_aggregation(checks).items()
+    )
     return report.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise(F.col("severity")))
 
 
